@@ -13,7 +13,8 @@ from strayfinder.model import MAX_CENTERS
 
 def array_sql(values: Sequence, element_type: str) -> str:
     """SQL for a constant array of numbers: one literal to plan, however long the array is."""
-    return f"from_json('{json.dumps(list(values), separators=(',', ':'))}', 'array<{element_type}>')"
+    text = json.dumps(list(values), separators=(",", ":"))
+    return f"from_json('{text}', 'array<{element_type}>')"
 
 
 def per_cluster(values: Mapping[int, float], key: Column | str = "cluster_no") -> Column:

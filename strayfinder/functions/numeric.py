@@ -61,18 +61,3 @@ def grid_bin(scaled: Column | str, bins: int) -> Column:
 def unit_hash(values: Sequence[Column | str], seed: int) -> Column:
     """A uniform draw from [0, 1) that depends only on the values, so retried tasks repeat it."""
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *values), 11) / float(2**53)
-
-
-def polar_cell(dx: Column, dy: Column, sectors: int) -> list[Column]:
-    """The ``ring`` and ``sector`` of an offset on a log-polar grid around the origin.
-
-    A cell is about ``2 * pi / sectors`` times as wide as it is far from the origin, so the grid
-    suits a tight spot and far strays alike without knowing their scale. Radii below 1e-12 share
-    the innermost ring and those above 1e12 the outermost, which bounds the number of cells.
-    """
-    width = 2 * math.pi / sectors
-    radius = F.least(F.greatest(F.sqrt(dx * dx + dy * dy), F.lit(1e-12)), F.lit(1e12))
-    return [
-        F.floor(F.log(radius) / width).alias("ring"),
-        F.floor(F.atan2(dy, dx) / width).alias("sector"),
-    ]

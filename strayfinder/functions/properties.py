@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructType
+
+_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def json_number(text: Column, key: str) -> Column:
@@ -12,11 +15,10 @@ def json_number(text: Column, key: str) -> Column:
     Null if the text is malformed, or the key is missing or holds anything else, quoted digits and
     booleans included.
     """
-    # The parser stops after the first value. It reaches a marker behind the text only if the
-    # text is exactly one value.
-    marker = F.xxhash64(text).cast("string")
-    parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"'), marker, F.lit('"]')))
-    value = F.try_variant_get(parsed, f'$[0]["{key}"]', "variant")
-    is_whole = F.try_variant_get(parsed, "$[1]", "string") == marker
-    is_number = F.schema_of_variant(value).rlike("^(BIGINT|DECIMAL|DOUBLE)")
-    return F.when(is_whole & is_number, value.try_cast("double"))
+    # The parser ignores whatever follows the first value. Put in a list with a marker behind it,
+    # the text lets the parser reach that marker only if it is exactly one value.
+    marker = F.xxhash64(text)
+    listed = F.concat(F.lit("["), text, F.lit(',{"_end":'), marker.cast("string"), F.lit("}]"))
+    schema = ArrayType(StructType().add(key, "double").add("_end", "long"))
+    parsed = F.from_json(listed, schema, _STANDARD_JSON)
+    return F.when(F.get(parsed, 1)["_end"] == marker, F.get(parsed, 0)[key])

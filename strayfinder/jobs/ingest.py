@@ -25,15 +25,21 @@ def ingest_lines(lines: DataFrame, output: str) -> DataFrame:
     The tables ``points``, ``quarantine`` and ``ledger`` take the load together or not at all. A
     load that was stopped, or had finished, can simply be run again.
     """
-    lines = conform(lines, "point_lines", required=["file_id", "line_no", "received_at", "raw_line"])
+    lines = conform(
+        lines, "point_lines", required=["file_id", "line_no", "received_at", "raw_line"]
+    )
     store = Store(lines.sparkSession, output)
     with store.commit() as draft:
         classified = classify_lines(lines).withColumn("load_no", F.lit(draft.version_no))
-        written = draft.route(classified, F.when(is_point(), "points").otherwise("quarantine"), _TABLES)
+        written = draft.route(
+            classified, F.when(is_point(), "points").otherwise("quarantine"), _TABLES
+        )
         points = written["points"].select(*_ORIGIN, F.lit(POINT).alias("kind"))
         ledger = (
             points.unionByName(written["quarantine"].drop("raw_line"))
-            .groupBy("load_no", "file_id", "source_id", utc_date("received_at").alias("received_date"))
+            .groupBy(
+                "load_no", "file_id", "source_id", utc_date("received_at").alias("received_date")
+            )
             .agg(*(F.count_if(F.col("kind") == kind).alias(name) for name, kind in _COUNTS.items()))
         )
         draft.append("ledger", ledger)

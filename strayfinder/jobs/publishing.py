@@ -12,7 +12,12 @@ from strayfinder.functions.moments import is_outlier
 from strayfinder.functions.numeric import all_finite
 from strayfinder.model import AXES, SCALED_AXES, Model
 from strayfinder.operators.detection import judge
-from strayfinder.operators.scaling import finite_points, measure_bounds, minmax_normalize, scaled_names
+from strayfinder.operators.scaling import (
+    finite_points,
+    measure_bounds,
+    minmax_normalize,
+    scaled_names,
+)
 from strayfinder.operators.summaries import flatten_outliers, outliers_by_cluster
 from strayfinder.operators.thresholds import calibrate, score_points
 from strayfinder.operators.vectors import unpack_vectors, vector_defect
@@ -33,10 +38,14 @@ def publish_clean_points(rows: DataFrame, model: Model, output: str) -> DataFram
     tables = {"cleaned": [*rows.columns, *SCALED_AXES], "rejected": sorted_out.columns}
     with Store(rows.sparkSession, output).commit() as draft:
         draft.clear(*tables)
-        return draft.route(rescaled, F.when(is_clean, "cleaned").otherwise("rejected"), tables)["cleaned"]
+        return draft.route(
+            rescaled, F.when(is_clean, "cleaned").otherwise("rejected"), tables
+        )["cleaned"]
 
 
-def publish_scaled_vectors(rows: DataFrame, size: int, output: str, column: str = "features") -> DataFrame:
+def publish_scaled_vectors(
+    rows: DataFrame, size: int, output: str, column: str = "features"
+) -> DataFrame:
     """Scale each position of the usable arrays to 0 to 1, and return the table ``vectors``.
 
     Rows whose array is not ``size`` finite numbers go to ``quarantine`` with their ``defect``.
@@ -45,14 +54,21 @@ def publish_scaled_vectors(rows: DataFrame, size: int, output: str, column: str
     others = [name for name in rows.columns if name != column]
     scaled = F.array(*scaled_names(positions)).alias("scaled")
     with Store(rows.sparkSession, output).commit() as draft:
-        draft.replace("quarantine", rows.withColumn("defect", vector_defect(column, size)).dropna(subset="defect"))
-        return draft.replace("vectors", minmax_normalize(usable, columns=positions).select(*others, scaled))
+        draft.replace(
+            "quarantine",
+            rows.withColumn("defect", vector_defect(column, size)).dropna(subset="defect"),
+        )
+        return draft.replace(
+            "vectors", minmax_normalize(usable, columns=positions).select(*others, scaled)
+        )
 
 
 def publish_outlier_lists(rows: DataFrame, model: Model, output: str) -> DataFrame:
     """Write the ``outliers`` and their bare ``coordinates``, and return one list per cluster."""
     with Store(rows.sparkSession, output).commit() as draft:
-        lists = outliers_by_cluster(draft.replace("outliers", judge(finite_points(rows), model).outliers))
+        lists = outliers_by_cluster(
+            draft.replace("outliers", judge(finite_points(rows), model).outliers)
+        )
         draft.replace("coordinates", flatten_outliers(lists))
     return lists
 
@@ -72,7 +88,11 @@ def merge_outliers(rows: DataFrame, keys: Sequence[str], model: Model, output: s
     def verdicts(table: DataFrame, name: str) -> DataFrame:
         return table.select(*keys, F.struct("cluster_no", "score").alias(name))
 
-    action = F.when(F.col("old").isNull(), "insert").when(F.col("new").isNull(), "delete").otherwise("update")
+    action = (
+        F.when(F.col("old").isNull(), "insert")
+        .when(F.col("new").isNull(), "delete")
+        .otherwise("update")
+    )
     return (
         verdicts(old, "old")
         .join(verdicts(new, "new"), list(keys), "full")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import UTC, date, datetime, time, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strayfinder.functions.moments import is_alert
@@ -21,22 +21,28 @@ from strayfinder.sources.store import Store
 _UNDATED = "undated"
 
 
+def load_calibrated(
+    spark: SparkSession, catalog: str, name: str, baseline: DataFrame | None = None
+) -> Model:
+    """The named model with thresholds from the ``baseline`` points, or else with its saved ones."""
+    model = load_model(spark, catalog, name)
+    if baseline is not None:
+        return calibrate(model, finite_points(baseline))
+    if not model.thresholds:
+        raise ValueError(f"model {name!r} was saved without thresholds, so it needs a baseline")
+    return model
+
+
 def score_lines(
     lines: DataFrame, catalog: str, name: str, output: str, baseline: DataFrame | None = None
 ) -> DataFrame:
     """Judge raw lines by the named model, and return the table ``flagged``.
 
-    Thresholds come from the ``baseline`` points if given, or else from the saved model. A line is
-    flagged if it exceeds its threshold or its cluster has none. Lines that are no points go to
-    ``quarantine``. A rerun replaces both tables.
+    A line is flagged if it exceeds its threshold, from :func:`load_calibrated`, or its cluster has
+    none. Lines that are no points go to ``quarantine``. A rerun replaces both tables.
     """
     spark = lines.sparkSession
-    model = load_model(spark, catalog, name)
-    if baseline is not None:
-        model = calibrate(model, finite_points(baseline))
-    elif not model.thresholds:
-        raise ValueError(f"model {name!r} was saved without thresholds, so it needs baseline points")
-
+    model = load_calibrated(spark, catalog, name, baseline)
     origin = [column for column in lines.columns if column != "raw_line"]
     tables = {
         "flagged": [*origin, "x", "y", "cluster_no", "score", "threshold"],
@@ -45,20 +51,24 @@ def score_lines(
     notable = score_points(classify_lines(lines), model).where(~is_point() | is_alert())
     with Store(spark, output).commit() as draft:
         draft.clear(*tables)
-        return draft.route(notable, F.when(is_point(), "flagged").otherwise("quarantine"), tables)["flagged"]
+        return draft.route(
+            notable, F.when(is_point(), "flagged").otherwise("quarantine"), tables
+        )["flagged"]
 
 
 def backfill_scores(
     rows: DataFrame, models: Sequence[Model], output: str, days: tuple[date, date] | None = None
 ) -> DataFrame:
-    """Score each finite point by the model in use when it was observed; returns the table ``scores``.
+    """Score each finite point by the model in use when it was observed, and return ``scores``.
 
     The table is kept by UTC day. Given the first and last of some ``days``, only those are read
     and replaced. Otherwise all are, along with the points that have no time.
     """
     points = finite_points(rows)
     if days:
-        start, end = (datetime.combine(day, time(), UTC) for day in (days[0], days[1] + timedelta(1)))
+        start, end = (
+            datetime.combine(day, time(), UTC) for day in (days[0], days[1] + timedelta(1))
+        )
         points = points.where((F.col("observed_at") >= start) & (F.col("observed_at") < end))
 
     def covers(label: str) -> bool:

@@ -8,11 +8,12 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strayfinder.model import AXES, SCALED_AXES, SWEEP_KS
+from strayfinder.model import AXES, SWEEP_KS
 from strayfinder.operators.assignment import assign_to_each
 from strayfinder.operators.detection import Settings, fit_models
 from strayfinder.operators.grids import cluster_density_grid
 from strayfinder.operators.parsing import parse_points_strict
+from strayfinder.operators.scaling import minmax_normalize
 from strayfinder.sources.store import Store
 from strayfinder.sources.tables import local_table
 from strayfinder.sources.text import read_lines
@@ -38,10 +39,13 @@ def sweep_text(
         points = draft.replace("points", parse_points_strict(read_lines(spark, input_path)))
         fits = dict(zip(ks, fit_models(points, ks, settings)))
 
-        assigned = assign_to_each(points, [replace(model, name=str(k)) for k, (model, _) in fits.items()])
-        labels = assigned.select(F.col("model_name").cast("int").alias("k"), *AXES, *SCALED_AXES, "cluster_no")
-        assignments = draft.replace("assignments", labels)
-        by_cluster = draft.replace("cluster_grid", cluster_density_grid(assignments, bins, ["k"]))
+        models = [replace(model, name=str(k)) for k, (model, _) in fits.items()]
+        size = F.col("model_name").cast("int").alias("k")
+        labelled = assign_to_each(points, models).select(size, *AXES, "cluster_no")
+        assignments = draft.replace("assignments", labelled)
+
+        scaled = minmax_normalize(assignments, models[0].bounds if models else None)
+        by_cluster = draft.replace("cluster_grid", cluster_density_grid(scaled, bins, ["k"]))
         cells = by_cluster.where(F.col("k") == ks[0]).groupBy("x_bin", "y_bin")
         draft.replace("point_grid", cells.agg(F.sum("n").alias("n")))
 

@@ -2,18 +2,15 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strayfinder.model import DEFAULT_MAX_ITER, Model
-from strayfinder.operators.assignment import kmeans_assign
 from strayfinder.operators.detection import Settings, fit_model
 from strayfinder.operators.kmeans import training_set
 from strayfinder.operators.refitting import lloyd_iterations
 from strayfinder.operators.scaling import finite_points, minmax_normalize
-from strayfinder.operators.thresholds import by_cluster, cluster_score_stats
+from strayfinder.operators.thresholds import calibrate
 from strayfinder.sources.models import read_catalog, save_model
 from strayfinder.sources.store import Store
 from strayfinder.sources.tables import local_table
@@ -25,7 +22,9 @@ _SAVED = (
 _HISTORY = "round_no int, cluster_no int, n bigint, cost double, cx double, cy double"
 
 
-def train_model(rows: DataFrame, catalog: str, name: str = "main", settings: Settings = Settings()) -> DataFrame:
+def train_model(
+    rows: DataFrame, catalog: str, name: str = "main", settings: Settings = Settings()
+) -> DataFrame:
     """Learn bounds, centres and thresholds from the finite points, and save them as one model.
 
     Returns the model as read back, one row per centre. Without points nothing is saved.
@@ -36,12 +35,14 @@ def train_model(rows: DataFrame, catalog: str, name: str = "main", settings: Set
     model = fit_model(points, settings, name)
     if model is None:
         return local_table(spark, [], _SAVED)
-    stats = by_cluster(cluster_score_stats(kmeans_assign(points, model), n_sigma=settings.n_sigma))
-    model = replace(model, thresholds={no: row.threshold for no, row in stats.items()})
     with Store(spark, catalog).commit() as draft:
-        save_model(spark, draft, model, sizes={no: row.n for no, row in stats.items()})
+        save_model(spark, draft, calibrate(model, points, settings.n_sigma))
     models, centers = read_catalog(spark, catalog)
-    return centers.join(models, "model_name").where(F.col("model_name") == name).drop("model_name", "deployed_at")
+    return (
+        centers.join(models, "model_name")
+        .where(F.col("model_name") == name)
+        .drop("model_name", "deployed_at")
+    )
 
 
 def refit_model(

@@ -16,6 +16,13 @@ def as_points(batch: pa.RecordBatch | pa.Table, columns: Sequence[str]) -> np.nd
     return np.stack([np.asarray(batch[name], dtype=float) for name in columns])
 
 
+def group_rows(keys: pa.Array | pa.ChunkedArray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each distinct key with the positions at which it occurs."""
+    order = np.argsort(np.asarray(keys), kind="stable")
+    distinct, starts = np.unique(np.asarray(keys)[order], return_index=True)
+    return zip(distinct.tolist(), np.split(order, starts[1:]))
+
+
 def squared_distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Squared distances with a row per point of ``a``, rounded exactly as Spark SQL rounds them."""
     total = np.subtract.outer(a[0], b[0])

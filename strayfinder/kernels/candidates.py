@@ -38,7 +38,9 @@ def cell_candidates(
     for i, j in product(range(0, possible.shape[0], _PATCH), range(0, possible.shape[1], _PATCH)):
         xs, ys = x_edges[i : i + _PATCH + 1], y_edges[j : j + _PATCH + 1]
         in_patch = _unbeaten(centers, xs[[0, -1]], ys[[0, -1]], rank)[0, 0]
-        possible[i : i + _PATCH, j : j + _PATCH, in_patch] = _unbeaten(centers[in_patch], xs, ys, rank)
+        possible[i : i + _PATCH, j : j + _PATCH, in_patch] = _unbeaten(
+            centers[in_patch], xs, ys, rank
+        )
     return [cell.nonzero()[0] for cell in possible.reshape(-1, len(centers))]
 
 

@@ -9,7 +9,6 @@ point contributes; the error falls by a factor of about six with each further no
 from __future__ import annotations
 
 from collections.abc import Iterator
-from typing import NamedTuple
 
 import numpy as np
 from numpy.polynomial.chebyshev import chebpts1, chebvander
@@ -18,33 +17,26 @@ from strayfinder.kernels.arrays import distance_blocks
 from strayfinder.kernels.tiles import Box, TileTree
 
 
-class Accuracy(NamedTuple):
-    """Grid nodes per axis, the gap in box sizes from which they apply, and points per leaf."""
+# Grid nodes per axis. Relative errors are then about 1e-10 at worst, and typically 1e-13.
+_ORDER = 12
 
-    order: int
-    separation: float
-    leaf_size: int
+# A box with up to this many points is not halved.
+_LEAF_SIZE = 320
 
+# Up to this many pairs, adding up every distance is quicker than building grids.
+_DIRECT_PAIRS = 25_000_000
 
-# Relative errors below 1e-10, typically near 1e-13, and below 1e-2, typically near 1e-4.
-FULL = Accuracy(order=12, separation=1.0, leaf_size=400)
-ROUGH = Accuracy(order=4, separation=0.3, leaf_size=200)
-
-# Up to this many leaves, adding up every distance is quicker than building grids.
-_DIRECT_LEAVES = 12
+_STEPS = chebpts1(_ORDER)
+_TO_NODES = np.linalg.inv(chebvander(_STEPS, _ORDER - 1))
 
 
 class Grid:
     """The Chebyshev nodes of a box. Weighted points are arrays with the rows x, y and weight."""
 
-    def __init__(self, box: Box, order: int) -> None:
+    def __init__(self, box: Box) -> None:
         self._low, self._span = np.array(box.low), np.subtract(box.high, box.low)
-        self._order = order
-        steps = chebpts1(order)
-        self._to_nodes = chebvander(steps, order - 1).T * (2 / order)
-        self._to_nodes[0] /= 2
-        xs, ys = self._low[:, None] + self._span[:, None] * (steps + 1) / 2
-        self.nodes = np.stack([np.repeat(xs, order), np.tile(ys, order)])
+        xs, ys = self._low[:, None] + self._span[:, None] * (_STEPS + 1) / 2
+        self.nodes = np.stack([np.repeat(xs, _ORDER), np.tile(ys, _ORDER)])
 
     def condense(self, weighted: np.ndarray) -> np.ndarray:
         """Weighted nodes that stand in for the box's weighted points."""
@@ -54,29 +46,28 @@ class Grid:
     def interpolate(self, values: np.ndarray, points: np.ndarray) -> np.ndarray:
         """Carry values from the nodes to points in the box."""
         along_x, along_y = self._basis(points)
-        return ((along_x @ values.reshape(self._order, self._order)) * along_y).sum(axis=1)
+        return ((along_x @ values.reshape(_ORDER, _ORDER)) * along_y).sum(axis=1)
 
     def _basis(self, points: np.ndarray) -> np.ndarray:
         span = np.where(self._span > 0, self._span, 1.0)
         steps = 2 * (points - self._low[:, None]) / span[:, None] - 1
-        return chebvander(steps, self._order - 1) @ self._to_nodes
+        return chebvander(steps, _ORDER - 1) @ _TO_NODES
 
 
 class Bunch:
     """Weighted points in a box, halved and condensed only when some target asks for it."""
 
-    def __init__(self, weighted: np.ndarray, accuracy: Accuracy) -> None:
+    def __init__(self, weighted: np.ndarray) -> None:
         self.box = Box.around(weighted[:2])
         self._weighted = weighted
-        self._accuracy = accuracy
         self._halves: list[Bunch] | None = None
-        self._stand_ins = weighted if weighted.shape[1] <= accuracy.order**2 else None
+        self._stand_ins = weighted if weighted.shape[1] <= _ORDER**2 else None
 
     def halves(self) -> list[Bunch]:
         """Two smaller bunches, or none if this one is a leaf."""
         if self._halves is None:
-            sides = _sides(self._weighted, self.box, self._accuracy)
-            self._halves = [Bunch(self._weighted.compress(side, 1), self._accuracy) for side in sides]
+            sides = _sides(self._weighted, self.box)
+            self._halves = [Bunch(self._weighted.compress(side, 1)) for side in sides]
         return self._halves
 
     def seen_from(self, target: Box) -> list[np.ndarray]:
@@ -84,7 +75,7 @@ class Bunch:
         found, pending = [], [self]
         while pending:
             bunch = pending.pop()
-            if _is_far(bunch.box, target, self._accuracy):
+            if _is_far(bunch.box, target):
                 found.append(bunch._condensed())
             elif bunch.halves():
                 pending += bunch.halves()
@@ -94,7 +85,7 @@ class Bunch:
 
     def _condensed(self) -> np.ndarray:
         if self._stand_ins is None:
-            self._stand_ins = Grid(self.box, self._accuracy.order).condense(self._weighted)
+            self._stand_ins = Grid(self.box).condense(self._weighted)
         return self._stand_ins
 
 
@@ -107,23 +98,23 @@ def direct_sums(targets: np.ndarray, weighted: np.ndarray) -> np.ndarray:
     return sums
 
 
-def distance_sums(targets: np.ndarray, weighted: np.ndarray, accuracy: Accuracy) -> np.ndarray:
-    """What :func:`direct_sums` gives, to the stated accuracy, without visiting every pair."""
-    if targets.shape[1] * weighted.shape[1] <= (_DIRECT_LEAVES * accuracy.leaf_size) ** 2:
+def distance_sums(targets: np.ndarray, weighted: np.ndarray) -> np.ndarray:
+    """What :func:`direct_sums` gives, to ten digits or more, without visiting every pair."""
+    if targets.shape[1] * weighted.shape[1] <= _DIRECT_PAIRS:
         return direct_sums(targets, weighted)
     sums = np.zeros(targets.shape[1])
-    pending = [(np.arange(len(sums)), [Bunch(weighted, accuracy)])]
+    pending = [(np.arange(len(sums)), [Bunch(weighted)])]
     while pending:
         rows, bunches = pending.pop()
         points = targets.take(rows, axis=1)
         box = Box.around(points)
-        far, near = _sort_out(bunches, box, accuracy)
-        if far and len(rows) > accuracy.order**2:
-            grid = Grid(box, accuracy.order)
+        far, near = _sort_out(bunches, box)
+        if far and len(rows) > _ORDER**2:
+            grid = Grid(box)
             sums[rows] += grid.interpolate(direct_sums(grid.nodes, _seen_from(far, box)), points)
         else:
             near += far
-        if near and (sides := _sides(points, box, accuracy)):
+        if near and (sides := _sides(points, box)):
             pending += [(rows[side], near) for side in sides]
         elif near:
             sums[rows] += direct_sums(points, _seen_from(near, box))
@@ -131,7 +122,7 @@ def distance_sums(targets: np.ndarray, weighted: np.ndarray, accuracy: Accuracy)
 
 
 def tile_exports(
-    tree: TileTree, tile: int, weighted: np.ndarray, accuracy: Accuracy
+    tree: TileTree, tile: int, weighted: np.ndarray
 ) -> Iterator[tuple[int, np.ndarray]]:
     """Pairs of a node and the weighted points that stand in for this tile's under that node.
 
@@ -144,39 +135,39 @@ def tile_exports(
         pending, waiting, far = waiting, [], []
         while pending:
             node = pending.pop()
-            if _is_far(box, tree.box(node), accuracy):
+            if _is_far(box, tree.box(node)):
                 far.append(node)
             elif tree.children(node) and tree.box(node).size >= box.size:
                 pending += tree.children(node)
             else:
                 waiting.append(node)
         if far:
-            stand_ins = Grid(box, accuracy.order).condense(weighted)
+            stand_ins = Grid(box).condense(weighted)
             yield from ((node, stand_ins) for node in far)
-    own = [Bunch(weighted, accuracy)]
+    own = [Bunch(weighted)]
     yield from ((node, _seen_from(own, tree.box(node))) for node in waiting if node != path[-1])
 
 
-def _is_far(box: Box, other: Box, accuracy: Accuracy) -> bool:
+def _is_far(box: Box, other: Box) -> bool:
     """Whether the grid of ``box`` is good for distances to anything in ``other``."""
-    return box.gap(other) > accuracy.separation * box.size
+    return box.gap(other) > box.size
 
 
-def _sides(points: np.ndarray, box: Box, accuracy: Accuracy) -> list[np.ndarray]:
+def _sides(points: np.ndarray, box: Box) -> list[np.ndarray]:
     """Masks of the points in either half of their box; none if they make a leaf."""
-    if points.shape[1] <= accuracy.leaf_size or not box.middle_cut():
+    if points.shape[1] <= _LEAF_SIZE or not box.middle_cut():
         return []
     axis, cut = box.middle_cut()
     lower = points[axis] < cut
     return [lower, ~lower]
 
 
-def _sort_out(bunches: list[Bunch], box: Box, accuracy: Accuracy) -> tuple[list[Bunch], list[Bunch]]:
+def _sort_out(bunches: list[Bunch], box: Box) -> tuple[list[Bunch], list[Bunch]]:
     """The bunches far from a box of targets, and the near ones, cut down to about its size."""
     far, near, pending = [], [], list(bunches)
     while pending:
         bunch = pending.pop()
-        if _is_far(box, bunch.box, accuracy):
+        if _is_far(box, bunch.box):
             far.append(bunch)
         elif bunch.box.size > box.size and bunch.halves():
             pending += bunch.halves()

@@ -4,30 +4,43 @@ from __future__ import annotations
 
 import numpy as np
 
-from strayfinder.kernels.arrays import distance_blocks, squared_distances
+from strayfinder.kernels.arrays import BLOCK, distance_blocks, squared_distances
 
 # Starting centres are settled on their sample until a step saves less than this share of the cost.
-_SETTLED = 1e-5
+_SETTLED = 2e-5
 
 
 def nearest_center(points: np.ndarray, centers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each point's nearest centre (the first of equals) and its offset from that centre."""
-    labels = np.empty(points.shape[1], dtype=np.intp)
-    for rows, distances in distance_blocks(points, centers.T):
-        labels[rows] = distances.argmin(axis=1)
+    labels, is_clear = _clear_winners(points, centers)
+    close_calls = np.flatnonzero(~is_clear)
+    for rows, distances in distance_blocks(points.take(close_calls, axis=1), centers.T):
+        labels[close_calls[rows]] = distances.argmin(axis=1)
     return labels, points - centers.T.take(labels, axis=1)
 
 
+def center_scores(points: np.ndarray, centers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each point's nearest centre and its distance to that centre."""
+    labels, offsets = nearest_center(points, centers)
+    return labels.astype(np.int32), np.sqrt((offsets * offsets).sum(axis=0))
+
+
 def cluster_sums(
-    points: np.ndarray, centers: np.ndarray, weights: np.ndarray | float = 1.0
+    points: np.ndarray,
+    centers: np.ndarray,
+    weights: np.ndarray | float = 1.0,
+    limits: np.ndarray | None = None,
 ) -> np.ndarray:
     """One row per centre: its points' total weight, squared distance and offset along each axis.
 
     Offsets are summed instead of coordinates, so a centre that lies on all its points stays there
-    exactly.
+    exactly. Points farther from their centre than its entry in ``limits`` are left out.
     """
     labels, offsets = nearest_center(points, centers)
-    terms = [np.ones(len(labels)), (offsets * offsets).sum(axis=0), *offsets]
+    squares = (offsets * offsets).sum(axis=0)
+    if limits is not None:
+        weights = weights * (np.sqrt(squares) <= limits[labels])
+    terms = [np.ones(len(labels)), squares, *offsets]
     return np.column_stack([np.bincount(labels, term * weights, len(centers)) for term in terms])
 
 
@@ -51,6 +64,28 @@ def starting_centers(
     return centers, float(sums[:, 1].sum())
 
 
+def _clear_winners(points: np.ndarray, centers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Nearest centres by a single-precision matrix product, and where that cannot be wrong."""
+    origin = centers.mean(axis=0)
+    points, centers = points - origin[:, None], centers - origin
+    norms = (centers * centers).sum(axis=1)
+    tally = np.array([np.ones(len(centers)), np.arange(len(centers))], dtype=np.float32)
+    found = np.empty((2, points.shape[1]), dtype=np.float32)
+    single, step = np.finfo(np.float32), 4 * BLOCK // len(centers)
+    with np.errstate(over="ignore", invalid="ignore"):
+        factors = np.column_stack([-2 * centers, norms]).astype(np.float32)
+        terms = np.vstack([points, np.ones(points.shape[1])], dtype=np.float32)
+        magnitude = (points * points).sum(axis=0) + 2 * norms.max()
+        slack = ((len(terms) + 3) * (single.eps * magnitude + single.tiny)).astype(np.float32)
+        for start in range(0, points.shape[1], step):
+            rows = slice(start, start + step)
+            ranks = factors @ terms[:, rows]
+            np.less_equal(ranks, ranks.min(axis=0) + slack[rows], out=ranks)
+            found[:, rows] = tally @ ranks
+    contenders, label_sums = found
+    return label_sums.astype(np.intp), contenders == 1
+
+
 def _spread_picks(
     points: np.ndarray, weights: np.ndarray, k: int, rng: np.random.Generator
 ) -> np.ndarray:

@@ -134,7 +134,7 @@ class TileTree:
         return 2 * self.box(path[-2]).size if len(path) > 1 and count <= self.capacity else math.inf
 
     def within_reach(self, tile: int, points: np.ndarray, radii: np.ndarray) -> np.ndarray:
-        """Two rows that pair the tile's points, in order, with the other tiles inside their radii."""
+        """Two rows that pair the tile's points, in order, with other tiles inside their radii."""
         path = self.path(tile)
         own = path[-1]
         clearance = np.minimum(points.T - self.low[own], self.high[own] - points.T).min(axis=1)

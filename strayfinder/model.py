@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 import numpy as np
+from pyspark.sql import Row
 
 AXES = ("x", "y")
 SCALED_AXES = ("x_norm", "y_norm")
@@ -34,8 +35,9 @@ class Model:
     """Centres in scaled units, with the bounds that define those units.
 
     ``centers`` has one row per cluster, in the ascending order of ``cluster_nos``, which count
-    from 0 unless given. ``thresholds`` has no entry for a cluster without baseline points.
-    ``deployed_at`` is in microseconds since the epoch.
+    from 0 unless given. ``thresholds`` and ``sizes`` describe the baseline points that the model
+    was calibrated on, and have no entry for a cluster without any. ``deployed_at`` is in
+    microseconds since the epoch.
     """
 
     name: str
@@ -43,6 +45,7 @@ class Model:
     centers: np.ndarray
     cluster_nos: tuple[int, ...] = ()
     thresholds: Mapping[int, float] = field(default_factory=dict)
+    sizes: Mapping[int, int] = field(default_factory=dict)
     deployed_at: int | None = None
 
     def __post_init__(self) -> None:
@@ -59,3 +62,8 @@ class Model:
     def k(self) -> int:
         """The number of centres, empty and coinciding ones included."""
         return len(self.centers)
+
+    def with_baseline(self, stats: Mapping[int, Row]) -> Model:
+        """This model calibrated by each cluster's ``n`` and ``threshold``."""
+        thresholds = {no: row.threshold for no, row in stats.items()}
+        return replace(self, thresholds=thresholds, sizes={no: row.n for no, row in stats.items()})

@@ -21,9 +21,10 @@ from strayfinder.kernels.candidates import LATTICE, cell_candidates, grid_lines,
 from strayfinder.model import AXES, CENTER_AXES, SCALED_AXES, Model
 from strayfinder.sources.tables import local_table
 
-# Candidates compared in generated code. More would outgrow the methods that the JVM compiles, so
-# cells with longer lists are searched by a loop.
-_UNROLLED = 16
+# Candidates are compared in generated code, a few at a time, since most points need only the first
+# few. Any beyond the unrolled ones take a loop.
+_AT_A_TIME = 6
+_UNROLLED = 24
 
 _ASSIGNED = "x_norm double, y_norm double, cluster_no int, cx double, cy double, score double"
 
@@ -37,13 +38,19 @@ def kmeans_assign(points: DataFrame, model: Model) -> DataFrame:
     return _search(points.select("*", *_scaled(0, model)), [model], runner_up=False)
 
 
-def assign_to_each(points: DataFrame, models: Sequence[Model], runner_up: bool = False) -> DataFrame:
+def assign_to_each(
+    points: DataFrame, models: Sequence[Model], runner_up: bool = False
+) -> DataFrame:
     """Like :func:`kmeans_assign` for several models in one scan: a row per ``model_name``.
 
     With ``runner_up``, also adds the distance to the second nearest centre as ``runner_up``.
     """
     if not models:
-        return _unassigned(points).withColumns({"runner_up": F.col("score")} if runner_up else {}).limit(0)
+        return (
+            _unassigned(points)
+            .withColumns({"runner_up": F.col("score")} if runner_up else {})
+            .limit(0)
+        )
     frames = F.array(*(_frame(position, model) for position, model in enumerate(models)))
     return _search(points.select("*", F.inline(frames)), models, runner_up)
 
@@ -104,15 +111,6 @@ def _search(scaled: DataFrame, models: Sequence[Model], runner_up: bool) -> Data
     cx, cy = (array_sql(values, "double") for values in centers.T.tolist())
     candidates, longest = _candidates_sql(models, rank=2 if runner_up else 1)
 
-    def squared(center: str) -> str:
-        return f"pow(x_norm - _cx[{center}], 2d) + pow(y_norm - _cy[{center}], 2d)"
-
-    slots = (squared(f"get(_candidates, {slot})") for slot in range(min(longest, _UNROLLED)))
-    distances = f"array({', '.join(slots)})"
-    if longest > _UNROLLED:
-        looped = f"transform(_candidates, _c -> {squared('_c')})"
-        distances = f"if(size(_candidates) <= {_UNROLLED}, {distances}, {looped})"
-
     winner = "_candidates[int(array_position(_squares, _least)) - 1]"
     found = [f"{winner} AS _center", "sqrt(_least) AS _score"]
     if runner_up:
@@ -121,8 +119,7 @@ def _search(scaled: DataFrame, models: Sequence[Model], runner_up: bool) -> Data
         found.append(f"sqrt({second}) AS runner_up")
     return (
         scaled.selectExpr("*", f"{candidates} AS _candidates", f"{cx} AS _cx", f"{cy} AS _cy")
-        .selectExpr("*", f"{distances} AS _squares")
-        .selectExpr("*", "array_min(_squares) AS _least")
+        .selectExpr("*", *_squares_sql(longest))
         # Filters cannot move below a generator, so the search runs once whatever follows.
         .selectExpr("*", f"inline(array(struct({', '.join(found)})))")
         .selectExpr(
@@ -135,6 +132,27 @@ def _search(scaled: DataFrame, models: Sequence[Model], runner_up: bool) -> Data
     )
 
 
+def _squares_sql(longest: int) -> list[str]:
+    """SQL for ``_squares``, the squared distances to the ``_candidates``, and their ``_least``."""
+
+    def squared(center: str) -> str:
+        return f"pow(x_norm - _cx[{center}], 2d) + pow(y_norm - _cy[{center}], 2d)"
+
+    def unrolled(start: int) -> str:
+        slots = range(start, min(start + _AT_A_TIME, longest))
+        squares = ", ".join(squared(f"get(_candidates, {slot})") for slot in slots)
+        return f"if(size(_candidates) > {start}, array({squares}), array())"
+
+    parts = [unrolled(start) for start in range(0, min(longest, _UNROLLED), _AT_A_TIME)]
+    if longest > _UNROLLED:
+        rest = f"slice(_candidates, {_UNROLLED + 1}, {longest})"
+        parts.append(f"transform({rest}, _c -> {squared('_c')})")
+    # Each part is named twice, so Spark computes it once in a method of its own. One long method
+    # would be left to the JVM's interpreter, which is many times slower.
+    minima = ", ".join(f"array_min({part})" for part in parts)
+    return [f"concat({', '.join(parts)}) AS _squares", f"least({minima}, NULL) AS _least"]
+
+
 def _candidates_sql(models: Sequence[Model], rank: int) -> tuple[str, int]:
     """SQL for a point's candidates, as positions among all centres, and the longest list's size."""
     centers = np.concatenate([model.centers for model in models])

@@ -24,9 +24,13 @@ def for_every_model(figures: DataFrame, models: Sequence[Model], *zeroed: str) -
 
 
 def kmeans_cost(points: DataFrame, models: Sequence[Model]) -> DataFrame:
-    """Per model: ``k``, ``n_points`` and the ``cost``, the summed squared distances to its centres."""
+    """Per model: ``k``, ``n_points``, and their summed squared distances as ``cost``."""
     cost = F.sum(squared_distance(SCALED_AXES, CENTER_AXES)).alias("cost")
-    totals = assign_to_each(points, models).groupBy("model_name").agg(F.count("*").alias("n_points"), cost)
+    totals = (
+        assign_to_each(points, models)
+        .groupBy("model_name")
+        .agg(F.count("*").alias("n_points"), cost)
+    )
     return for_every_model(totals, models, "n_points", "cost")
 
 
@@ -78,19 +82,22 @@ def model_overlap(points: DataFrame, old: Model, new: Model) -> DataFrame:
         {
             "share_of_old": F.col("n") / F.sum("n").over(in_old),
             "share_of_new": F.col("n") / F.sum("n").over(in_new),
-            "is_best_match": F.row_number().over(in_old.orderBy(F.desc("n"), "new_cluster_no")) == 1,
+            "is_best_match": F.row_number().over(
+                in_old.orderBy(F.desc("n"), "new_cluster_no")
+            ) == 1,
         }
     )
 
 
 def cluster_drift(old: DataFrame, new: DataFrame, model: Model) -> DataFrame:
-    """Per centre: its count and share of the old and of the new points, and how far their mean moved."""
+    """Per centre: its count and share of the old and the new points, and its mean's shift."""
 
     def profile(points: DataFrame, age: str) -> DataFrame:
         figures = [F.count("*"), *map(F.avg, SCALED_AXES)]
         rows = by_cluster(kmeans_assign(points, model).groupBy("cluster_no").agg(*figures)).values()
         total = sum(row[1] for row in rows)
-        schema = f"cluster_no int, n_{age} bigint, x_{age} double, y_{age} double, share_{age} double"
+        doubles = ", ".join(f"{name}_{age} double" for name in ("x", "y", "share"))
+        schema = f"cluster_no int, n_{age} bigint, {doubles}"
         return local_table(points.sparkSession, [(*row, row[1] / total) for row in rows], schema)
 
     counts = ["n_old", "n_new", "share_old", "share_new"]
@@ -120,7 +127,9 @@ def merge_clusters(assigned: DataFrame, n_groups: int = 10) -> DataFrame:
         (*row[:2], clusters[leader].cluster_no, int(sizes[leaders == leader].sum()))
         for row, leader in zip(clusters, leaders)
     ]
-    return local_table(assigned.sparkSession, rows, "cluster_no int, n bigint, group_no int, group_size bigint")
+    return local_table(
+        assigned.sparkSession, rows, "cluster_no int, n bigint, group_no int, group_size bigint"
+    )
 
 
 def _ward_leaders(sizes: np.ndarray, means: np.ndarray, n_groups: int) -> np.ndarray:

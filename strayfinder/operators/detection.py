@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from strayfinder.functions.constants import array_sql, per_cluster
 from strayfinder.functions.moments import is_outlier
-from strayfinder.kernels.kmeans import nearest_center
+from strayfinder.kernels.kmeans import center_scores
 from strayfinder.model import AXES, DEFAULT_K, DEFAULT_MAX_ITER, DEFAULT_N_SIGMA, Model
 from strayfinder.operators.assignment import kmeans_assign, kmeans_centers
 from strayfinder.operators.evaluation import outlier_votes
@@ -20,8 +20,8 @@ from strayfinder.operators.kmeans import Clustering, kmeans_best_of, kmeans_fit_
 from strayfinder.operators.pairwise import summed_spots
 from strayfinder.operators.refitting import first_points, lloyd_iterations
 from strayfinder.operators.scaling import measure_bounds, minmax_normalize, scaled_names
-from strayfinder.operators.thresholds import by_cluster, calibrate, score_points, with_threshold
-from strayfinder.operators.tiling import points_at, with_spot_threshold
+from strayfinder.operators.thresholds import calibrate, score_points, with_threshold
+from strayfinder.operators.tiling import outliers_at, spot_stats
 from strayfinder.sources.tables import local_table
 
 DETECTORS = ("center", "pairwise")
@@ -47,7 +47,9 @@ class Settings:
 
     def __post_init__(self) -> None:
         if self.detector not in DETECTORS:
-            raise ValueError(f"detector must be one of {', '.join(DETECTORS)}, not {self.detector!r}")
+            raise ValueError(
+                f"detector must be one of {', '.join(DETECTORS)}, not {self.detector!r}"
+            )
 
 
 @dataclass(frozen=True)
@@ -65,11 +67,15 @@ class Detection:
         spark = self.outliers.sparkSession
         if self.model is None:
             return local_table(spark, [], "cluster_no int, cx double, cy double, threshold double")
-        return kmeans_centers(spark, self.model).withColumn("threshold", per_cluster(self.model.thresholds))
+        return kmeans_centers(spark, self.model).withColumn(
+            "threshold", per_cluster(self.model.thresholds)
+        )
 
     def report(self) -> DataFrame:
         """One row per outlier with its cluster, and one with nulls for a cluster without any."""
-        return self.clusters().join(self.outliers.select("cluster_no", *AXES, "score"), "cluster_no", "left")
+        return self.clusters().join(
+            self.outliers.select("cluster_no", *AXES, "score"), "cluster_no", "left"
+        )
 
 
 def fit_scaled(scaled: DataFrame, columns: Sequence[str], settings: Settings) -> Clustering | None:
@@ -77,7 +83,9 @@ def fit_scaled(scaled: DataFrame, columns: Sequence[str], settings: Settings) ->
     with training_set(scaled, columns) as training:
         if not training.size:
             return None
-        return kmeans_best_of(training, settings.runs, settings.k, settings.max_iter, settings.seed, settings.solver)
+        return kmeans_best_of(
+            training, settings.runs, settings.k, settings.max_iter, settings.seed, settings.solver
+        )
 
 
 def fit_models(
@@ -92,7 +100,9 @@ def fit_models(
     return [(Model(f"fit{no}", bounds, fit.centers), fit) for no, fit in enumerate(fits, 1)]
 
 
-def fit_model(points: DataFrame, settings: Settings = Settings(), name: str = "main") -> Model | None:
+def fit_model(
+    points: DataFrame, settings: Settings = Settings(), name: str = "main"
+) -> Model | None:
     """Learn bounds and centres from 2-D points, or None without points."""
     bounds = measure_bounds(points)
     fit = fit_scaled(minmax_normalize(points, bounds), scaled_names(AXES), settings)
@@ -104,8 +114,10 @@ def detect_outliers(points: DataFrame, settings: Settings = Settings()) -> Detec
     return judge(points, fit_model(points, settings), settings)
 
 
-def detect_from_first_points(points: DataFrame, order: Sequence[str], settings: Settings) -> Detection:
-    """A detection without randomness: start at the first ``k`` points and iterate ``max_iter`` times."""
+def detect_from_first_points(
+    points: DataFrame, order: Sequence[str], settings: Settings
+) -> Detection:
+    """A detection without randomness: ``max_iter`` iterations from the first ``k`` points."""
     bounds = measure_bounds(points)
     scaled = minmax_normalize(points, bounds)
     centers = first_points(scaled, order, settings.k)
@@ -126,10 +138,9 @@ def judge(points: DataFrame, model: Model | None, settings: Settings = Settings(
         outliers = score_points(points, model).where(is_outlier())
     else:
         assigned = kmeans_assign(points, model)
-        spots = with_spot_threshold(summed_spots(assigned), settings.n_sigma)
-        limits = by_cluster(spots.select("cluster_no", "threshold").distinct())
-        model = replace(model, thresholds={no: row.threshold for no, row in limits.items()})
-        outliers = points_at(spots.where(is_outlier()), assigned)
+        spots = summed_spots(assigned)
+        stats = spot_stats(spots, settings.n_sigma)
+        model, outliers = model.with_baseline(stats), outliers_at(spots, assigned, stats)
     return Detection(model, outliers.select(*points.columns, "cluster_no", "score", "threshold"))
 
 
@@ -149,17 +160,20 @@ def score_vectors(points: DataFrame, columns: Sequence[str], settings: Settings)
     # A grid cannot narrow the search in many dimensions, and NumPy is the quickest way to scan.
     @F.arrow_udf("cluster_no int, score double")
     def nearest(*coordinates: pa.Array) -> pa.Array:
-        labels, offsets = nearest_center(np.stack(coordinates), fit.centers)
-        found = [labels.astype(np.int32), np.sqrt((offsets * offsets).sum(axis=0))]
+        found = center_scores(np.stack(coordinates), fit.centers)
         return pa.StructArray.from_arrays(found, ["cluster_no", "score"])
 
     scored = scaled.select(*points.columns, F.inline(F.array(nearest(*axes))))
     center = F.expr(f"{array_sql(fit.centers.tolist(), 'array<double>')}[cluster_no]")
-    return with_threshold(scored, settings.n_sigma).withColumns({"center": center, "is_outlier": is_outlier()})
+    return with_threshold(scored, settings.n_sigma).withColumns(
+        {"center": center, "is_outlier": is_outlier()}
+    )
 
 
 def outlier_stability(
-    points: DataFrame, id_column: str, settings: Settings = Settings(runs=10), firm_rate: float = 0.8
+    points: DataFrame, id_column: str, settings: Settings = Settings(
+        runs=10
+    ), firm_rate: float = 0.8
 ) -> DataFrame:
     """How often each point is flagged across ``settings.runs`` fits from independent starts.
 
@@ -168,7 +182,9 @@ def outlier_stability(
     """
     keys = [id_column, *AXES]
     models = [model for model, _ in fit_models(points, [settings.k] * settings.runs, settings)]
-    votes = outlier_votes(points, models, keys, settings.n_sigma) if models else _no_rows(points, "votes int")
+    votes = outlier_votes(
+        points, models, keys, settings.n_sigma
+    ) if models else _no_rows(points, "votes int")
     rate = F.col("votes") / settings.runs
     return votes.select(
         *keys,

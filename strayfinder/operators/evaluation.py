@@ -23,10 +23,14 @@ from strayfinder.sources.tables import local_table
 
 
 def latest_labels(reviews: DataFrame) -> DataFrame:
-    """Each point's last decided ``is_faulty`` with its ``reviewed_at``; the higher id breaks a tie."""
+    """Each point's last decided ``is_faulty`` and its ``reviewed_at``; the higher id wins a tie."""
     last = F.max(F.struct("reviewed_at", "review_id", "is_faulty")).alias("last")
     decided = reviews.dropna(subset="is_faulty")
-    return decided.groupBy("point_id").agg(last).select("point_id", "last.reviewed_at", "last.is_faulty")
+    return (
+        decided.groupBy("point_id")
+        .agg(last)
+        .select("point_id", "last.reviewed_at", "last.is_faulty")
+    )
 
 
 def sigma_sweep(scored: DataFrame, multipliers: Sequence[float]) -> DataFrame:
@@ -44,14 +48,18 @@ def sigma_sweep(scored: DataFrame, multipliers: Sequence[float]) -> DataFrame:
 
 
 def tune_sigma(
-    points: DataFrame, labels: DataFrame, model: Model, multipliers: Sequence[float], test_from: datetime
+    points: DataFrame, labels: DataFrame, model: Model, multipliers: Sequence[
+        float
+    ], test_from: datetime
 ) -> DataFrame:
-    """The F1 score of each ``n_sigma`` on the labels given before ``test_from`` and on the later ones.
+    """The F1 score of each ``n_sigma`` on the labels before ``test_from`` and on the later ones.
 
     ``is_chosen`` marks the best ``train_f1``; a tie goes to the larger multiplier.
     """
     stats = by_cluster(cluster_score_stats(kmeans_assign(points, model)))
-    labelled = with_cluster_values(kmeans_assign(points.join(labels, "point_id"), model), stats, *MOMENTS[1:])
+    labelled = with_cluster_values(
+        kmeans_assign(points.join(labels, "point_id"), model), stats, *MOMENTS[1:]
+    )
 
     def f1(is_used: Column) -> Column:
         hits = 2 * F.count_if(is_used & is_outlier() & F.col("is_faulty"))
@@ -59,11 +67,21 @@ def tune_sigma(
         return F.coalesce(F.try_divide(hits, hits + misses), F.lit(0.0))
 
     is_test = F.col("reviewed_at") >= test_from
-    measured = _for_each_multiplier(labelled, multipliers).groupBy("n_sigma").agg(f1(~is_test), f1(is_test))
-    scores = dict.fromkeys(multipliers, (0.0, 0.0)) | {row[0]: row[1:] for row in measured.collect()}
+    measured = (
+        _for_each_multiplier(labelled, multipliers)
+        .groupBy("n_sigma")
+        .agg(f1(~is_test), f1(is_test))
+    )
+    scores = dict.fromkeys(multipliers, (0.0, 0.0)) | {
+        row[0]: row[1:] for row in measured.collect()
+    }
     chosen = max(scores, key=lambda n_sigma: (scores[n_sigma][0], n_sigma))
     rows = [(n_sigma, *pair, n_sigma == chosen) for n_sigma, pair in scores.items()]
-    return local_table(points.sparkSession, rows, "n_sigma double, train_f1 double, test_f1 double, is_chosen boolean")
+    return local_table(
+        points.sparkSession,
+        rows,
+        "n_sigma double, train_f1 double, test_f1 double, is_chosen boolean",
+    )
 
 
 def detector_evaluation(
@@ -76,8 +94,15 @@ def detector_evaluation(
     models = calibrate_each(models, points, n_sigma)
     judged = with_model_thresholds(assign_to_each(points.join(labels, "point_id"), models), models)
     flagged, faulty = is_outlier(), F.col("is_faulty")
-    outcomes = {"tp": flagged & faulty, "fp": flagged & ~faulty, "fn": ~flagged & faulty, "tn": ~flagged & ~faulty}
-    counts = judged.groupBy("model_name").agg(*(F.count_if(test).alias(name) for name, test in outcomes.items()))
+    outcomes = {
+        "tp": flagged & faulty,
+        "fp": flagged & ~faulty,
+        "fn": ~flagged & faulty,
+        "tn": ~flagged & ~faulty,
+    }
+    counts = judged.groupBy("model_name").agg(
+        *(F.count_if(test).alias(name) for name, test in outcomes.items())
+    )
     return for_every_model(counts, models, *outcomes).select(
         "model_name",
         *outcomes,
@@ -87,9 +112,11 @@ def detector_evaluation(
 
 
 def outlier_votes(
-    points: DataFrame, models: Sequence[Model], keys: Sequence[str], n_sigma: float = DEFAULT_N_SIGMA
+    points: DataFrame, models: Sequence[
+        Model
+    ], keys: Sequence[str], n_sigma: float = DEFAULT_N_SIGMA
 ) -> DataFrame:
-    """For each point that any model flags: its ``votes``, their ``model_names`` and ``is_majority``.
+    """For each point that any model flags: ``votes``, ``model_names`` and ``is_majority``.
 
     ``keys`` must identify a point. Only flagged points are shuffled.
     """
@@ -105,5 +132,7 @@ def outlier_votes(
 
 def _for_each_multiplier(described: DataFrame, multipliers: Sequence[float]) -> DataFrame:
     """One row per point and ``n_sigma``, with the ``threshold`` that it gives."""
-    each = described.withColumn("n_sigma", F.explode(F.lit([float(value) for value in multipliers])))
+    each = described.withColumn(
+        "n_sigma", F.explode(F.lit([float(value) for value in multipliers]))
+    )
     return each.withColumn("threshold", sigma_threshold(F.col("n_sigma")))

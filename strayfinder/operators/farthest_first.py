@@ -33,7 +33,9 @@ class _Pick(NamedTuple):
     gap: float | None
 
 
-def farthest_first_centers(scaled: DataFrame, k: int = 50, id_column: str = "point_id") -> DataFrame:
+def farthest_first_centers(
+    scaled: DataFrame, k: int = 50, id_column: str = "point_id"
+) -> DataFrame:
     """Pick the point with the lowest id, then each time the one farthest from all earlier picks.
 
     Ties go to the lowest id, and picking stops early when every point is covered. Returns
@@ -50,7 +52,9 @@ def farthest_first_centers(scaled: DataFrame, k: int = 50, id_column: str = "poi
             picks = _traverse(sorted(pool), k)
             found = _farthest_after_each(points, picks[: k - 1])
     schema = f"pick_no int, `{id_column}` bigint, x_norm double, y_norm double, gap double"
-    return local_table(scaled.sparkSession, [(no, *pick) for no, pick in enumerate(picks, 1)], schema)
+    return local_table(
+        scaled.sparkSession, [(no, *pick) for no, pick in enumerate(picks, 1)], schema
+    )
 
 
 def _outermost_per_cell(points: DataFrame) -> set[tuple]:

@@ -21,7 +21,9 @@ _CELL = ["x_bin", "y_bin"]
 
 def with_cell(scaled: DataFrame, bins: int) -> DataFrame:
     """Add ``x_bin`` and ``y_bin`` on a grid of ``bins`` by ``bins`` cells over the unit square."""
-    return scaled.withColumns({name: grid_bin(axis, bins) for name, axis in zip(_CELL, SCALED_AXES)})
+    return scaled.withColumns(
+        {name: grid_bin(axis, bins) for name, axis in zip(_CELL, SCALED_AXES)}
+    )
 
 
 def point_density_grid(scaled: DataFrame, bins: int = 100, keys: Sequence[str] = ()) -> DataFrame:
@@ -29,7 +31,9 @@ def point_density_grid(scaled: DataFrame, bins: int = 100, keys: Sequence[str] =
     return with_cell(scaled, bins).groupBy(*keys, *_CELL).agg(F.count("*").alias("n"))
 
 
-def cluster_density_grid(assigned: DataFrame, bins: int = 20, keys: Sequence[str] = ()) -> DataFrame:
+def cluster_density_grid(
+    assigned: DataFrame, bins: int = 20, keys: Sequence[str] = ()
+) -> DataFrame:
     """Like :func:`point_density_grid`, split by ``cluster_no`` for colouring."""
     return point_density_grid(assigned, bins, [*keys, "cluster_no"])
 
@@ -44,12 +48,16 @@ def dense_regions(scaled: DataFrame, bins: int = 100, min_points: int = 2) -> Da
         raise ValueError(f"bins must be from 1 to {MAX_REGION_BINS}, not {bins}")
     counts = {(i, j): n for i, j, n in point_density_grid(scaled, bins).collect()}
     total = sum(counts.values())
-    origins = _trace({cell for cell, n in counts.items() if n >= min_points and n * bins**2 >= total})
+    origins = _trace(
+        {cell for cell, n in counts.items() if n >= min_points and n * bins**2 >= total}
+    )
     sizes: Counter = Counter()
     for cell, origin in origins.items():
         sizes[origin] += counts[cell]
     rows = [(*cell, i * bins + j, sizes[i, j]) for cell, (i, j) in origins.items()]
-    regions = local_table(scaled.sparkSession, rows, "x_bin int, y_bin int, region_no int, region_size bigint")
+    regions = local_table(
+        scaled.sparkSession, rows, "x_bin int, y_bin int, region_no int, region_size bigint"
+    )
     return with_cell(scaled, bins).join(F.broadcast(regions), _CELL, "left").drop(*_CELL)
 
 

@@ -53,8 +53,12 @@ def per_group_outliers(
     for iteration in range(max_iter + 1):
         measured = materialize(_measure(_assign(moving.attach(points), k), key, k, n_sigma))
         is_done = F.col("_has_converged") | F.lit(iteration == max_iter)
-        settled.append(measured.where(is_done).select(key, "_n", *_BOUNDS, "_centers", "_thresholds"))
-        following = measured.where(~is_done).select(key, "_n", *_BOUNDS, F.col("_next").alias("_centers"))
+        settled.append(
+            measured.where(is_done).select(key, "_n", *_BOUNDS, "_centers", "_thresholds")
+        )
+        following = measured.where(~is_done).select(
+            key, "_n", *_BOUNDS, F.col("_next").alias("_centers")
+        )
         moving = Summary(following, [key], "_n")
         if moving.is_empty:
             break
@@ -74,13 +78,19 @@ def _scale(value: Column, axis: str) -> Column:
 
 
 def _normalize(rows: DataFrame) -> DataFrame:
-    return rows.withColumns({name: _scale(F.col(axis), axis) for axis, name in zip(AXES, SCALED_AXES)})
+    return rows.withColumns(
+        {name: _scale(F.col(axis), axis) for axis, name in zip(AXES, SCALED_AXES)}
+    )
 
 
-def _starts(points: DataFrame, key: str, id_column: str, k: int, max_iter: int, seed: int) -> DataFrame:
+def _starts(
+    points: DataFrame, key: str, id_column: str, k: int, max_iter: int, seed: int
+) -> DataFrame:
     """Each group's size, bounds and first centres."""
     figures = {"min": F.min, "max": F.max, "mean": F.avg, "stddev": F.stddev_pop}
-    profile = [figure(axis).alias(f"_{axis}_{name}") for axis in AXES for name, figure in figures.items()]
+    profile = [
+        figure(axis).alias(f"_{axis}_{name}") for axis in AXES for name, figure in figures.items()
+    ]
     groups = materialize(points.groupBy(key).agg(F.count("*").alias("_n"), *profile))
 
     # Points far from their group's mean are likelier to be drawn, so rare strays are not missed.
@@ -99,7 +109,9 @@ def _starts(points: DataFrame, key: str, id_column: str, k: int, max_iter: int,
     def fit(drawn: pa.Table) -> pa.Table:
         rows = as_points(drawn, [*SCALED_AXES, "chance"])
         rows = rows.take(np.lexsort(rows), axis=1)
-        centers, _ = starting_centers(rows[:2], 1 / rows[2], k, max_iter, np.random.default_rng(seed))
+        centers, _ = starting_centers(
+            rows[:2], 1 / rows[2], k, max_iter, np.random.default_rng(seed)
+        )
         listed = [dict(zip(CENTER_AXES, center)) for center in centers.tolist()]
         return drawn.select(carried).slice(0, 1).append_column("_centers", pa.array([listed]))
 
@@ -153,5 +165,7 @@ def _measure(assigned: DataFrame, key: str, k: int, n_sigma: float) -> DataFrame
         listed(position, center(F.col("cx"), F.col("cy"))).alias("_centers"),
         listed(position, sigma_threshold(n_sigma)).alias("_thresholds"),
         F.slice(F.concat(means, listed(-F.col("score_max"), farthest)), 1, k).alias("_next"),
-        ((cost == 0) | ((F.count("*") == k) & (saving <= TOLERANCE * cost))).alias("_has_converged"),
+        (
+            (cost == 0) | ((F.count("*") == k) & (saving <= TOLERANCE * cost))
+        ).alias("_has_converged"),
     )

@@ -7,7 +7,7 @@ only once a full pass confirms the cost that the sample promised. Several fits c
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import cached_property
@@ -17,10 +17,15 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from strayfinder.kernels.arrays import as_points
-from strayfinder.kernels.kmeans import cluster_sums, mean_shifts, nearest_center, starting_centers
+from strayfinder.kernels.kmeans import (
+    center_scores,
+    cluster_sums,
+    mean_shifts,
+    nearest_center,
+    starting_centers,
+)
 from strayfinder.model import DEFAULT_K, DEFAULT_MAX_ITER, MAX_CENTERS, SCALED_AXES
 from strayfinder.operators.vectors import assemble_features
 from strayfinder.sources.scratch import cached
@@ -35,7 +40,12 @@ _UNREPRESENTATIVE = 1.1
 _MAX_DRAWS = 6
 
 # Up to this many partial sums are fetched and added directly; more are added by a shuffle.
-_DIRECT_SUMS = 50_000
+DIRECT_SUMS = 50_000
+
+# A difference of two costs that is smaller than this share of them has lost too many digits.
+_CANCELLED = 1e-9
+
+PointTask = Callable[[Iterator[np.ndarray]], Iterator[pa.RecordBatch]]
 
 
 @dataclass(frozen=True)
@@ -81,63 +91,93 @@ class Clustering:
 
 
 class TrainingSet:
-    """Cached coordinates to iterate over. Open one with :func:`training_set`."""
+    """Coordinates to iterate over. Open one with :func:`training_set`.
+
+    They are cached as packed blocks, so that a pass copies bytes instead of converting rows.
+    """
 
-    def __init__(self, rows: DataFrame, n_partitions: int) -> None:
+    def __init__(self, rows: DataFrame, blocks: DataFrame) -> None:
         self.rows = rows
-        self._n_partitions = n_partitions
+        self.n_axes = len(rows.columns)
+        self._blocks = blocks
+        self._n_partitions = blocks.rdd.getNumPartitions()
 
     @cached_property
     def whole(self) -> Clustering:
         """All points as one cluster around their mean."""
-        columns = self.rows.columns
-        variance = sum(map(F.var_pop, columns), F.lit(0.0))
-        n, spread, *mean = self.rows.agg(F.count("*"), variance, *map(F.avg, columns)).collect()[0]
-        sums = [n, n * (spread or 0.0), *(0.0 for _ in columns)]
-        return Clustering(np.array([mean], dtype=float), np.array([sums]))
+        around_origin = self.measure(np.zeros((1, self.n_axes)))
+        sums = np.zeros_like(around_origin.sums)
+        sums[0, :2] = around_origin.n_points, around_origin.cost - around_origin.saving
+        if sums[0, 1] < _CANCELLED * around_origin.cost:
+            return self.measure(around_origin.means)
+        return Clustering(around_origin.means, sums)
 
     @property
     def size(self) -> int:
         """The number of points."""
         return self.whole.n_points
 
-    def measure(self, centers: np.ndarray) -> Clustering:
-        """Assign every point to its nearest centre, the first of equals, and sum up."""
-        return self.measure_each({0: centers})[0]
+    def map_points(self, task: PointTask, schema: str) -> DataFrame:
+        """Run ``task`` on each partition's blocks, given as arrays with one row per axis."""
+        n_axes = self.n_axes
+
+        def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            blocks = (block.as_buffer() for batch in batches for block in batch["block"])
+            return task(np.frombuffer(block).reshape(n_axes, -1) for block in blocks)
+
+        return self._blocks.mapInArrow(unpack, schema)
+
+    def scores(self, centers: np.ndarray) -> DataFrame:
+        """Every point's nearest centre, by position, as ``cluster_no`` with its ``score``."""
+
+        def score(blocks: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
+            for points in blocks:
+                yield pa.record_batch(list(center_scores(points, centers)), ["cluster_no", "score"])
 
-    def measure_each(self, fits: Mapping[int, np.ndarray]) -> dict[int, Clustering]:
+        return self.map_points(score, "cluster_no int, score double")
+
+    def measure(self, centers: np.ndarray, limits: np.ndarray | None = None) -> Clustering:
+        """Assign every point to its nearest centre, the first of equals, and sum up.
+
+        With ``limits``, a point counts only if its distance is within its centre's limit.
+        """
+        return self.measure_each({0: centers}, limits)[0]
+
+    def measure_each(
+        self, fits: Mapping[int, np.ndarray], limits: np.ndarray | None = None
+    ) -> dict[int, Clustering]:
         """:meth:`measure` several sets of centres in one pass."""
-        columns = self.rows.columns
-        terms = ["n", "cost", *(f"offset_{axis}" for axis in range(len(columns)))]
-
-        def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            totals = {fit: np.zeros((len(centers), len(terms))) for fit, centers in fits.items()}
-            for batch in batches:
-                points = as_points(batch, columns)
-                for fit, centers in fits.items():
-                    totals[fit] += cluster_sums(points, centers)
-            for fit, sums in totals.items():
-                keys = [np.full(len(sums), fit), np.arange(len(sums))]
-                yield pa.record_batch([*keys, *sums.T], ["fit", "center", *terms])
-
-        schema = ", ".join(["fit long, center long", *(f"{term} double" for term in terms)])
-        partials = self.rows.mapInArrow(partial_sums, schema)
-        if self._n_partitions * sum(map(len, fits.values())) > _DIRECT_SUMS:
-            partials = partials.groupBy("fit", "center").sum(*terms)
-        sums = {fit: np.zeros((len(centers), len(terms))) for fit, centers in fits.items()}
-        for fit, center, *values in partials.collect():
-            sums[fit][center] += values
-        return {fit: Clustering(centers, sums[fit]) for fit, centers in fits.items()}
+        terms = ["n", "cost", *(f"offset_{axis}" for axis in range(self.n_axes))]
+        ends = np.cumsum([len(centers) for centers in fits.values()])
+        shape = (ends[-1], len(terms))
+
+        def add_up(blocks: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
+            total = np.zeros(shape)
+            for points in blocks:
+                total += np.vstack([cluster_sums(points, c, limits=limits) for c in fits.values()])
+            yield pa.record_batch([np.arange(len(total)), *total.T], ["center", *terms])
+
+        schema = ", ".join(["center long", *(f"{term} double" for term in terms)])
+        partials = self.map_points(add_up, schema)
+        if self._n_partitions * ends[-1] > DIRECT_SUMS:
+            partials = partials.groupBy("center").sum(*terms)
+        sums = np.zeros(shape)
+        for center, *values in partials.collect():
+            sums[center] += values
+        return {no: Clustering(fits[no], part) for no, part in zip(fits, np.split(sums, ends))}
 
 
 @contextmanager
 def training_set(points: DataFrame, columns: Sequence[str] = SCALED_AXES) -> Iterator[TrainingSet]:
-    """Cache only the coordinates, spread over all cores, for the length of the block."""
+    """Cache the finite coordinates in ``columns`` for the length of the block."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.record_batch([[as_points(batch, columns).tobytes()]], ["block"])
+
     rows = points.select(*columns)
-    n_partitions = rows.rdd.getNumPartitions()
-    cores = points.sparkSession.sparkContext.defaultParallelism
-    with cached(rows if n_partitions >= cores else rows.repartition(cores)) as spread:
-        yield TrainingSet(spread, max(n_partitions, cores))
+    with cached(rows.mapInArrow(pack, "block binary")) as blocks:
+        yield TrainingSet(rows, blocks)
 
 
 def kmeans_fit(
@@ -216,7 +256,9 @@ def _confirmed_starts(training: TrainingSet, ks: Sequence[int], seed: int) -> di
         for no, fit in measured.items():
             fits[no] = fit if draw == 1 else cheapest([fit, fits[no]])
             lacks_centers = len(fits[no].centers) < ks[no] and fits[no].cost > 0
-            if lacks_centers or (draw < _MAX_DRAWS and fit.cost > _UNREPRESENTATIVE * starts[no][1]):
+            if lacks_centers or (
+                draw < _MAX_DRAWS and fit.cost > _UNREPRESENTATIVE * starts[no][1]
+            ):
                 doubtful[no] = fit
         if not doubtful:
             break
@@ -232,30 +274,31 @@ def _draw_starts(
     cluster (Bachem, Lucic and Krause, "Practical coreset constructions", 2017). The sample's
     expected size depends only on ``k``.
     """
-    columns = training.rows.columns
+    columns = [f"axis_{axis}" for axis in range(training.n_axes)]
 
-    def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def sample(blocks: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
         rng = np.random.default_rng([*seeds, 0, TaskContext.get().partitionId()])
-        for batch in batches:
-            points = as_points(batch, columns)
+        for points in blocks:
             for no, guide in guides.items():
                 chances = np.minimum(max(1000, 50 * ks[no]) * _importance(points, guide), 1.0)
                 kept = rng.random(len(chances)) < chances
                 values = [np.full(kept.sum(), no), 1 / chances[kept], *points[:, kept]]
-                yield pa.record_batch(values, ["_fit", "_weight", *columns])
+                yield pa.record_batch(values, ["fit", "weight", *columns])
 
     def start(drawn: pa.Table) -> pa.Table:
-        no = drawn["_fit"][0].as_py()
-        weighted = as_points(drawn, [*columns, "_weight"])
+        no = drawn["fit"][0].as_py()
+        weighted = as_points(drawn, [*columns, "weight"])
         # Rows leave a shuffle in any order; sorting them keeps a seed's result the same.
         weighted = weighted.take(np.lexsort(weighted), axis=1)
         rng = np.random.default_rng([*seeds, 1, no])
         centers, cost = starting_centers(weighted[:-1], weighted[-1], ks[no], DEFAULT_MAX_ITER, rng)
         return pa.table({"fit": [no], "centers": [centers.tolist()], "cost": [cost]})
 
-    schema = ", ".join(["_fit long, _weight double", *(f"`{column}` double" for column in columns)])
-    samples = training.rows.mapInArrow(sample, schema).repartition(2 * len(guides) - 1, "_fit")
-    starts = samples.groupBy("_fit").applyInArrow(start, "fit long, centers array<array<double>>, cost double")
+    schema = ", ".join(["fit long, weight double", *(f"{column} double" for column in columns)])
+    samples = training.map_points(sample, schema).repartition(2 * len(guides) - 1, "fit")
+    starts = samples.groupBy("fit").applyInArrow(
+        start, "fit long, centers array<array<double>>, cost double"
+    )
     return {row.fit: (np.array(row.centers), row.cost) for row in sorted(starts.collect())}
 
 

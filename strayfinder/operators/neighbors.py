@@ -19,7 +19,15 @@ from strayfinder.kernels.neighbors import nearest_distances
 from strayfinder.kernels.tiles import TileTree
 from strayfinder.model import DEFAULT_N_SIGMA, SCALED_AXES, Model
 from strayfinder.operators.assignment import kmeans_assign
-from strayfinder.operators.tiling import SPOT, WEIGHTED, Tiling, distinct_spots, outliers_at, plan_tiles
+from strayfinder.operators.tiling import (
+    SPOT,
+    WEIGHTED,
+    Tiling,
+    distinct_spots,
+    outliers_at,
+    plan_tiles,
+    spot_stats,
+)
 from strayfinder.sources.scratch import cached, materialize
 
 _SPOT_COLUMNS = [*SPOT, "weight"]
@@ -31,7 +39,8 @@ def neighbor_distance_outliers(
 ) -> DataFrame:
     """The points whose neighbours are unusually far away for their cluster."""
     assigned = kmeans_assign(points, model)
-    return outliers_at(neighbor_spots(assigned, n_neighbors), assigned, n_sigma)
+    spots = neighbor_spots(assigned, n_neighbors)
+    return outliers_at(spots, assigned, spot_stats(spots, n_sigma))
 
 
 def neighbor_spots(assigned: DataFrame, n_neighbors: int) -> DataFrame:
@@ -53,7 +62,7 @@ def neighbor_spots(assigned: DataFrame, n_neighbors: int) -> DataFrame:
 
 
 def _search_own_tile(tiles: DataFrame, tree: TileTree, count: int) -> DataFrame:
-    """Score spots within their tile. Unless ``is_final``, keep the ``distances`` and tiles ``to_ask``."""
+    """Score spots in their tile. Unless ``is_final``, keep ``distances`` and tiles ``to_ask``."""
 
     def search(own: pa.Table) -> pa.Table:
         tile, weighted = own["tile"][0].as_py(), as_points(own, WEIGHTED)
@@ -74,16 +83,26 @@ def _search_own_tile(tiles: DataFrame, tree: TileTree, count: int) -> DataFrame:
     return tiles.groupBy("tile").applyInArrow(search, f"{_SPOT_SCHEMA}, {found}")
 
 
-def _search_other_tiles(border: DataFrame, tiles: DataFrame, tiling: Tiling, count: int) -> DataFrame:
+def _search_other_tiles(
+    border: DataFrame, tiles: DataFrame, tiling: Tiling, count: int
+) -> DataFrame:
     """Score the spots near a border by the least of the distances found at home and abroad."""
 
     def answer(asking: pa.Table, own: pa.Table) -> pa.Table:
-        distances = nearest_distances(as_points(asking, SCALED_AXES), as_points(own, WEIGHTED), count)
+        distances = nearest_distances(
+            as_points(asking, SCALED_AXES), as_points(own, WEIGHTED), count
+        )
         rows, ranks = np.nonzero(distances < np.asarray(asking["radius"])[:, None])
-        return asking.select(_SPOT_COLUMNS).take(rows).append_column("distance", pa.array(distances[rows, ranks]))
+        return (
+            asking.select(_SPOT_COLUMNS)
+            .take(rows)
+            .append_column("distance", pa.array(distances[rows, ranks]))
+        )
 
     radius = F.array_max("distances").alias("radius")
-    questions = tiling.partition(border.select(F.explode("to_ask").alias("tile"), *_SPOT_COLUMNS, radius))
+    questions = tiling.partition(
+        border.select(F.explode("to_ask").alias("tile"), *_SPOT_COLUMNS, radius)
+    )
     met = questions.groupBy("tile").cogroup(tiles.groupBy("tile"))
     abroad = met.applyInArrow(answer, f"{_SPOT_SCHEMA}, distance double")
     at_home = border.select(*_SPOT_COLUMNS, F.explode("distances").alias("distance"))

@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 
 from strayfinder.functions.moments import is_outlier
 from strayfinder.kernels.arrays import as_points
-from strayfinder.kernels.distance_sums import FULL, Accuracy, distance_sums, tile_exports
+from strayfinder.kernels.distance_sums import distance_sums, tile_exports
 from strayfinder.kernels.tiles import TileTree
 from strayfinder.model import DEFAULT_N_SIGMA, SCALED_AXES, Model
 from strayfinder.operators.assignment import center_distance, kmeans_assign
-from strayfinder.operators.thresholds import by_cluster, cluster_score_stats, with_cluster_values
+from strayfinder.operators.thresholds import with_cluster_values
 from strayfinder.operators.tiling import (
     SPOT,
     WEIGHTED,
@@ -27,7 +27,7 @@ from strayfinder.operators.tiling import (
     outliers_at,
     plan_tiles,
     points_at,
-    with_spot_threshold,
+    spot_stats,
 )
 from strayfinder.sources.scratch import cached, materialize
 
@@ -35,43 +35,50 @@ _SCORED_SPOT = "cluster_no int, x_norm double, y_norm double, weight long, score
 
 
 def pairwise_distance_sum(
-    points: DataFrame, model: Model, n_sigma: float = DEFAULT_N_SIGMA, accuracy: Accuracy = FULL
+    points: DataFrame, model: Model, n_sigma: float = DEFAULT_N_SIGMA
 ) -> DataFrame:
-    """Assign the points and add the summed ``score``, the cluster's size ``n`` and its ``threshold``.
+    """Assign the points and add the summed ``score``, and the cluster's ``n`` and ``threshold``.
 
     Each repeat adds its own term, and points with equal coordinates get equal scores.
     """
     assigned = kmeans_assign(points, model)
-    return points_at(with_spot_threshold(summed_spots(assigned, accuracy), n_sigma), assigned)
+    spots = summed_spots(assigned)
+    stats = spot_stats(spots, n_sigma)
+    scored = with_cluster_values(points_at(spots, assigned), stats, "n", "threshold")
+    return scored.withColumn("n", F.col("n").cast("long"))
 
 
 def pairwise_distance_outliers(
-    points: DataFrame, model: Model, n_sigma: float = DEFAULT_N_SIGMA, accuracy: Accuracy = FULL
+    points: DataFrame, model: Model, n_sigma: float = DEFAULT_N_SIGMA
 ) -> DataFrame:
     """The points unusually far from the rest of their cluster, with ``score`` and ``threshold``."""
     assigned = kmeans_assign(points, model)
-    return outliers_at(summed_spots(assigned, accuracy), assigned, n_sigma)
+    spots = summed_spots(assigned)
+    return outliers_at(spots, assigned, spot_stats(spots, n_sigma))
 
 
-def detector_agreement(points: DataFrame, model: Model, n_sigma: float = DEFAULT_N_SIGMA) -> DataFrame:
+def detector_agreement(
+    points: DataFrame, model: Model, n_sigma: float = DEFAULT_N_SIGMA
+) -> DataFrame:
     """The points that either detector flags, with both scores and both verdicts."""
     assigned = kmeans_assign(points, model)
-    center_stats = by_cluster(cluster_score_stats(assigned, n_sigma=n_sigma))
-    summed = with_spot_threshold(summed_spots(assigned), n_sigma).select(
+    spots = summed_spots(assigned)
+    summed = with_cluster_values(spots, spot_stats(spots, n_sigma), "threshold").select(
         *SPOT, "weight", F.col("score").alias("pairwise_score"), is_outlier().alias("by_pairwise")
     )
-    judged = with_cluster_values(center_distance(summed, model), center_stats, "threshold").select(
+    centered = center_distance(summed, model)
+    judged = with_cluster_values(centered, spot_stats(centered, n_sigma), "threshold").select(
         *summed.columns, is_outlier().alias("by_center")
     )
     return points_at(judged.where(F.col("by_center") | F.col("by_pairwise")), assigned)
 
 
-def summed_spots(assigned: DataFrame, accuracy: Accuracy = FULL) -> DataFrame:
+def summed_spots(assigned: DataFrame) -> DataFrame:
     """The distinct spots of assigned points with their summed ``score``, as a written table."""
 
     def score(own: pa.Table, *received: pa.Table) -> pa.Table:
         sources = np.hstack([as_points(table, WEIGHTED) for table in (own, *received)])
-        sums = distance_sums(sources[:2, : len(own)], sources, accuracy)
+        sums = distance_sums(sources[:2, : len(own)], sources)
         return own.select([*SPOT, "weight"]).append_column("score", pa.array(sums))
 
     with cached(distinct_spots(assigned)) as spots:
@@ -80,17 +87,19 @@ def summed_spots(assigned: DataFrame, accuracy: Accuracy = FULL) -> DataFrame:
             whole = tiling.place(spots).groupBy("tile")
             return materialize(whole.applyInArrow(lambda own: score(own), _SCORED_SPOT))
         with cached(tiling.place(spots)) as tiles:
-            imports = tiling.partition(_imports(tiles, tiling.tree, accuracy))
+            imports = tiling.partition(_imports(tiles, tiling.tree))
             met = tiles.groupBy("tile").cogroup(imports.groupBy("tile"))
             return materialize(met.applyInArrow(lambda own, sent: score(own, sent), _SCORED_SPOT))
 
 
-def _imports(tiles: DataFrame, tree: TileTree, accuracy: Accuracy) -> DataFrame:
+def _imports(tiles: DataFrame, tree: TileTree) -> DataFrame:
     """For each ``tile``, the weighted points that stand in for the rest of its cluster."""
 
     def export(own: pa.Table) -> pa.Table:
-        sent = list(tile_exports(tree, own["tile"][0].as_py(), as_points(own, WEIGHTED), accuracy))
-        nodes = np.repeat([node for node, _ in sent], [part.shape[1] for _, part in sent]).astype(int)
+        sent = list(tile_exports(tree, own["tile"][0].as_py(), as_points(own, WEIGHTED)))
+        nodes = np.repeat(
+            [node for node, _ in sent], [part.shape[1] for _, part in sent]
+        ).astype(int)
         weighted = np.hstack([np.empty((len(WEIGHTED), 0)), *(part for _, part in sent)])
         return pa.table([*tree.tile_range(nodes), *weighted], ["first", "last", *WEIGHTED])
 

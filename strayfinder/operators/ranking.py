@@ -14,10 +14,10 @@ from strayfinder.sources.scratch import materialize
 from strayfinder.sources.tables import local_table
 
 # A window spans at most 2 ** BLOCK_BITS consecutive values.
-BLOCK_BITS = 18
+BLOCK_BITS = 16
 
 # Up to this many block totals are added up locally; more are ranked as blocks of blocks.
-LOCAL_BLOCKS = 100_000
+LOCAL_BLOCKS = 20_000
 
 
 def preview(rows: DataFrame, order: Sequence[Column | str], count: int = 20) -> DataFrame:
@@ -61,12 +61,18 @@ def outlier_ranking(scored: DataFrame, decimals: int = 4) -> DataFrame:
     deviation = F.try_divide(F.col("score") - F.col("score_mean"), "score_stddev")
     standardized = (
         with_cluster_values(scored, stats, "score_mean", "score_stddev")
-        .select(*scored.columns, F.round(F.coalesce(deviation, F.lit(0.0)), decimals).alias("z_score"))
+        .select(
+            *scored.columns, F.round(F.coalesce(deviation, F.lit(0.0)), decimals).alias("z_score")
+        )
         .withColumn("_step", F.rint(F.col("z_score") * -(10**decimals)).cast("long"))
     )
     steps = materialize(standardized.groupBy("_step").agg(F.count("*").alias("_size")))
-    ranks = Summary(materialize(count_before(steps, [], "_step", F.col("_size"))), ["_step"], "_size")
-    return ranks.attach(standardized).select(*scored.columns, "z_score", (F.col("n_before") + 1).alias("rank_no"))
+    ranks = Summary(
+        materialize(count_before(steps, [], "_step", F.col("_size"))), ["_step"], "_size"
+    )
+    return ranks.attach(standardized).select(
+        *scored.columns, "z_score", (F.col("n_before") + 1).alias("rank_no")
+    )
 
 
 def _block_offsets(totals: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -87,4 +93,6 @@ def _block_offsets(totals: DataFrame, keys: Sequence[str]) -> DataFrame:
         counted = blocks.withColumn("n_before", before)
     else:
         counted = count_before(blocks, keys, "_inner", F.col("_total"))
-    return counted.select(*keys, F.col("_inner").alias("_block"), F.col("n_before").alias("_offset"))
+    return counted.select(
+        *keys, F.col("_inner").alias("_block"), F.col("n_before").alias("_offset")
+    )

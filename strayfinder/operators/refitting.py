@@ -4,19 +4,16 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator, Sequence
-from dataclasses import replace
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strayfinder.functions.moments import is_outlier
-from strayfinder.model import AXES, CENTER_AXES, DEFAULT_MAX_ITER, DEFAULT_N_SIGMA, SCALED_AXES, Model
-from strayfinder.operators.assignment import kmeans_assign
-from strayfinder.operators.kmeans import Clustering, TrainingSet
-from strayfinder.operators.thresholds import by_cluster, with_threshold
+from strayfinder.model import DEFAULT_MAX_ITER, DEFAULT_N_SIGMA, SCALED_AXES, Model
+from strayfinder.operators.kmeans import Clustering, TrainingSet, training_set
+from strayfinder.operators.scaling import minmax_normalize
+from strayfinder.operators.thresholds import by_cluster, cluster_score_stats
 from strayfinder.sources.files import Journal
-from strayfinder.sources.scratch import cached
 from strayfinder.sources.tables import local_table
 
 # A fit has settled when no centre moves farther than this, in scaled units.
@@ -53,7 +50,7 @@ def lloyd_iterations(
 
 
 def first_points(points: DataFrame, order: Sequence[str], k: int) -> np.ndarray:
-    """The scaled coordinates of the first ``k`` points in ``order``, as repeatable starting centres."""
+    """The scaled coordinates of the first ``k`` points in ``order``: a repeatable start."""
     rows = points.orderBy(*order).limit(k).select(*SCALED_AXES).collect()
     return np.array(rows, dtype=float).reshape(-1, len(SCALED_AXES))
 
@@ -66,19 +63,16 @@ def kmeans_without_outliers(
     Every iteration judges all points afresh. Returns ``cluster_no``, the final ``cx`` and ``cy``,
     and the last iteration's ``n_kept`` and ``n_outliers``.
     """
-    shifts = [
-        F.coalesce(F.avg(F.when(~is_outlier(), F.col(axis) - F.col(center))), F.lit(0.0))
-        for axis, center in zip(SCALED_AXES, CENTER_AXES)
-    ]
-    totals = [*shifts, F.count_if(~is_outlier()), F.count_if(is_outlier())]
-    figures = np.zeros((model.k, len(totals)))
-    with cached(points.select(*AXES)) as coordinates:
+    centers, sizes, kept = model.centers, np.zeros(model.k, dtype=int), [0] * model.k
+    with training_set(minmax_normalize(points, model.bounds)) as training:
         for _ in range(iterations):
-            judged = with_threshold(kmeans_assign(coordinates, model), n_sigma)
-            found = by_cluster(judged.groupBy("cluster_no").agg(*totals))
-            figures = np.array([found[no][1:] if no in found else [0] * len(totals) for no in model.cluster_nos])
-            model = replace(model, centers=model.centers + figures[:, :2])
-    rows = zip(model.cluster_nos, *model.centers.T.tolist(), *figures[:, 2:].T.astype(int).tolist())
+            sizes[:], limits = 0, np.zeros(model.k)
+            stats = cluster_score_stats(training.scores(centers), n_sigma=n_sigma)
+            for position, row in by_cluster(stats).items():
+                sizes[position], limits[position] = row.n, row.threshold
+            step = training.measure(centers, limits)
+            centers, kept = step.means, step.sizes
+    rows = zip(model.cluster_nos, *centers.T.tolist(), kept, (sizes - kept).tolist())
     schema = "cluster_no int, cx double, cy double, n_kept bigint, n_outliers bigint"
     return local_table(points.sparkSession, rows, schema)
 

@@ -41,7 +41,9 @@ def cluster_medians(scored: DataFrame, value: Column) -> dict[int, float]:
     """
     extents = scored.groupBy("cluster_no").agg(F.min(value), F.max(value), F.count("*"))
     brackets = {no: _Bracket(*row[1:]) for no, row in by_cluster(extents).items()}
-    while wide := {no: b for no, b in brackets.items() if b.size > MEDIAN_VALUES and b.low < b.high}:
+    while wide := {
+        no: b for no, b in brackets.items() if b.size > MEDIAN_VALUES and b.low < b.high
+    }:
         brackets |= _narrow(scored, value, wide)
     low, high = _ends(brackets)
     medians = scored.groupBy("cluster_no").agg(F.median(F.least(F.greatest(value, low), high)))
@@ -56,7 +58,11 @@ def median_rule_outliers(scored: DataFrame, n_sigma: float = DEFAULT_N_SIGMA) ->
     with cached(scored.select("cluster_no", "score")) as scores:
         median = per_cluster(cluster_medians(scores, F.col("score")))
         mad = per_cluster(cluster_medians(scores, F.abs(F.col("score") - median)))
-    figures = {"score_median": median, "score_mad": mad, "threshold": median + n_sigma * MAD_TO_SIGMA * mad}
+    figures = {
+        "score_median": median,
+        "score_mad": mad,
+        "threshold": median + n_sigma * MAD_TO_SIGMA * mad,
+    }
     return scored.withColumns(figures).where(is_outlier())
 
 
@@ -73,18 +79,26 @@ def sigma_clipping(
         remaining, ceilings = scores, {}
         for iteration in range(1, max_iter + 1):
             stats = by_cluster(cluster_score_stats(remaining, n_sigma=n_sigma))
-            lowered = {no: row.threshold for no, row in stats.items() if row.score_max > row.threshold}
+            lowered = {
+                no: row.threshold for no, row in stats.items() if row.score_max > row.threshold
+            }
             if not lowered:
                 break
-            cuts += [(no, iteration, limit, ceilings.get(no, math.inf)) for no, limit in lowered.items()]
+            cuts += [
+                (no, iteration, limit, ceilings.get(no, math.inf)) for no, limit in lowered.items()
+            ]
             remaining, ceilings = scores.where(F.col("score") <= per_cluster(lowered)), lowered
-    bands = local_table(scored.sparkSession, cuts, "cluster_no int, round_no int, threshold double, _top double")
+    bands = local_table(
+        scored.sparkSession, cuts, "cluster_no int, round_no int, threshold double, _top double"
+    )
     lowest = per_cluster({no: limit for no, _, limit, _ in cuts})
     banded = scored.where(F.col("score") > lowest).join(F.broadcast(bands), "cluster_no")
     return banded.where(is_outlier() & (F.col("score") <= F.col("_top"))).drop("_top")
 
 
-def score_quantiles(scored: DataFrame, quantiles: Mapping[str, float], accuracy: int = 4000) -> DataFrame:
+def score_quantiles(
+    scored: DataFrame, quantiles: Mapping[str, float], accuracy: int = 4000
+) -> DataFrame:
     """Each cluster's size ``n`` and named score quantiles, each within ``n / accuracy`` ranks."""
     sketch = F.percentile_approx("score", list(quantiles.values()), accuracy)
     estimates = (sketch[position].alias(name) for position, name in enumerate(quantiles))
@@ -98,7 +112,9 @@ def _ends(brackets: Mapping[int, _Bracket]) -> tuple[Column, Column]:
     )
 
 
-def _narrow(scored: DataFrame, value: Column, brackets: Mapping[int, _Bracket]) -> dict[int, _Bracket]:
+def _narrow(
+    scored: DataFrame, value: Column, brackets: Mapping[int, _Bracket]
+) -> dict[int, _Bracket]:
     """Shrink each bracket to the histogram bin that holds the middle values."""
     low, high = _ends(brackets)
     # The upper end has a bin of its own, so every pass makes progress.

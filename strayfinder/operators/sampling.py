@@ -1,28 +1,22 @@
-"""Small stand-ins for all points: to fit on, to plot, and to try clusterings on."""
+"""Repeatable samples of the points, to fit on and to plot."""
 
 from __future__ import annotations
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strayfinder.functions.constants import per_cluster
 from strayfinder.functions.moments import is_outlier
-from strayfinder.functions.numeric import polar_cell, squared_distance, unit_hash
-from strayfinder.kernels.arrays import as_points
-from strayfinder.kernels.kmeans import cluster_sums, mean_shifts, starting_centers
+from strayfinder.functions.numeric import squared_distance, unit_hash
 from strayfinder.model import CENTER_AXES, DEFAULT_K, SCALED_AXES, Bounds, Model
 from strayfinder.operators.assignment import kmeans_assign
 from strayfinder.operators.kmeans import kmeans_fit, training_set
 from strayfinder.operators.ranking import top_per_group
-from strayfinder.operators.scaling import column_bounds, measure_bounds, minmax_normalize
+from strayfinder.operators.scaling import column_bounds, minmax_normalize
 from strayfinder.operators.summaries import cluster_sizes
 from strayfinder.operators.thresholds import by_cluster
 from strayfinder.sources.tables import local_table
 
-_SUMMARY = "x_norm double, y_norm double, weight double"
-
 
 def kmeans_fit_sampled(
     points: DataFrame,
@@ -40,7 +34,9 @@ def kmeans_fit_sampled(
     rows = []
     if extent.n_points:
         bounds = Bounds((extent.x_min, extent.y_min), (extent.x_max, extent.y_max))
-        sample = points.where(unit_hash([id_column], seed) < max(fraction, at_least / extent.n_points))
+        sample = points.where(
+            unit_hash([id_column], seed) < max(fraction, at_least / extent.n_points)
+        )
         with training_set(minmax_normalize(sample, bounds)) as training:
             model = Model("sampled", bounds, kmeans_fit(training, k, seed=seed).centers)
         figures = [F.count("*"), F.sum(squared_distance(SCALED_AXES, CENTER_AXES))]
@@ -49,11 +45,16 @@ def kmeans_fit_sampled(
             (no, *center, *found.get(no, (no, 0, 0.0))[1:], training.size, extent.n_points)
             for no, center in enumerate(model.centers.tolist())
         ]
-    schema = "cluster_no int, cx double, cy double, n bigint, cost double, n_sampled bigint, n_points bigint"
+    schema = (
+        "cluster_no int, cx double, cy double, n bigint, cost double, "
+        "n_sampled bigint, n_points bigint"
+    )
     return local_table(points.sparkSession, rows, schema)
 
 
-def scatter_sample(judged: DataFrame, id_column: str, per_cluster_count: int = 50, seed: int = 0) -> DataFrame:
+def scatter_sample(
+    judged: DataFrame, id_column: str, per_cluster_count: int = 50, seed: int = 0
+) -> DataFrame:
     """Keep every outlier, and a repeatable uniform sample of each cluster's other points.
 
     Adds ``is_outlier`` and the number of points that a row stands for as ``weight``.
@@ -65,40 +66,3 @@ def scatter_sample(judged: DataFrame, id_column: str, per_cluster_count: int = 5
     outliers = judged.where(is_outlier()).withColumn("weight", F.lit(1.0))
     chosen = outliers.unionByName(drawn.withColumn("weight", per_cluster(weights)))
     return chosen.withColumn("is_outlier", is_outlier())
-
-
-def weighted_point_summary(points: DataFrame, size: int = 5000, seed: int = 0) -> DataFrame:
-    """At most ``size`` weighted scaled points on which any centres cost about what they do on all.
-
-    Every point goes into a fine log-polar cell around a rough centre (Har-Peled and Mazumdar,
-    2004). Each rough cluster's cells are then merged down to its share of ``size``, which grows
-    with its cost. Returns ``x_norm``, ``y_norm``, ``weight`` and, on every row, ``n_points``.
-    """
-    bounds = measure_bounds(points)
-    with training_set(minmax_normalize(points, bounds)) as training:
-        if not training.size:
-            return local_table(points.sparkSession, [], f"{_SUMMARY}, n_points long")
-        rough = kmeans_fit(training, min(DEFAULT_K, size), max_iter=0, seed=seed)
-    needs = np.sqrt(rough.costs)
-    shares = 1 + ((size - len(needs)) * needs / (needs.sum() or 1.0)).astype(int)
-
-    def merge(cells: pa.Table) -> pa.Table:
-        weighted = as_points(cells.sort_by([("ring", "ascending"), ("sector", "ascending")]), [*SCALED_AXES, "n"])
-        share, rng = shares[cells["cluster_no"][0].as_py()], np.random.default_rng(seed)
-        centers, _ = starting_centers(weighted[:2], weighted[2], share, 2, rng)
-        sums = cluster_sums(weighted[:2], centers, weighted[2])
-        used = sums[:, 0] > 0
-        means = np.clip(centers + mean_shifts(sums), 0.0, 1.0)
-        return pa.table([*means[used].T, sums[used, 0]], [*SCALED_AXES, "weight"])
-
-    cell = polar_cell(F.col("x_norm") - F.col("cx"), F.col("y_norm") - F.col("cy"), sectors=32)
-    return (
-        kmeans_assign(points, Model("rough", bounds, rough.centers))
-        .groupBy("cluster_no", *cell)
-        .agg(*(F.avg(axis).alias(axis) for axis in SCALED_AXES), F.count("*").alias("n"))
-        .repartition(min(len(shares), points.sparkSession.sparkContext.defaultParallelism), "cluster_no")
-        .groupBy("cluster_no")
-        .applyInArrow(merge, _SUMMARY)
-        .groupBy(*SCALED_AXES)
-        .agg(F.sum("weight").alias("weight"), F.lit(training.size).cast("long").alias("n_points"))
-    )

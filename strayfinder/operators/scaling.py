@@ -33,7 +33,9 @@ def column_bounds(rows: DataFrame, columns: Sequence[str] = AXES) -> DataFrame:
         for name, extreme in (("min", F.min), ("max", F.max))
     ]
     n_points = F.count_if(usable)
-    return rows.agg(n_points.alias("n_points"), (F.count("*") - n_points).alias("n_skipped"), *extremes)
+    return rows.agg(
+        n_points.alias("n_points"), (F.count("*") - n_points).alias("n_skipped"), *extremes
+    )
 
 
 def measure_bounds(points: DataFrame, columns: Sequence[str] = AXES) -> Bounds:

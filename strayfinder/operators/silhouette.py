@@ -1,9 +1,4 @@
-"""The all-pairs silhouette, estimated from two scans and without pairs of points.
-
-Each cluster is summarized on a log-polar grid around its own mean. A point's mean distance to its
-cluster is at least its distance to that mean, so every cell is small against the distances that
-matter for it. All points count, and the summary's size does not depend on their number.
-"""
+"""The all-pairs silhouette, estimated from each cluster's weighted stand-ins."""
 
 from __future__ import annotations
 
@@ -12,68 +7,46 @@ from collections.abc import Sequence
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from strayfinder.functions.numeric import polar_cell
-from strayfinder.kernels.arrays import as_points, squared_distances
-from strayfinder.kernels.distance_sums import ROUGH, distance_sums
-from strayfinder.model import AXES, Model
+from strayfinder.kernels.arrays import as_points, group_rows, squared_distances
+from strayfinder.kernels.distance_sums import direct_sums
+from strayfinder.model import Model
 from strayfinder.operators.assignment import assign_to_each
 from strayfinder.operators.comparison import for_every_model
-
-_SECTORS = 40
-
-# The mean distance between two points of a square, over their root mean square distance from its middle.
-_WITHIN_CELL = 1.28
+from strayfinder.operators.condensing import PLAIN, stand_ins
+from strayfinder.operators.tiling import WEIGHTED
 
 
-def approx_silhouette(points: DataFrame, models: Sequence[Model]) -> DataFrame:
+def approx_silhouette(points: DataFrame, models: Sequence[Model], size: int = 256) -> DataFrame:
     """Per model: ``n_points`` and the mean ``silhouette``, null with fewer than two clusters.
 
-    The estimate is typically within 0.002 of the exact figure.
+    One scan condenses every cluster to at most ``size`` stand-ins. At the default size the
+    estimate is typically within 0.003 of the exact figure.
     """
-    assigned = assign_to_each(points.select(*AXES), models)
-    cluster = ["model_name", "cluster_no"]
-    means = assigned.groupBy(*cluster).agg(F.avg("x_norm").alias("x_mean"), F.avg("y_norm").alias("y_mean"))
-    cell = polar_cell(F.col("x_norm") - F.col("x_mean"), F.col("y_norm") - F.col("y_mean"), _SECTORS)
-    cells = (
-        assigned.join(F.broadcast(means), cluster)
-        .groupBy(*cluster, *cell)
-        .agg(
-            F.avg("x_norm").alias("x"),
-            F.avg("y_norm").alias("y"),
-            F.count("*").alias("n"),
-            F.sqrt(F.var_pop("x_norm") + F.var_pop("y_norm")).alias("radius"),
-        )
-    )
-    estimates = (
-        cells.repartition(4 * len(models), "model_name")
-        .groupBy("model_name")
-        .applyInArrow(_mean_silhouette, "model_name string, n_points long, silhouette double")
-    )
+    summary = stand_ins(assign_to_each(points, models), ["model_name", "cluster_no"], size, PLAIN)
+    schema = "model_name string, n_points long, silhouette double"
+    estimates = summary.groupBy("model_name").applyInArrow(_mean_silhouette, schema)
     return for_every_model(estimates, models, "n_points").drop("k")
 
 
-def _mean_silhouette(cells: pa.Table) -> pa.Table:
-    weighted, labels = as_points(cells, ["x", "y", "n"]), np.asarray(cells["cluster_no"])
-    clusters = [np.flatnonzero(labels == no) for no in np.unique(labels)]
-    n, silhouette = weighted[2], None
+def _mean_silhouette(summary: pa.Table) -> pa.Table:
+    weighted = as_points(summary, WEIGHTED)
+    clusters = [rows for _, rows in group_rows(summary["cluster_no"])]
+    weights, silhouette = weighted[2], None
     if len(clusters) > 1:
-        within = _WITHIN_CELL * np.asarray(cells["radius"]) * np.sqrt(n * (n - 1))
         other = _nearest_other(weighted, clusters)
         own = other.copy()
         for rows in clusters:
-            if n[rows].sum() > 1:
-                sums = distance_sums(weighted[:2, rows], weighted[:, rows], ROUGH) + within[rows]
-                own[rows] = sums / (n[rows].sum() - 1)
+            if n_others := weights[rows].sum() - 1:
+                own[rows] = direct_sums(weighted[:2, rows], weighted[:, rows]) / n_others
         larger = np.maximum(own, other)
-        silhouette = np.average((other - own) / np.where(larger > 0, larger, 1.0), weights=n)
-    figures = {"n_points": [int(n.sum())], "silhouette": pa.array([silhouette], pa.float64())}
-    return pa.table({"model_name": cells["model_name"][:1], **figures})
+        silhouette = np.average((other - own) / np.where(larger > 0, larger, 1.0), weights=weights)
+    figures = {"n_points": [int(weights.sum())], "silhouette": pa.array([silhouette], pa.float64())}
+    return pa.table({"model_name": summary["model_name"][:1], **figures})
 
 
 def _nearest_other(weighted: np.ndarray, clusters: list[np.ndarray]) -> np.ndarray:
-    """Each cell's least mean distance to another cluster.
+    """Each stand-in's least mean distance to another cluster.
 
     A mean distance lies between the distance to the cluster's mean and the root mean square
     distance. Those bounds rule out all but the nearest few clusters before any sum is taken.
@@ -91,6 +64,6 @@ def _nearest_other(weighted: np.ndarray, clusters: list[np.ndarray]) -> np.ndarr
         least = np.minimum(least, bounds(rows)[1])
     for rows in clusters:
         rivals = np.flatnonzero(bounds(rows)[0] < least)
-        sums = distance_sums(weighted[:2, rivals], weighted[:, rows], ROUGH)
+        sums = direct_sums(weighted[:2, rivals], weighted[:, rows])
         least[rivals] = np.minimum(least[rivals], sums / weighted[2, rows].sum())
     return least

@@ -33,11 +33,15 @@ def cluster_members(
     Returns ``cluster_no``, ``chunk_no`` from 0, the centre, the length ``n`` and the ``members``.
     Ids must be unique integers.
     """
-    numbered = count_before(assigned.select("cluster_no", id_column, *AXES), ["cluster_no"], id_column, F.lit(1))
+    numbered = count_before(
+        assigned.select("cluster_no", id_column, *AXES), ["cluster_no"], id_column, F.lit(1)
+    )
     chunk_no = F.expr(f"int(n_before div {chunk_size:d})").alias("chunk_no")
     members = F.sort_array(F.collect_list(F.struct(id_column, *AXES))).alias("members")
     chunks = attach_centers(numbered.groupBy("cluster_no", chunk_no).agg(members), model)
-    return chunks.select("cluster_no", "chunk_no", "cx", "cy", F.size("members").alias("n"), "members")
+    return chunks.select(
+        "cluster_no", "chunk_no", "cx", "cy", F.size("members").alias("n"), "members"
+    )
 
 
 def outliers_by_cluster(outliers: DataFrame, id_column: str = "point_id") -> DataFrame:
@@ -47,7 +51,9 @@ def outliers_by_cluster(outliers: DataFrame, id_column: str = "point_id") -> Dat
     """
     longest = max(cluster_sizes(outliers).values(), default=0)
     if longest > MAX_LIST_LENGTH:
-        raise ValueError(f"a cluster has {longest} outliers; list them in chunks with cluster_members")
+        raise ValueError(
+            f"a cluster has {longest} outliers; list them in chunks with cluster_members"
+        )
     listed = F.sort_array(F.collect_list(F.struct(id_column, *AXES))).alias("outliers")
     return outliers.groupBy("cluster_no").agg(F.count("*").alias("n_outliers"), listed)
 
@@ -58,12 +64,16 @@ def flatten_outliers(lists: DataFrame, column: str = "outliers") -> DataFrame:
 
 
 def cluster_profiles(assigned: DataFrame, model: Model) -> DataFrame:
-    """Size, sources, extent, mean and spread in original units for every centre, even an empty one."""
+    """Size, sources, extent, mean and spread in original units, for empty clusters too."""
     figures = {"min": F.min, "max": F.max, "mean": F.avg, "stddev": F.stddev_pop}
     profiles = assigned.groupBy("cluster_no").agg(
         F.count("*").alias("n"),
         F.count_distinct("source_id").alias("n_sources"),
-        *(figure(axis).alias(f"{axis}_{name}") for axis in AXES for name, figure in figures.items()),
+        *(
+            figure(axis).alias(f"{axis}_{name}")
+            for axis in AXES
+            for name, figure in figures.items()
+        ),
     )
     clusters = kmeans_centers(assigned.sparkSession, model).select("cluster_no")
     return clusters.join(profiles, "cluster_no", "left").fillna(0, ["n", "n_sources"])
@@ -120,13 +130,17 @@ def small_cluster_points(
     total, blind = sum(sizes.values()), math.floor(n_sigma**2 + 1)
     small = {no: n for no, n in sizes.items() if n <= blind or n * one_in < total}
     own = F.col("cluster_no").alias("_own")
-    strays = assigned.select(*points.columns, own, per_cluster(small).cast("long").alias("n")).dropna(subset="n")
+    strays = assigned.select(
+        *points.columns, own, per_cluster(small).cast("long").alias("n")
+    ).dropna(subset="n")
 
     if large := tuple(sorted(sizes.keys() - small.keys())):
         centers = model.centers[[no in large for no in model.cluster_nos]]
         strays = kmeans_assign(strays, replace(model, centers=centers, cluster_nos=large))
     else:
-        strays = strays.withColumns({"cluster_no": F.lit(None).cast("int"), "score": F.lit(None).cast("double")})
+        strays = strays.withColumns(
+            {"cluster_no": F.lit(None).cast("int"), "score": F.lit(None).cast("double")}
+        )
     return strays.select(
         *points.columns,
         F.col("_own").alias("cluster_no"),

@@ -7,7 +7,6 @@ shuffled by cluster and one huge cluster costs no more than many small ones.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -43,7 +42,11 @@ def merge_stats(parts: DataFrame, keys: Sequence[str], *totals: str) -> DataFram
     """Merge a few rows of ``MOMENTS`` per key into one, adding up the columns in ``totals``."""
     merged = merged_moments(F.sort_array(F.collect_list(F.struct(*MOMENTS))))
     sums = (F.sum(total).alias(total) for total in totals)
-    return parts.groupBy(*keys).agg(merged.alias("merged"), *sums).select(*keys, "merged.*", *totals)
+    return (
+        parts.groupBy(*keys)
+        .agg(merged.alias("merged"), *sums)
+        .select(*keys, "merged.*", *totals)
+    )
 
 
 def by_cluster(stats: DataFrame) -> dict[int, Row]:
@@ -88,7 +91,7 @@ def sigma_filter(
 def calibrate(model: Model, baseline: DataFrame, n_sigma: float = DEFAULT_N_SIGMA) -> Model:
     """The model with thresholds learned from the ``baseline`` points."""
     stats = by_cluster(cluster_score_stats(kmeans_assign(baseline, model), n_sigma=n_sigma))
-    return replace(model, thresholds={no: row.threshold for no, row in stats.items()})
+    return model.with_baseline(stats)
 
 
 def calibrate_each(
@@ -97,10 +100,10 @@ def calibrate_each(
     """Like :func:`calibrate` for several models in one scan."""
     scored = assign_to_each(baseline, models)
     stats = cluster_score_stats(scored, ["model_name", "cluster_no"], n_sigma=n_sigma)
-    thresholds: dict[str, dict[int, float]] = {model.name: {} for model in models}
+    found: dict[str, dict[int, Row]] = {model.name: {} for model in models}
     for row in collect_at_most(stats, MAX_MODELS * MAX_CENTERS, "clusters"):
-        thresholds[row.model_name][row.cluster_no] = row.threshold
-    return [replace(model, thresholds=thresholds[model.name]) for model in models]
+        found[row.model_name][row.cluster_no] = row
+    return [model.with_baseline(found[model.name]) for model in models]
 
 
 def score_points(points: DataFrame, model: Model) -> DataFrame:

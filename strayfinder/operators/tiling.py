@@ -12,17 +12,17 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from strayfinder.functions.constants import per_cluster
-from strayfinder.functions.moments import is_outlier, sigma_threshold
+from strayfinder.functions.moments import is_outlier, score_moments, sigma_threshold
 from strayfinder.functions.numeric import unit_hash
 from strayfinder.kernels.arrays import as_points
 from strayfinder.kernels.tiles import Box, TileTree
 from strayfinder.model import MAX_CENTERS, SCALED_AXES
 from strayfinder.operators.joins import Summary
-from strayfinder.operators.thresholds import by_cluster, with_cluster_values
+from strayfinder.operators.thresholds import by_cluster, merge_stats, with_cluster_values
 from strayfinder.sources.tables import collect_at_most
 
 SPOT = ("cluster_no", *SCALED_AXES)
@@ -80,7 +80,9 @@ def plan_tiles(spots: DataFrame, group: Column) -> Tiling:
 
     samples = {}
     if crowded := [row[0] for row in groups if row[1] > tile_spots]:
-        is_drawn = group.isin(crowded) & (unit_hash(SCALED_AXES, 0) < _SAMPLES_PER_TILE / tile_spots)
+        is_drawn = group.isin(crowded) & (
+            unit_hash(SCALED_AXES, 0) < _SAMPLES_PER_TILE / tile_spots
+        )
         drawn = spots.where(is_drawn).select(group.alias("group"), *SCALED_AXES).toArrow()
         owners, points = np.asarray(drawn["group"]), as_points(drawn, SCALED_AXES)
         samples = {owner: points[:, owners == owner] for owner in crowded}
@@ -90,26 +92,11 @@ def plan_tiles(spots: DataFrame, group: Column) -> Tiling:
     return Tiling(tree, group, max(n_tasks, 1))
 
 
-def with_spot_threshold(spots: DataFrame, n_sigma: float) -> DataFrame:
-    """Add the cluster's size ``n`` and its ``threshold`` to scored spots, each counted by weight."""
-    weight, score = F.col("weight"), F.col("score")
-    low, high = F.min(score), F.max(score)
-    mean = F.least(F.greatest(F.sum(weight * score) / F.sum(weight), low), high).alias("score_mean")
-    means = by_cluster(spots.groupBy("cluster_no").agg(mean))
-    variance = F.sum(weight * (score - F.col("score_mean")) ** 2) / F.sum(weight)
-    stats = (
-        with_cluster_values(spots, means, "score_mean")
-        .groupBy("cluster_no", "score_mean")
-        .agg(
-            F.sum(weight).alias("n"),
-            F.sqrt(variance).alias("score_stddev"),
-            low.alias("score_min"),
-            high.alias("score_max"),
-        )
-        .withColumn("threshold", sigma_threshold(n_sigma))
-    )
-    judged = with_cluster_values(spots, by_cluster(stats), "n", "threshold")
-    return judged.withColumn("n", F.col("n").cast("long"))
+def spot_stats(spots: DataFrame, n_sigma: float) -> dict[int, Row]:
+    """Each cluster's score statistics and ``threshold``, counting every spot by its weight."""
+    by_weight = spots.groupBy("cluster_no", "weight").agg(*score_moments())
+    merged = merge_stats(by_weight.withColumn("n", F.col("n") * F.col("weight")), ["cluster_no"])
+    return by_cluster(merged.withColumn("threshold", sigma_threshold(n_sigma)))
 
 
 def points_at(spots: DataFrame, assigned: DataFrame) -> DataFrame:
@@ -121,6 +108,6 @@ def points_at(spots: DataFrame, assigned: DataFrame) -> DataFrame:
     return Summary(spots, SPOT, "weight").attach(points).drop("weight")
 
 
-def outliers_at(spots: DataFrame, assigned: DataFrame, n_sigma: float) -> DataFrame:
-    """The points whose spot's score is above its cluster's threshold. Only those spots are joined."""
-    return points_at(with_spot_threshold(spots, n_sigma).where(is_outlier()), assigned)
+def outliers_at(spots: DataFrame, assigned: DataFrame, stats: dict[int, Row]) -> DataFrame:
+    """The points whose spot scores above its cluster's threshold. Only those spots are joined."""
+    return points_at(with_cluster_values(spots, stats, "threshold").where(is_outlier()), assigned)

@@ -7,8 +7,17 @@ from pyspark.sql import DataFrame, SparkSession
 from strayfinder.functions import numeric
 from strayfinder.jobs.scoring import backfill_scores
 from strayfinder.model import AXES, CENTER_AXES, SCALED_AXES
-from strayfinder.operators import assignment, comparison, grids, robust, scaling, silhouette, summaries, thresholds
-from strayfinder.operators.ranking import preview
+from strayfinder.operators import (
+    assignment,
+    comparison,
+    grids,
+    ranking,
+    robust,
+    scaling,
+    silhouette,
+    summaries,
+    thresholds,
+)
 from strayfinder.plans.inputs import new_points, scored_points, stored_points, sweep_models
 from strayfinder.sources.models import load_model, load_models
 from strayfinder.sources.scratch import fresh_folder
@@ -16,7 +25,9 @@ from strayfinder.sources.scratch import fresh_folder
 
 def kmeans_assign(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every point with its nearest centre and its distance to it."""
-    return scored_points(spark, data_dir).select("point_id", *SCALED_AXES, "cluster_no", *CENTER_AXES, "score")
+    return scored_points(spark, data_dir).select(
+        "point_id", *SCALED_AXES, "cluster_no", *CENTER_AXES, "score"
+    )
 
 
 def attach_centers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,13 +35,17 @@ def attach_centers(spark: SparkSession, data_dir: str) -> DataFrame:
     model = load_model(spark, data_dir)
     assigned = assignment.kmeans_assign(stored_points(spark, data_dir), model)
     counts = assigned.groupBy("source_id", "cluster_no").count().withColumnRenamed("count", "n")
-    return assignment.attach_centers(counts, model).select("source_id", "cluster_no", "n", *CENTER_AXES)
+    return assignment.attach_centers(counts, model).select(
+        "source_id", "cluster_no", "n", *CENTER_AXES
+    )
 
 
 def center_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The score of points that already carry a cluster: their scaled distance to its centre."""
     model = load_model(spark, data_dir)
-    labelled = assignment.kmeans_assign(stored_points(spark, data_dir), model).drop(*CENTER_AXES, "score")
+    labelled = assignment.kmeans_assign(
+        stored_points(spark, data_dir), model
+    ).drop(*CENTER_AXES, "score")
     return assignment.center_distance(labelled, model).select("point_id", "cluster_no", "score")
 
 
@@ -38,20 +53,33 @@ def minmax_denormalize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every point with its centre in original units, as the value that the model expected."""
     model = load_model(spark, data_dir)
     assigned = assignment.kmeans_assign(stored_points(spark, data_dir), model)
-    expected = scaling.minmax_denormalize(assigned, model.bounds, CENTER_AXES, ["center_x", "center_y"])
+    expected = scaling.minmax_denormalize(
+        assigned, model.bounds, CENTER_AXES, ["center_x", "center_y"]
+    )
     return expected.select("point_id", *AXES, "cluster_no", "center_x", "center_y")
 
 
 def euclidean_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each point lies from the value that the model expected, in original units."""
     distance = numeric.euclidean_distance(AXES, ["center_x", "center_y"])
-    return minmax_denormalize(spark, data_dir).select("point_id", "cluster_no", distance.alias("distance"))
+    return minmax_denormalize(spark, data_dir).select(
+        "point_id", "cluster_no", distance.alias("distance")
+    )
 
 
 def preview_assigned_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable first look: the twenty points with the lowest ids, assigned."""
-    first = preview(stored_points(spark, data_dir), ["point_id"])
-    return assignment.kmeans_assign(first, load_model(spark, data_dir)).select("point_id", *SCALED_AXES, "cluster_no")
+    first = ranking.preview(stored_points(spark, data_dir), ["point_id"])
+    return assignment.kmeans_assign(first, load_model(spark, data_dir)).select(
+        "point_id", *SCALED_AXES, "cluster_no"
+    )
+
+
+def preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A first look at the clusters: the first ten with points, their centres and their scores."""
+    keys = ["cluster_no", *CENTER_AXES]
+    stats = thresholds.cluster_score_stats(scored_points(spark, data_dir), keys)
+    return ranking.preview(stats.drop("score_stddev", "threshold"), ["cluster_no"], 10)
 
 
 def score_by_deployed_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,28 +91,38 @@ def score_by_deployed_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def cluster_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cluster with its centre and all its points, a thousand to a row."""
     model = load_model(spark, data_dir)
-    return summaries.cluster_members(assignment.kmeans_assign(stored_points(spark, data_dir), model), model)
+    return summaries.cluster_members(
+        assignment.kmeans_assign(stored_points(spark, data_dir), model), model
+    )
 
 
 def cluster_score_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cluster's size, mean score, spread and outlier threshold."""
-    return thresholds.cluster_score_stats(scored_points(spark, data_dir)).drop("score_min", "score_max")
+    return thresholds.cluster_score_stats(scored_points(spark, data_dir)).drop(
+        "score_min", "score_max"
+    )
 
 
 def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each cluster's median, 90th and 99th percentile of scores, as thresholds free of any shape."""
-    return robust.score_quantiles(scored_points(spark, data_dir), {"p50": 0.5, "p90": 0.9, "p99": 0.99})
+    """Each cluster's 50th, 90th and 99th score percentile: thresholds that assume no shape."""
+    return robust.score_quantiles(
+        scored_points(spark, data_dir), {"p50": 0.5, "p90": 0.9, "p99": 0.99}
+    )
 
 
 def cluster_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cluster in original units: size, sources, extent, mean and spread."""
     model = load_model(spark, data_dir)
-    return summaries.cluster_profiles(assignment.kmeans_assign(stored_points(spark, data_dir), model), model)
+    return summaries.cluster_profiles(
+        assignment.kmeans_assign(stored_points(spark, data_dir), model), model
+    )
 
 
 def cluster_density_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scatter plots coloured by cluster: counts per cell and cluster for the four sweep models."""
-    assigned = assignment.assign_to_each(stored_points(spark, data_dir), sweep_models(spark, data_dir))
+    assigned = assignment.assign_to_each(
+        stored_points(spark, data_dir), sweep_models(spark, data_dir)
+    )
     return grids.cluster_density_grid(assigned, keys=["model_name"])
 
 
@@ -105,7 +143,9 @@ def cluster_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
     """The all-pairs silhouette of the four sweep models, to choose the number of clusters."""
-    return silhouette.approx_silhouette(stored_points(spark, data_dir), sweep_models(spark, data_dir))
+    return silhouette.approx_silhouette(
+        stored_points(spark, data_dir), sweep_models(spark, data_dir)
+    )
 
 
 def model_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,6 +41,13 @@ WITH {SCORED}
 SELECT point_id, x_norm, y_norm, cluster_no FROM scored ORDER BY point_id LIMIT 20
 """
 
+PREVIEW = f"""
+WITH {SCORED}
+SELECT cluster_no, cx, cy, count(*) AS n,
+    avg(score) AS score_mean, min(score) AS score_min, max(score) AS score_max
+FROM scored GROUP BY ALL ORDER BY cluster_no LIMIT 10
+"""
+
 SCORE_BY_DEPLOYED_MODEL = f"""
 WITH {STORED},
 dated AS (
@@ -132,7 +139,9 @@ FROM shared
 
 CLUSTER_DRIFT = f"""
 WITH {SCORED}, {ARRIVED}, {MAIN_CENTERS},
-a AS (SELECT cluster_no, count(*) AS n, avg(x_norm) AS u, avg(y_norm) AS v FROM scored GROUP BY ALL),
+a AS (
+    SELECT cluster_no, count(*) AS n, avg(x_norm) AS u, avg(y_norm) AS v FROM scored GROUP BY ALL
+),
 b AS (
     SELECT cluster_no, count(*) AS n, avg(x_norm) AS u, avg(y_norm) AS v
     FROM {assigned("arrived")} GROUP BY ALL

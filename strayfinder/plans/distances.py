@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from strayfinder.functions.moments import is_outlier
-from strayfinder.kernels.distance_sums import ROUGH
-from strayfinder.operators import medoids, neighbors, pairwise
+from strayfinder.operators import condensing, medoids, neighbors, pairwise
 from strayfinder.plans.inputs import scored_points, stored_points
 from strayfinder.sources.models import load_model
 
@@ -15,7 +14,9 @@ _OUTLIER = ["point_id", "x", "y", "cluster_no", "score", "threshold"]
 
 def pairwise_distance_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every point's summed distance to all points of its cluster."""
-    scored = pairwise.pairwise_distance_sum(stored_points(spark, data_dir), load_model(spark, data_dir))
+    scored = pairwise.pairwise_distance_sum(
+        stored_points(spark, data_dir), load_model(spark, data_dir)
+    )
     return scored.select("point_id", "cluster_no", "n", "score")
 
 
@@ -26,16 +27,22 @@ def pairwise_distance_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_pairwise_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The pairwise verdict on every point, several times cheaper, with scores good to one percent."""
+    """The pairwise verdict on every point, without a shuffle, with scores good to one percent."""
     points, model = stored_points(spark, data_dir), load_model(spark, data_dir)
-    scored = pairwise.pairwise_distance_sum(points, model, accuracy=ROUGH)
-    return scored.select("point_id", "cluster_no", "score", "threshold", is_outlier().alias("is_outlier"))
+    scored = condensing.approx_distance_sum(points, model)
+    return scored.select(
+        "point_id", "cluster_no", "score", "threshold", is_outlier().alias("is_outlier")
+    )
 
 
 def detector_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which points the centre detector and the pairwise detector flag, with both scores."""
-    flagged = pairwise.detector_agreement(stored_points(spark, data_dir), load_model(spark, data_dir))
-    return flagged.select("point_id", "cluster_no", "center_score", "pairwise_score", "by_center", "by_pairwise")
+    flagged = pairwise.detector_agreement(
+        stored_points(spark, data_dir), load_model(spark, data_dir)
+    )
+    return flagged.select(
+        "point_id", "cluster_no", "center_score", "pairwise_score", "by_center", "by_pairwise"
+    )
 
 
 def cluster_medoids(spark: SparkSession, data_dir: str) -> DataFrame:

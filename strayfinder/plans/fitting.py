@@ -23,33 +23,43 @@ from strayfinder.sources.tables import VECTOR_SIZE, local_table, read_table
 
 
 def detect_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The main job on the text files: every learned centre with the points unusually far from it."""
-    return detect_in_text(spark, text_files(spark, data_dir), fresh_folder(spark, "detect")).report()
+    """The main job on the text files: each learned centre with the points unusually far from it."""
+    return detect_in_text(
+        spark, text_files(spark, data_dir), fresh_folder(spark, "detect")
+    ).report()
 
 
 def detect_outliers_pairwise(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The main job with the pairwise detector: points unusually far from the rest of their cluster."""
+    """The main job with the pairwise detector: points far from the rest of their cluster."""
     settings = Settings(detector="pairwise")
-    return detect_in_text(spark, text_files(spark, data_dir), fresh_folder(spark, "detect"), settings).report()
+    return detect_in_text(
+        spark, text_files(spark, data_dir), fresh_folder(spark, "detect"), settings
+    ).report()
 
 
 def detect_outliers_warm_start(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main job made repeatable and resumable by starting from the centres of ``main``."""
     start = load_model(spark, data_dir)
-    return detect_in_text(spark, text_files(spark, data_dir), fresh_folder(spark, "detect"), start=start).outliers
+    return detect_in_text(
+        spark, text_files(spark, data_dir), fresh_folder(spark, "detect"), start=start
+    ).outliers
 
 
 def event_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events whose value and JSON property ``k`` are unusual for their cluster."""
     coordinates = [F.col("value").alias("x"), json_number(F.col("props"), "k").alias("y")]
     events = materialize(read_table(spark, data_dir, "events").select("event_id", *coordinates))
-    found = detection.detect_from_first_points(finite_points(events), ["event_id", *AXES], Settings(k=5, max_iter=5))
+    found = detection.detect_from_first_points(
+        finite_points(events), ["event_id", *AXES], Settings(k=5, max_iter=5)
+    )
     return found.outliers.drop("threshold")
 
 
 def vector_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole detection on feature vectors, with twenty clusters: a verdict for each vector."""
-    points, positions = unpack_vectors(read_table(spark, data_dir, "feature_vectors"), "features", VECTOR_SIZE)
+    points, positions = unpack_vectors(
+        read_table(spark, data_dir, "feature_vectors"), "features", VECTOR_SIZE
+    )
     judged = detection.score_vectors(points, positions, Settings(k=20))
     return judged.select("vector_id", "source_id", "cluster_no", "center", "score", "is_outlier")
 
@@ -57,11 +67,13 @@ def vector_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 def per_source_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole detection within each source, by its own scaling and five centres of its own."""
     judged = per_group_outliers(stored_points(spark, data_dir), "source_id", "point_id")
-    return judged.select("point_id", "source_id", *SCALED_AXES, "cluster_no", *CENTER_AXES, "score", "is_outlier")
+    return judged.select(
+        "point_id", "source_id", *SCALED_AXES, "cluster_no", *CENTER_AXES, "score", "is_outlier"
+    )
 
 
 def outlier_stability(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many of ten randomly started detections flag each point, to tell firm outliers from chance."""
+    """How many of ten randomly started detections flag a point: a firm outlier, or chance."""
     return detection.outlier_stability(stored_points(spark, data_dir), "point_id")
 
 
@@ -72,16 +84,21 @@ def train_and_save_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kmeans_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit a hundred centres to the stored points: each one's position, size and cost."""
-    fits = detection.fit_models(stored_points(spark, data_dir), [DEFAULT_K])
-    rows = [row for _, fit in fits for row in fit.rows()]
-    return local_table(spark, rows, "cluster_no int, cx double, cy double, n bigint, cost double")
+    return _fitted_centers(spark, data_dir, Settings())
+
+
+def kmeans_fit_mllib(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same fit by Spark ML's k-means, to compare the two solvers' costs and times."""
+    return _fitted_centers(spark, data_dir, Settings(solver="mllib"))
 
 
 def kmeans_centers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The centres of a fresh fit to the stored points, scaled and in original units."""
     model = detection.fit_model(stored_points(spark, data_dir))
     if model is None:
-        return local_table(spark, [], "cluster_no int, cx double, cy double, center_x double, center_y double")
+        return local_table(
+            spark, [], "cluster_no int, cx double, cy double, center_x double, center_y double"
+        )
     centers = assignment.kmeans_centers(spark, model)
     return minmax_denormalize(centers, model.bounds, CENTER_AXES, ["center_x", "center_y"])
 
@@ -94,7 +111,10 @@ def kmeans_best_of(spark: SparkSession, data_dir: str) -> DataFrame:
         for run_no, fit in enumerate(fits, 1)
         for cluster_no, (cx, cy) in enumerate(fit.centers.tolist())
     ]
-    schema = "run_no int, cluster_no int, cx double, cy double, n_points bigint, run_cost double, is_best boolean"
+    schema = (
+        "run_no int, cluster_no int, cx double, cy double, "
+        "n_points bigint, run_cost double, is_best boolean"
+    )
     return local_table(spark, rows, schema)
 
 
@@ -116,9 +136,17 @@ def kmeans_refit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kmeans_without_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refit ``main`` in ten iterations that leave out the outliers, so that they drag no centre."""
-    return refitting.kmeans_without_outliers(stored_points(spark, data_dir), load_model(spark, data_dir))
+    return refitting.kmeans_without_outliers(
+        stored_points(spark, data_dir), load_model(spark, data_dir)
+    )
 
 
 def farthest_first_centers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fifty repeatable, well-spread starting centres, and the distance that each one covered."""
     return farthest_first.farthest_first_centers(minmax_normalize(stored_points(spark, data_dir)))
+
+
+def _fitted_centers(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
+    fits = detection.fit_models(stored_points(spark, data_dir), [settings.k], settings)
+    rows = [row for _, fit in fits for row in fit.rows()]
+    return local_table(spark, rows, "cluster_no int, cx double, cy double, n bigint, cost double")

@@ -17,7 +17,7 @@ def _nearest_of(centers: str) -> str:
 
 
 def _iterations(start: str, max_iter: int, min_move: float, moves: str = "true") -> str:
-    """The ``history`` of a fit to ``scaled`` and its ``final`` rows. Only points that meet ``moves`` pull."""
+    """The ``history`` and ``final`` rows of a fit to the ``scaled`` points that meet ``moves``."""
     return f"""
 history AS (
     SELECT 0 AS round_no, cluster_no, 0::BIGINT AS n, 0::BIGINT AS n_kept, 0::DOUBLE AS cost,
@@ -33,7 +33,8 @@ history AS (
                 avg(x_norm - cx) FILTER ({moves}) AS dx, avg(y_norm - cy) FILTER ({moves}) AS dy
             FROM {judged(_nearest_of("standing"))} GROUP BY cluster_no
         )
-        SELECT round_no + 1, cluster_no, coalesce(p.n, 0), coalesce(p.n_kept, 0), coalesce(p.cost, 0),
+        SELECT round_no + 1, cluster_no,
+            coalesce(p.n, 0), coalesce(p.n_kept, 0), coalesce(p.cost, 0),
             cx + coalesce(dx, 0), cy + coalesce(dy, 0), coalesce(sqrt(dx * dx + dy * dy), 0)
         FROM standing LEFT JOIN pulls p USING (cluster_no)
     )

@@ -8,7 +8,7 @@ from strayfinder.model import SWEEP_KS, Model
 from strayfinder.operators.assignment import kmeans_assign
 from strayfinder.operators.scaling import finite_points
 from strayfinder.sources.models import load_model, load_models
-from strayfinder.sources.scratch import fresh_folder
+from strayfinder.sources.scratch import scratch_path
 from strayfinder.sources.tables import read_table
 from strayfinder.sources.text import write_lines
 
@@ -25,7 +25,11 @@ def scored_points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def new_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages of ``point_stream`` with finite coordinates, each once."""
-    return finite_points(read_table(spark, data_dir, "point_stream")).select("message_id", "x", "y").distinct()
+    return (
+        finite_points(read_table(spark, data_dir, "point_stream"))
+        .select("message_id", "x", "y")
+        .distinct()
+    )
 
 
 def sweep_models(spark: SparkSession, data_dir: str) -> list[Model]:
@@ -35,6 +39,6 @@ def sweep_models(spark: SparkSession, data_dir: str) -> list[Model]:
 
 def text_files(spark: SparkSession, data_dir: str) -> str:
     """Restore ``point_lines`` to the text files that the text jobs read; returns their folder."""
-    folder = fresh_folder(spark, "lines")
+    folder = scratch_path(spark)
     write_lines(read_table(spark, data_dir, "point_lines"), folder)
     return folder

@@ -96,4 +96,5 @@ JUDGED = f"{SCORED}, judged AS {judged('scored')}"
 
 SCORED_BY_ALL = f"{STORED}, scored AS {assigned('stored', 'true')}"
 
-MAIN_CENTERS = "main_centers AS (SELECT cluster_no, cx, cy FROM model_centers WHERE model_name = 'main')"
+MAIN_CENTERS = """
+main_centers AS (SELECT cluster_no, cx, cy FROM model_centers WHERE model_name = 'main')"""

@@ -55,7 +55,7 @@ FLATTEN_OUTLIERS = f"SELECT x, y FROM ({CENTER_DISTANCE_OUTLIERS})"
 TOP_SCORES_PER_CLUSTER = f"""
 WITH {JUDGED}
 SELECT cluster_no,
-    CAST(row_number() OVER (PARTITION BY cluster_no ORDER BY score DESC, point_id) AS INT) AS rank_no,
+    row_number() OVER (PARTITION BY cluster_no ORDER BY score DESC, point_id)::INT AS rank_no,
     point_id, x, y, score, is_outlier
 FROM judged QUALIFY rank_no <= 10
 """
@@ -145,7 +145,9 @@ FROM multipliers LEFT JOIN measured USING (n_sigma) GROUP BY n_sigma
 
 DETECTOR_EVALUATION = f"""
 WITH {SCORED_BY_ALL}, {_LABELS},
-labelled AS (SELECT * FROM {judged("scored", "model_name, cluster_no")} JOIN verdicts USING (point_id))
+labelled AS (
+    SELECT * FROM {judged("scored", "model_name, cluster_no")} JOIN verdicts USING (point_id)
+)
 SELECT model_name,
     count(*) FILTER (is_outlier AND is_faulty) AS tp,
     count(*) FILTER (is_outlier AND NOT is_faulty) AS fp,

@@ -6,7 +6,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 
 from strayfinder.jobs.publishing import publish_scaled_vectors
-from strayfinder.operators import grids, sampling, scaling, summaries, vectors
+from strayfinder.operators import condensing, grids, scaling, summaries, vectors
 from strayfinder.plans.inputs import stored_points
 from strayfinder.sources.scratch import fresh_folder
 from strayfinder.sources.tables import VECTOR_SIZE, read_table
@@ -19,7 +19,9 @@ def column_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def minmax_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every point scaled to the unit square by the bounds of all points."""
-    return scaling.minmax_normalize(stored_points(spark, data_dir)).select("point_id", "x_norm", "y_norm")
+    return scaling.minmax_normalize(stored_points(spark, data_dir)).select(
+        "point_id", "x_norm", "y_norm"
+    )
 
 
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,7 +33,9 @@ def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def vector_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usable feature vectors with each position scaled to 0 to 1; the rest are quarantined."""
     rows = read_table(spark, data_dir, "feature_vectors")
-    return publish_scaled_vectors(rows, VECTOR_SIZE, fresh_folder(spark, "vectors")).select("vector_id", "scaled")
+    return publish_scaled_vectors(
+        rows, VECTOR_SIZE, fresh_folder(spark, "vectors")
+    ).select("vector_id", "scaled")
 
 
 def point_density_grid(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +45,9 @@ def point_density_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dense_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each point's region of touching dense grid cells, if it lies in one."""
-    return grids.dense_regions(minmax_normalize(spark, data_dir)).select("point_id", "region_no", "region_size")
+    return grids.dense_regions(minmax_normalize(spark, data_dir)).select(
+        "point_id", "region_no", "region_size"
+    )
 
 
 def repeated_points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,4 +62,4 @@ def approx_point_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weighted_point_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """At most 5,000 weighted points on which clusterings cost about the same as on all points."""
-    return sampling.weighted_point_summary(stored_points(spark, data_dir))
+    return condensing.weighted_point_summary(minmax_normalize(spark, data_dir))

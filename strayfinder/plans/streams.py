@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -15,11 +16,14 @@ from strayfinder.sources.scratch import fresh_folder
 from strayfinder.sources.store import Store
 from strayfinder.sources.tables import read_table
 from strayfinder.streaming import alerts, ingest, learning, monitoring
+from strayfinder.streaming.feed import Feed
 from strayfinder.streaming.replay import replay
 
-# A replay delivers in order of arrival, so ids older than this can be forgotten without loss.
+# The jobs that rely on the order of arrival can forget message ids after this long.
 _HORIZON = "1 day"
 
+_Job = Callable[[SparkSession, Feed, str, Model], StreamingQuery]
+
 
 def stream_ingest_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly counts of lines, points and defects, kept while the lines are parsed and stored."""
@@ -29,44 +33,48 @@ def stream_ingest_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_running_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each source's running bounds, and its points outside the range that the model was scaled for."""
-    store = _replay(spark, data_dir, monitoring.start_running_bounds, load_model(spark, data_dir))
-    return store.read("source_bounds")
+    """Each source's running bounds, and its points outside the range the model was scaled for."""
+    output = _replay(spark, data_dir, monitoring.start_running_bounds, load_model(spark, data_dir))
+    return Store(spark, output).read("source_bounds")
 
 
 def stream_cluster_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cluster's hourly load and scores by time of measuring, without the late messages."""
-    store = _replay(spark, data_dir, monitoring.start_cluster_windows, load_model(spark, data_dir))
-    return store.read("cluster_hours")
+    output = _replay(spark, data_dir, monitoring.start_cluster_windows, load_model(spark, data_dir))
+    return Store(spark, output).read("cluster_hours")
 
 
 def stream_cluster_stats_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored points' cluster statistics and thresholds, with every arriving point merged in."""
-    model, baseline = load_model(spark, data_dir), stored_points(spark, data_dir)
-    stats = _replay(spark, data_dir, monitoring.start_cluster_stats, model, baseline).read("cluster_stats")
+    job = partial(monitoring.start_cluster_stats, baseline=stored_points(spark, data_dir))
+    output = _replay(spark, data_dir, job, load_model(spark, data_dir))
+    stats = Store(spark, output).read("cluster_stats")
     return stats.select("cluster_no", "n", "n_streamed", "score_mean", "score_stddev", "threshold")
 
 
 def stream_outlier_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert for each arriving point above the threshold that the stored points give."""
-    store = _replay(spark, data_dir, alerts.start_alerts, _calibrated(spark, data_dir))
-    return store.read("alerts").drop("arrived_at")
+    output = _replay(spark, data_dir, alerts.start_alerts, _calibrated(spark, data_dir))
+    return alerts.read_alerts(spark, output).drop("arrived_at")
 
 
 def stream_outlier_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each source's alerts grouped into incidents, with at most half an hour between alerts."""
-    return _replay(spark, data_dir, alerts.start_bursts, _calibrated(spark, data_dir)).read("bursts")
+    output = _replay(spark, data_dir, alerts.start_bursts, _calibrated(spark, data_dir))
+    return alerts.read_bursts(spark, output)
 
 
 def stream_adaptive_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The arriving points above thresholds that keep learning from the stream's earlier days."""
-    return _replay(spark, data_dir, alerts.start_adaptive_alerts, load_model(spark, data_dir)).read("alerts")
+    model = load_model(spark, data_dir)
+    output = _replay(spark, data_dir, alerts.start_adaptive_alerts, model, _HORIZON)
+    return Store(spark, output).read("alerts")
 
 
 def stream_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The centres of ``main`` after following the stream, with each older day counting half."""
-    model, output = load_model(spark, data_dir), fresh_folder(spark, "stream")
-    _replay_messages(spark, data_dir, lambda feed: learning.start_streaming_kmeans(spark, feed, output, model))
+    model = load_model(spark, data_dir)
+    output = _replay(spark, data_dir, learning.start_streaming_kmeans, model, _HORIZON)
     return learning.current_centers(spark, output, model)
 
 
@@ -74,11 +82,13 @@ def stream_refit_on_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message's verdict and model version, while a second query replaces stale models."""
     catalog, output = fresh_folder(spark, "catalog"), fresh_folder(spark, "stream")
     learning.seed_catalog(catalog, load_model(spark, data_dir), stored_points(spark, data_dir))
-    _replay_messages(
-        spark,
-        data_dir,
+    replay(
+        read_table(spark, data_dir, "point_stream"),
+        "arrived_at",
         lambda feed: learning.start_versioned_scorer(spark, feed, output, catalog),
         lambda feed: learning.start_drift_trainer(spark, feed, catalog),
+        deliveries=3,
+        horizon=_HORIZON,
     )
     return Store(spark, output).read("scores")
 
@@ -87,11 +97,10 @@ def _calibrated(spark: SparkSession, data_dir: str) -> Model:
     return calibrate(load_model(spark, data_dir), stored_points(spark, data_dir))
 
 
-def _replay(spark: SparkSession, data_dir: str, job: Callable[..., StreamingQuery], *arguments: object) -> Store:
-    output = fresh_folder(spark, "stream")
-    _replay_messages(spark, data_dir, lambda feed: job(spark, feed, output, *arguments))
-    return Store(spark, output)
-
-
-def _replay_messages(spark: SparkSession, data_dir: str, *jobs: Callable[..., StreamingQuery]) -> None:
-    replay(read_table(spark, data_dir, "point_stream"), "arrived_at", *jobs, horizon=_HORIZON)
+def _replay(
+    spark: SparkSession, data_dir: str, job: _Job, model: Model, horizon: str | None = None
+) -> str:
+    """Replay ``point_stream`` through the job, and return the job's output folder."""
+    messages, output = read_table(spark, data_dir, "point_stream"), fresh_folder(spark, "stream")
+    replay(messages, "arrived_at", lambda feed: job(spark, feed, output, model), horizon=horizon)
+    return output

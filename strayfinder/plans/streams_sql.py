@@ -72,7 +72,8 @@ WITH spaced AS (
     WINDOW w AS (PARTITION BY source_id ORDER BY observed_at)
 ),
 numbered AS (
-    SELECT *, count(*) FILTER (is_new) OVER (PARTITION BY source_id ORDER BY observed_at) AS burst_no
+    SELECT *,
+        count(*) FILTER (is_new) OVER (PARTITION BY source_id ORDER BY observed_at) AS burst_no
     FROM spaced
 )
 SELECT source_id, min(observed_at) AS first_at, max(observed_at) AS last_at,

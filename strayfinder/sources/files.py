@@ -18,6 +18,12 @@ class Folder:
         self._folder = self._path_type(path)
         self._system = self._folder.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def create_temporary(self) -> None:
+        """Make the folder, which must be new, and have it removed when the application ends."""
+        if self._system.exists(self._folder) or not self._system.mkdirs(self._folder):
+            raise FileExistsError(f"cannot make a new folder at {self.path}")
+        self._system.deleteOnExit(self._folder)
+
     def names(self) -> list[str]:
         """The visible entries, sorted."""
         if not self._system.exists(self._folder):

@@ -5,7 +5,7 @@ A catalog is either a plain folder with these two tables or a store that :func:`
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +17,8 @@ from strayfinder.sources.tables import SCHEMAS, collect_at_most, local_table, re
 # Models loaded together. With MAX_CENTERS it bounds every table keyed by model and cluster.
 MAX_MODELS = 240
 
+_CENTERS = f"{SCHEMAS['model_centers']}, n bigint, threshold double"
+
 
 def read_catalog(spark: SparkSession, catalog: str) -> tuple[DataFrame, DataFrame]:
     """The catalog's ``models`` and ``model_centers`` tables."""
@@ -26,7 +28,9 @@ def read_catalog(spark: SparkSession, catalog: str) -> tuple[DataFrame, DataFram
     return read_table(spark, catalog, "models"), read_table(spark, catalog, "model_centers")
 
 
-def load_models(spark: SparkSession, catalog: str, names: Sequence[str] | None = None) -> list[Model]:
+def load_models(
+    spark: SparkSession, catalog: str, names: Sequence[str] | None = None
+) -> list[Model]:
     """The named models, or all, in the order of their names. Raises if one is missing."""
     models, centers = read_catalog(spark, catalog)
     models = models.withColumn("deployed_at", F.unix_micros("deployed_at"))
@@ -52,32 +56,25 @@ def load_model(spark: SparkSession, catalog: str, name: str = "main") -> Model:
     return load_models(spark, catalog, [name])[0]
 
 
-def save_model(
-    spark: SparkSession, draft: Draft, model: Model, sizes: Mapping[int, int] | None = None
-) -> None:
-    """Add a 2-D model to a store's next version, in place of any with the same name.
-
-    ``sizes`` records how many points each cluster had when its threshold was learned.
-    """
+def save_model(spark: SparkSession, draft: Draft, model: Model) -> None:
+    """Add a 2-D model to a store's next version, in place of any with the same name."""
     (x_min, y_min), (x_max, y_max) = model.bounds.lows, model.bounds.highs
     head = [(model.name, model.deployed_at, x_min, x_max, y_min, y_max)]
     centers = [
-        (model.name, no, cx, cy, None if sizes is None else sizes.get(no, 0), model.thresholds.get(no))
+        (model.name, no, cx, cy, model.sizes.get(no, 0), model.thresholds.get(no))
         for no, (cx, cy) in zip(model.cluster_nos, model.centers.tolist())
     ]
-    centers_schema = f"{SCHEMAS['model_centers']}, n bigint, threshold double"
     draft.append("models", local_table(spark, head, SCHEMAS["models"]).coalesce(1), model.name)
-    draft.append("model_centers", local_table(spark, centers, centers_schema).coalesce(1), model.name)
+    draft.append("model_centers", local_table(spark, centers, _CENTERS).coalesce(1), model.name)
 
 
 def _assemble(head: Row, centers: list[Row]) -> Model:
     centers = sorted(centers, key=lambda center: center.cluster_no)
-    thresholds = {center.cluster_no: getattr(center, "threshold", None) for center in centers}
-    return Model(
+    model = Model(
         name=head.model_name,
         bounds=Bounds((head.x_min, head.y_min), (head.x_max, head.y_max)),
         centers=[(center.cx, center.cy) for center in centers],
         cluster_nos=tuple(center.cluster_no for center in centers),
-        thresholds={no: threshold for no, threshold in thresholds.items() if threshold is not None},
         deployed_at=head.deployed_at,
     )
+    return model.with_baseline({row.cluster_no: row for row in centers if getattr(row, "n", 0)})

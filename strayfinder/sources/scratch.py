@@ -11,6 +11,8 @@ from contextlib import contextmanager
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
+from strayfinder.sources.files import Folder
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
@@ -33,10 +35,17 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/strayfinder/{application}/{purpose}-{uuid.uuid4().hex}"
 
 
+def scratch_path(spark: SparkSession) -> str:
+    """An unused path inside a new folder that is removed when the application ends."""
+    folder = Folder(spark, fresh_folder(spark, "scratch"))
+    folder.create_temporary()
+    return f"{folder.path}/data"
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once into a Parquet table in the shared folder, and cut their lineage."""
     spark = rows.sparkSession
-    path = fresh_folder(spark, "scratch")
+    path = scratch_path(spark)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 

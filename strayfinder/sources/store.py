@@ -128,7 +128,9 @@ class Draft(Version):
             for column in columns:
                 owners.setdefault(column, []).append(table)
         kept = [F.when(F.col("part").isin(names), F.col(c)).alias(c) for c, names in owners.items()]
-        folders = self._write_parts("-".join(tables), rows.withColumn("part", destination).select("part", *kept))
+        folders = self._write_parts(
+            "-".join(tables), rows.withColumn("part", destination).select("part", *kept)
+        )
         written = {}
         for table, columns in tables.items():
             parts = {self._own_label: folders[table]} if table in folders else {}

@@ -50,7 +50,9 @@ def conform(rows: DataFrame, name: str, required: Sequence[str] = ()) -> DataFra
     that reads the row, so the check costs no pass of its own.
     """
     found = dict(rows.dtypes)
-    declared = {field.name: field.dataType.simpleString() for field in StructType.fromDDL(SCHEMAS[name])}
+    declared = {
+        field.name: field.dataType.simpleString() for field in StructType.fromDDL(SCHEMAS[name])
+    }
     problems = [
         f"{column} must be {kind} but is {found.get(column, 'missing')}"
         for column, kind in declared.items()
@@ -65,7 +67,9 @@ def conform(rows: DataFrame, name: str, required: Sequence[str] = ()) -> DataFra
     return rows.select(*declared).withColumns(checked)
 
 
-def local_table(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
+def local_table(
+    spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType
+) -> DataFrame:
     """A small table from local rows, handed over through Arrow so that it needs no Python task."""
     schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -21,23 +22,33 @@ from strayfinder.model import CENTER_AXES, DEFAULT_N_SIGMA, SCALED_AXES, Model
 from strayfinder.operators.assignment import kmeans_assign
 from strayfinder.operators.joins import Summary
 from strayfinder.operators.thresholds import merge_stats, score_points
-from strayfinder.sources.store import Draft
-from strayfinder.streaming.feed import Feed, with_stored
+from strayfinder.sources.store import Draft, Store
+from strayfinder.streaming.feed import Feed, merge_by_week
 
 _CLUSTER_DAY = ["cluster_no", "day"]
 
 
 def start_alerts(spark: SparkSession, feed: Feed, output: str, model: Model) -> StreamingQuery:
-    """Append each message that a calibrated model calls an outlier to ``alerts``, once."""
-    return feed.start(_alerts(spark, feed, model), output, lambda batch, draft: draft.append("alerts", batch))
+    """Append each message that a calibrated model calls an outlier to ``alerts``, once.
+
+    This is a single table that only grows, so Spark's own file sink keeps it.
+    """
+    writer = _alerts(spark, feed, model).writeStream.format("parquet")
+    return feed.run(spark, writer.option("path", f"{output}/alerts"), output)
+
+
+def read_alerts(spark: SparkSession, output: str) -> DataFrame:
+    """The alerts that :func:`start_alerts` has raised so far."""
+    return spark.read.parquet(f"{output}/alerts")
 
 
 def start_bursts(
     spark: SparkSession, feed: Feed, output: str, model: Model, max_gap: int = 30 * MINUTE
 ) -> StreamingQuery:
-    """Keep each source's runs of alerts at most ``max_gap`` microseconds apart in ``bursts``.
+    """Keep each source's runs of alerts at most ``max_gap`` microseconds apart.
 
-    A burst is never closed: a late alert extends it, or joins it to the next.
+    A burst is never closed: a late alert extends it, or joins it to the next. The table
+    ``weekly_bursts`` holds them cut at the ends of weeks; :func:`read_bursts` gives them whole.
     """
 
     def apply(alerts: DataFrame, draft: Draft) -> None:
@@ -49,9 +60,19 @@ def start_bursts(
             F.count("*").alias("n_alerts"),
             F.max("score").alias("max_score"),
         )
-        draft.replace("bursts", _join_bursts(with_stored(draft, "bursts", slots.drop("slot")), max_gap))
+        join = partial(_join_bursts, max_gap=max_gap)
+        merge_by_week(draft, "weekly_bursts", slots.drop("slot"), "first_at", join)
+        draft.notes["max_gap"] = max_gap
+
+    return feed.start(
+        _alerts(spark, feed, model).dropna(subset=["source_id", "observed_at"]), output, apply
+    )
+
 
-    return feed.start(_alerts(spark, feed, model).dropna(subset=["source_id", "observed_at"]), output, apply)
+def read_bursts(spark: SparkSession, output: str) -> DataFrame:
+    """The bursts that :func:`start_bursts` has found so far, open ones included."""
+    version = Store(spark, output).latest()
+    return _join_bursts(version.read("weekly_bursts"), version.notes["max_gap"])
 
 
 def start_adaptive_alerts(
@@ -59,19 +80,29 @@ def start_adaptive_alerts(
 ) -> StreamingQuery:
     """Append to ``alerts`` the messages above the threshold that their cluster's earlier days give.
 
-    Files must come in ``arrived_at`` order. The statistics per cluster and day are kept in
-    ``daily_stats``. A history too short to hold an outlier of its own judges nothing.
+    Files should come in ``arrived_at`` order; a message from a day that has passed counts as the
+    current day's. The table ``history`` keeps each cluster's statistics, with past days folded
+    into one row. A history too short to hold an outlier of its own judges nothing.
     """
     min_history = math.floor(n_sigma**2 + 1) + 1
 
     def apply(batch: DataFrame, draft: Draft) -> None:
-        arrived = batch.groupBy(*_CLUSTER_DAY).agg(*score_moments())
-        days = draft.replace("daily_stats", merge_stats(with_stored(draft, "daily_stats", arrived), _CLUSTER_DAY))
-        limits = _thresholds_from_earlier_days(days, n_sigma).where(F.col("n_history") >= min_history)
+        past = draft.read("history") if "history" in draft.tables else _daily(batch.limit(0))
+        today = F.lit(past.agg(F.max("day")).collect()[0][0]).cast("date")
+        past = past.withColumn("day", F.greatest("day", F.date_sub(today, 1)))
+        batch = batch.withColumn("day", F.greatest("day", today))
+        days = draft.replace("history", merge_stats(past.unionByName(_daily(batch)), _CLUSTER_DAY))
+        limits = _thresholds_from_earlier_days(days, n_sigma).where(
+            F.col("n_history") >= min_history
+        )
         alerts = Summary(limits, _CLUSTER_DAY).attach(batch).where(is_outlier())
-        draft.append("alerts", alerts.select("message_id", "cluster_no", "score", "n_history", "threshold"))
+        draft.append(
+            "alerts", alerts.select("message_id", "cluster_no", "score", "n_history", "threshold")
+        )
 
-    scored = kmeans_assign(feed.once_each(feed.points(spark).drop("source_id", "observed_at")), model)
+    scored = kmeans_assign(
+        feed.once_each(feed.points(spark).drop("source_id", "observed_at")), model
+    )
     dated = scored.select("message_id", "cluster_no", "score", utc_date("arrived_at").alias("day"))
     return feed.start(dated, output, apply)
 
@@ -100,8 +131,16 @@ def _join_bursts(spans: DataFrame, max_gap: int) -> DataFrame:
     )
 
 
+def _daily(scored: DataFrame) -> DataFrame:
+    return scored.groupBy(*_CLUSTER_DAY).agg(*score_moments())
+
+
 def _thresholds_from_earlier_days(days: DataFrame, n_sigma: float) -> DataFrame:
-    earlier = Window.partitionBy("cluster_no").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = (
+        Window.partitionBy("cluster_no")
+        .orderBy("day")
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
     parts = F.collect_list(F.struct(*MOMENTS)).over(earlier)
     return (
         days.select(*_CLUSTER_DAY, F.col("n").alias("n_today"), parts.alias("parts"))

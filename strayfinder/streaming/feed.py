@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from strayfinder.functions.times import WEEK, period_start, utc_date
 from strayfinder.operators.scaling import finite_points
 from strayfinder.sources.scratch import cached
 from strayfinder.sources.store import Draft, Store
@@ -25,6 +27,10 @@ _QUERY_DEFAULTS = {
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
+_POLL_SECONDS = 5
+
+BatchWriter = Callable[[DataFrame, Draft], object]
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -53,15 +59,17 @@ class Feed:
         return finite_points(self.read(spark, "point_stream"))
 
     def once_each(self, messages: DataFrame) -> DataFrame:
-        """Drop the copies of a ``message_id``. Filter first where possible, to keep the state small."""
-        # Streaming deduplication has no step before its shuffle, where a flood of copies would pile up.
+        """Drop the copies of a ``message_id``. Filter first if possible, to keep state small."""
+        # Streaming deduplication shuffles every row, so a flood of copies is thinned out first.
         thinned = messages.mapInArrow(_without_adjacent_copies, messages.schema)
         if self.horizon is None:
             return thinned.dropDuplicates(["message_id"])
-        return thinned.withWatermark("arrived_at", self.horizon).dropDuplicates(["message_id", "arrived_at"])
+        return thinned.withWatermark("arrived_at", self.horizon).dropDuplicates(
+            ["message_id", "arrived_at"]
+        )
 
     def start(
-        self, stream: DataFrame, output: str, apply: Callable[[DataFrame, Draft], object], mode: str = "append"
+        self, stream: DataFrame, output: str, apply: BatchWriter, mode: str = "append"
     ) -> StreamingQuery:
         """Let ``apply`` write each micro-batch into the next version of the store at ``output``.
 
@@ -70,23 +78,58 @@ class Feed:
         store = Store(stream.sparkSession, output)
 
         def commit(batch: DataFrame, batch_id: int) -> None:
-            with cached(batch):
-                # Spark saves a batch's state only when all of it is read, even if nothing needs it.
+            last_id = store.latest().notes.get("batch_id", -1)
+            if batch_id < last_id:
+                raise RuntimeError(f"the checkpoint in {output} is older than its tables")
+            if batch_id == last_id:
+                # Spark saves a batch's state only once the batch has been read.
                 batch.write.format("noop").mode("append").save()
-                if batch_id > store.latest().notes.get("batch_id", -1):
-                    with store.commit() as draft:
-                        apply(batch, draft)
-                        draft.notes["batch_id"] = batch_id
+                return
+            with cached(batch), store.commit() as draft:
+                apply(batch, draft)
+                draft.notes["batch_id"] = batch_id
+
+        writer = stream.writeStream.outputMode(mode).foreachBatch(commit)
+        return self.run(stream.sparkSession, writer, output)
 
+    def run(self, spark: SparkSession, writer: DataStreamWriter, output: str) -> StreamingQuery:
+        """Start a query at this feed's pace, with its checkpoint in ``output``."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = stream.writeStream.outputMode(mode).trigger(**trigger).foreachBatch(commit)
-        with _query_defaults(stream.sparkSession):
-            return writer.option("checkpointLocation", f"{output}/_checkpoint").start()
+        with _query_defaults(spark):
+            return writer.trigger(**trigger).start(checkpointLocation=f"{output}/_checkpoint")
+
+
+def await_all(queries: Sequence[StreamingQuery]) -> None:
+    """Wait until all the queries have ended. If one fails, stop the others and raise its error."""
+    try:
+        while not all([query.awaitTermination(_POLL_SECONDS) for query in queries]):
+            continue
+    finally:
+        for query in queries:
+            query.stop()
 
 
 def with_stored(draft: Draft, table: str, rows: DataFrame) -> DataFrame:
     """The rows together with the same columns of the stored table, if there is one yet."""
-    return draft.read(table).select(*rows.columns).unionByName(rows) if table in draft.tables else rows
+    return (
+        draft.read(table)
+        .select(*rows.columns)
+        .unionByName(rows) if table in draft.tables else rows
+    )
+
+
+def merge_by_week(
+    draft: Draft, table: str, rows: DataFrame, time: str, combine: Callable[[DataFrame], DataFrame]
+) -> None:
+    """``combine`` the rows with the stored ones of the weeks that their ``time`` falls in.
+
+    Other weeks are neither read nor written, so a batch costs the same however long the history.
+    """
+    week = utc_date(F.timestamp_micros(period_start(time, WEEK))).cast("string")
+    touched = {label for (label,) in rows.select(week).distinct().collect()}
+    if stored := sorted(touched.intersection(draft.labels(table))):
+        rows = draft.read(table, stored).unionByName(rows)
+    draft.replace_parts(table, combine(rows), week, touched.__contains__)
 
 
 def _without_adjacent_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -96,7 +139,7 @@ def _without_adjacent_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
 
 @contextmanager
 def _query_defaults(spark: SparkSession) -> Iterator[None]:
-    """A query copies the session's settings as it starts, so the defaults need to last only that long."""
+    """Set the defaults while a query starts, which is when it copies the session's settings."""
     unset = [key for key in _QUERY_DEFAULTS if spark.conf.get(key, None) is None]
     for key in unset:
         spark.conf.set(key, _QUERY_DEFAULTS[key])

@@ -1,4 +1,4 @@
-"""Models that keep up with a drifting stream. Files must come in ``arrived_at`` order."""
+"""Models that keep up with a drifting stream. Files should come in ``arrived_at`` order."""
 
 from __future__ import annotations
 
@@ -33,35 +33,46 @@ def start_streaming_kmeans(
 
     A day's points are assigned to the centres as they stood before that day. Each centre is then
     the weighted mean of its new points and its old position, whose weight shrinks by ``decay``
-    per day. A day may be spread over any number of micro-batches.
+    per day. A day may be spread over any number of micro-batches, and a message from a day that
+    has passed counts as the current day's.
     """
 
     def apply(batch: DataFrame, draft: Draft) -> None:
-        state = draft.notes.setdefault("kmeans", {"day": "", "before": None, "after": _unweighted(model)})
-        history = []
+        state = draft.notes.setdefault("kmeans", {"day": "", "after": _unweighted(model)})
+        changed = {}
         for (day,) in sorted(batch.select("day").distinct().collect()):
-            if day < state["day"]:
-                raise ValueError(f"messages of {day} came after those of {state['day']}")
             if day > state["day"]:
-                state.update(day=day, before=state["after"], after=np.multiply(state["after"], [1, 1, decay]))
+                decayed = [[cx, cy, weight * decay] for cx, cy, weight in state["after"]]
+                state.update(day=day, before=state["after"], after=decayed)
             standing = replace(model, centers=np.array(state["before"])[:, :2])
-            state["after"] = _absorb(np.array(state["after"]), batch.where(F.col("day") == day), standing)
-            history += [(day, no, *center) for no, center in zip(model.cluster_nos, state["after"])]
-        if history:
-            days = local_table(spark, history, f"day string, {_CENTERS}")
-            draft.upsert("centers", days.withColumn("day", F.to_date("day")).coalesce(1), ["day"])
+            state["after"] = _absorb(state["after"], batch.where(F.col("day") == day), standing)
+            changed[state["day"]] = state["after"]
+        rows = [
+            (day, no, *center)
+            for day, centers in changed.items()
+            for no, center in zip(model.cluster_nos, centers)
+        ]
+        days = local_table(spark, rows, f"day string, {_CENTERS}").coalesce(1)
+        dated = days.withColumn("day", F.col("day").cast("date"))
+        draft.replace_parts("centers", dated, F.col("day").cast("string"), changed.__contains__)
 
     messages = feed.once_each(feed.points(spark).drop("source_id", "observed_at"))
-    return feed.start(messages.select(*AXES, utc_date("arrived_at").cast("string").alias("day")), output, apply)
+    return feed.start(
+        messages.select(*AXES, utc_date("arrived_at").cast("string").alias("day")), output, apply
+    )
 
 
 def current_centers(spark: SparkSession, output: str, model: Model) -> DataFrame:
     """The centres and weights that :func:`start_streaming_kmeans` has reached from ``model``."""
     state = Store(spark, output).latest().notes.get("kmeans", {"after": _unweighted(model)})
-    return local_table(spark, [(no, *center) for no, center in zip(model.cluster_nos, state["after"])], _CENTERS)
+    return local_table(
+        spark, [(no, *center) for no, center in zip(model.cluster_nos, state["after"])], _CENTERS
+    )
 
 
-def seed_catalog(catalog: str, model: Model, baseline: DataFrame, settings: Settings = Settings()) -> None:
+def seed_catalog(
+    catalog: str, model: Model, baseline: DataFrame, settings: Settings = Settings()
+) -> None:
     """Make the model, calibrated on finite points, the first version of a catalog that has none."""
     store = Store(baseline.sparkSession, catalog)
     if not store.latest().labels("models"):
@@ -88,18 +99,24 @@ def start_drift_trainer(
         draft.append("window", batch)
         window = draft.read("window")
         scored = kmeans_assign(window, load_model(spark, catalog, draft.labels("models")[-1]))
-        size, mean_score, end = scored.agg(F.count("*"), F.avg("score"), F.unix_micros(F.max("arrived_at"))).collect()[0]
+        size, mean_score, end = scored.agg(
+            F.count("*"), F.avg("score"), F.unix_micros(F.max("arrived_at"))
+        ).collect()[0]
         if size < window_size:
             return
         if mean_score > max_drift * draft.notes["mean_score"]:
-            _publish(draft, replace(fit_model(window, settings), deployed_at=end + 1), window, settings)
+            _publish(
+                draft, replace(fit_model(window, settings), deployed_at=end + 1), window, settings
+            )
         draft.clear("window")
 
     messages = feed.once_each(feed.points(spark).drop("source_id", "observed_at"))
     return feed.start(messages.select("arrived_at", *AXES), catalog, apply)
 
 
-def start_versioned_scorer(spark: SparkSession, feed: Feed, output: str, catalog: str) -> StreamingQuery:
+def start_versioned_scorer(
+    spark: SparkSession, feed: Feed, output: str, catalog: str
+) -> StreamingQuery:
     """Append every message to ``scores``, judged by the version in effect when it arrived.
 
     This query runs beside :func:`start_drift_trainer` and never waits for it: each micro-batch
@@ -121,10 +138,14 @@ def _unweighted(model: Model) -> list[list[float]]:
     return [[*center, 0.0] for center in model.centers.tolist()]
 
 
-def _absorb(centers: np.ndarray, points: DataFrame, standing: Model) -> list[list[float]]:
+def _absorb(weighted: list[list[float]], points: DataFrame, standing: Model) -> list[list[float]]:
     """Move rows of x, y and weight by the points that the ``standing`` model assigns to them."""
-    sums = kmeans_assign(points, standing).groupBy("cluster_no").agg(*map(F.sum, SCALED_AXES), F.count("*"))
-    found = by_cluster(sums)
+    sums = (
+        kmeans_assign(points, standing)
+        .groupBy("cluster_no")
+        .agg(*map(F.sum, SCALED_AXES), F.count("*"))
+    )
+    found, centers = by_cluster(sums), np.array(weighted)
     for center, no in zip(centers, standing.cluster_nos):
         if no in found:
             _, *total, count = found[no]
@@ -134,10 +155,11 @@ def _absorb(centers: np.ndarray, points: DataFrame, standing: Model) -> list[lis
 
 
 def _publish(draft: Draft, model: Model, baseline: DataFrame, settings: Settings) -> None:
-    """Save the model as the next version, with the thresholds and the mean score of its baseline."""
-    stats = by_cluster(cluster_score_stats(kmeans_assign(baseline, model), n_sigma=settings.n_sigma))
-    sizes = {no: row.n for no, row in stats.items()}
+    """Save the model as the next version, with its baseline's thresholds and mean score."""
+    stats = by_cluster(
+        cluster_score_stats(kmeans_assign(baseline, model), n_sigma=settings.n_sigma)
+    )
     name = f"v{len(draft.labels('models')) + 1:06d}"
-    version = replace(model, name=name, thresholds={no: row.threshold for no, row in stats.items()})
-    save_model(baseline.sparkSession, draft, version, sizes)
-    draft.notes["mean_score"] = sum(row.n * row.score_mean for row in stats.values()) / (sum(sizes.values()) or 1)
+    save_model(baseline.sparkSession, draft, replace(model, name=name).with_baseline(stats))
+    size = sum(row.n for row in stats.values())
+    draft.notes["mean_score"] = sum(row.score_mean * row.n / size for row in stats.values())

@@ -12,20 +12,34 @@ from strayfinder.model import AXES, DEFAULT_N_SIGMA, Model
 from strayfinder.operators.assignment import kmeans_assign
 from strayfinder.operators.thresholds import cluster_score_stats, merge_stats
 from strayfinder.sources.store import Draft, Store
-from strayfinder.streaming.feed import Feed, with_stored
+from strayfinder.streaming.feed import Feed, merge_by_week, with_stored
 
 
-def start_running_bounds(spark: SparkSession, feed: Feed, output: str, model: Model) -> StreamingQuery:
-    """Keep each source's count, extremes and points outside the model's bounds in ``source_bounds``."""
-    inside_x, inside_y = (F.col(a).between(*ends) for a, *ends in zip(AXES, model.bounds.lows, model.bounds.highs))
-    extremes = [f(axis).alias(f"{axis}_{name}") for axis in AXES for name, f in (("min", F.min), ("max", F.max))]
+def start_running_bounds(
+    spark: SparkSession, feed: Feed, output: str, model: Model
+) -> StreamingQuery:
+    """Keep each source's count, extremes and points out of bounds in ``source_bounds``."""
+    inside_x, inside_y = (
+        F.col(a).between(*ends) for a, *ends in zip(AXES, model.bounds.lows, model.bounds.highs)
+    )
+    extremes = [
+        f(axis).alias(f"{axis}_{name}")
+        for axis in AXES
+        for name, f in (("min", F.min), ("max", F.max))
+    ]
     running = (
         feed.once_each(feed.points(spark).drop("observed_at"))
         .groupBy("source_id")
-        .agg(F.count("*").alias("n"), *extremes, F.count_if(~(inside_x & inside_y)).alias("n_outside"))
+        .agg(
+            F.count("*").alias("n"),
+            *extremes,
+            F.count_if(~(inside_x & inside_y)).alias("n_outside"),
+        )
     )
     return feed.start(
-        running, output, lambda changed, draft: draft.upsert("source_bounds", changed, ["source_id"]), "update"
+        running, output, lambda changed, draft: draft.upsert(
+            "source_bounds", changed, ["source_id"]
+        ), "update"
     )
 
 
@@ -51,12 +65,11 @@ def start_cluster_windows(
             F.col("score").alias("score_mean"),
             F.col("score").alias("score_max"),
         )
-        hours = with_stored(draft, "cluster_hours", timely).groupBy("hour_start", "cluster_no")
-        mean = F.sum(F.col("n") * F.col("score_mean")) / F.sum("n")
-        figures = [F.sum("n").alias("n"), mean.alias("score_mean"), F.max("score_max").alias("score_max")]
-        draft.replace("cluster_hours", hours.agg(*figures))
+        merge_by_week(draft, "cluster_hours", timely, "hour_start", _combine_hours)
 
-    scored = kmeans_assign(messages, model).select(*messages.columns, "cluster_no", "score", reason.alias("reason"))
+    scored = kmeans_assign(messages, model).select(
+        *messages.columns, "cluster_no", "score", reason.alias("reason")
+    )
     return feed.start(scored, output, apply)
 
 
@@ -79,9 +92,23 @@ def start_cluster_stats(
             first.replace("cluster_stats", stats.withColumn("n_streamed", F.lit(0).cast("long")))
 
     def apply(batch: DataFrame, draft: Draft) -> None:
-        arrived = batch.groupBy("cluster_no").agg(*score_moments(), F.count("*").alias("n_streamed"))
-        merged = merge_stats(with_stored(draft, "cluster_stats", arrived), ["cluster_no"], "n_streamed")
+        arrived = batch.groupBy("cluster_no").agg(
+            *score_moments(), F.count("*").alias("n_streamed")
+        )
+        merged = merge_stats(
+            with_stored(draft, "cluster_stats", arrived), ["cluster_no"], "n_streamed"
+        )
         draft.replace("cluster_stats", merged.withColumn("threshold", sigma_threshold(n_sigma)))
 
-    scored = kmeans_assign(feed.once_each(feed.points(spark).drop("source_id", "observed_at")), model)
+    scored = kmeans_assign(
+        feed.once_each(feed.points(spark).drop("source_id", "observed_at")), model
+    )
     return feed.start(scored.select("cluster_no", "score"), output, apply)
+
+
+def _combine_hours(parts: DataFrame) -> DataFrame:
+    return parts.groupBy("hour_start", "cluster_no").agg(
+        F.sum("n").alias("n"),
+        (F.sum(F.col("n") * F.col("score_mean")) / F.sum("n")).alias("score_mean"),
+        F.max("score_max").alias("score_max"),
+    )

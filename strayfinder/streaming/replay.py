@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from strayfinder.sources.scratch import fresh_folder
-from strayfinder.streaming.feed import Feed
+from strayfinder.sources.scratch import scratch_path
+from strayfinder.streaming.feed import Feed, await_all
 
 
 def replay(
@@ -25,18 +25,12 @@ def replay(
     After each delivery the jobs resume from their checkpoints side by side, as scheduled jobs
     would, and work off what has arrived.
     """
-    feed = Feed(fresh_folder(archive.sparkSession, "inbox"), horizon=horizon)
+    feed = Feed(scratch_path(archive.sparkSession), horizon=horizon)
     micros = F.unix_micros(time)
     first, last = (value or 0 for value in archive.agg(F.min(micros), F.max(micros)).collect()[0])
     cuts = {first + (last + 1 - first) * step // deliveries for step in range(deliveries + 1)}
     for start, end in pairwise(F.timestamp_micros(F.lit(cut)) for cut in sorted(cuts)):
-        archive.where((F.col(time) >= start) & (F.col(time) < end)).write.mode("append").parquet(feed.inbox)
-        running = []
-        try:
-            for job in jobs:
-                running.append(job(feed))
-            for query in running:
-                query.awaitTermination()
-        finally:
-            for query in running:
-                query.stop()
+        archive.where(
+            (F.col(time) >= start) & (F.col(time) < end)
+        ).write.mode("append").parquet(feed.inbox)
+        await_all([job(feed) for job in jobs])

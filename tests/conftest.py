@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
@@ -30,6 +31,12 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture
+def output(tmp_path: Path) -> str:
+    """A folder for a job's tables."""
+    return str(tmp_path / "output")
+
+
 @pytest.fixture(scope="session")
 def typical() -> str:
     """Tables with about ten thousand points."""

@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from unittest.mock import patch
 
 import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from strayfinder.model import Bounds, Model
+from strayfinder.sources.files import Journal
 from strayfinder.sources.tables import SCHEMAS, table_path
 
 UNIT = Bounds((0.0, 0.0), (1.0, 1.0))
@@ -34,7 +38,24 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
         assert _is_close(found, wanted), f"{found} is not {wanted}"
 
 
-def point_frame(spark: SparkSession, points: np.ndarray | Sequence, partitions: int = 4) -> DataFrame:
+@contextmanager
+def stopped_at_commit(after: bool = False) -> Iterator[None]:
+    """Make the job in the block die just before, or just ``after``, its first commit."""
+    write = Journal.write
+
+    def write_and_die(*arguments: object) -> None:
+        if after:
+            write(*arguments)
+        raise OSError("stopped by the test")
+
+    with patch.object(Journal, "write", write_and_die):
+        with pytest.raises(Exception, match="stopped by the test"):
+            yield
+
+
+def point_frame(
+    spark: SparkSession, points: np.ndarray | Sequence, partitions: int = 4
+) -> DataFrame:
     """Rows of ``point_id``, counting from 0, ``x`` and ``y``."""
     x, y = np.asarray(points, dtype=float).reshape(-1, 2).T
     table = pa.table({"point_id": np.arange(len(x)), "x": x, "y": y})
@@ -43,7 +64,7 @@ def point_frame(spark: SparkSession, points: np.ndarray | Sequence, partitions:
 
 def usable_points(data_dir: str) -> pd.DataFrame:
     """The finite rows of ``points``, by ascending id."""
-    sql = "SELECT * EXCLUDE (observed_at) FROM points WHERE isfinite(x) AND isfinite(y) ORDER BY point_id"
+    sql = "SELECT point_id, source_id, x, y FROM points WHERE isfinite(x + y) ORDER BY point_id"
     return run_sql(sql, data_dir).to_pandas()
 
 
@@ -71,7 +92,9 @@ def cost_of(points: np.ndarray, centers: np.ndarray) -> float:
 
 def lloyd_step(points: np.ndarray, centers: np.ndarray) -> np.ndarray:
     labels = squares(points, centers).argmin(axis=1)
-    return np.array([points[labels == no].mean(axis=0) if no in labels else c for no, c in enumerate(centers)])
+    return np.array(
+        [points[labels == no].mean(axis=0) if no in labels else c for no, c in enumerate(centers)]
+    )
 
 
 def textbook_cost(points: np.ndarray, k: int, runs: int = 3) -> float:

@@ -17,17 +17,51 @@ APRIL = datetime(2024, 4, 1, tzinfo=UTC)
 
 # Deliberately corrupted lines, made up for the tests.
 ODD_LINES = [
-    *["1.0,2.0", "3.5,-4e1", " 5 , 6 ", "\t+.5,007.\t", "1,2,3", "1,2,", "1,2,,,", "1,2," + "z" * 30_000],
+    *[
+        "1.0,2.0",
+        "3.5,-4e1",
+        " 5 , 6 ",
+        "\t+.5,007.\t",
+        "1,2,3",
+        "1,2,",
+        "1,2,,,",
+        "1,2," + "z" * 30_000,
+    ],
     *[",7.0", "8.0,", "9.0", "", "   ", ",", ",,", "1,,", ",7,", "1;2", "1\N{FULLWIDTH COMMA}2"],
-    *[",1,2", ",,2", "1,,2", " ,7", "x,y", "NaN,1", "1,Infinity", "1e999,1", '"1","2"', "1.2.3,4", "-,."],
+    *[
+        ",1,2",
+        ",,2",
+        "1,,2",
+        " ,7",
+        "x,y",
+        "NaN,1",
+        "1,Infinity",
+        "1e999,1",
+        '"1","2"',
+        "1.2.3,4",
+        "-,.",
+    ],
     *["1d,2", "0x1p3,2", "1_000,2", "1,2e", "1 2,3", "1,2\x0b", "1,2\N{LINE SEPARATOR}", "1,2\x85"],
-    *["\N{BYTE ORDER MARK}1,2", "\N{MINUS SIGN}1,2", "\N{FULLWIDTH DIGIT ONE},2", "1,\N{NO-BREAK SPACE}2"],
+    *[
+        "\N{BYTE ORDER MARK}1,2",
+        "\N{MINUS SIGN}1,2",
+        "\N{FULLWIDTH DIGIT ONE},2",
+        "1,\N{NO-BREAK SPACE}2",
+    ],
     *["0" * 20_000 + "1,2", "9" * 20_000 + "x,2", "1e-999,-0"],
 ]
 
 ODD_PROPS = [
     *[None, "", "null", "7", "[7]", "{}", '{"k": "7"}', '{"k": null}', '{"k": true}', '{"k": [7]}'],
-    *['{"K": 7}', '{"a": {"k": 7}}', '{"k": 7', '{"k": 7} x', '{"k": 7}]', "{'k': 7}", '{"k": 1e999}'],
+    *[
+        '{"K": 7}',
+        '{"a": {"k": 7}}',
+        '{"k": 7',
+        '{"k": 7} x',
+        '{"k": 7}]',
+        "{'k': 7}",
+        '{"k": 1e999}',
+    ],
     *['{"k": 2.5e1}', ' {"a": 1, "k": -0.25} ', '{"k": 7}, {"k": 8}'],
 ]
 
@@ -58,13 +92,20 @@ def arrow_table(name: str, records: list[tuple]) -> pa.Table:
 
 
 def catalog() -> dict[str, list[tuple]]:
-    """Models with coinciding and unreachable centres, gaps in their numbers, and a tied deployment."""
+    """Models with coinciding and far centres, gaps in their numbers, and a tied deployment."""
     rng = np.random.default_rng(1)
     main = {0: (0.25, 0.25), 1: (0.75, 0.25), 2: (0.25, 0.25), 4: (0.25, 0.75), 7: (0.75, 0.75)}
     main |= {8: (3.0, 3.0), 9: (-3.0, -3.0), 11: (-3.0, 3.0), 12: (3.0, -3.0), 9000: (90.0, 90.0)}
     models = [("main", MARCH + timedelta(20), 0.0, 128.0, 0.0, 1024.0)]
     centers = [("main", no, *center) for no, center in main.items()]
-    others = {"previous": (12, 10), "early": (6, 10), "k5": (5, 2), "k10": (10, 0), "k20": (20, 0), "k50": (50, 0)}
+    others = {
+        "previous": (12, 10),
+        "early": (6, 10),
+        "k5": (5, 2),
+        "k10": (10, 0),
+        "k20": (20, 0),
+        "k50": (50, 0),
+    }
     for name, (k, day) in others.items():
         models.append((name, MARCH + timedelta(day) if day else None, -8.0, 120.0, 16.0, 1000.0))
         centers += [(name, no, *center) for no, center in enumerate(rng.random((k, 2)).tolist())]
@@ -85,7 +126,10 @@ def rows() -> dict[str, list[tuple]]:
 
 
 def _positions(rng: np.random.Generator) -> list[tuple]:
-    blobs = [middle + rng.standard_t(3, (150, 2)) * (2, 16) for middle in [(32, 256), (96, 256), (96, 768)]]
+    blobs = [
+        middle + rng.standard_t(3, (150, 2)) * (2, 16)
+        for middle in [(32, 256), (96, 256), (96, 768)]
+    ]
     stuck = [(30.1, 250.3)] * 300
     equal_scores = [(400.3, 3000.7)] * 40
     one_in_seventeen = [(-384.1, -3072.1)] * 16 + [(-300.0, -2900.0)]
@@ -102,25 +146,49 @@ def _source(no: int) -> int | None:
 
 def _points(rng: np.random.Generator) -> list[tuple]:
     return [
-        ((no - 400) * 3**29, _source(no), MARCH + timedelta(hours=no) if no % 31 else None, *position)
+        (
+            (no - 400) * 3**29,
+            _source(no),
+            MARCH + timedelta(hours=no) if no % 31 else None,
+            *position,
+        )
         for no, position in enumerate(_positions(rng))
     ]
 
 
 def _lines(rng: np.random.Generator) -> list[tuple]:
-    texts = ["\N{BYTE ORDER MARK},1", *ODD_LINES, *(f"{x},{y}" for x, y in _positions(rng)), *ODD_LINES]
+    texts = [
+        "\N{BYTE ORDER MARK},1",
+        *ODD_LINES,
+        *(f"{x},{y}" for x, y in _positions(rng)),
+        *ODD_LINES,
+    ]
     return [
-        (no // 40, no % 40 + 1, _source(no // 20), MARCH + timedelta(minutes=345 * (no // 40 * 7 % 11)), text)
+        (
+            no // 40,
+            no % 40 + 1,
+            _source(no // 20),
+            MARCH + timedelta(minutes=345 * (no // 40 * 7 % 11)),
+            text,
+        )
         for no, text in enumerate(texts)
     ]
 
 
 def _messages(rng: np.random.Generator) -> list[tuple]:
-    delays = [timedelta(0), timedelta(hours=2), timedelta(hours=2, microseconds=1), timedelta(3), timedelta(-1)]
+    delays = [
+        timedelta(0),
+        timedelta(hours=2),
+        timedelta(hours=2, microseconds=1),
+        timedelta(3),
+        timedelta(-1),
+    ]
     messages = []
     for no, position in enumerate(_positions(rng)):
         arrived = APRIL + timedelta(minutes=10 * no) + timedelta(3) * (no > 500)
-        messages.append((no, _source(no), arrived - delays[no % 5] if no % 23 else None, arrived, *position))
+        messages.append(
+            (no, _source(no), arrived - delays[no % 5] if no % 23 else None, arrived, *position)
+        )
     # Alerts in a cluster without baseline. The last arrives late and joins the first two bursts.
     for no, minutes in enumerate([0, 0, 60, 90, 120.001, 30]):
         observed = APRIL + timedelta(minutes=minutes)
@@ -131,15 +199,28 @@ def _messages(rng: np.random.Generator) -> list[tuple]:
 def _verdicts(rng: np.random.Generator, point_ids: list[int]) -> list[tuple]:
     looked_at = [*rng.choice(point_ids, 1500).tolist(), 12345]
     return [
-        (no, point_id, MARCH + timedelta(int(rng.integers(19, 23))), [True, False, False, None][no % 4])
+        (
+            no,
+            point_id,
+            MARCH + timedelta(int(rng.integers(19, 23))),
+            [True, False, False, None][no % 4],
+        )
         for no, point_id in enumerate(looked_at)
     ]
 
 
 def _vectors(rng: np.random.Generator) -> list[tuple]:
     usable = (rng.standard_t(2, (900, 12)) * np.arange(12) + 5).tolist()
-    unusable = [None, [], [1.0] * 11, [1.0] * 13, *([bad] + [1e9] * 11 for bad in (None, math.nan, math.inf))]
-    return [(no, _source(no), features) for no, features in enumerate(usable + unusable + usable[:50])]
+    unusable = [
+        None,
+        [],
+        [1.0] * 11,
+        [1.0] * 13,
+        *([bad] + [1e9] * 11 for bad in (None, math.nan, math.inf)),
+    ]
+    return [
+        (no, _source(no), features) for no, features in enumerate(usable + unusable + usable[:50])
+    ]
 
 
 def _events(rng: np.random.Generator) -> list[tuple]:

@@ -18,8 +18,6 @@ def audit_text(spark: SparkSession, input_path: str, output: str) -> DataFrame:
     """
     lines = read_lines(spark, input_path)
     malformed = classify_malformed_lines(lines).select("defect_case", "raw_line")
-    total = count_lines(lines).select(
-        F.lit(0).alias("defect_case"), F.col("n_lines").alias("total_lines")
-    )
+    total = count_lines(lines).toDF("total_lines").withColumn("defect_case", F.lit(0))
     with Store(spark, output).commit() as draft:
         return draft.replace("audit", malformed.unionByName(total, allowMissingColumns=True))

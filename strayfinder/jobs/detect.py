@@ -16,6 +16,8 @@ from strayfinder.operators.scaling import measure_bounds, minmax_normalize
 from strayfinder.sources.store import Store
 from strayfinder.sources.text import outlier_lines, read_lines
 
+_TABLES = {"points": AXES, "quarantine": ["raw_line"]}
+
 
 def detect_in_text(
     spark: SparkSession,
@@ -34,15 +36,12 @@ def detect_in_text(
     With ``start``, the fit begins at that model's centres instead of at random, and a stopped job
     that is run again with the same output continues after its last finished iteration.
     """
-    lines = classify_lines(read_lines(spark, input_path), fail=fail).where(
-        F.col("kind") != INCOMPLETE
-    )
+    lines = classify_lines(read_lines(spark, input_path), fail=fail)
+    complete = lines.where(F.col("kind") != INCOMPLETE)
     destination = F.when(is_point(), "points").otherwise("quarantine")
     with Store(spark, output).commit() as draft:
-        draft.clear("points", "quarantine")
-        points = draft.route(
-            lines, destination, {"points": AXES, "quarantine": ["raw_line"]}
-        )["points"]
+        draft.clear(*_TABLES)
+        points = draft.route(complete, destination, _TABLES)["points"]
         if start is None:
             model = fit_model(points, settings)
         else:

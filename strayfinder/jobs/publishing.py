@@ -38,9 +38,8 @@ def publish_clean_points(rows: DataFrame, model: Model, output: str) -> DataFram
     tables = {"cleaned": [*rows.columns, *SCALED_AXES], "rejected": sorted_out.columns}
     with Store(rows.sparkSession, output).commit() as draft:
         draft.clear(*tables)
-        return draft.route(
-            rescaled, F.when(is_clean, "cleaned").otherwise("rejected"), tables
-        )["cleaned"]
+        destination = F.when(is_clean, "cleaned").otherwise("rejected")
+        return draft.route(rescaled, destination, tables)["cleaned"]
 
 
 def publish_scaled_vectors(

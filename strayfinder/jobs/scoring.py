@@ -51,9 +51,8 @@ def score_lines(
     notable = score_points(classify_lines(lines), model).where(~is_point() | is_alert())
     with Store(spark, output).commit() as draft:
         draft.clear(*tables)
-        return draft.route(
-            notable, F.when(is_point(), "flagged").otherwise("quarantine"), tables
-        )["flagged"]
+        destination = F.when(is_point(), "flagged").otherwise("quarantine")
+        return draft.route(notable, destination, tables)["flagged"]
 
 
 def backfill_scores(

@@ -41,6 +41,8 @@ def cell_candidates(
         possible[i : i + _PATCH, j : j + _PATCH, in_patch] = _unbeaten(
             centers[in_patch], xs, ys, rank
         )
+    # Far enough out, rounding makes all centres equally near, and then the first one wins.
+    possible[[0, -1], :, 0] = possible[:, [0, -1], 0] = True
     return [cell.nonzero()[0] for cell in possible.reshape(-1, len(centers))]
 
 

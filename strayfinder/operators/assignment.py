@@ -46,11 +46,8 @@ def assign_to_each(
     With ``runner_up``, also adds the distance to the second nearest centre as ``runner_up``.
     """
     if not models:
-        return (
-            _unassigned(points)
-            .withColumns({"runner_up": F.col("score")} if runner_up else {})
-            .limit(0)
-        )
+        nothing = _unassigned(points).limit(0)
+        return nothing.withColumn("runner_up", F.col("score")) if runner_up else nothing
     frames = F.array(*(_frame(position, model) for position, model in enumerate(models)))
     return _search(points.select("*", F.inline(frames)), models, runner_up)
 
@@ -117,8 +114,12 @@ def _search(scaled: DataFrame, models: Sequence[Model], runner_up: bool) -> Data
         # Descending order puts the unused slots last.
         second = "get(sort_array(_squares, false), size(_candidates) - 2)"
         found.append(f"sqrt({second}) AS runner_up")
+    tables = [f"{candidates} AS _candidates", f"{cx} AS _cx", f"{cy} AS _cy"]
+    if longest <= _UNROLLED:
+        # Generated code passes these on by reference, and the plan need not repeat them per use.
+        tables = [f"inline(array(struct({', '.join(tables)})))"]
     return (
-        scaled.selectExpr("*", f"{candidates} AS _candidates", f"{cx} AS _cx", f"{cy} AS _cy")
+        scaled.selectExpr("*", *tables)
         .selectExpr("*", *_squares_sql(longest))
         # Filters cannot move below a generator, so the search runs once whatever follows.
         .selectExpr("*", f"inline(array(struct({', '.join(found)})))")

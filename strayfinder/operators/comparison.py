@@ -78,14 +78,12 @@ def model_overlap(points: DataFrame, old: Model, new: Model) -> DataFrame:
         .agg(F.count("*").alias("n"))
     )
     in_old, in_new = Window.partitionBy("old_cluster_no"), Window.partitionBy("new_cluster_no")
-    return shared.withColumns(
-        {
-            "share_of_old": F.col("n") / F.sum("n").over(in_old),
-            "share_of_new": F.col("n") / F.sum("n").over(in_new),
-            "is_best_match": F.row_number().over(
-                in_old.orderBy(F.desc("n"), "new_cluster_no")
-            ) == 1,
-        }
+    rank = F.row_number().over(in_old.orderBy(F.desc("n"), "new_cluster_no"))
+    return shared.select(
+        "*",
+        (F.col("n") / F.sum("n").over(in_old)).alias("share_of_old"),
+        (F.col("n") / F.sum("n").over(in_new)).alias("share_of_new"),
+        (rank == 1).alias("is_best_match"),
     )
 
 

@@ -47,9 +47,7 @@ class Settings:
 
     def __post_init__(self) -> None:
         if self.detector not in DETECTORS:
-            raise ValueError(
-                f"detector must be one of {', '.join(DETECTORS)}, not {self.detector!r}"
-            )
+            raise ValueError(f"detector must be one of {DETECTORS}, not {self.detector!r}")
 
 
 @dataclass(frozen=True)
@@ -67,15 +65,16 @@ class Detection:
         spark = self.outliers.sparkSession
         if self.model is None:
             return local_table(spark, [], "cluster_no int, cx double, cy double, threshold double")
-        return kmeans_centers(spark, self.model).withColumn(
-            "threshold", per_cluster(self.model.thresholds)
-        )
+        threshold = per_cluster(self.model.thresholds)
+        return kmeans_centers(spark, self.model).withColumn("threshold", threshold)
 
     def report(self) -> DataFrame:
         """One row per outlier with its cluster, and one with nulls for a cluster without any."""
-        return self.clusters().join(
-            self.outliers.select("cluster_no", *AXES, "score"), "cluster_no", "left"
-        )
+        # An outer join could not broadcast the clusters, and would shuffle the outliers by cluster.
+        clusters, outliers = self.clusters(), self.outliers.select("cluster_no", *AXES, "score")
+        quiet = clusters.join(outliers.select("cluster_no").distinct(), "cluster_no", "left_anti")
+        flagged = F.broadcast(clusters).join(outliers, "cluster_no")
+        return flagged.unionByName(quiet, allowMissingColumns=True)
 
 
 def fit_scaled(scaled: DataFrame, columns: Sequence[str], settings: Settings) -> Clustering | None:
@@ -106,7 +105,7 @@ def fit_model(
     """Learn bounds and centres from 2-D points, or None without points."""
     bounds = measure_bounds(points)
     fit = fit_scaled(minmax_normalize(points, bounds), scaled_names(AXES), settings)
-    return fit and Model(name, bounds, fit.centers)
+    return None if fit is None else Model(name, bounds, fit.centers)
 
 
 def detect_outliers(points: DataFrame, settings: Settings = Settings()) -> Detection:
@@ -165,15 +164,15 @@ def score_vectors(points: DataFrame, columns: Sequence[str], settings: Settings)
 
     scored = scaled.select(*points.columns, F.inline(F.array(nearest(*axes))))
     center = F.expr(f"{array_sql(fit.centers.tolist(), 'array<double>')}[cluster_no]")
-    return with_threshold(scored, settings.n_sigma).withColumns(
-        {"center": center, "is_outlier": is_outlier()}
-    )
+    judged = with_threshold(scored, settings.n_sigma)
+    return judged.withColumns({"center": center, "is_outlier": is_outlier()})
 
 
 def outlier_stability(
-    points: DataFrame, id_column: str, settings: Settings = Settings(
-        runs=10
-    ), firm_rate: float = 0.8
+    points: DataFrame,
+    id_column: str,
+    settings: Settings = Settings(runs=10),
+    firm_rate: float = 0.8,
 ) -> DataFrame:
     """How often each point is flagged across ``settings.runs`` fits from independent starts.
 
@@ -182,9 +181,7 @@ def outlier_stability(
     """
     keys = [id_column, *AXES]
     models = [model for model, _ in fit_models(points, [settings.k] * settings.runs, settings)]
-    votes = outlier_votes(
-        points, models, keys, settings.n_sigma
-    ) if models else _no_rows(points, "votes int")
+    votes = outlier_votes(points, models, keys, settings.n_sigma)
     rate = F.col("votes") / settings.runs
     return votes.select(
         *keys,

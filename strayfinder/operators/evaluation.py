@@ -36,7 +36,7 @@ def latest_labels(reviews: DataFrame) -> DataFrame:
 def sigma_sweep(scored: DataFrame, multipliers: Sequence[float]) -> DataFrame:
     """For each ``n_sigma``: ``n_outliers``, the ``n_clusters`` that have any, and ``n_points``."""
     stats = by_cluster(cluster_score_stats(scored))
-    described = with_cluster_values(scored, stats, *MOMENTS[1:])
+    described = with_cluster_values(scored, stats, *MOMENTS)
     suspects = described.where(F.col("score") > sigma_threshold(min(multipliers)))
     flagged = _for_each_multiplier(suspects, multipliers).where(is_outlier())
     counts = flagged.groupBy("n_sigma").agg(
@@ -48,18 +48,19 @@ def sigma_sweep(scored: DataFrame, multipliers: Sequence[float]) -> DataFrame:
 
 
 def tune_sigma(
-    points: DataFrame, labels: DataFrame, model: Model, multipliers: Sequence[
-        float
-    ], test_from: datetime
+    points: DataFrame,
+    labels: DataFrame,
+    model: Model,
+    multipliers: Sequence[float],
+    test_from: datetime,
 ) -> DataFrame:
     """The F1 score of each ``n_sigma`` on the labels before ``test_from`` and on the later ones.
 
     ``is_chosen`` marks the best ``train_f1``; a tie goes to the larger multiplier.
     """
     stats = by_cluster(cluster_score_stats(kmeans_assign(points, model)))
-    labelled = with_cluster_values(
-        kmeans_assign(points.join(labels, "point_id"), model), stats, *MOMENTS[1:]
-    )
+    scored = kmeans_assign(points.join(labels, "point_id"), model)
+    judged = _for_each_multiplier(with_cluster_values(scored, stats, *MOMENTS), multipliers)
 
     def f1(is_used: Column) -> Column:
         hits = 2 * F.count_if(is_used & is_outlier() & F.col("is_faulty"))
@@ -67,21 +68,13 @@ def tune_sigma(
         return F.coalesce(F.try_divide(hits, hits + misses), F.lit(0.0))
 
     is_test = F.col("reviewed_at") >= test_from
-    measured = (
-        _for_each_multiplier(labelled, multipliers)
-        .groupBy("n_sigma")
-        .agg(f1(~is_test), f1(is_test))
-    )
-    scores = dict.fromkeys(multipliers, (0.0, 0.0)) | {
-        row[0]: row[1:] for row in measured.collect()
-    }
+    measured = judged.groupBy("n_sigma").agg(f1(~is_test), f1(is_test))
+    scores = dict.fromkeys(multipliers, (0.0, 0.0))
+    scores |= {n_sigma: (train, test) for n_sigma, train, test in measured.collect()}
     chosen = max(scores, key=lambda n_sigma: (scores[n_sigma][0], n_sigma))
     rows = [(n_sigma, *pair, n_sigma == chosen) for n_sigma, pair in scores.items()]
-    return local_table(
-        points.sparkSession,
-        rows,
-        "n_sigma double, train_f1 double, test_f1 double, is_chosen boolean",
-    )
+    schema = "n_sigma double, train_f1 double, test_f1 double, is_chosen boolean"
+    return local_table(points.sparkSession, rows, schema)
 
 
 def detector_evaluation(
@@ -112,9 +105,10 @@ def detector_evaluation(
 
 
 def outlier_votes(
-    points: DataFrame, models: Sequence[
-        Model
-    ], keys: Sequence[str], n_sigma: float = DEFAULT_N_SIGMA
+    points: DataFrame,
+    models: Sequence[Model],
+    keys: Sequence[str],
+    n_sigma: float = DEFAULT_N_SIGMA,
 ) -> DataFrame:
     """For each point that any model flags: ``votes``, ``model_names`` and ``is_majority``.
 
@@ -132,7 +126,5 @@ def outlier_votes(
 
 def _for_each_multiplier(described: DataFrame, multipliers: Sequence[float]) -> DataFrame:
     """One row per point and ``n_sigma``, with the ``threshold`` that it gives."""
-    each = described.withColumn(
-        "n_sigma", F.explode(F.lit([float(value) for value in multipliers]))
-    )
+    each = described.withColumn("n_sigma", F.explode(F.lit(list(map(float, multipliers)))))
     return each.withColumn("threshold", sigma_threshold(F.col("n_sigma")))

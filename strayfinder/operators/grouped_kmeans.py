@@ -49,16 +49,12 @@ def per_group_outliers(
     if not 1 <= k <= MAX_GROUP_CENTERS:
         raise ValueError(f"k must be from 1 to {MAX_GROUP_CENTERS}, not {k}")
     moving = Summary(materialize(_starts(points, key, id_column, k, max_iter, seed)), [key], "_n")
-    settled = []
+    group, settled = [key, "_n", *_BOUNDS], []
     for iteration in range(max_iter + 1):
         measured = materialize(_measure(_assign(moving.attach(points), k), key, k, n_sigma))
         is_done = F.col("_has_converged") | F.lit(iteration == max_iter)
-        settled.append(
-            measured.where(is_done).select(key, "_n", *_BOUNDS, "_centers", "_thresholds")
-        )
-        following = measured.where(~is_done).select(
-            key, "_n", *_BOUNDS, F.col("_next").alias("_centers")
-        )
+        settled.append(measured.where(is_done).select(*group, "_centers", "_thresholds"))
+        following = measured.where(~is_done).select(*group, F.col("_next").alias("_centers"))
         moving = Summary(following, [key], "_n")
         if moving.is_empty:
             break
@@ -78,9 +74,8 @@ def _scale(value: Column, axis: str) -> Column:
 
 
 def _normalize(rows: DataFrame) -> DataFrame:
-    return rows.withColumns(
-        {name: _scale(F.col(axis), axis) for axis, name in zip(AXES, SCALED_AXES)}
-    )
+    scaled = (_scale(F.col(axis), axis) for axis in AXES)
+    return rows.withColumns(dict(zip(SCALED_AXES, scaled)))
 
 
 def _starts(
@@ -109,9 +104,8 @@ def _starts(
     def fit(drawn: pa.Table) -> pa.Table:
         rows = as_points(drawn, [*SCALED_AXES, "chance"])
         rows = rows.take(np.lexsort(rows), axis=1)
-        centers, _ = starting_centers(
-            rows[:2], 1 / rows[2], k, max_iter, np.random.default_rng(seed)
-        )
+        rng = np.random.default_rng(seed)
+        centers, _ = starting_centers(rows[:2], 1 / rows[2], k, max_iter, rng)
         listed = [dict(zip(CENTER_AXES, center)) for center in centers.tolist()]
         return drawn.select(carried).slice(0, 1).append_column("_centers", pa.array([listed]))
 
@@ -161,11 +155,10 @@ def _measure(assigned: DataFrame, key: str, k: int, n_sigma: float) -> DataFrame
     farthest = F.when(F.col("score_max") > 0, center(F.col("far_x"), F.col("far_y")))
     cost = F.sum(n * (F.col("score_mean") ** 2 + F.col("score_stddev") ** 2))
     saving = F.sum(n * (F.col("dx") ** 2 + F.col("dy") ** 2))
+    has_converged = (cost == 0) | ((F.count("*") == k) & (saving <= TOLERANCE * cost))
     return clusters.groupBy(*group).agg(
         listed(position, center(F.col("cx"), F.col("cy"))).alias("_centers"),
         listed(position, sigma_threshold(n_sigma)).alias("_thresholds"),
         F.slice(F.concat(means, listed(-F.col("score_max"), farthest)), 1, k).alias("_next"),
-        (
-            (cost == 0) | ((F.count("*") == k) & (saving <= TOLERANCE * cost))
-        ).alias("_has_converged"),
+        has_converged.alias("_has_converged"),
     )

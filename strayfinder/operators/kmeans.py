@@ -296,9 +296,8 @@ def _draw_starts(
 
     schema = ", ".join(["fit long, weight double", *(f"{column} double" for column in columns)])
     samples = training.map_points(sample, schema).repartition(2 * len(guides) - 1, "fit")
-    starts = samples.groupBy("fit").applyInArrow(
-        start, "fit long, centers array<array<double>>, cost double"
-    )
+    found = "fit long, centers array<array<double>>, cost double"
+    starts = samples.groupBy("fit").applyInArrow(start, found)
     return {row.fit: (np.array(row.centers), row.cost) for row in sorted(starts.collect())}
 
 

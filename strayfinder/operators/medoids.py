@@ -18,9 +18,8 @@ def cluster_medoids(assigned: DataFrame, id_column: str = "point_id") -> DataFra
     """Per cluster, the point with the least summed distance; the lowest id wins a tie."""
     spots = summed_spots(assigned)
     least = by_cluster(spots.groupBy("cluster_no").agg(F.min("score").alias("least")))
-    tied = with_cluster_values(spots, least, "least").where(
-        F.col("score") <= F.col("least") * (1 + TIE)
-    )
+    is_tied = F.col("score") <= F.col("least") * (1 + TIE)
+    tied = with_cluster_values(spots, least, "least").where(is_tied)
     first = F.min(F.struct(id_column, *AXES, "score")).alias("medoid")
     return (
         points_at(tied, assigned)

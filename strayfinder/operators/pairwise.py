@@ -97,9 +97,8 @@ def _imports(tiles: DataFrame, tree: TileTree) -> DataFrame:
 
     def export(own: pa.Table) -> pa.Table:
         sent = list(tile_exports(tree, own["tile"][0].as_py(), as_points(own, WEIGHTED)))
-        nodes = np.repeat(
-            [node for node, _ in sent], [part.shape[1] for _, part in sent]
-        ).astype(int)
+        nodes = np.array([node for node, _ in sent], dtype=int)
+        nodes = nodes.repeat([part.shape[1] for _, part in sent])
         weighted = np.hstack([np.empty((len(WEIGHTED), 0)), *(part for _, part in sent)])
         return pa.table([*tree.tile_range(nodes), *weighted], ["first", "last", *WEIGHTED])
 

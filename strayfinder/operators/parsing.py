@@ -53,9 +53,8 @@ def parse_points_strict(lines: DataFrame, fail: bool = False) -> DataFrame:
 
 def classify_malformed_lines(lines: DataFrame) -> DataFrame:
     """Keep the lines without a comma or with one at either end, and add their ``defect_case``."""
-    return lines.withColumn(
-        "defect_case", defect_case(F.col("raw_line"))
-    ).dropna(subset="defect_case")
+    audited = lines.withColumn("defect_case", defect_case(F.col("raw_line")))
+    return audited.dropna(subset="defect_case")
 
 
 def count_lines(lines: DataFrame) -> DataFrame:

@@ -70,9 +70,8 @@ def outlier_ranking(scored: DataFrame, decimals: int = 4) -> DataFrame:
     ranks = Summary(
         materialize(count_before(steps, [], "_step", F.col("_size"))), ["_step"], "_size"
     )
-    return ranks.attach(standardized).select(
-        *scored.columns, "z_score", (F.col("n_before") + 1).alias("rank_no")
-    )
+    rank_no = (F.col("n_before") + 1).alias("rank_no")
+    return ranks.attach(standardized).select(*scored.columns, "z_score", rank_no)
 
 
 def _block_offsets(totals: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -130,9 +130,8 @@ def small_cluster_points(
     total, blind = sum(sizes.values()), math.floor(n_sigma**2 + 1)
     small = {no: n for no, n in sizes.items() if n <= blind or n * one_in < total}
     own = F.col("cluster_no").alias("_own")
-    strays = assigned.select(
-        *points.columns, own, per_cluster(small).cast("long").alias("n")
-    ).dropna(subset="n")
+    size = per_cluster(small).cast("long").alias("n")
+    strays = assigned.select(*points.columns, own, size).dropna(subset="n")
 
     if large := tuple(sorted(sizes.keys() - small.keys())):
         centers = model.centers[[no in large for no in model.cluster_nos]]

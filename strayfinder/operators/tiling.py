@@ -80,9 +80,8 @@ def plan_tiles(spots: DataFrame, group: Column) -> Tiling:
 
     samples = {}
     if crowded := [row[0] for row in groups if row[1] > tile_spots]:
-        is_drawn = group.isin(crowded) & (
-            unit_hash(SCALED_AXES, 0) < _SAMPLES_PER_TILE / tile_spots
-        )
+        chance = _SAMPLES_PER_TILE / tile_spots
+        is_drawn = group.isin(crowded) & (unit_hash(SCALED_AXES, 0) < chance)
         drawn = spots.where(is_drawn).select(group.alias("group"), *SCALED_AXES).toArrow()
         owners, points = np.asarray(drawn["group"]), as_points(drawn, SCALED_AXES)
         samples = {owner: points[:, owners == owner] for owner in crowded}

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.ml.functions import array_to_vector
@@ -21,7 +22,9 @@ def assemble_features(
 
 def vector_defect(column: str, size: int) -> Column:
     """Why an array is not ``size`` finite numbers, or null if it is."""
-    is_usable = all_finite([F.get(column, position) for position in range(size)])
+    # Looking for a value that is not there gives null if any element is null.
+    has_no_gap = ~F.array_contains(column, math.nan)
+    is_usable = has_no_gap & all_finite([F.array_min(column), F.array_max(column)])
     return (
         F.when(F.col(column).isNull(), "missing")
         .when(F.array_size(column) != size, "wrong_length")

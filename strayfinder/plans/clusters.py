@@ -25,9 +25,8 @@ from strayfinder.sources.scratch import fresh_folder
 
 def kmeans_assign(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every point with its nearest centre and its distance to it."""
-    return scored_points(spark, data_dir).select(
-        "point_id", *SCALED_AXES, "cluster_no", *CENTER_AXES, "score"
-    )
+    scored = scored_points(spark, data_dir)
+    return scored.select("point_id", *SCALED_AXES, "cluster_no", *CENTER_AXES, "score")
 
 
 def attach_centers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,17 +34,14 @@ def attach_centers(spark: SparkSession, data_dir: str) -> DataFrame:
     model = load_model(spark, data_dir)
     assigned = assignment.kmeans_assign(stored_points(spark, data_dir), model)
     counts = assigned.groupBy("source_id", "cluster_no").count().withColumnRenamed("count", "n")
-    return assignment.attach_centers(counts, model).select(
-        "source_id", "cluster_no", "n", *CENTER_AXES
-    )
+    return assignment.attach_centers(counts, model).select(*counts.columns, *CENTER_AXES)
 
 
 def center_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The score of points that already carry a cluster: their scaled distance to its centre."""
     model = load_model(spark, data_dir)
-    labelled = assignment.kmeans_assign(
-        stored_points(spark, data_dir), model
-    ).drop(*CENTER_AXES, "score")
+    assigned = assignment.kmeans_assign(stored_points(spark, data_dir), model)
+    labelled = assigned.drop(*CENTER_AXES, "score")
     return assignment.center_distance(labelled, model).select("point_id", "cluster_no", "score")
 
 
@@ -53,26 +49,22 @@ def minmax_denormalize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every point with its centre in original units, as the value that the model expected."""
     model = load_model(spark, data_dir)
     assigned = assignment.kmeans_assign(stored_points(spark, data_dir), model)
-    expected = scaling.minmax_denormalize(
-        assigned, model.bounds, CENTER_AXES, ["center_x", "center_y"]
-    )
-    return expected.select("point_id", *AXES, "cluster_no", "center_x", "center_y")
+    center = ["center_x", "center_y"]
+    expected = scaling.minmax_denormalize(assigned, model.bounds, CENTER_AXES, center)
+    return expected.select("point_id", *AXES, "cluster_no", *center)
 
 
 def euclidean_distance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each point lies from the value that the model expected, in original units."""
-    distance = numeric.euclidean_distance(AXES, ["center_x", "center_y"])
-    return minmax_denormalize(spark, data_dir).select(
-        "point_id", "cluster_no", distance.alias("distance")
-    )
+    distance = numeric.euclidean_distance(AXES, ["center_x", "center_y"]).alias("distance")
+    return minmax_denormalize(spark, data_dir).select("point_id", "cluster_no", distance)
 
 
 def preview_assigned_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable first look: the twenty points with the lowest ids, assigned."""
     first = ranking.preview(stored_points(spark, data_dir), ["point_id"])
-    return assignment.kmeans_assign(first, load_model(spark, data_dir)).select(
-        "point_id", *SCALED_AXES, "cluster_no"
-    )
+    assigned = assignment.kmeans_assign(first, load_model(spark, data_dir))
+    return assigned.select("point_id", *SCALED_AXES, "cluster_no")
 
 
 def preview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,38 +83,33 @@ def score_by_deployed_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def cluster_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cluster with its centre and all its points, a thousand to a row."""
     model = load_model(spark, data_dir)
-    return summaries.cluster_members(
-        assignment.kmeans_assign(stored_points(spark, data_dir), model), model
-    )
+    assigned = assignment.kmeans_assign(stored_points(spark, data_dir), model)
+    return summaries.cluster_members(assigned, model)
 
 
 def cluster_score_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cluster's size, mean score, spread and outlier threshold."""
-    return thresholds.cluster_score_stats(scored_points(spark, data_dir)).drop(
-        "score_min", "score_max"
-    )
+    stats = thresholds.cluster_score_stats(scored_points(spark, data_dir))
+    return stats.drop("score_min", "score_max")
 
 
 def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cluster's 50th, 90th and 99th score percentile: thresholds that assume no shape."""
-    return robust.score_quantiles(
-        scored_points(spark, data_dir), {"p50": 0.5, "p90": 0.9, "p99": 0.99}
-    )
+    quantiles = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
+    return robust.score_quantiles(scored_points(spark, data_dir), quantiles)
 
 
 def cluster_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cluster in original units: size, sources, extent, mean and spread."""
     model = load_model(spark, data_dir)
-    return summaries.cluster_profiles(
-        assignment.kmeans_assign(stored_points(spark, data_dir), model), model
-    )
+    assigned = assignment.kmeans_assign(stored_points(spark, data_dir), model)
+    return summaries.cluster_profiles(assigned, model)
 
 
 def cluster_density_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scatter plots coloured by cluster: counts per cell and cluster for the four sweep models."""
-    assigned = assignment.assign_to_each(
-        stored_points(spark, data_dir), sweep_models(spark, data_dir)
-    )
+    points, models = stored_points(spark, data_dir), sweep_models(spark, data_dir)
+    assigned = assignment.assign_to_each(points, models)
     return grids.cluster_density_grid(assigned, keys=["model_name"])
 
 
@@ -143,9 +130,8 @@ def cluster_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_silhouette(spark: SparkSession, data_dir: str) -> DataFrame:
     """The all-pairs silhouette of the four sweep models, to choose the number of clusters."""
-    return silhouette.approx_silhouette(
-        stored_points(spark, data_dir), sweep_models(spark, data_dir)
-    )
+    points, models = stored_points(spark, data_dir), sweep_models(spark, data_dir)
+    return silhouette.approx_silhouette(points, models)
 
 
 def model_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

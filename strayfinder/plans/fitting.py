@@ -24,42 +24,35 @@ from strayfinder.sources.tables import VECTOR_SIZE, local_table, read_table
 
 def detect_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main job on the text files: each learned centre with the points unusually far from it."""
-    return detect_in_text(
-        spark, text_files(spark, data_dir), fresh_folder(spark, "detect")
-    ).report()
+    files, output = text_files(spark, data_dir), fresh_folder(spark, "detect")
+    return detect_in_text(spark, files, output).report()
 
 
 def detect_outliers_pairwise(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main job with the pairwise detector: points far from the rest of their cluster."""
-    settings = Settings(detector="pairwise")
-    return detect_in_text(
-        spark, text_files(spark, data_dir), fresh_folder(spark, "detect"), settings
-    ).report()
+    files, output = text_files(spark, data_dir), fresh_folder(spark, "detect")
+    return detect_in_text(spark, files, output, Settings(detector="pairwise")).report()
 
 
 def detect_outliers_warm_start(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main job made repeatable and resumable by starting from the centres of ``main``."""
-    start = load_model(spark, data_dir)
-    return detect_in_text(
-        spark, text_files(spark, data_dir), fresh_folder(spark, "detect"), start=start
-    ).outliers
+    files, output = text_files(spark, data_dir), fresh_folder(spark, "detect")
+    return detect_in_text(spark, files, output, start=load_model(spark, data_dir)).outliers
 
 
 def event_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events whose value and JSON property ``k`` are unusual for their cluster."""
     coordinates = [F.col("value").alias("x"), json_number(F.col("props"), "k").alias("y")]
     events = materialize(read_table(spark, data_dir, "events").select("event_id", *coordinates))
-    found = detection.detect_from_first_points(
-        finite_points(events), ["event_id", *AXES], Settings(k=5, max_iter=5)
-    )
+    order, settings = ["event_id", *AXES], Settings(k=5, max_iter=5)
+    found = detection.detect_from_first_points(finite_points(events), order, settings)
     return found.outliers.drop("threshold")
 
 
 def vector_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole detection on feature vectors, with twenty clusters: a verdict for each vector."""
-    points, positions = unpack_vectors(
-        read_table(spark, data_dir, "feature_vectors"), "features", VECTOR_SIZE
-    )
+    rows = read_table(spark, data_dir, "feature_vectors")
+    points, positions = unpack_vectors(rows, "features", VECTOR_SIZE)
     judged = detection.score_vectors(points, positions, Settings(k=20))
     return judged.select("vector_id", "source_id", "cluster_no", "center", "score", "is_outlier")
 
@@ -67,9 +60,8 @@ def vector_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 def per_source_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole detection within each source, by its own scaling and five centres of its own."""
     judged = per_group_outliers(stored_points(spark, data_dir), "source_id", "point_id")
-    return judged.select(
-        "point_id", "source_id", *SCALED_AXES, "cluster_no", *CENTER_AXES, "score", "is_outlier"
-    )
+    verdict = ["cluster_no", *CENTER_AXES, "score", "is_outlier"]
+    return judged.select("point_id", "source_id", *SCALED_AXES, *verdict)
 
 
 def outlier_stability(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -96,9 +88,8 @@ def kmeans_centers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The centres of a fresh fit to the stored points, scaled and in original units."""
     model = detection.fit_model(stored_points(spark, data_dir))
     if model is None:
-        return local_table(
-            spark, [], "cluster_no int, cx double, cy double, center_x double, center_y double"
-        )
+        schema = "cluster_no int, cx double, cy double, center_x double, center_y double"
+        return local_table(spark, [], schema)
     centers = assignment.kmeans_centers(spark, model)
     return minmax_denormalize(centers, model.bounds, CENTER_AXES, ["center_x", "center_y"])
 
@@ -136,9 +127,8 @@ def kmeans_refit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kmeans_without_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refit ``main`` in ten iterations that leave out the outliers, so that they drag no centre."""
-    return refitting.kmeans_without_outliers(
-        stored_points(spark, data_dir), load_model(spark, data_dir)
-    )
+    points, model = stored_points(spark, data_dir), load_model(spark, data_dir)
+    return refitting.kmeans_without_outliers(points, model)
 
 
 def farthest_first_centers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,9 +29,8 @@ def sigma_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def center_distance_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The points unusually far from their cluster's centre."""
-    outliers = thresholds.center_distance_outliers(
-        stored_points(spark, data_dir), load_model(spark, data_dir)
-    )
+    points, model = stored_points(spark, data_dir), load_model(spark, data_dir)
+    outliers = thresholds.center_distance_outliers(points, model)
     return outliers.select("point_id", *AXES, "cluster_no", "score", "threshold")
 
 
@@ -57,12 +56,9 @@ def flatten_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_scores_per_cluster(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cluster's ten farthest points, whether or not they pass the threshold."""
-    top = ranking.top_per_group(
-        _judged(spark, data_dir), ["cluster_no"], [F.desc("score"), "point_id"], 10
-    )
-    return top.select(
-        "cluster_no", "rank_no", "point_id", *AXES, "score", is_outlier().alias("is_outlier")
-    )
+    judged = _judged(spark, data_dir).withColumn("is_outlier", is_outlier())
+    top = ranking.top_per_group(judged, ["cluster_no"], [F.desc("score"), "point_id"], 10)
+    return top.select("cluster_no", "rank_no", "point_id", *AXES, "score", "is_outlier")
 
 
 def outlier_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,9 +75,8 @@ def outlier_rate_by_source_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def small_cluster_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rule's blind spot: points in tiny clusters, with their distance to a large one."""
-    strays = summaries.small_cluster_points(
-        stored_points(spark, data_dir), load_model(spark, data_dir)
-    )
+    points, model = stored_points(spark, data_dir), load_model(spark, data_dir)
+    strays = summaries.small_cluster_points(points, model)
     return strays.select("point_id", "cluster_no", "n", "large_cluster_no", "distance")
 
 
@@ -107,9 +102,8 @@ def scatter_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sigma_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of outliers for each multiplier from 2 to 6, in halves."""
-    return evaluation.sigma_sweep(
-        scored_points(spark, data_dir), [step / 2 for step in range(4, 13)]
-    )
+    multipliers = [step / 2 for step in range(4, 13)]
+    return evaluation.sigma_sweep(scored_points(spark, data_dir), multipliers)
 
 
 def tune_sigma(
@@ -129,25 +123,22 @@ def detector_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def outlier_votes(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of the saved models flag each point, and which."""
-    return evaluation.outlier_votes(
-        stored_points(spark, data_dir), load_models(spark, data_dir), ["point_id"]
-    )
+    points, models = stored_points(spark, data_dir), load_models(spark, data_dir)
+    return evaluation.outlier_votes(points, models, ["point_id"])
 
 
 def score_lines_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw lines that a saved model flags, by thresholds learned from the stored points."""
     lines = read_table(spark, data_dir, "point_lines").select("file_id", "line_no", "raw_line")
-    return score_lines(
-        lines, data_dir, "main", fresh_folder(spark, "flagged"), stored_points(spark, data_dir)
-    )
+    baseline, output = stored_points(spark, data_dir), fresh_folder(spark, "flagged")
+    return score_lines(lines, data_dir, "main", output, baseline)
 
 
 def clean_and_rescale(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the points without their outliers, scaled by bounds that those no longer stretch."""
     rows, model = read_table(spark, data_dir, "points"), load_model(spark, data_dir)
-    return publish_clean_points(rows, model, fresh_folder(spark, "cleaned")).select(
-        "point_id", *AXES, *SCALED_AXES
-    )
+    cleaned = publish_clean_points(rows, model, fresh_folder(spark, "cleaned"))
+    return cleaned.select("point_id", *AXES, *SCALED_AXES)
 
 
 def outlier_table_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,10 +149,8 @@ def outlier_table_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
     stored = keyed(stored_points(spark, data_dir), "points", "point_id")
     arrived = keyed(new_points(spark, data_dir), "point_stream", "message_id")
-    keys, model, output = [
-        "origin",
-        "row_id",
-    ], load_model(spark, data_dir), fresh_folder(spark, "outliers")
+    keys = ["origin", "row_id"]
+    model, output = load_model(spark, data_dir), fresh_folder(spark, "outliers")
     merge_outliers(stored, keys, model, output)
     return merge_outliers(stored.unionByName(arrived), keys, model, output)
 

@@ -19,9 +19,8 @@ def column_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def minmax_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every point scaled to the unit square by the bounds of all points."""
-    return scaling.minmax_normalize(stored_points(spark, data_dir)).select(
-        "point_id", "x_norm", "y_norm"
-    )
+    scaled = scaling.minmax_normalize(stored_points(spark, data_dir))
+    return scaled.select("point_id", "x_norm", "y_norm")
 
 
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,9 +32,8 @@ def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def vector_normalize(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usable feature vectors with each position scaled to 0 to 1; the rest are quarantined."""
     rows = read_table(spark, data_dir, "feature_vectors")
-    return publish_scaled_vectors(
-        rows, VECTOR_SIZE, fresh_folder(spark, "vectors")
-    ).select("vector_id", "scaled")
+    scaled = publish_scaled_vectors(rows, VECTOR_SIZE, fresh_folder(spark, "vectors"))
+    return scaled.select("vector_id", "scaled")
 
 
 def point_density_grid(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,9 +43,8 @@ def point_density_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dense_regions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each point's region of touching dense grid cells, if it lies in one."""
-    return grids.dense_regions(minmax_normalize(spark, data_dir)).select(
-        "point_id", "region_no", "region_size"
-    )
+    placed = grids.dense_regions(minmax_normalize(spark, data_dir))
+    return placed.select("point_id", "region_no", "region_size")
 
 
 def repeated_points(spark: SparkSession, data_dir: str) -> DataFrame:

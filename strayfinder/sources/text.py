@@ -19,9 +19,8 @@ def write_lines(lines: DataFrame, path: str) -> None:
     """Write ``raw_line`` to a new folder of text files that :func:`read_lines` reads unchanged."""
     line = F.col("raw_line")
     # A reader drops a byte order mark at the start of a file, so there it has to be doubled.
-    starts_file = F.monotonically_increasing_id() == F.shiftleft(
-        F.spark_partition_id().cast("bigint"), 33
-    )
+    first_id = F.shiftleft(F.spark_partition_id().cast("bigint"), 33)
+    starts_file = F.monotonically_increasing_id() == first_id
     mark = F.when(starts_file & line.startswith(_BYTE_ORDER_MARK), _BYTE_ORDER_MARK).otherwise("")
     lines.select(F.concat(mark, line)).write.option("maxRecordsPerFile", 0).text(path)
 

@@ -64,9 +64,8 @@ def start_bursts(
         merge_by_week(draft, "weekly_bursts", slots.drop("slot"), "first_at", join)
         draft.notes["max_gap"] = max_gap
 
-    return feed.start(
-        _alerts(spark, feed, model).dropna(subset=["source_id", "observed_at"]), output, apply
-    )
+    placed = _alerts(spark, feed, model).dropna(subset=["source_id", "observed_at"])
+    return feed.start(placed, output, apply)
 
 
 def read_bursts(spark: SparkSession, output: str) -> DataFrame:
@@ -92,23 +91,17 @@ def start_adaptive_alerts(
         past = past.withColumn("day", F.greatest("day", F.date_sub(today, 1)))
         batch = batch.withColumn("day", F.greatest("day", today))
         days = draft.replace("history", merge_stats(past.unionByName(_daily(batch)), _CLUSTER_DAY))
-        limits = _thresholds_from_earlier_days(days, n_sigma).where(
-            F.col("n_history") >= min_history
-        )
-        alerts = Summary(limits, _CLUSTER_DAY).attach(batch).where(is_outlier())
-        draft.append(
-            "alerts", alerts.select("message_id", "cluster_no", "score", "n_history", "threshold")
-        )
+        limits = _thresholds_from_earlier_days(days, n_sigma)
+        usable = Summary(limits.where(F.col("n_history") >= min_history), _CLUSTER_DAY)
+        draft.append("alerts", usable.attach(batch).where(is_outlier()).drop("day", "n"))
 
-    scored = kmeans_assign(
-        feed.once_each(feed.points(spark).drop("source_id", "observed_at")), model
-    )
+    scored = kmeans_assign(feed.distinct_points(spark), model)
     dated = scored.select("message_id", "cluster_no", "score", utc_date("arrived_at").alias("day"))
     return feed.start(dated, output, apply)
 
 
 def _alerts(spark: SparkSession, feed: Feed, model: Model) -> DataFrame:
-    """The stream of distinct alerts. Only their ids are shuffled and remembered."""
+    """The stream of distinct alerts. Other messages are neither shuffled nor remembered."""
     flagged = score_points(feed.points(spark), model).where(is_alert())
     return feed.once_each(flagged.drop(*SCALED_AXES, *CENTER_AXES))
 
@@ -136,11 +129,8 @@ def _daily(scored: DataFrame) -> DataFrame:
 
 
 def _thresholds_from_earlier_days(days: DataFrame, n_sigma: float) -> DataFrame:
-    earlier = (
-        Window.partitionBy("cluster_no")
-        .orderBy("day")
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
+    by_day = Window.partitionBy("cluster_no").orderBy("day")
+    earlier = by_day.rowsBetween(Window.unboundedPreceding, -1)
     parts = F.collect_list(F.struct(*MOMENTS)).over(earlier)
     return (
         days.select(*_CLUSTER_DAY, F.col("n").alias("n_today"), parts.alias("parts"))

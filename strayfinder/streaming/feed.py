@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from strayfinder.functions.times import WEEK, period_start, utc_date
+from strayfinder.model import AXES
 from strayfinder.operators.scaling import finite_points
-from strayfinder.sources.scratch import cached
+from strayfinder.sources.scratch import cached, is_local
 from strayfinder.sources.store import Draft, Store
 from strayfinder.sources.tables import SCHEMAS
 
@@ -58,15 +59,19 @@ class Feed:
         """The arriving messages with finite coordinates, copies included."""
         return finite_points(self.read(spark, "point_stream"))
 
+    def distinct_points(self, spark: SparkSession, *columns: str) -> DataFrame:
+        """Each finite message once, with its id, arrival, coordinates and the given columns."""
+        kept = ["message_id", "arrived_at", *AXES, *columns]
+        return self.once_each(self.points(spark).select(*kept))
+
     def once_each(self, messages: DataFrame) -> DataFrame:
         """Drop the copies of a ``message_id``. Filter first if possible, to keep state small."""
         # Streaming deduplication shuffles every row, so a flood of copies is thinned out first.
         thinned = messages.mapInArrow(_without_adjacent_copies, messages.schema)
         if self.horizon is None:
             return thinned.dropDuplicates(["message_id"])
-        return thinned.withWatermark("arrived_at", self.horizon).dropDuplicates(
-            ["message_id", "arrived_at"]
-        )
+        marked = thinned.withWatermark("arrived_at", self.horizon)
+        return marked.dropDuplicates(["message_id", "arrived_at"])
 
     def start(
         self, stream: DataFrame, output: str, apply: BatchWriter, mode: str = "append"
@@ -111,11 +116,9 @@ def await_all(queries: Sequence[StreamingQuery]) -> None:
 
 def with_stored(draft: Draft, table: str, rows: DataFrame) -> DataFrame:
     """The rows together with the same columns of the stored table, if there is one yet."""
-    return (
-        draft.read(table)
-        .select(*rows.columns)
-        .unionByName(rows) if table in draft.tables else rows
-    )
+    if table not in draft.tables:
+        return rows
+    return draft.read(table).select(*rows.columns).unionByName(rows)
 
 
 def merge_by_week(
@@ -140,9 +143,13 @@ def _without_adjacent_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
 @contextmanager
 def _query_defaults(spark: SparkSession) -> Iterator[None]:
     """Set the defaults while a query starts, which is when it copies the session's settings."""
-    unset = [key for key in _QUERY_DEFAULTS if spark.conf.get(key, None) is None]
+    defaults = dict(_QUERY_DEFAULTS)
+    if is_local(spark):
+        # Spark cannot merge state partitions, and on one machine more than one per core only costs.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
     for key in unset:
-        spark.conf.set(key, _QUERY_DEFAULTS[key])
+        spark.conf.set(key, defaults[key])
     try:
         yield
     finally:

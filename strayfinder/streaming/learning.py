@@ -56,18 +56,15 @@ def start_streaming_kmeans(
         dated = days.withColumn("day", F.col("day").cast("date"))
         draft.replace_parts("centers", dated, F.col("day").cast("string"), changed.__contains__)
 
-    messages = feed.once_each(feed.points(spark).drop("source_id", "observed_at"))
-    return feed.start(
-        messages.select(*AXES, utc_date("arrived_at").cast("string").alias("day")), output, apply
-    )
+    arrival_day = utc_date("arrived_at").cast("string").alias("day")
+    return feed.start(feed.distinct_points(spark).select(*AXES, arrival_day), output, apply)
 
 
 def current_centers(spark: SparkSession, output: str, model: Model) -> DataFrame:
     """The centres and weights that :func:`start_streaming_kmeans` has reached from ``model``."""
     state = Store(spark, output).latest().notes.get("kmeans", {"after": _unweighted(model)})
-    return local_table(
-        spark, [(no, *center) for no, center in zip(model.cluster_nos, state["after"])], _CENTERS
-    )
+    rows = [(no, *center) for no, center in zip(model.cluster_nos, state["after"])]
+    return local_table(spark, rows, _CENTERS)
 
 
 def seed_catalog(
@@ -99,19 +96,16 @@ def start_drift_trainer(
         draft.append("window", batch)
         window = draft.read("window")
         scored = kmeans_assign(window, load_model(spark, catalog, draft.labels("models")[-1]))
-        size, mean_score, end = scored.agg(
-            F.count("*"), F.avg("score"), F.unix_micros(F.max("arrived_at"))
-        ).collect()[0]
+        figures = [F.count("*"), F.avg("score"), F.unix_micros(F.max("arrived_at"))]
+        size, mean_score, end = scored.agg(*figures).collect()[0]
         if size < window_size:
             return
         if mean_score > max_drift * draft.notes["mean_score"]:
-            _publish(
-                draft, replace(fit_model(window, settings), deployed_at=end + 1), window, settings
-            )
+            refitted = replace(fit_model(window, settings), deployed_at=end + 1)
+            _publish(draft, refitted, window, settings)
         draft.clear("window")
 
-    messages = feed.once_each(feed.points(spark).drop("source_id", "observed_at"))
-    return feed.start(messages.select("arrived_at", *AXES), catalog, apply)
+    return feed.start(feed.distinct_points(spark), catalog, apply)
 
 
 def start_versioned_scorer(
@@ -156,9 +150,8 @@ def _absorb(weighted: list[list[float]], points: DataFrame, standing: Model) ->
 
 def _publish(draft: Draft, model: Model, baseline: DataFrame, settings: Settings) -> None:
     """Save the model as the next version, with its baseline's thresholds and mean score."""
-    stats = by_cluster(
-        cluster_score_stats(kmeans_assign(baseline, model), n_sigma=settings.n_sigma)
-    )
+    scored = kmeans_assign(baseline, model)
+    stats = by_cluster(cluster_score_stats(scored, n_sigma=settings.n_sigma))
     name = f"v{len(draft.labels('models')) + 1:06d}"
     save_model(baseline.sparkSession, draft, replace(model, name=name).with_baseline(stats))
     size = sum(row.n for row in stats.values())

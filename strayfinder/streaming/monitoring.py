@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from strayfinder.functions.moments import score_moments, sigma_threshold
 from strayfinder.functions.times import HOUR, utc_hour
-from strayfinder.model import AXES, DEFAULT_N_SIGMA, Model
+from strayfinder.model import DEFAULT_N_SIGMA, Model
 from strayfinder.operators.assignment import kmeans_assign
 from strayfinder.operators.thresholds import cluster_score_stats, merge_stats
 from strayfinder.sources.store import Draft, Store
@@ -19,29 +19,23 @@ def start_running_bounds(
     spark: SparkSession, feed: Feed, output: str, model: Model
 ) -> StreamingQuery:
     """Keep each source's count, extremes and points out of bounds in ``source_bounds``."""
-    inside_x, inside_y = (
-        F.col(a).between(*ends) for a, *ends in zip(AXES, model.bounds.lows, model.bounds.highs)
-    )
-    extremes = [
-        f(axis).alias(f"{axis}_{name}")
-        for axis in AXES
-        for name, f in (("min", F.min), ("max", F.max))
-    ]
-    running = (
-        feed.once_each(feed.points(spark).drop("observed_at"))
-        .groupBy("source_id")
-        .agg(
-            F.count("*").alias("n"),
-            *extremes,
-            F.count_if(~(inside_x & inside_y)).alias("n_outside"),
-        )
-    )
-    return feed.start(
-        running, output, lambda changed, draft: draft.upsert(
-            "source_bounds", changed, ["source_id"]
-        ), "update"
+    (x_min, y_min), (x_max, y_max) = model.bounds.lows, model.bounds.highs
+    is_inside = F.col("x").between(x_min, x_max) & F.col("y").between(y_min, y_max)
+    sources = feed.distinct_points(spark, "source_id").groupBy("source_id")
+    running = sources.agg(
+        F.count("*").alias("n"),
+        F.min("x").alias("x_min"),
+        F.max("x").alias("x_max"),
+        F.min("y").alias("y_min"),
+        F.max("y").alias("y_max"),
+        F.count_if(~is_inside).alias("n_outside"),
     )
 
+    def apply(changed: DataFrame, draft: Draft) -> None:
+        draft.upsert("source_bounds", changed, ["source_id"])
+
+    return feed.start(running, output, apply, mode="update")
+
 
 def start_cluster_windows(
     spark: SparkSession, feed: Feed, output: str, model: Model, max_delay: int = 2 * HOUR
@@ -92,17 +86,13 @@ def start_cluster_stats(
             first.replace("cluster_stats", stats.withColumn("n_streamed", F.lit(0).cast("long")))
 
     def apply(batch: DataFrame, draft: Draft) -> None:
-        arrived = batch.groupBy("cluster_no").agg(
-            *score_moments(), F.count("*").alias("n_streamed")
-        )
-        merged = merge_stats(
-            with_stored(draft, "cluster_stats", arrived), ["cluster_no"], "n_streamed"
-        )
+        n_streamed = F.count("*").alias("n_streamed")
+        arrived = batch.groupBy("cluster_no").agg(*score_moments(), n_streamed)
+        parts = with_stored(draft, "cluster_stats", arrived)
+        merged = merge_stats(parts, ["cluster_no"], "n_streamed")
         draft.replace("cluster_stats", merged.withColumn("threshold", sigma_threshold(n_sigma)))
 
-    scored = kmeans_assign(
-        feed.once_each(feed.points(spark).drop("source_id", "observed_at")), model
-    )
+    scored = kmeans_assign(feed.distinct_points(spark), model)
     return feed.start(scored.select("cluster_no", "score"), output, apply)
 
 

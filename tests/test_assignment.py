@@ -36,6 +36,7 @@ POINTS = np.vstack(
         RNG.random((2000, 2)),
         RNG.normal(0.5, 30, (500, 2)),
         0.5 + 1e-7 * RNG.random((300, 2)),
+        [(1e100, 0.5), (0.5, -1e30), (-1e50, 1e50)],
         list(product(np.arange(-2, 19) / 16, repeat=2)),
     ]
 )

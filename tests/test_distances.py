@@ -121,9 +121,7 @@ def test_estimated_sums_stay_close_through_a_tree_of_merges(spark, monkeypatch,
 @pytest.mark.parametrize("tables", ["typical", "odd"])
 def test_estimated_sums_are_close_and_judged_by_their_own_threshold(spark, request, tables):
     data_dir = request.getfixturevalue(tables)
-    exact = run_sql(
-        f"{distances_sql.PAIRWISE_DISTANCE_SUM} ORDER BY point_id", data_dir
-    ).to_pandas()
+    exact = run_sql(distances_sql.PAIRWISE_DISTANCE_SUM, data_dir).sort_by("point_id").to_pandas()
     found = in_order(distances.approx_pairwise_outliers(spark, data_dir), "point_id")
     np.testing.assert_array_equal(
         found[["point_id", "cluster_no"]], exact[["point_id", "cluster_no"]]

@@ -98,17 +98,15 @@ def test_the_spark_ml_fit_is_measured_on_all_points(spark, data_dir):
 
 
 def test_centres_come_in_both_units(spark, data_dir):
-    found, points = in_order(
-        fitting.kmeans_centers(spark, data_dir), "cluster_no"
-    ), stored(data_dir)
+    found = in_order(fitting.kmeans_centers(spark, data_dir), "cluster_no")
+    points = stored(data_dir)
     expected = centers_of(found) * np.ptp(points, axis=0) + points.min(axis=0)
     np.testing.assert_allclose(found[["center_x", "center_y"]], expected)
 
 
 def test_the_best_of_three_runs_is_the_cheapest(spark, data_dir):
-    found, scaled = in_order(
-        fitting.kmeans_best_of(spark, data_dir), "run_no"
-    ), rescale(stored(data_dir))
+    found = in_order(fitting.kmeans_best_of(spark, data_dir), "run_no")
+    scaled = rescale(stored(data_dir))
     runs = found.groupby("run_no").first()
     assert runs.index.tolist() == [1, 2, 3]
     assert runs.index[runs.is_best].tolist() == [runs.run_cost.idxmin()]
@@ -118,22 +116,19 @@ def test_the_best_of_three_runs_is_the_cheapest(spark, data_dir):
 
 
 def test_a_trained_model_reads_back_with_its_bounds_and_thresholds(spark, data_dir):
-    found, points = in_order(
-        fitting.train_and_save_model(spark, data_dir), "cluster_no"
-    ), stored(data_dir)
+    found = in_order(fitting.train_and_save_model(spark, data_dir), "cluster_no")
+    points = stored(data_dir)
     labels, scores = assign(rescale(points), centers_of(found))
     assert_good_fit(rescale(points), centers_of(found), 100)
-    assert (
-        found[["x_min", "y_min", "x_max", "y_max"]] == [*points.min(0), *points.max(0)]
-    ).all(axis=None)
+    bounds = found[["x_min", "y_min", "x_max", "y_max"]].drop_duplicates()
+    np.testing.assert_array_equal(bounds, [[*points.min(axis=0), *points.max(axis=0)]])
     np.testing.assert_array_equal(found.n, np.bincount(labels, minlength=100))
     np.testing.assert_allclose(found.threshold[labels], thresholds_of(scores, labels))
 
 
 def test_every_source_is_judged_by_its_own_model(spark, data_dir):
-    found, points = in_order(
-        fitting.per_source_outliers(spark, data_dir), "point_id"
-    ), usable_points(data_dir)
+    found = in_order(fitting.per_source_outliers(spark, data_dir), "point_id")
+    points = usable_points(data_dir)
     assert found.point_id.tolist() == points.point_id.tolist()
     textbook = 0.0
     for _, rows in found.groupby("source_id", dropna=False):
@@ -158,9 +153,8 @@ def test_vectors_are_judged_in_all_their_dimensions(spark, data_dir):
 
 
 def test_stability_counts_the_runs_that_flag_each_point(spark, data_dir):
-    settings, frame, points = Settings(k=8, runs=5), stored_points(
-        spark, data_dir
-    ), usable_points(data_dir)
+    settings = Settings(k=8, runs=5)
+    frame, points = stored_points(spark, data_dir), usable_points(data_dir)
     flags = np.zeros(len(points), dtype=int)
     for model, _ in fit_models(frame, [settings.k] * settings.runs, settings):
         labels, scores = assign(scale_by(model, stored(data_dir)), model.centers)

@@ -49,9 +49,8 @@ def column(store, table, name):
 @pytest.mark.parametrize("solver", ["lloyd", "mllib"])
 @pytest.mark.parametrize(("detector", "threshold"), [("center", 0.147473), ("pairwise", 3.828535)])
 def test_the_strays_of_two_blobs_are_found(spark, text_file, output, solver, detector, threshold):
-    model = detect_in_text(
-        spark, text_file, output, Settings(k=2, solver=solver, detector=detector)
-    ).model
+    settings = Settings(k=2, solver=solver, detector=detector)
+    model = detect_in_text(spark, text_file, output, settings).model
     np.testing.assert_allclose(
         np.sort(model.centers, 0), [(0.026923, 0.02), (0.98, 0.973077)], atol=1e-6
     )
@@ -209,9 +208,8 @@ def test_the_outliers_are_written_as_bare_coordinates_and_as_text(spark, odd, ou
 
 
 def test_a_merge_is_all_or_nothing_and_can_be_repeated(spark, odd, output):
-    points, model, store = read_table(
-        spark, odd, "points"
-    ), load_model(spark, odd), Store(spark, output)
+    points, model = read_table(spark, odd, "points"), load_model(spark, odd)
+    store = Store(spark, output)
     publishing.merge_outliers(points.where("point_id < 0"), ["point_id"], model, output)
     old = store.read("outliers").toArrow()
     with stopped_at_commit():

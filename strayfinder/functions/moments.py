@@ -13,12 +13,20 @@ MOMENTS = ("n", "score_mean", "score_stddev", "score_min", "score_max")
 _ROUNDING = 1e-13
 
 
+def mean(value: Column | str) -> Column:
+    """The mean; for equal values exactly that value, whatever rounding did to their sum."""
+    return F.least(F.greatest(F.avg(value), F.min(value)), F.max(value))
+
+
+def stddev(value: Column | str) -> Column:
+    """The population standard deviation; for equal values exactly 0."""
+    return F.least(F.stddev_pop(value), F.max(value) - F.min(value))
+
+
 def score_moments(score: Column | str = "score") -> list[Column]:
-    """Aggregates named as in ``MOMENTS``. The standard deviation is the population's."""
-    low, high = F.min(score), F.max(score)
-    mean = F.least(F.greatest(F.avg(score), low), high)
-    values = [F.count(score), mean, F.stddev_pop(score), low, high]
-    return [value.alias(name) for value, name in zip(values, MOMENTS)]
+    """The aggregates named in ``MOMENTS``."""
+    figures = [F.count, mean, stddev, F.min, F.max]
+    return [figure(score).alias(name) for figure, name in zip(figures, MOMENTS)]
 
 
 def sigma_threshold(n_sigma: Column | float = DEFAULT_N_SIGMA) -> Column:

@@ -18,7 +18,7 @@ from strayfinder.operators.scaling import (
     minmax_normalize,
     scaled_names,
 )
-from strayfinder.operators.summaries import flatten_outliers, outliers_by_cluster
+from strayfinder.operators.summaries import outliers_by_cluster
 from strayfinder.operators.thresholds import calibrate, score_points
 from strayfinder.operators.vectors import unpack_vectors, vector_defect
 from strayfinder.sources.store import Store
@@ -65,11 +65,9 @@ def publish_scaled_vectors(
 def publish_outlier_lists(rows: DataFrame, model: Model, output: str) -> DataFrame:
     """Write the ``outliers`` and their bare ``coordinates``, and return one list per cluster."""
     with Store(rows.sparkSession, output).commit() as draft:
-        lists = outliers_by_cluster(
-            draft.replace("outliers", judge(finite_points(rows), model).outliers)
-        )
-        draft.replace("coordinates", flatten_outliers(lists))
-    return lists
+        outliers = draft.replace("outliers", judge(finite_points(rows), model).outliers)
+        draft.replace("coordinates", outliers.select(*AXES))
+    return outliers_by_cluster(outliers)
 
 
 def merge_outliers(rows: DataFrame, keys: Sequence[str], model: Model, output: str) -> DataFrame:

@@ -116,7 +116,7 @@ def _search(scaled: DataFrame, models: Sequence[Model], runner_up: bool) -> Data
         found.append(f"sqrt({second}) AS runner_up")
     tables = [f"{candidates} AS _candidates", f"{cx} AS _cx", f"{cy} AS _cy"]
     if longest <= _UNROLLED:
-        # Generated code passes these on by reference, and the plan need not repeat them per use.
+        # As columns the arrays are not repeated at each use, and generated code never copies them.
         tables = [f"inline(array(struct({', '.join(tables)})))"]
     return (
         scaled.selectExpr("*", *tables)

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, StringType
 
 # The largest table that is sent to every executor, by the estimate of `_row_bytes`.
-BROADCAST_BYTES = 64 << 20
+BROADCAST_BYTES = 32 << 20
 
 # A group of more rows than this is not shuffled to a single task.
-HOT_GROUP_ROWS = 1_000_000
+HOT_GROUP_ROWS = 250_000
 
 
 class Summary:

@@ -242,7 +242,9 @@ def _mllib_centers(training: TrainingSet, k: int, max_iter: int, seed: int) -> n
     if k == 1:
         return training.whole.centers
     features = assemble_features(training.rows, training.rows.columns)
-    return np.array(KMeans(k=k, maxIter=max_iter, seed=seed).fit(features).clusterCenters())
+    # The default block solver fails when there are fewer distinct points than centres.
+    estimator = KMeans(k=k, maxIter=max_iter, seed=seed, solver="row")
+    return np.array(estimator.fit(features).clusterCenters())
 
 
 def _confirmed_starts(training: TrainingSet, ks: Sequence[int], seed: int) -> dict[int, Clustering]:

@@ -89,21 +89,15 @@ def _search_other_tiles(
     """Score the spots near a border by the least of the distances found at home and abroad."""
 
     def answer(asking: pa.Table, own: pa.Table) -> pa.Table:
-        distances = nearest_distances(
-            as_points(asking, SCALED_AXES), as_points(own, WEIGHTED), count
-        )
+        targets, weighted = as_points(asking, SCALED_AXES), as_points(own, WEIGHTED)
+        distances = nearest_distances(targets, weighted, count)
         rows, ranks = np.nonzero(distances < np.asarray(asking["radius"])[:, None])
-        return (
-            asking.select(_SPOT_COLUMNS)
-            .take(rows)
-            .append_column("distance", pa.array(distances[rows, ranks]))
-        )
+        nearer = pa.array(distances[rows, ranks])
+        return asking.select(_SPOT_COLUMNS).take(rows).append_column("distance", nearer)
 
     radius = F.array_max("distances").alias("radius")
-    questions = tiling.partition(
-        border.select(F.explode("to_ask").alias("tile"), *_SPOT_COLUMNS, radius)
-    )
-    met = questions.groupBy("tile").cogroup(tiles.groupBy("tile"))
+    questions = border.select(F.explode("to_ask").alias("tile"), *_SPOT_COLUMNS, radius)
+    met = tiling.partition(questions).groupBy("tile").cogroup(tiles.groupBy("tile"))
     abroad = met.applyInArrow(answer, f"{_SPOT_SCHEMA}, distance double")
     at_home = border.select(*_SPOT_COLUMNS, F.explode("distances").alias("distance"))
     rank = F.row_number().over(Window.partitionBy(*_SPOT_COLUMNS).orderBy("distance"))

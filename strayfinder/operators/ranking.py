@@ -59,17 +59,14 @@ def outlier_ranking(scored: DataFrame, decimals: int = 4) -> DataFrame:
     """
     stats = by_cluster(cluster_score_stats(scored))
     deviation = F.try_divide(F.col("score") - F.col("score_mean"), "score_stddev")
-    standardized = (
-        with_cluster_values(scored, stats, "score_mean", "score_stddev")
-        .select(
-            *scored.columns, F.round(F.coalesce(deviation, F.lit(0.0)), decimals).alias("z_score")
-        )
-        .withColumn("_step", F.rint(F.col("z_score") * -(10**decimals)).cast("long"))
-    )
+    z_score = F.round(F.coalesce(deviation, F.lit(0.0)), decimals).alias("z_score")
+    # No z-score exceeds the root of its cluster's size, except a NaN from overflowing distances.
+    step = F.rint(F.least("z_score", F.lit(1e9)) * -(10**decimals)).cast("long")
+    described = with_cluster_values(scored, stats, "score_mean", "score_stddev")
+    standardized = described.select(*scored.columns, z_score).withColumn("_step", step)
     steps = materialize(standardized.groupBy("_step").agg(F.count("*").alias("_size")))
-    ranks = Summary(
-        materialize(count_before(steps, [], "_step", F.col("_size"))), ["_step"], "_size"
-    )
+    counted = materialize(count_before(steps, [], "_step", F.col("_size")))
+    ranks = Summary(counted, ["_step"], "_size")
     rank_no = (F.col("n_before") + 1).alias("rank_no")
     return ranks.attach(standardized).select(*scored.columns, "z_score", rank_no)
 
@@ -92,6 +89,4 @@ def _block_offsets(totals: DataFrame, keys: Sequence[str]) -> DataFrame:
         counted = blocks.withColumn("n_before", before)
     else:
         counted = count_before(blocks, keys, "_inner", F.col("_total"))
-    return counted.select(
-        *keys, F.col("_inner").alias("_block"), F.col("n_before").alias("_offset")
-    )
+    return counted.drop("_total").withColumnsRenamed({"_inner": "_block", "n_before": "_offset"})

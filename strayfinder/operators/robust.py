@@ -32,6 +32,9 @@ class _Bracket(NamedTuple):
     high: float
     size: int
 
+    def is_too_wide(self) -> bool:
+        return self.size > MEDIAN_VALUES and self.low < self.high
+
 
 def cluster_medians(scored: DataFrame, value: Column) -> dict[int, float]:
     """The exact median of ``value`` in each cluster, however large.
@@ -41,9 +44,7 @@ def cluster_medians(scored: DataFrame, value: Column) -> dict[int, float]:
     """
     extents = scored.groupBy("cluster_no").agg(F.min(value), F.max(value), F.count("*"))
     brackets = {no: _Bracket(*row[1:]) for no, row in by_cluster(extents).items()}
-    while wide := {
-        no: b for no, b in brackets.items() if b.size > MEDIAN_VALUES and b.low < b.high
-    }:
+    while wide := {no: bracket for no, bracket in brackets.items() if bracket.is_too_wide()}:
         brackets |= _narrow(scored, value, wide)
     low, high = _ends(brackets)
     medians = scored.groupBy("cluster_no").agg(F.median(F.least(F.greatest(value, low), high)))
@@ -88,9 +89,8 @@ def sigma_clipping(
                 (no, iteration, limit, ceilings.get(no, math.inf)) for no, limit in lowered.items()
             ]
             remaining, ceilings = scores.where(F.col("score") <= per_cluster(lowered)), lowered
-    bands = local_table(
-        scored.sparkSession, cuts, "cluster_no int, round_no int, threshold double, _top double"
-    )
+    schema = "cluster_no int, round_no int, threshold double, _top double"
+    bands = local_table(scored.sparkSession, cuts, schema)
     lowest = per_cluster({no: limit for no, _, limit, _ in cuts})
     banded = scored.where(F.col("score") > lowest).join(F.broadcast(bands), "cluster_no")
     return banded.where(is_outlier() & (F.col("score") <= F.col("_top"))).drop("_top")

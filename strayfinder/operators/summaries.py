@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strayfinder.functions.constants import per_cluster
-from strayfinder.functions.moments import is_outlier
+from strayfinder.functions.moments import is_outlier, mean, stddev
 from strayfinder.model import AXES, DEFAULT_N_SIGMA, Model
 from strayfinder.operators.assignment import attach_centers, kmeans_assign, kmeans_centers
 from strayfinder.operators.ranking import count_before
@@ -33,15 +33,13 @@ def cluster_members(
     Returns ``cluster_no``, ``chunk_no`` from 0, the centre, the length ``n`` and the ``members``.
     Ids must be unique integers.
     """
-    numbered = count_before(
-        assigned.select("cluster_no", id_column, *AXES), ["cluster_no"], id_column, F.lit(1)
-    )
+    points = assigned.select("cluster_no", id_column, *AXES)
+    numbered = count_before(points, ["cluster_no"], id_column, F.lit(1))
     chunk_no = F.expr(f"int(n_before div {chunk_size:d})").alias("chunk_no")
     members = F.sort_array(F.collect_list(F.struct(id_column, *AXES))).alias("members")
     chunks = attach_centers(numbered.groupBy("cluster_no", chunk_no).agg(members), model)
-    return chunks.select(
-        "cluster_no", "chunk_no", "cx", "cy", F.size("members").alias("n"), "members"
-    )
+    n = F.size("members").alias("n")
+    return chunks.select("cluster_no", "chunk_no", "cx", "cy", n, "members")
 
 
 def outliers_by_cluster(outliers: DataFrame, id_column: str = "point_id") -> DataFrame:
@@ -51,9 +49,7 @@ def outliers_by_cluster(outliers: DataFrame, id_column: str = "point_id") -> Dat
     """
     longest = max(cluster_sizes(outliers).values(), default=0)
     if longest > MAX_LIST_LENGTH:
-        raise ValueError(
-            f"a cluster has {longest} outliers; list them in chunks with cluster_members"
-        )
+        raise ValueError(f"{longest} outliers in one cluster; use cluster_members, in chunks")
     listed = F.sort_array(F.collect_list(F.struct(id_column, *AXES))).alias("outliers")
     return outliers.groupBy("cluster_no").agg(F.count("*").alias("n_outliers"), listed)
 
@@ -65,7 +61,7 @@ def flatten_outliers(lists: DataFrame, column: str = "outliers") -> DataFrame:
 
 def cluster_profiles(assigned: DataFrame, model: Model) -> DataFrame:
     """Size, sources, extent, mean and spread in original units, for empty clusters too."""
-    figures = {"min": F.min, "max": F.max, "mean": F.avg, "stddev": F.stddev_pop}
+    figures = {"min": F.min, "max": F.max, "mean": mean, "stddev": stddev}
     profiles = assigned.groupBy("cluster_no").agg(
         F.count("*").alias("n"),
         F.count_distinct("source_id").alias("n_sources"),

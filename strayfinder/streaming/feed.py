@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 from dataclasses import dataclass
 
 import numpy as np
@@ -25,6 +25,7 @@ _QUERY_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 
@@ -70,15 +71,23 @@ class Feed:
         thinned = messages.mapInArrow(_without_adjacent_copies, messages.schema)
         if self.horizon is None:
             return thinned.dropDuplicates(["message_id"])
-        marked = thinned.withWatermark("arrived_at", self.horizon)
-        return marked.dropDuplicates(["message_id", "arrived_at"])
+        # A watermark starts at 1970 and would drop anything that old, even in order.
+        clock = F.greatest("arrived_at", F.timestamp_seconds(F.lit(1)))
+        marked = thinned.withColumn("_clock", clock).withWatermark("_clock", self.horizon)
+        return marked.dropDuplicates(["message_id", "_clock"]).drop("_clock")
 
     def start(
-        self, stream: DataFrame, output: str, apply: BatchWriter, mode: str = "append"
+        self,
+        stream: DataFrame,
+        output: str,
+        apply: BatchWriter,
+        mode: str = "append",
+        reads_once: bool = False,
     ) -> StreamingQuery:
         """Let ``apply`` write each micro-batch into the next version of the store at ``output``.
 
         The batch's number is committed with its tables, so one replayed after a stop is skipped.
+        The batch is cached meanwhile, unless ``apply`` only ``reads_once``.
         """
         store = Store(stream.sparkSession, output)
 
@@ -90,7 +99,7 @@ class Feed:
                 # Spark saves a batch's state only once the batch has been read.
                 batch.write.format("noop").mode("append").save()
                 return
-            with cached(batch), store.commit() as draft:
+            with nullcontext() if reads_once else cached(batch), store.commit() as draft:
                 apply(batch, draft)
                 draft.notes["batch_id"] = batch_id
 

@@ -12,8 +12,8 @@ from strayfinder.operators.parsing import classify_lines, is_point
 from strayfinder.sources.store import Draft
 from strayfinder.streaming.feed import Feed, with_stored
 
-_ORIGIN = ["file_id", "line_no", "source_id", "received_at"]
-_TABLES = {"points": [*_ORIGIN, "x", "y"], "quarantine": [*_ORIGIN, "raw_line", "kind"]}
+_SHARED = ["file_id", "line_no", "source_id", "received_at", "kind", "defect_case"]
+_TABLES = {"points": [*_SHARED, "x", "y"], "quarantine": [*_SHARED, "raw_line"]}
 
 
 def start_line_ingest(spark: SparkSession, feed: Feed, output: str) -> StreamingQuery:
@@ -21,14 +21,17 @@ def start_line_ingest(spark: SparkSession, feed: Feed, output: str) -> Streaming
 
     An hour is never closed, so a line counts however late it comes.
     """
-    return feed.start(classify_lines(feed.read(spark, "point_lines")), output, _ingest)
+    lines = classify_lines(feed.read(spark, "point_lines"))
+    audited = lines.withColumn("defect_case", defect_case(F.col("raw_line")))
+    return feed.start(audited, output, _ingest, reads_once=True)
 
 
-def _ingest(lines: DataFrame, draft: Draft) -> None:
-    draft.route(lines, F.when(is_point(), "points").otherwise("quarantine"), _TABLES)
+def _ingest(batch: DataFrame, draft: Draft) -> None:
+    written = draft.route(batch, F.when(is_point(), "points").otherwise("quarantine"), _TABLES)
+    lines = written["points"].unionByName(written["quarantine"], allowMissingColumns=True)
     tests = {"n_lines": F.lit(True), "n_points": is_point()}
     for case in (NO_COMMA, LEADING_COMMA, TRAILING_COMMA):
-        tests[f"n_case{case}"] = defect_case(F.col("raw_line")) == case
+        tests[f"n_case{case}"] = F.col("defect_case") == case
     hours = lines.groupBy(utc_hour("received_at").alias("hour_start"))
     counts = hours.agg(*(F.count_if(test).alias(name) for name, test in tests.items()))
     totals = with_stored(draft, "hourly_counts", counts).groupBy("hour_start")

@@ -105,7 +105,7 @@ def start_drift_trainer(
             _publish(draft, refitted, window, settings)
         draft.clear("window")
 
-    return feed.start(feed.distinct_points(spark), catalog, apply)
+    return feed.start(feed.distinct_points(spark), catalog, apply, reads_once=True)
 
 
 def start_versioned_scorer(
@@ -125,7 +125,7 @@ def start_versioned_scorer(
         verdict = ["model_name", "cluster_no", "score", "threshold", is_alert().alias("is_outlier")]
         draft.append("scores", judged.select(*batch.columns, *verdict))
 
-    return feed.start(feed.once_each(feed.points(spark)), output, apply)
+    return feed.start(feed.once_each(feed.points(spark)), output, apply, reads_once=True)
 
 
 def _unweighted(model: Model) -> list[list[float]]:

@@ -61,6 +61,11 @@ def test_spark_ml_can_do_the_fit(spark):
     assert cost_of(BLOBS, lloyd_step(BLOBS, fit.centers)) >= 0.99 * fit.cost
 
 
+def test_spark_ml_copes_with_fewer_distinct_points_than_centres(spark):
+    with training(spark, [(0, 0), (1, 1)] * 5) as rows:
+        assert kmeans_fit(rows, k=5, solver="mllib").sizes == [5, 5]
+
+
 def test_runs_are_independent_repeatable_and_the_cheapest_wins(spark):
     with training(spark, BLOBS) as rows:
         costs = [fit.cost for fit in kmeans.kmeans_fit_each(rows, [30] * 3, seed=5)]
@@ -91,6 +96,15 @@ def test_iterations_follow_the_textbook_whatever_the_partitioning(
     assert all(later.cost <= earlier.cost for earlier, later in pairwise(steps))
 
 
+def test_losing_the_cache_between_iterations_changes_nothing(spark):
+    centers = BLOBS[:5]
+    with training(spark, BLOBS) as rows:
+        for step in lloyd_iterations(rows, centers, max_iter=3):
+            spark.catalog.clearCache()
+            centers = lloyd_step(BLOBS, centers)
+            np.testing.assert_allclose(step.means, centers, rtol=1e-12)
+
+
 def test_a_stopped_fit_resumes_only_on_the_same_points(spark, tmp_path, monkeypatch):
     passes, measure = [], TrainingSet.measure
     monkeypatch.setattr(TrainingSet, "measure", lambda *args: passes.append(1) or measure(*args))

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
+from operator import itemgetter
 
 import pytest
 
@@ -21,10 +23,27 @@ def stated_queries() -> list:
     return pairs
 
 
+@pytest.fixture(scope="module")
+def results(spark, request):
+    """The selected queries, run a few at a time since each alone would leave most cores idle."""
+
+    def run(query, data_dir):
+        return query(spark.newSession(), data_dir).toArrow()
+
+    cases = [
+        item.callspec.params for item in request.session.items if item.module is request.module
+    ]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (query, tables): pool.submit(run, query, request.getfixturevalue(tables))
+        for query, tables in map(itemgetter("query", "tables"), cases)
+    }
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize(("query", "sql"), stated_queries())
 @pytest.mark.parametrize("tables", ["typical", "odd", "empty"])
-def test_query_matches_its_sql(spark, request, tables, query, sql):
-    data_dir = request.getfixturevalue(tables)
-    expected = run_sql(sql, data_dir)
+def test_query_matches_its_sql(results, request, tables, query, sql):
+    expected = run_sql(sql, request.getfixturevalue(tables))
     assert expected.num_rows or tables == "empty"
-    assert_same_rows(query(spark, data_dir), expected)
+    assert_same_rows(results[query, tables].result(), expected)

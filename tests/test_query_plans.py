@@ -45,7 +45,8 @@ def test_only_the_coordinates_are_read_and_their_filter_reaches_the_scan(explain
 
 def test_filters_do_not_repeat_the_parsing_or_the_search(explain):
     assert explain(lines.parse_points).count("[eE]") == 2
-    assert explain(outliers.center_distance_outliers).count("array_min(") == 1
+    nodes = explain(outliers.center_distance_outliers).splitlines()
+    assert sum("pow(" in node for node in nodes) == 1
 
 
 @pytest.mark.parametrize(

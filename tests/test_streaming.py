@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from dataclasses import replace
 from datetime import timedelta
 from functools import partial
 
@@ -62,7 +63,7 @@ def ordered(inbox, odd):
     messages = pq.read_table(table_path(odd, "point_stream")).sort_by("arrived_at")
     for part in (messages[:200], messages[150:260], messages[260:500], messages):
         inbox.deliver(part)
-    return Feed(inbox.feed.inbox, max_files=1, horizon="1 hour")
+    return replace(inbox.feed, horizon="1 hour")
 
 
 @pytest.fixture(scope="module")
@@ -156,6 +157,14 @@ def test_streaming_kmeans_applies_and_saves_each_day_once(spark, odd, ordered, o
     assert_matches(saved.where(F.col("day") == max(days)), streams_sql.STREAM_KMEANS, odd)
 
 
+def test_a_horizon_drops_nothing_that_comes_in_order_however_old(spark, inbox, output, model):
+    times = [APRIL.replace(year=year) for year in (1950, 1969, 2024)]
+    for no, time in enumerate(times):
+        inbox.deliver(arrow_table("point_stream", [(no, 1, time, time, 384.0, -3072.0)]))
+    await_all([alerts.start_alerts(spark, replace(inbox.feed, horizon="1 hour"), output, model)])
+    assert alerts.read_alerts(spark, output).count() == len(times)
+
+
 def test_only_drift_brings_a_new_version_and_the_scorer_switches_to_it(
     spark, inbox, tmp_path, output
 ):

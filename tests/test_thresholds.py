@@ -45,6 +45,13 @@ def test_the_rule(spark, case):
     assert [row.score for row in judged.where(is_outlier()).collect()] == flagged
 
 
+def test_equal_scores_have_exactly_no_spread_however_they_are_partitioned(spark):
+    values = [no / 7 for no in range(1, 40)]
+    stats = cluster_score_stats(score_frame(spark, [[value] * 53 for value in values]))
+    found = stats.select("score_mean", "score_stddev", "threshold").collect()
+    assert sorted(found) == [(value, 0.0, value) for value in values]
+
+
 def test_merged_statistics_equal_those_of_all_scores(spark):
     rng = np.random.default_rng(0)
     scores = score_frame(spark, [rng.random(200), 1e6 + rng.random(200), [0.1] * 200, [3.0]])

@@ -13,33 +13,33 @@ MOMENTS = ("n", "score_mean", "score_stddev", "score_min", "score_max")
 _ROUNDING = 1e-13
 
 
-def mean(value: Column | str) -> Column:
+def mean(column: str) -> Column:
     """The mean; for equal values exactly that value, whatever rounding did to their sum."""
-    return F.least(F.greatest(F.avg(value), F.min(value)), F.max(value))
+    return F.expr(f"least(greatest(avg(`{column}`), min(`{column}`)), max(`{column}`))")
 
 
-def stddev(value: Column | str) -> Column:
+def stddev(column: str) -> Column:
     """The population standard deviation; for equal values exactly 0."""
-    return F.least(F.stddev_pop(value), F.max(value) - F.min(value))
+    return F.expr(f"if(min(`{column}`) = max(`{column}`), 0d, stddev_pop(`{column}`))")
 
 
-def score_moments(score: Column | str = "score") -> list[Column]:
+def score_moments(score: str = "score") -> list[Column]:
     """The aggregates named in ``MOMENTS``."""
     figures = [F.count, mean, stddev, F.min, F.max]
     return [figure(score).alias(name) for figure, name in zip(figures, MOMENTS)]
 
 
-def sigma_threshold(n_sigma: Column | float = DEFAULT_N_SIGMA) -> Column:
+def sigma_threshold(n_sigma: float | str = DEFAULT_N_SIGMA) -> Column:
     """The mean plus ``n_sigma`` standard deviations, from the columns named in ``MOMENTS``.
 
-    The highest score lies exactly on the threshold when all scores are equal, or when one in
-    ``n_sigma ** 2 + 1`` stands above equal others. It must not be flagged then, so a threshold
-    within rounding of the highest score becomes that score.
+    ``n_sigma`` is a number or a column's name. The highest score lies exactly on the threshold
+    when all scores are equal, or when one in ``n_sigma ** 2 + 1`` stands above equal others. It
+    must not be flagged then, so a threshold within rounding of the highest score becomes that.
     """
-    threshold = F.col("score_mean") + F.col("score_stddev") * n_sigma
-    noise = F.greatest(F.abs("score_min"), F.abs("score_max")) * _ROUNDING
-    highest = F.col("score_max")
-    return F.when(F.abs(threshold - highest) <= noise, highest).otherwise(threshold)
+    multiplier = f"`{n_sigma}`" if isinstance(n_sigma, str) else f"{float(n_sigma)}d"
+    threshold = f"(score_mean + {multiplier} * score_stddev)"
+    noise = f"{_ROUNDING}d * greatest(abs(score_min), abs(score_max))"
+    return F.expr(f"if(abs({threshold} - score_max) <= {noise}, score_max, {threshold})")
 
 
 def is_outlier() -> Column:

@@ -34,10 +34,14 @@ def squared_distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return total
 
 
+def row_blocks(n_rows: int, n_columns: int) -> Iterator[slice]:
+    """Cut a matrix into runs of rows with about ``BLOCK`` entries each."""
+    step = max(1, BLOCK // max(1, n_columns))
+    return (slice(start, start + step) for start in range(0, n_rows, step))
+
+
 def distance_blocks(a: np.ndarray, b: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
     """:func:`squared_distances` a few rows at a time, each block with the rows it stands for."""
     b = np.ascontiguousarray(b)
-    step = max(1, BLOCK // b.shape[1])
-    for start in range(0, a.shape[1], step):
-        rows = slice(start, start + step)
+    for rows in row_blocks(a.shape[1], b.shape[1]):
         yield rows, squared_distances(a[:, rows], b)

@@ -2,58 +2,72 @@
 
 from __future__ import annotations
 
+import math
 from itertools import product
 
 import numpy as np
 
-# Grid lines are multiples of 1 / LATTICE between 0 and 1; a power of two, so they are exact.
-LATTICE = 1024
+# Grid lines are chosen among this many equal steps, so that a table can give a value's strip.
+N_STEPS = 1024
 
 _OPEN_END = 1e150
-_TIE_MARGIN = 1e-12
-_PATCH = 8
 
+# A patch of cells that needs more comparisons than this is first cut into quarters.
+_AT_ONCE = 200_000
 
-def grid_lines(values: np.ndarray, count: int) -> np.ndarray:
-    """Up to ``count`` lines across one axis, closer together where the centres' values are."""
-    quantiles = np.quantile(values, np.linspace(0, 1, count))
-    return np.unique(np.round(np.clip(quantiles, 0, 1) * LATTICE)) / LATTICE
 
+class Strips:
+    """One axis cut by up to ``n_lines`` lines, closer together where the centres' ``values`` are.
 
-def strip_numbers(lines: np.ndarray) -> np.ndarray:
-    """The strip between ``lines`` that holds each lattice step from -1 to ``LATTICE``."""
-    return np.searchsorted(lines, np.arange(-1, LATTICE + 1) / LATTICE, side="right")
+    The steps cover most of the values, however tightly those lie. A step's length is a power of
+    two, so ``floor(value / step) - first_step`` involves no rounding.
+    """
+
+    def __init__(self, values: np.ndarray, n_lines: int) -> None:
+        low, high = np.quantile(values, [0.05, 0.95], method="nearest").tolist()
+        span = max(high - low, 1e-9 * max(1.0, abs(high)))
+        self.step = 2.0 ** math.ceil(math.log2(span / N_STEPS))
+        self.first_step = math.floor((low + high) / 2 / self.step) - N_STEPS // 2
+        wanted = np.quantile(values, np.linspace(0, 1, n_lines)) / self.step - self.first_step
+        cuts = np.unique(np.rint(wanted).clip(1, N_STEPS))
+        self.count = len(cuts) + 1
+        self.edges = np.r_[-_OPEN_END, (cuts + self.first_step) * self.step, _OPEN_END]
+        self.strip_of_step = np.searchsorted(cuts, np.arange(N_STEPS + 1), side="right")
 
 
-def cell_candidates(
-    centers: np.ndarray, x_lines: np.ndarray, y_lines: np.ndarray, rank: int
-) -> list[np.ndarray]:
+def cell_candidates(centers: np.ndarray, xs: Strips, ys: Strips, rank: int) -> list[np.ndarray]:
     """For each cell, y varying fastest, the centres that can be among the ``rank`` nearest in it.
 
-    A centre is left out only if ``rank`` others are nearer everywhere in the cell, so searching
-    the candidates gives the same answer as searching all centres.
+    A centre is left out only if ``rank`` others are clearly nearer everywhere in the cell, so
+    searching the candidates gives the same answer as searching all centres.
     """
-    x_edges, y_edges = (np.r_[-_OPEN_END, lines, _OPEN_END] for lines in (x_lines, y_lines))
-    possible = np.zeros((len(x_lines) + 1, len(y_lines) + 1, len(centers)), dtype=bool)
-    for i, j in product(range(0, possible.shape[0], _PATCH), range(0, possible.shape[1], _PATCH)):
-        xs, ys = x_edges[i : i + _PATCH + 1], y_edges[j : j + _PATCH + 1]
-        in_patch = _unbeaten(centers, xs[[0, -1]], ys[[0, -1]], rank)[0, 0]
-        possible[i : i + _PATCH, j : j + _PATCH, in_patch] = _unbeaten(
-            centers[in_patch], xs, ys, rank
-        )
+    margin = (max(xs.step, ys.step) / N_STEPS) ** 2
+
+    def unbeaten(rivals: np.ndarray, x_edges: np.ndarray, y_edges: np.ndarray) -> np.ndarray:
+        leads = _least_lead(rivals[:, 0], x_edges)[:, None] + _least_lead(rivals[:, 1], y_edges)
+        return (leads > margin).sum(axis=-1) < rank
+
+    possible = np.zeros((xs.count, ys.count, len(centers)), dtype=bool)
+    pending = [(np.arange(xs.count), np.arange(ys.count), np.arange(len(centers)))]
+    while pending:
+        i, j, near = pending.pop()
+        x_edges, y_edges = xs.edges[i[0] : i[-1] + 2], ys.edges[j[0] : j[-1] + 2]
+        near = near[unbeaten(centers[near], x_edges[[0, -1]], y_edges[[0, -1]])[0, 0]]
+        if (len(i) * len(j) - 1) * len(near) ** 2 <= _AT_ONCE:
+            possible[np.ix_(i, j, near)] = unbeaten(centers[near], x_edges, y_edges)
+        else:
+            quarters = product(np.array_split(i, 2), np.array_split(j, 2))
+            pending += [(*quarter, near) for quarter in quarters if all(map(len, quarter))]
     # Far enough out, rounding makes all centres equally near, and then the first one wins.
     possible[[0, -1], :, 0] = possible[:, [0, -1], 0] = True
     return [cell.nonzero()[0] for cell in possible.reshape(-1, len(centers))]
 
 
-def _unbeaten(centers: np.ndarray, xs: np.ndarray, ys: np.ndarray, rank: int) -> np.ndarray:
-    """Per cell and centre: whether fewer than ``rank`` others are nearer throughout the cell."""
+def _least_lead(values: np.ndarray, edges: np.ndarray) -> np.ndarray:
+    """Per strip, centre and rival: by how much the rival's squared offset is at least smaller.
 
-    def least_lead(values: np.ndarray, edges: np.ndarray) -> np.ndarray:
-        # The difference of two squared distances is linear, so it is least at an edge.
-        own, other = values[:, None], values[None, :]
-        lead = (other - own) * (2 * edges[:, None, None] - other - own)
-        return np.minimum(lead[:-1], lead[1:])
-
-    leads = least_lead(centers[:, 0], xs)[:, None] + least_lead(centers[:, 1], ys)[None, :]
-    return (leads > _TIE_MARGIN).sum(axis=-1) < rank
+    The difference of two squared offsets is linear, so it is least at one of the strip's edges.
+    """
+    own, rival = values[:, None], values[None, :]
+    lead = (rival - own) * ((edges[:, None, None] - rival) + (edges[:, None, None] - own))
+    return np.minimum(lead[:-1], lead[1:])

@@ -13,7 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 from numpy.polynomial.chebyshev import chebpts1, chebvander
 
-from strayfinder.kernels.arrays import distance_blocks
+from strayfinder.kernels.arrays import distance_blocks, row_blocks
 from strayfinder.kernels.tiles import Box, TileTree
 
 
@@ -21,10 +21,13 @@ from strayfinder.kernels.tiles import Box, TileTree
 _ORDER = 12
 
 # A box with up to this many points is not halved.
-_LEAF_SIZE = 320
+_LEAF_SIZE = 450
 
 # Up to this many pairs, adding up every distance is quicker than building grids.
-_DIRECT_PAIRS = 25_000_000
+_DIRECT_PAIRS = 16_000_000
+
+# Points within this share of a box's size count as next to it.
+_CLOSE = 0.02
 
 _STEPS = chebpts1(_ORDER)
 _TO_NODES = np.linalg.inv(chebvander(_STEPS, _ORDER - 1))
@@ -111,13 +114,14 @@ def distance_sums(targets: np.ndarray, weighted: np.ndarray) -> np.ndarray:
         far, near = _sort_out(bunches, box)
         if far and len(rows) > _ORDER**2:
             grid = Grid(box)
-            sums[rows] += grid.interpolate(direct_sums(grid.nodes, _seen_from(far, box)), points)
+            at_nodes = _product_sums(grid.nodes, box, _seen_from(far, box))
+            sums[rows] += grid.interpolate(at_nodes, points)
         else:
             near += far
         if near and (sides := _sides(points, box)):
             pending += [(rows[side], near) for side in sides]
         elif near:
-            sums[rows] += direct_sums(points, _seen_from(near, box))
+            sums[rows] += _product_sums(points, box, _seen_from(near, box))
     return sums
 
 
@@ -148,6 +152,22 @@ def tile_exports(
     yield from ((node, _seen_from(own, tree.box(node))) for node in waiting if node != path[-1])
 
 
+def _product_sums(targets: np.ndarray, box: Box, weighted: np.ndarray) -> np.ndarray:
+    """:func:`direct_sums` for targets in a box, twice as fast by way of a matrix product.
+
+    The product loses digits on tiny distances, so points in or next to the box stay out of it.
+    """
+    is_close = box.distances(weighted[:2]) <= _CLOSE * box.size
+    sums, apart = direct_sums(targets, weighted[:, is_close]), weighted.compress(~is_close, axis=1)
+    a, b = targets - targets[:, :1], apart[:2] - targets[:, :1]
+    left = np.column_stack([-2 * a.T, (a * a).sum(axis=0), np.ones(len(sums))])
+    right = np.vstack([b, np.ones(b.shape[1]), (b * b).sum(axis=0)])
+    for rows in row_blocks(len(left), right.shape[1]):
+        squares = left[rows] @ right
+        sums[rows] += np.sqrt(squares, out=squares) @ apart[2]
+    return sums
+
+
 def _is_far(box: Box, other: Box) -> bool:
     """Whether the grid of ``box`` is good for distances to anything in ``other``."""
     return box.gap(other) > box.size

@@ -36,6 +36,10 @@ class Box(NamedTuple):
         dy = max(self.low[1] - other.high[1], other.low[1] - self.high[1], 0.0)
         return math.hypot(dx, dy)
 
+    def distances(self, points: np.ndarray) -> np.ndarray:
+        """The distance from the box to each point; 0 for those inside."""
+        return _gaps(points.T, np.array(self.low), np.array(self.high))
+
     def middle_cut(self) -> tuple[int, float] | None:
         """The axis and value that halve the longer side; None if no double lies in between."""
         axis = int(self.high[1] - self.low[1] > self.high[0] - self.low[0])
@@ -79,7 +83,7 @@ class TileTree:
             pending = [(extents[group], samples.get(group, np.empty((2, 0))), len(boxes))]
             while pending:
                 box, sample, parent = pending.pop()
-                sample = sample[:, _gaps(sample.T, box.low, box.high) <= _MARGIN * box.size]
+                sample = sample[:, box.distances(sample) <= _MARGIN * box.size]
                 if sample.shape[1] > capacity and box.middle_cut():
                     pending += [(half, sample, len(boxes)) for half in reversed(box.halves())]
                 boxes.append(box)
@@ -154,5 +158,5 @@ class TileTree:
 
 def _gaps(points: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
     """The distance from each point, given as a row, to its box."""
-    outside = np.maximum(np.maximum(low - points, points - high), 0.0)
-    return np.hypot(outside[:, 0], outside[:, 1])
+    dx, dy = (values - values.clip(a, b) for values, a, b in zip(points.T, low.T, high.T))
+    return np.sqrt(dx * dx + dy * dy)

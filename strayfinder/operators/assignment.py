@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from strayfinder.functions.constants import array_sql
 from strayfinder.functions.numeric import euclidean_distance, to_unit
-from strayfinder.kernels.candidates import LATTICE, cell_candidates, grid_lines, strip_numbers
+from strayfinder.kernels.candidates import N_STEPS, Strips, cell_candidates
 from strayfinder.model import AXES, CENTER_AXES, SCALED_AXES, Model
 from strayfinder.sources.tables import local_table
 
@@ -33,9 +33,10 @@ def kmeans_assign(points: DataFrame, model: Model) -> DataFrame:
     """Scale ``x`` and ``y`` by the model's bounds and find each point's nearest centre.
 
     Adds ``x_norm``, ``y_norm``, ``cluster_no``, the centre's ``cx`` and ``cy``, and the Euclidean
-    distance to it as ``score``. Ties go to the lowest cluster number.
+    distance to it as ``score``. Ties go to the lowest cluster number. Columns left by an earlier
+    assignment are replaced.
     """
-    return _search(points.select("*", *_scaled(0, model)), [model], runner_up=False)
+    return _search(_adding(points, *_scaled(0, model)), [model], runner_up=False)
 
 
 def assign_to_each(
@@ -49,7 +50,7 @@ def assign_to_each(
         nothing = _unassigned(points).limit(0)
         return nothing.withColumn("runner_up", F.col("score")) if runner_up else nothing
     frames = F.array(*(_frame(position, model) for position, model in enumerate(models)))
-    return _search(points.select("*", F.inline(frames)), models, runner_up)
+    return _search(_adding(points, F.inline(frames)), models, runner_up)
 
 
 def assign_as_deployed(points: DataFrame, models: Sequence[Model], time: str) -> DataFrame:
@@ -66,7 +67,7 @@ def assign_as_deployed(points: DataFrame, models: Sequence[Model], time: str) ->
         F.when(F.unix_micros(time) >= model.deployed_at, _frame(position, model))
         for position, model in enumerate(deployed)
     ]
-    framed = points.select("*", F.inline(F.array(F.coalesce(*in_use))))
+    framed = _adding(points, F.inline(F.array(F.coalesce(*in_use))))
     return _search(framed, deployed, runner_up=False)
 
 
@@ -87,9 +88,14 @@ def center_distance(labelled: DataFrame, model: Model) -> DataFrame:
     return attach_centers(labelled, model).withColumn("score", score)
 
 
+def _adding(points: DataFrame, *columns: Column) -> DataFrame:
+    earlier = ["model_name", *SCALED_AXES, "cluster_no", *CENTER_AXES, "score", "runner_up"]
+    return points.drop(*earlier).select("*", *columns)
+
+
 def _unassigned(points: DataFrame) -> DataFrame:
     nothing = F.lit(None).cast(f"struct<model_name string, {_ASSIGNED}>")
-    return points.select("*", F.inline(F.array(nothing)))
+    return _adding(points, F.inline(F.array(nothing)))
 
 
 def _scaled(position: int, model: Model) -> list[Column]:
@@ -158,18 +164,18 @@ def _candidates_sql(models: Sequence[Model], rank: int) -> tuple[str, int]:
     """SQL for a point's candidates, as positions among all centres, and the longest list's size."""
     centers = np.concatenate([model.centers for model in models])
     n_lines = min(64, math.ceil(3 * math.sqrt(max(model.k for model in models))))
-    x_lines, y_lines = (grid_lines(values, n_lines) for values in centers.T)
+    xs, ys = (Strips(values, n_lines) for values in centers.T)
     offsets = accumulate((model.k for model in models), initial=0)
     cells = [
         (cell + offset).tolist()
         for model, offset in zip(models, offsets)
-        for cell in cell_candidates(model.centers, x_lines, y_lines, rank)
+        for cell in cell_candidates(model.centers, xs, ys, rank)
     ]
 
-    def strip(column: str, lines: np.ndarray) -> str:
-        step = f"int(floor(least(greatest({column} * {LATTICE}d, -1d), {LATTICE}d)))"
-        return f"{array_sql(strip_numbers(lines).tolist(), 'int')}[{step} + 1]"
+    def strip(column: str, strips: Strips) -> str:
+        step = f"double(floor({column} * {1 / strips.step}d)) - {strips.first_step}d"
+        table = array_sql(strips.strip_of_step.tolist(), "int")
+        return f"{table}[int(least(greatest({step}, 0d), {N_STEPS}d))]"
 
-    row = f"_model * {len(x_lines) + 1} + {strip('x_norm', x_lines)}"
-    cell = f"({row}) * {len(y_lines) + 1} + {strip('y_norm', y_lines)}"
+    cell = f"(_model * {xs.count} + {strip('x_norm', xs)}) * {ys.count} + {strip('y_norm', ys)}"
     return f"{array_sql(cells, 'array<int>')}[{cell}]", max(map(len, cells))

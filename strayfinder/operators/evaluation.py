@@ -127,4 +127,4 @@ def outlier_votes(
 def _for_each_multiplier(described: DataFrame, multipliers: Sequence[float]) -> DataFrame:
     """One row per point and ``n_sigma``, with the ``threshold`` that it gives."""
     each = described.withColumn("n_sigma", F.explode(F.lit(list(map(float, multipliers)))))
-    return each.withColumn("threshold", sigma_threshold(F.col("n_sigma")))
+    return each.withColumn("threshold", sigma_threshold("n_sigma"))

@@ -258,9 +258,8 @@ def _confirmed_starts(training: TrainingSet, ks: Sequence[int], seed: int) -> di
         for no, fit in measured.items():
             fits[no] = fit if draw == 1 else cheapest([fit, fits[no]])
             lacks_centers = len(fits[no].centers) < ks[no] and fits[no].cost > 0
-            if lacks_centers or (
-                draw < _MAX_DRAWS and fit.cost > _UNREPRESENTATIVE * starts[no][1]
-            ):
+            is_worse = fit.cost > _UNREPRESENTATIVE * starts[no][1]
+            if lacks_centers or (is_worse and draw < _MAX_DRAWS):
                 doubtful[no] = fit
         if not doubtful:
             break

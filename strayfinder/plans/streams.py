@@ -87,7 +87,7 @@ def stream_refit_on_drift(spark: SparkSession, data_dir: str) -> DataFrame:
         "arrived_at",
         lambda feed: learning.start_versioned_scorer(spark, feed, output, catalog),
         lambda feed: learning.start_drift_trainer(spark, feed, catalog),
-        deliveries=3,
+        deliveries=5,
         horizon=_HORIZON,
     )
     return Store(spark, output).read("scores")

@@ -128,9 +128,8 @@ class Draft(Version):
             for column in columns:
                 owners.setdefault(column, []).append(table)
         kept = [F.when(F.col("part").isin(names), F.col(c)).alias(c) for c, names in owners.items()]
-        folders = self._write_parts(
-            "-".join(tables), rows.withColumn("part", destination).select("part", *kept)
-        )
+        routed = rows.withColumn("part", destination).select("part", *kept)
+        folders = self._write_parts("-".join(tables), routed)
         written = {}
         for table, columns in tables.items():
             parts = {self._own_label: folders[table]} if table in folders else {}
@@ -143,10 +142,14 @@ class Draft(Version):
     ) -> None:
         """Drop the parts whose label ``covers`` accepts, and add the rows as one part per label."""
         folders = self._write_parts(table, rows.withColumn("part", label))
-        for stale in filter(covers, self.labels(table)):
-            del self.tables[table]["parts"][stale]
+        self.drop_parts(table, covers)
         self._register(table, rows.schema, folders)
 
+    def drop_parts(self, table: str, covers: Callable[[str], bool]) -> None:
+        """Leave the parts whose label ``covers`` accepts out of this version."""
+        for label in filter(covers, self.labels(table)):
+            del self.tables[table]["parts"][label]
+
     @property
     def _own_label(self) -> str:
         return f"{self.version_no:08d}"

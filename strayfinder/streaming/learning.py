@@ -87,23 +87,23 @@ def start_drift_trainer(
 ) -> StreamingQuery:
     """Add a new model version to a seeded catalog whenever the newest one has gone stale.
 
-    Arriving points are gathered until there are at least ``window_size``. If their mean score is
-    more than ``max_drift`` times that of the version's own baseline, a new version is fitted to
-    them and takes effect right after the last of them. Either way the next window starts empty.
+    The job keeps a window of the latest micro-batches, enough for ``window_size`` points. If their
+    mean score is more than ``max_drift`` times that of the version's own baseline, a new version
+    is fitted to them. It takes effect right after the last of them, with an empty window.
     """
 
     def apply(batch: DataFrame, draft: Draft) -> None:
-        draft.append("window", batch)
+        if _slide_window(draft, batch, window_size) < window_size:
+            return
         window = draft.read("window")
         scored = kmeans_assign(window, load_model(spark, catalog, draft.labels("models")[-1]))
-        figures = [F.count("*"), F.avg("score"), F.unix_micros(F.max("arrived_at"))]
-        size, mean_score, end = scored.agg(*figures).collect()[0]
-        if size < window_size:
-            return
+        figures = scored.agg(F.avg("score"), F.unix_micros(F.max("arrived_at")))
+        mean_score, end = figures.collect()[0]
         if mean_score > max_drift * draft.notes["mean_score"]:
             refitted = replace(fit_model(window, settings), deployed_at=end + 1)
             _publish(draft, refitted, window, settings)
-        draft.clear("window")
+            draft.clear("window")
+            del draft.notes["window_sizes"]
 
     return feed.start(feed.distinct_points(spark), catalog, apply, reads_once=True)
 
@@ -148,6 +148,17 @@ def _absorb(weighted: list[list[float]], points: DataFrame, standing: Model) ->
     return centers.tolist()
 
 
+def _slide_window(draft: Draft, batch: DataFrame, window_size: int) -> int:
+    """Add the batch to the table ``window``, drop the oldest it can spare, and return its size."""
+    sizes = [*draft.notes.get("window_sizes", []), draft.append("window", batch).count()]
+    while len(sizes) > 1 and sum(sizes[1:]) >= window_size:
+        sizes.pop(0)
+    oldest_kept = draft.labels("window")[-len(sizes)]
+    draft.drop_parts("window", lambda label: label < oldest_kept)
+    draft.notes["window_sizes"] = sizes
+    return sum(sizes)
+
+
 def _publish(draft: Draft, model: Model, baseline: DataFrame, settings: Settings) -> None:
     """Save the model as the next version, with its baseline's thresholds and mean score."""
     scored = kmeans_assign(baseline, model)

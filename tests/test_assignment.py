@@ -12,10 +12,11 @@ from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 from pyspark.sql import functions as F
 
+from strayfinder.kernels.candidates import Strips, cell_candidates
 from strayfinder.kernels.kmeans import nearest_center
 from strayfinder.model import MAX_CENTERS, Model
 from strayfinder.operators.assignment import assign_as_deployed, assign_to_each, kmeans_assign
-from tests.helpers import UNIT, in_order, point_frame, squares
+from tests.helpers import UNIT, assert_same_rows, in_order, point_frame, squares
 
 RNG = np.random.default_rng(0)
 ANGLES = np.linspace(0, 2 * np.pi, 60, endpoint=False)
@@ -62,7 +63,7 @@ def test_several_models_share_one_scan_and_know_the_runner_up(spark):
     np.testing.assert_array_equal(found[["score", "runner_up"]], np.sqrt(np.vstack(nearest_two)))
 
 
-@settings(max_examples=200, deadline=None, database=None)
+@settings(max_examples=200, deadline=None, derandomize=True)
 @given(st.data(), st.integers(1, 5))
 def test_single_precision_screening_never_changes_a_label(data, n_axes):
     coordinates = st.floats(-1e30, 1e30) | st.integers(-3, 3).map(float) | st.floats(0, 1e-20)
@@ -88,6 +89,20 @@ def test_a_model_applies_from_the_instant_of_its_deployment(spark):
     assert unused.select("model_name", "score").collect() == [(None, None)] * 5
 
 
+def test_assigning_again_replaces_the_earlier_assignment(spark):
+    points = point_frame(spark, POINTS[:50])
+    first, second = (Model(name, UNIT, LAYOUTS[name]) for name in ("single", "scattered"))
+    again = kmeans_assign(assign_to_each(points, [first]), second)
+    assert_same_rows(again, kmeans_assign(points, second))
+
+
+@pytest.mark.parametrize("squeeze", [1.0, 1e-7])
+def test_cells_list_few_centres_even_if_an_extreme_point_squeezes_the_rest(squeeze):
+    centers = np.vstack([LAYOUTS["scattered"] * squeeze, [(1.0, 1.0)]])
+    cells = cell_candidates(centers, *(Strips(values, 30) for values in centers.T), rank=1)
+    assert np.mean([len(cell) for cell in cells]) < 3
+
+
 def test_a_model_too_large_to_broadcast_is_rejected():
     with pytest.raises(ValueError, match="centres"):
         Model("m", UNIT, np.zeros((MAX_CENTERS + 1, 2)))

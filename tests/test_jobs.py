@@ -138,7 +138,7 @@ def test_loading_again_or_after_a_stop_neither_loses_nor_repeats_lines(spark, od
 
 def test_a_file_that_comes_again_replaces_its_rows_in_both_tables(spark, odd, output):
     lines, store = read_table(spark, odd, "point_lines"), Store(spark, output)
-    ingest.ingest_lines(lines, output)
+    main(["ingest", f"{odd}/point_lines.parquet", output])
     corrected = lines.where("file_id = 0 AND line_no = 1").withColumn("raw_line", F.lit("1,2"))
     ingest.ingest_lines(corrected, output)
     points, rejected = (ingest.current_rows(store, table) for table in ("points", "quarantine"))
@@ -166,7 +166,8 @@ def test_lines_that_break_the_schema_are_not_loaded(spark, odd, output, spoil, m
 
 def test_a_backfill_of_some_days_replaces_only_those(spark, odd, output):
     points, models = read_table(spark, odd, "points"), load_models(spark, odd)
-    before = scoring.backfill_scores(points, models, output)
+    main(["backfill", f"{odd}/points.parquet", output, "--catalog", odd])
+    before = Store(spark, output).read("scores")
     start, middle, end = (
         F.lit(f"2024-03-{day}T00:00:00Z").cast("timestamp") for day in (21, 22, 23)
     )

@@ -187,8 +187,8 @@ def test_only_drift_brings_a_new_version_and_the_scorer_switches_to_it(
     days = Store(spark, output).read("scores").groupBy("arrived_at", "model_name")
     found = sorted(days.agg(F.round(F.count_if("is_outlier") / 250, 1)).collect())
     assert [model.name for model in load_models(spark, catalog)] == ["v000001", "v000002"]
-    assert [row.model_name for row in found] == ["v000001"] * 4 + ["v000002"]
-    assert [row[2] for row in found] == [0, 0, 1, 1, 0]
+    assert [row.model_name for row in found] == ["v000001"] * 3 + ["v000002"] * 2
+    assert [row[2] for row in found] == [0, 0, 1, 0, 0]
 
 
 @pytest.mark.parametrize("tables", ["typical", "empty"])
@@ -198,6 +198,17 @@ def test_refitting_scores_every_message_once(spark, request, tables):
     assert_matches(stream_refit_on_drift(spark, data_dir), usable, data_dir)
 
 
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [("kmeans", "centers"), ("stats", "cluster_stats"), ("refit", "scores")],
+)
+def test_the_command_line_starts_each_kind_of_job(spark, odd, inbox, output, job, table):
+    inbox.deliver(arrow_table("point_stream", [(1, 1, APRIL, APRIL, 30.0, 250.0)]))
+    models = ["--catalog", odd, "--baseline", table_path(odd, "points")]
+    main(["stream", inbox.feed.inbox, output, "--job", job, *models])
+    assert Store(spark, output).read(table).count()
+
+
 def test_a_query_leaves_the_sessions_settings_alone(spark, inbox, output):
     before = spark.conf.getAll
     await_all([start_line_ingest(spark, inbox.feed, output)])

@@ -5,7 +5,7 @@ from __future__ import annotations
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import fields
-from datetime import date
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -76,6 +76,12 @@ def _refit(spark: SparkSession, args: Namespace) -> None:
     training.refit_model(spark.read.parquet(args.input), model, args.output, args.save_as)
 
 
+def _deploy(spark: SparkSession, args: Namespace) -> None:
+    """Copy a model from one catalog to another, or the same, as the one in use from some time."""
+    model = load_model(spark, args.input, args.model)
+    training.deploy_model(spark, model, args.output, args.at or datetime.now(UTC))
+
+
 def _score(spark: SparkSession, args: Namespace) -> None:
     """Judge the lines of text files by a saved model."""
     lines = read_lines(spark, args.input)
@@ -153,6 +159,7 @@ _OPTIONS = {
     "--catalog": {"help": "folder of saved models"},
     "--model": {"default": "main", "help": "name of the model"},
     "--save-as": {"required": True, "help": "name of the new model"},
+    "--at": {"type": datetime.fromisoformat, "help": "when the model goes into use; default now"},
     "--baseline": {"help": "Parquet table of points to learn thresholds from"},
     "--days": {"type": date.fromisoformat, "nargs": 2, "help": "first and last UTC day to replace"},
     "--keys": {"nargs": "+", "default": ["point_id"], "help": "columns that identify a point"},
@@ -189,6 +196,7 @@ def _parser() -> ArgumentParser:
     add("ingest", _ingest)
     add("train", _train, *fitting)
     add("refit", _refit, "--model", "--save-as", needs_catalog=True)
+    add("deploy", _deploy, "--model", "--at")
     add("score", _score, "--model", "--baseline", needs_catalog=True)
     add("backfill", _backfill, "--days", needs_catalog=True)
     add("clean", _clean, "--model", needs_catalog=True)

@@ -31,7 +31,7 @@ def detect_in_text(
 
     Incomplete lines are dropped. Unparsable ones go to the table ``quarantine``, or stop the job
     if ``fail`` is set. The text is parsed once, into the table ``points``. The results are the
-    table ``outliers`` and the text files ``outlier_lines``, with one ``(x,y)`` line each.
+    tables ``clusters`` and ``outliers``, and ``outlier_lines`` with one ``(x,y)`` text line each.
 
     With ``start``, the fit begins at that model's centres instead of at random, and a stopped job
     that is run again with the same output continues after its last finished iteration.
@@ -47,6 +47,7 @@ def detect_in_text(
         else:
             model = _fit_from(start, points, settings, f"{output}/_progress")
         detection = judge(points, model, settings)
+        draft.replace("clusters", detection.clusters().coalesce(1))
         outliers = draft.replace("outliers", detection.outliers)
         draft.replace("outlier_lines", outlier_lines(outliers), "text")
     return replace(detection, outliers=outliers)

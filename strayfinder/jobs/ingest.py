@@ -14,6 +14,7 @@ from strayfinder.operators.parsing import INCOMPLETE, POINT, UNPARSABLE, classif
 from strayfinder.sources.store import Store
 from strayfinder.sources.tables import conform
 
+_REQUIRED = ["file_id", "line_no", "received_at", "raw_line"]
 _ORIGIN = ["load_no", "file_id", "line_no", "source_id", "received_at"]
 _TABLES = {"points": [*_ORIGIN, "x", "y"], "quarantine": [*_ORIGIN, "raw_line", "kind"]}
 _COUNTS = {"n_points": POINT, "n_incomplete": INCOMPLETE, "n_unparsable": UNPARSABLE}
@@ -25,24 +26,13 @@ def ingest_lines(lines: DataFrame, output: str) -> DataFrame:
     The tables ``points``, ``quarantine`` and ``ledger`` take the load together or not at all. A
     load that was stopped, or had finished, can simply be run again.
     """
-    lines = conform(
-        lines, "point_lines", required=["file_id", "line_no", "received_at", "raw_line"]
-    )
+    lines = conform(lines, "point_lines", _REQUIRED)
     store = Store(lines.sparkSession, output)
     with store.commit() as draft:
         classified = classify_lines(lines).withColumn("load_no", F.lit(draft.version_no))
-        written = draft.route(
-            classified, F.when(is_point(), "points").otherwise("quarantine"), _TABLES
-        )
-        points = written["points"].select(*_ORIGIN, F.lit(POINT).alias("kind"))
-        ledger = (
-            points.unionByName(written["quarantine"].drop("raw_line"))
-            .groupBy(
-                "load_no", "file_id", "source_id", utc_date("received_at").alias("received_date")
-            )
-            .agg(*(F.count_if(F.col("kind") == kind).alias(name) for name, kind in _COUNTS.items()))
-        )
-        draft.append("ledger", ledger)
+        destination = F.when(is_point(), "points").otherwise("quarantine")
+        written = draft.route(classified, destination, _TABLES)
+        draft.append("ledger", _ledger(written["points"], written["quarantine"]))
     return daily_counts(store)
 
 
@@ -64,3 +54,14 @@ def daily_counts(store: Store) -> DataFrame:
     n_lines = F.sum(F.col("n_points") + F.col("n_incomplete") + F.col("n_unparsable"))
     days = current_rows(store, "ledger").groupBy("source_id", "received_date")
     return days.agg(F.count("*").alias("n_files"), n_lines.alias("n_lines"), *counts)
+
+
+def _ledger(points: DataFrame, quarantine: DataFrame) -> DataFrame:
+    """Count what one load has written, per file."""
+    lines = (
+        points.withColumn("kind", F.lit(POINT))
+        .unionByName(quarantine, allowMissingColumns=True)
+        .withColumn("received_date", utc_date("received_at"))
+    )
+    counts = (F.count_if(F.col("kind") == kind).alias(name) for name, kind in _COUNTS.items())
+    return lines.groupBy("load_no", "file_id", "source_id", "received_date").agg(*counts)

@@ -53,13 +53,10 @@ def publish_scaled_vectors(
     others = [name for name in rows.columns if name != column]
     scaled = F.array(*scaled_names(positions)).alias("scaled")
     with Store(rows.sparkSession, output).commit() as draft:
-        draft.replace(
-            "quarantine",
-            rows.withColumn("defect", vector_defect(column, size)).dropna(subset="defect"),
-        )
-        return draft.replace(
-            "vectors", minmax_normalize(usable, columns=positions).select(*others, scaled)
-        )
+        checked = rows.withColumn("defect", vector_defect(column, size))
+        draft.replace("quarantine", checked.dropna(subset="defect"))
+        normalized = minmax_normalize(usable, columns=positions)
+        return draft.replace("vectors", normalized.select(*others, scaled))
 
 
 def publish_outlier_lists(rows: DataFrame, model: Model, output: str) -> DataFrame:
@@ -73,27 +70,33 @@ def publish_outlier_lists(rows: DataFrame, model: Model, output: str) -> DataFra
 def merge_outliers(rows: DataFrame, keys: Sequence[str], model: Model, output: str) -> DataFrame:
     """Bring the table ``outliers`` up to date with the rows, which ``keys`` identify.
 
-    Thresholds are learned afresh, which changes every stored row, so the merged table replaces
-    the old one in a single commit. Returns each point of either table with its ``merge_action``
-    (``insert``, ``update`` or ``delete``) and its new ``threshold``.
+    Thresholds are learned afresh. Writes and returns the table ``changes``: each stored or newly
+    found outlier with its ``merge_action`` (``insert``, ``update`` or ``delete``) and its new
+    ``threshold``. They are applied in the same commit.
     """
     detection = judge(finite_points(rows), model)
+    found = detection.outliers
     with Store(rows.sparkSession, output).commit() as draft:
-        old = draft.read("outliers") if "outliers" in draft.tables else detection.outliers.limit(0)
-        new = draft.replace("outliers", detection.outliers)
-
-    def verdicts(table: DataFrame, name: str) -> DataFrame:
-        return table.select(*keys, F.struct("cluster_no", "score").alias(name))
-
+        stored = draft.read("outliers") if "outliers" in draft.tables else found.limit(0)
+        threshold = per_cluster(detection.model.thresholds)
+        changes = _changes(stored, found, keys).withColumn("threshold", threshold)
+        changes = draft.replace("changes", changes)
+        # Every stored row is updated or deleted, so the other changes make up the merged table.
+        merged = changes.where(F.col("merge_action") != "delete")
+        draft.replace("outliers", merged.select(*found.columns))
+    return changes
+
+
+def _changes(stored: DataFrame, found: DataFrame, keys: Sequence[str]) -> DataFrame:
+    values = F.struct(*(column for column in found.columns if column not in keys))
+    old, new = stored.select(*keys, values.alias("old")), found.select(*keys, values.alias("new"))
     action = (
         F.when(F.col("old").isNull(), "insert")
         .when(F.col("new").isNull(), "delete")
         .otherwise("update")
     )
     return (
-        verdicts(old, "old")
-        .join(verdicts(new, "new"), list(keys), "full")
-        .select(*keys, action.alias("merge_action"), F.coalesce("new", "old").alias("verdict"))
-        .select(*keys, "merge_action", "verdict.*")
-        .withColumn("threshold", per_cluster(detection.model.thresholds))
+        old.join(new, list(keys), "full")
+        .select(*keys, action.alias("merge_action"), F.coalesce("new", "old").alias("latest"))
+        .select(*keys, "merge_action", "latest.*")
     )

@@ -1,8 +1,11 @@
-"""Jobs that learn a model and save it to a catalog."""
+"""Jobs that learn, refit and deploy models, and save them to a catalog."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from dataclasses import replace
+from datetime import UTC, datetime, timedelta
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strayfinder.model import DEFAULT_MAX_ITER, Model
@@ -63,3 +66,11 @@ def refit_model(
     with Store(spark, catalog).commit() as draft:
         save_model(spark, draft, Model(name, model.bounds, centers, model.cluster_nos))
     return local_table(spark, history, _HISTORY)
+
+
+def deploy_model(spark: SparkSession, model: Model, catalog: str, start: datetime) -> None:
+    """Save the model to the catalog as the one in use from ``start``; UTC if that has no zone."""
+    since_epoch = start.replace(tzinfo=start.tzinfo or UTC) - datetime.fromtimestamp(0, UTC)
+    deployed = replace(model, deployed_at=since_epoch // timedelta(microseconds=1))
+    with Store(spark, catalog).commit() as draft:
+        save_model(spark, draft, deployed)

@@ -125,9 +125,8 @@ def merge_clusters(assigned: DataFrame, n_groups: int = 10) -> DataFrame:
         (*row[:2], clusters[leader].cluster_no, int(sizes[leaders == leader].sum()))
         for row, leader in zip(clusters, leaders)
     ]
-    return local_table(
-        assigned.sparkSession, rows, "cluster_no int, n bigint, group_no int, group_size bigint"
-    )
+    schema = "cluster_no int, n bigint, group_no int, group_size bigint"
+    return local_table(assigned.sparkSession, rows, schema)
 
 
 def _ward_leaders(sizes: np.ndarray, means: np.ndarray, n_groups: int) -> np.ndarray:

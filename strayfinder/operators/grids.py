@@ -48,16 +48,14 @@ def dense_regions(scaled: DataFrame, bins: int = 100, min_points: int = 2) -> Da
         raise ValueError(f"bins must be from 1 to {MAX_REGION_BINS}, not {bins}")
     counts = {(i, j): n for i, j, n in point_density_grid(scaled, bins).collect()}
     total = sum(counts.values())
-    origins = _trace(
-        {cell for cell, n in counts.items() if n >= min_points and n * bins**2 >= total}
-    )
+    dense = {cell for cell, n in counts.items() if n >= min_points and n * bins**2 >= total}
+    origins = _trace(dense)
     sizes: Counter = Counter()
     for cell, origin in origins.items():
         sizes[origin] += counts[cell]
     rows = [(*cell, i * bins + j, sizes[i, j]) for cell, (i, j) in origins.items()]
-    regions = local_table(
-        scaled.sparkSession, rows, "x_bin int, y_bin int, region_no int, region_size bigint"
-    )
+    schema = "x_bin int, y_bin int, region_no int, region_size bigint"
+    regions = local_table(scaled.sparkSession, rows, schema)
     return with_cell(scaled, bins).join(F.broadcast(regions), _CELL, "left").drop(*_CELL)
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,17 +14,43 @@ from strayfinder.operators.tiling import points_at
 # Summed distances this close, relatively, count as equal.
 TIE = 1e-9
 
+# A spot stays in the running unless it is worse by this share, far more than a tie or any rounding.
+_CLEARLY_WORSE = 1e-7
+_MAX_PROBES = 60
+
 
 def cluster_medoids(assigned: DataFrame, id_column: str = "point_id") -> DataFrame:
     """Per cluster, the point with the least summed distance; the lowest id wins a tie."""
-    spots = summed_spots(assigned)
+    spots = summed_spots(assigned, shortlist=_possible_medoids)
     least = by_cluster(spots.groupBy("cluster_no").agg(F.min("score").alias("least")))
     is_tied = F.col("score") <= F.col("least") * (1 + TIE)
     tied = with_cluster_values(spots, least, "least").where(is_tied)
     first = F.min(F.struct(id_column, *AXES, "score")).alias("medoid")
-    return (
-        points_at(tied, assigned)
-        .groupBy("cluster_no")
-        .agg(first)
-        .select("cluster_no", "medoid.*")
-    )
+    medoids = points_at(tied, assigned).groupBy("cluster_no").agg(first)
+    return medoids.select("cluster_no", "medoid.*")
+
+
+def _possible_medoids(targets: np.ndarray, weighted: np.ndarray) -> np.ndarray:
+    """The positions of a tile's spots that can have its least summed distance.
+
+    The sum is convex, so its tangent plane at any probe is a lower bound everywhere. A probe in
+    the middle of the remaining spots rules out about half of them.
+    """
+    rows, least = np.arange(targets.shape[1]), np.inf
+    for _ in range(_MAX_PROBES):
+        if len(rows) <= _MAX_PROBES:
+            break
+        remaining = targets.take(rows, axis=1)
+        from_middle = remaining - remaining.mean(axis=1, keepdims=True)
+        probe = remaining[:, [(from_middle**2).sum(axis=0).argmin()]]
+        offsets = probe - weighted[:2]
+        distances = np.sqrt((offsets * offsets).sum(axis=0))
+        total = distances @ weighted[2]
+        slope = offsets @ (weighted[2] / np.where(distances > 0, distances, np.inf))
+        least = min(least, total)
+        # The probe's own points have no tangent, so their distances are taken as they are.
+        own = weighted[2, distances == 0].sum() * np.hypot(*(remaining - probe))
+        rows = rows[total + slope @ (remaining - probe) + own <= least * (1 + _CLEARLY_WORSE)]
+        if len(rows) == remaining.shape[1]:
+            break
+    return rows

@@ -8,6 +8,8 @@ work grows almost linearly with a cluster's size.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -33,6 +35,8 @@ from strayfinder.sources.scratch import cached, materialize
 
 _SCORED_SPOT = "cluster_no int, x_norm double, y_norm double, weight long, score double"
 
+Shortlist = Callable[[np.ndarray, np.ndarray], np.ndarray]
+
 
 def pairwise_distance_sum(
     points: DataFrame, model: Model, n_sigma: float = DEFAULT_N_SIGMA
@@ -73,12 +77,18 @@ def detector_agreement(
     return points_at(judged.where(F.col("by_center") | F.col("by_pairwise")), assigned)
 
 
-def summed_spots(assigned: DataFrame) -> DataFrame:
-    """The distinct spots of assigned points with their summed ``score``, as a written table."""
+def summed_spots(assigned: DataFrame, shortlist: Shortlist | None = None) -> DataFrame:
+    """The distinct spots of assigned points with their summed ``score``, as a written table.
+
+    A ``shortlist`` is given each tile's spots and the weighted points that make up their cluster,
+    and returns the positions of the only spots that need a score.
+    """
 
     def score(own: pa.Table, *received: pa.Table) -> pa.Table:
         sources = np.hstack([as_points(table, WEIGHTED) for table in (own, *received)])
-        sums = distance_sums(sources[:2, : len(own)], sources)
+        if shortlist:
+            own = own.take(shortlist(as_points(own, SCALED_AXES), sources))
+        sums = distance_sums(as_points(own, SCALED_AXES), sources)
         return own.select([*SPOT, "weight"]).append_column("score", pa.array(sums))
 
     with cached(distinct_spots(assigned)) as spots:

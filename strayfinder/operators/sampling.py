@@ -34,9 +34,8 @@ def kmeans_fit_sampled(
     rows = []
     if extent.n_points:
         bounds = Bounds((extent.x_min, extent.y_min), (extent.x_max, extent.y_max))
-        sample = points.where(
-            unit_hash([id_column], seed) < max(fraction, at_least / extent.n_points)
-        )
+        chance = max(fraction, at_least / extent.n_points)
+        sample = points.where(unit_hash([id_column], seed) < chance)
         with training_set(minmax_normalize(sample, bounds)) as training:
             model = Model("sampled", bounds, kmeans_fit(training, k, seed=seed).centers)
         figures = [F.count("*"), F.sum(squared_distance(SCALED_AXES, CENTER_AXES))]

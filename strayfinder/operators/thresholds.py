@@ -1,7 +1,7 @@
 """The outlier rule: a score is too high if it exceeds its group's mean by some standard deviations.
 
-The statistics come from a partial aggregation and are joined back, so the points are never
-shuffled by cluster and one huge cluster costs no more than many small ones.
+The statistics come from a partial aggregation and return to the points as constants, so the points
+are never shuffled by cluster and one huge cluster costs no more than many small ones.
 """
 
 from __future__ import annotations

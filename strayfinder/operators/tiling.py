@@ -29,7 +29,7 @@ SPOT = ("cluster_no", *SCALED_AXES)
 WEIGHTED = (*SCALED_AXES, "weight")
 
 # Tiles are made small enough to occupy every core, within these limits on their spots.
-MIN_TILE_SPOTS = 16_000
+MIN_TILE_SPOTS = 25_000
 MAX_TILE_SPOTS = 500_000
 
 # Beyond the input size that these two allow, tiles grow instead of the sample.
@@ -75,7 +75,7 @@ def plan_tiles(spots: DataFrame, group: Column) -> Tiling:
     groups = collect_at_most(measured, MAX_CENTERS, "groups")
     total = sum(row[1] for row in groups)
     cores = spots.sparkSession.sparkContext.defaultParallelism
-    tile_spots = min(max(total / cores, MIN_TILE_SPOTS), MAX_TILE_SPOTS)
+    tile_spots = min(max(total / (2 * cores), MIN_TILE_SPOTS), MAX_TILE_SPOTS)
     tile_spots = max(tile_spots, total * _SAMPLES_PER_TILE / _MAX_SAMPLE)
 
     samples = {}

@@ -152,7 +152,7 @@ def outlier_table_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     keys = ["origin", "row_id"]
     model, output = load_model(spark, data_dir), fresh_folder(spark, "outliers")
     merge_outliers(stored, keys, model, output)
-    return merge_outliers(stored.unionByName(arrived), keys, model, output)
+    return merge_outliers(stored.unionByName(arrived), keys, model, output).drop(*AXES)
 
 
 def _judged(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Saved models: a ``models`` table of bounds and a ``model_centers`` table of centres.
 
-A catalog is either a plain folder with these two tables or a store that :func:`save_model` wrote.
+A catalog is a folder with these two tables, as plain Parquet or as a store that :func:`save_model`
+wrote. If it has both, a saved model hides a plain one of the same name.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from strayfinder.model import MAX_CENTERS, Bounds, Model
 from strayfinder.sources.store import Draft, Store
-from strayfinder.sources.tables import SCHEMAS, collect_at_most, local_table, read_table
+from strayfinder.sources.tables import SCHEMAS, collect_at_most, has_table, local_table, read_table
 
 # Models loaded together. With MAX_CENTERS it bounds every table keyed by model and cluster.
 MAX_MODELS = 240
@@ -23,9 +24,17 @@ _CENTERS = f"{SCHEMAS['model_centers']}, n bigint, threshold double"
 def read_catalog(spark: SparkSession, catalog: str) -> tuple[DataFrame, DataFrame]:
     """The catalog's ``models`` and ``model_centers`` tables."""
     version = Store(spark, catalog).latest()
-    if "models" in version.tables:
-        return version.read("models"), version.read("model_centers")
-    return read_table(spark, catalog, "models"), read_table(spark, catalog, "model_centers")
+    saved = version.labels("models")
+
+    def read(table: str) -> DataFrame:
+        if not saved:
+            return read_table(spark, catalog, table)
+        if not has_table(spark, catalog, table):
+            return version.read(table)
+        plain = read_table(spark, catalog, table).where(~F.col("model_name").isin(saved))
+        return version.read(table).unionByName(plain, allowMissingColumns=True)
+
+    return read("models"), read("model_centers")
 
 
 def load_models(

@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from strayfinder.sources.files import Folder
+
 SCHEMAS = {
     "point_lines": (
         "file_id bigint, line_no bigint, source_id bigint, received_at timestamp, raw_line string"
@@ -38,6 +40,11 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
+    """Whether the folder holds the named table."""
+    return Folder(spark, data_dir).has(table_path(".", name))
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table by its declared schema, which saves the job that would infer it."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))

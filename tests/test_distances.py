@@ -12,6 +12,7 @@ from strayfinder.kernels.distance_sums import distance_sums
 from strayfinder.model import Model
 from strayfinder.operators import condensing, joins, tiling
 from strayfinder.operators.assignment import kmeans_assign
+from strayfinder.operators.medoids import TIE, cluster_medoids
 from strayfinder.operators.neighbors import neighbor_spots
 from strayfinder.operators.pairwise import detector_agreement, pairwise_distance_sum
 from strayfinder.plans import distances, distances_sql
@@ -71,6 +72,16 @@ def test_sums_within_a_large_tile_keep_their_stated_accuracy(shape):
     np.testing.assert_allclose(sums[::23], expected, rtol=1e-10)
 
 
+@pytest.mark.parametrize("shape", SHAPES)
+def test_no_medoid_is_ruled_out_even_among_ties(spark, monkeypatch, shape):
+    monkeypatch.setattr(tiling, "MIN_TILE_SPOTS", 1000)
+    sums, labels = true_sums(SHAPES[shape])
+    is_tied = sums <= np.array([sums[labels == no].min() for no in (0, 1)])[labels] * (1 + TIE)
+    medoids = cluster_medoids(kmeans_assign(point_frame(spark, SHAPES[shape]), TWO_CLUSTERS))
+    expected = [np.flatnonzero(is_tied & (labels == no))[0] for no in (0, 1)]
+    assert in_order(medoids, "cluster_no").point_id.tolist() == expected
+
+
 @pytest.mark.usefixtures("small_tiles")
 @pytest.mark.parametrize("shape", SHAPES)
 def test_neighbours_are_found_across_tiles_and_clusters(spark, shape):

@@ -19,6 +19,7 @@ from strayfinder.plans import lines_sql, outliers, outliers_sql
 from strayfinder.sources.models import load_model, load_models
 from strayfinder.sources.store import Store
 from strayfinder.sources.tables import read_table
+from tests import odd_tables
 from tests.helpers import assert_same_rows, point_frame, run_sql, stopped_at_commit
 
 # Two square blobs of 25 points, each with one stray, and lines corrupted on purpose for the test.
@@ -114,6 +115,14 @@ def test_a_trained_model_scores_refits_and_starts_later_jobs(
     assert column(Store(spark, warm), "outlier_lines", "value") == STRAYS
 
 
+def test_a_deployment_joins_the_models_that_a_plain_catalog_has(spark, tmp_path):
+    catalog = odd_tables.write(tmp_path, odd_tables.catalog())
+    before = {model.name: (model.k, model.deployed_at) for model in load_models(spark, catalog)}
+    main(["deploy", catalog, catalog, "--model", "k50", "--at", "1970-01-01T00:00:02"])
+    after = {model.name: (model.k, model.deployed_at) for model in load_models(spark, catalog)}
+    assert after == before | {"k50": (50, 2_000_000)}
+
+
 def test_a_stopped_training_leaves_the_old_model_whole(spark, output):
     points = point_frame(spark, BLOBS)
     training.train_model(points, output, settings=Settings(k=2))

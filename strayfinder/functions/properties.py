@@ -21,4 +21,5 @@ def json_number(text: Column, key: str) -> Column:
     listed = F.concat(F.lit("["), text, F.lit(',{"_end":'), marker.cast("string"), F.lit("}]"))
     schema = ArrayType(StructType().add(key, "double").add("_end", "long"))
     parsed = F.from_json(listed, schema, _STANDARD_JSON)
-    return F.when(F.get(parsed, 1)["_end"] == marker, F.get(parsed, 0)[key])
+    # A product instead of a branch lets Spark share one parse between the two uses.
+    return F.get(parsed, 0)[key] * F.when(F.get(parsed, 1)["_end"] == marker, 1.0)

@@ -42,9 +42,15 @@ def utc_date(column: str) -> str:
 
 
 def threshold(over: str = "", score: str = "score", n_sigma: str = "4") -> str:
-    """The outlier threshold of a group, or of the window ``over``."""
-    return f"""CASE WHEN min({score}) {over} = max({score}) {over} THEN max({score}) {over}
-        ELSE avg({score}) {over} + {n_sigma} * stddev_pop({score}) {over} END"""
+    """The outlier threshold of a group, or of the window ``over``.
+
+    Where the highest score lies on the threshold, rounding must not decide that it is above it.
+    """
+    plain = f"(avg({score}) {over} + {n_sigma} * stddev_pop({score}) {over})"
+    highest = f"max({score}) {over}"
+    return f"""CASE WHEN min({score}) {over} = {highest}
+            OR abs({plain} - {highest}) <= 1e-13 * max(abs({score})) {over}
+        THEN {highest} ELSE {plain} END"""
 
 
 def rescaled(source: str) -> str:

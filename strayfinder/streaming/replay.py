@@ -30,7 +30,6 @@ def replay(
     first, last = (value or 0 for value in archive.agg(F.min(micros), F.max(micros)).collect()[0])
     cuts = {first + (last + 1 - first) * step // deliveries for step in range(deliveries + 1)}
     for start, end in pairwise(F.timestamp_micros(F.lit(cut)) for cut in sorted(cuts)):
-        archive.where(
-            (F.col(time) >= start) & (F.col(time) < end)
-        ).write.mode("append").parquet(feed.inbox)
+        delivery = archive.where((F.col(time) >= start) & (F.col(time) < end))
+        delivery.write.mode("append").parquet(feed.inbox)
         await_all([job(feed) for job in jobs])

@@ -16,54 +16,27 @@ MARCH = datetime(2024, 3, 1, tzinfo=UTC)
 APRIL = datetime(2024, 4, 1, tzinfo=UTC)
 
 # Deliberately corrupted lines, made up for the tests.
-ODD_LINES = [
-    *[
-        "1.0,2.0",
-        "3.5,-4e1",
-        " 5 , 6 ",
-        "\t+.5,007.\t",
-        "1,2,3",
-        "1,2,",
-        "1,2,,,",
-        "1,2," + "z" * 30_000,
-    ],
-    *[",7.0", "8.0,", "9.0", "", "   ", ",", ",,", "1,,", ",7,", "1;2", "1\N{FULLWIDTH COMMA}2"],
-    *[
-        ",1,2",
-        ",,2",
-        "1,,2",
-        " ,7",
-        "x,y",
-        "NaN,1",
-        "1,Infinity",
-        "1e999,1",
-        '"1","2"',
-        "1.2.3,4",
-        "-,.",
-    ],
-    *["1d,2", "0x1p3,2", "1_000,2", "1,2e", "1 2,3", "1,2\x0b", "1,2\N{LINE SEPARATOR}", "1,2\x85"],
-    *[
-        "\N{BYTE ORDER MARK}1,2",
-        "\N{MINUS SIGN}1,2",
-        "\N{FULLWIDTH DIGIT ONE},2",
-        "1,\N{NO-BREAK SPACE}2",
-    ],
-    *["0" * 20_000 + "1,2", "9" * 20_000 + "x,2", "1e-999,-0"],
+_POINTS = ["1.0,2.0", "3.5,-4e1", " 5 , 6 ", "\t+.5,007.\t", "1,2,3", "1,2,", "1,2,,,", "1e-999,-0"]
+_INCOMPLETE = [",7.0", "8.0,", "9.0", "", "   ", ",", ",,", "1,,", ",7,", "1;2"]
+_GAPS = [",1,2", ",,2", "1,,2", " ,7"]
+_NO_NUMBERS = ["x,y", "NaN,1", "1,Infinity", "1e999,1", '"1","2"', "1.2.3,4", "-,."]
+_NEARLY_NUMBERS = ["1d,2", "0x1p3,2", "1_000,2", "1,2e", "1 2,3", "1,2\x0b", "1,2\x85"]
+_LONG = ["1,2," + "z" * 30_000, "0" * 20_000 + "1,2", "9" * 20_000 + "x,2"]
+_NOT_ASCII = [
+    "1\N{FULLWIDTH COMMA}2",
+    "1,2\N{LINE SEPARATOR}",
+    "\N{BYTE ORDER MARK}1,2",
+    "\N{MINUS SIGN}1,2",
+    "\N{FULLWIDTH DIGIT ONE},2",
+    "1,\N{NO-BREAK SPACE}2",
 ]
+ODD_LINES = _POINTS + _INCOMPLETE + _GAPS + _NO_NUMBERS + _NEARLY_NUMBERS + _LONG + _NOT_ASCII
 
-ODD_PROPS = [
-    *[None, "", "null", "7", "[7]", "{}", '{"k": "7"}', '{"k": null}', '{"k": true}', '{"k": [7]}'],
-    *[
-        '{"K": 7}',
-        '{"a": {"k": 7}}',
-        '{"k": 7',
-        '{"k": 7} x',
-        '{"k": 7}]',
-        "{'k': 7}",
-        '{"k": 1e999}',
-    ],
-    *['{"k": 2.5e1}', ' {"a": 1, "k": -0.25} ', '{"k": 7}, {"k": 8}'],
-]
+_WITH_NUMBER = ['{"k": 2.5e1}', ' {"a": 1, "k": -0.25} ', '{"\\u006b": 7}']
+_WITHOUT_KEY = [None, "null", "7", "[7]", "{}", '{"K": 7}', '{"a": {"k": 7}}']
+_WITHOUT_NUMBER = ['{"k": "7"}', '{"k": null}', '{"k": true}', '{"k": [7]}', '{"k": 1e999}']
+_MALFORMED = ["", '{"k": 7', '{"k": 7} x', '{"k": 7}]', "{'k': 7}", '{"k": 7}, {"k": 8}']
+ODD_PROPS = _WITH_NUMBER + _WITHOUT_KEY + _WITHOUT_NUMBER + _MALFORMED
 
 _UNUSABLE = [(None, 1.0), (1.0, None), (math.nan, 1.0), (1.0, math.inf), (-math.inf, 1e9)]
 

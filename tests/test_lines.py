@@ -125,6 +125,7 @@ def test_only_a_top_level_json_number_is_a_coordinate(spark):
     numbers = {'{"k": 7}': 7.0, ' {"a": [1], "a": 2, "k": -2.5e1} ': -25.0}
     others = ['{"k": "7"}', '{"k": true}', '{"a": {"k": 7}}', '{"k": 7', '{"k": 7} x', "{'k': 7}"]
     others += ['[{"k": 7}]', '{"k": 7, "a": }', '{"k": 07}', '{"k": 7},{"_end": 0}]', "", None]
+    others += ['{"k": {"k": 7}}', '{"k": [{"k": 7}]}', '{"k": "NaN"}', '{"k": ""}', '{"k": 7,}']
     texts = local_table(spark, zip([*numbers, *others]), "props string")
     found = texts.select("props", json_number(F.col("props"), "k")).collect()
     assert dict(found) == numbers | dict.fromkeys(others)

@@ -10,9 +10,14 @@ from pyspark.sql import functions as F
 from strayfinder.llm.corpus import read_corpus_table
 from strayfinder.llm.decontamination import mark_contamination
 from strayfinder.llm.language_id import fit_languages, identify_languages
+from strayfinder.llm.language_model import fit_pitman_yor
+from strayfinder.llm.line_dedup import remove_shared_blocks
+from strayfinder.llm.near_dedup import near_duplicate_classes
 from strayfinder.llm.packing import pack_pieces
+from strayfinder.llm.perplexity import score_documents
 from strayfinder.llm.pseudonyms import pseudonymize
 from strayfinder.llm.quality import labelled_target, resample
+from strayfinder.llm.substring_dedup import remove_repeated_substrings
 from strayfinder.llm.tokenizing import tokenize_pieces
 
 # Spark keeps settings with "secret" in their name out of its logs.
@@ -33,6 +38,13 @@ def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def deduplicated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each text without the blocks of lines that it shares with earlier documents."""
+    return remove_shared_blocks(_documents(spark, sf_dir)).select(
+        "doc_id", "text", F.size("removed_lines").alias("n_removed_lines"), "removed_lines"
+    )
+
+
 def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's language, by a model from which a quarter of them is held out."""
     docs = _documents(spark, sf_dir).withColumn("held_out", _held_out(4))
@@ -51,6 +63,17 @@ def pseudonymized_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def repeated_substrings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much of each text lies in 50-byte strings of earlier documents, and a digest of the rest."""
+    return remove_repeated_substrings(_documents(spark, sf_dir)).select(
+        "doc_id",
+        (F.length("kept") + F.col("n_removed")).alias("n_bytes"),
+        "n_removed",
+        F.size("removed_spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def quality_selection(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's likeness to those labelled good, and whether resampling selects it."""
     docs = _documents(spark, sf_dir)
@@ -58,6 +81,21 @@ def quality_selection(spark: SparkSession, sf_dir: str) -> DataFrame:
     return resample(docs, target).select("doc_id", "n_grams", "log_ratio", "sample_key", "selected")
 
 
+def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each text's log probability, by a model from which a seventh of them is held out."""
+    docs = _documents(spark, sf_dir).withColumn("held_out", _held_out(7))
+    model = fit_pitman_yor(docs.where("NOT held_out"))
+    trained = F.lit(model.n_tokens).cast("long").alias("train_tokens")
+    return score_documents(docs, model).select(
+        "doc_id", "held_out", "n_tokens", "n_known", trained, "base_score", "score", "perplexity"
+    )
+
+
+def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's class of near duplicates, named by the least id in it."""
+    return near_duplicate_classes(_documents(spark, sf_dir)).select("doc_id", "class_id", "is_first")
+
+
 def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The place of every piece of every document in sequences of 2,048 tokens."""
     return packing_plan(_documents(spark, sf_dir))

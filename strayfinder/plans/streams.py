@@ -19,9 +19,6 @@ from strayfinder.streaming import alerts, ingest, learning, monitoring
 from strayfinder.streaming.feed import Feed
 from strayfinder.streaming.replay import replay
 
-# The jobs that rely on the order of arrival can forget message ids after this long.
-_HORIZON = "1 day"
-
 _Job = Callable[[SparkSession, Feed, str, Model], StreamingQuery]
 
 
@@ -67,28 +64,27 @@ def stream_outlier_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_adaptive_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The arriving points above thresholds that keep learning from the stream's earlier days."""
     model = load_model(spark, data_dir)
-    output = _replay(spark, data_dir, alerts.start_adaptive_alerts, model, _HORIZON)
+    output = _replay(spark, data_dir, alerts.start_adaptive_alerts, model)
     return Store(spark, output).read("alerts")
 
 
 def stream_kmeans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The centres of ``main`` after following the stream, with each older day counting half."""
     model = load_model(spark, data_dir)
-    output = _replay(spark, data_dir, learning.start_streaming_kmeans, model, _HORIZON)
+    output = _replay(spark, data_dir, learning.start_streaming_kmeans, model)
     return learning.current_centers(spark, output, model)
 
 
 def stream_refit_on_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message's verdict and model version, while a second query replaces stale models."""
     catalog, output = fresh_folder(spark, "catalog"), fresh_folder(spark, "stream")
-    learning.seed_catalog(catalog, load_model(spark, data_dir), stored_points(spark, data_dir))
+    history = stored_points(spark, data_dir)
+    learning.seed_catalog(catalog, load_model(spark, data_dir), history)
     replay(
         read_table(spark, data_dir, "point_stream"),
         "arrived_at",
+        lambda feed: learning.start_drift_trainer(spark, feed, catalog, history),
         lambda feed: learning.start_versioned_scorer(spark, feed, output, catalog),
-        lambda feed: learning.start_drift_trainer(spark, feed, catalog),
-        deliveries=5,
-        horizon=_HORIZON,
     )
     return Store(spark, output).read("scores")
 
@@ -97,10 +93,8 @@ def _calibrated(spark: SparkSession, data_dir: str) -> Model:
     return calibrate(load_model(spark, data_dir), stored_points(spark, data_dir))
 
 
-def _replay(
-    spark: SparkSession, data_dir: str, job: _Job, model: Model, horizon: str | None = None
-) -> str:
+def _replay(spark: SparkSession, data_dir: str, job: _Job, model: Model) -> str:
     """Replay ``point_stream`` through the job, and return the job's output folder."""
     messages, output = read_table(spark, data_dir, "point_stream"), fresh_folder(spark, "stream")
-    replay(messages, "arrived_at", lambda feed: job(spark, feed, output, model), horizon=horizon)
+    replay(messages, "arrived_at", lambda feed: job(spark, feed, output, model))
     return output

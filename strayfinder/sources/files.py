@@ -17,12 +17,24 @@ class Folder:
         self._path_type = spark._jvm.org.apache.hadoop.fs.Path
         self._folder = self._path_type(path)
         self._system = self._folder.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._is_temporary = False
 
-    def create_temporary(self) -> None:
-        """Make the folder, which must be new, and have it removed when the application ends."""
+    def create(self) -> None:
+        """Make the folder, which must be new."""
         if self._system.exists(self._folder) or not self._system.mkdirs(self._folder):
             raise FileExistsError(f"cannot make a new folder at {self.path}")
+
+    def create_temporary(self) -> None:
+        """Make the folder, which must be new, and have it removed when the application ends."""
+        self.create()
         self._system.deleteOnExit(self._folder)
+        self._is_temporary = True
+
+    def remove_temporary(self) -> None:
+        """Remove the folder now. Only the object that made it with :meth:`create_temporary` can."""
+        if not self._is_temporary:
+            raise PermissionError(f"{self.path} is not a temporary folder of this run")
+        self._system.delete(self._folder, True)
 
     def names(self) -> list[str]:
         """The visible entries, sorted."""

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from strayfinder.model import MAX_CENTERS, Bounds, Model
-from strayfinder.sources.store import Draft, Store
+from strayfinder.sources.store import Draft, Store, Version
 from strayfinder.sources.tables import SCHEMAS, collect_at_most, has_table, local_table, read_table
 
 # Models loaded together. With MAX_CENTERS it bounds every table keyed by model and cluster.
@@ -21,8 +21,10 @@ MAX_MODELS = 240
 _CENTERS = f"{SCHEMAS['model_centers']}, n bigint, threshold double"
 
 
-def read_catalog(spark: SparkSession, catalog: str) -> tuple[DataFrame, DataFrame]:
-    """The catalog's ``models`` and ``model_centers`` tables."""
+def read_catalog(spark: SparkSession, catalog: str | Version) -> tuple[DataFrame, DataFrame]:
+    """The ``models`` and ``model_centers`` tables of a folder, or of one version of a store."""
+    if isinstance(catalog, Version):
+        return catalog.read("models"), catalog.read("model_centers")
     version = Store(spark, catalog).latest()
     saved = version.labels("models")
 
@@ -38,7 +40,7 @@ def read_catalog(spark: SparkSession, catalog: str) -> tuple[DataFrame, DataFram
 
 
 def load_models(
-    spark: SparkSession, catalog: str, names: Sequence[str] | None = None
+    spark: SparkSession, catalog: str | Version, names: Sequence[str] | None = None
 ) -> list[Model]:
     """The named models, or all, in the order of their names. Raises if one is missing."""
     models, centers = read_catalog(spark, catalog)
@@ -60,7 +62,7 @@ def load_models(
     return [_assemble(heads[name], members.get(name, [])) for name in sorted(heads)]
 
 
-def load_model(spark: SparkSession, catalog: str, name: str = "main") -> Model:
+def load_model(spark: SparkSession, catalog: str | Version, name: str = "main") -> Model:
     """The named model. Raises if it is missing."""
     return load_models(spark, catalog, [name])[0]
 

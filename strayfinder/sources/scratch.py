@@ -4,25 +4,31 @@ from __future__ import annotations
 
 import re
 import tempfile
+import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from pathlib import Path
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from strayfinder.sources.files import Folder
 
+_OWN_FOLDERS: dict[str, str] = {}
+_OWN_FOLDERS_LOCK = threading.Lock()
+
 
 def is_local(spark: SparkSession) -> bool:
     """Whether the whole session runs on one machine."""
-    return re.match(r"local\b", spark.sparkContext.master) is not None
+    return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
 
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
 
-    Only a session on one machine may leave it unset, and then gets a temporary folder.
+    Only a session on one machine may leave it unset. It then gets a temporary folder, which goes
+    with all its content when the application ends. The session's settings are not touched.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
@@ -30,8 +36,12 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="strayfinder-"))
-    return context.getCheckpointDir()
+    with _OWN_FOLDERS_LOCK:
+        if context.applicationId not in _OWN_FOLDERS:
+            path = Path(tempfile.gettempdir(), f"strayfinder-{uuid.uuid4().hex}")
+            Folder(spark, f"file:{path}").create_temporary()
+            _OWN_FOLDERS[context.applicationId] = f"file:{path}"
+    return _OWN_FOLDERS[context.applicationId]
 
 
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
@@ -40,11 +50,16 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/strayfinder/{application}/{purpose}-{uuid.uuid4().hex}"
 
 
-def scratch_path(spark: SparkSession) -> str:
-    """An unused path inside a new folder that is removed when the application ends."""
+def scratch_folder(spark: SparkSession) -> Folder:
+    """A new folder that is removed when the application ends."""
     folder = Folder(spark, fresh_folder(spark, "scratch"))
     folder.create_temporary()
-    return f"{folder.path}/data"
+    return folder
+
+
+def scratch_path(spark: SparkSession) -> str:
+    """An unused path inside a :func:`scratch_folder`."""
+    return f"{scratch_folder(spark).path}/data"
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -3,6 +3,8 @@
 Spark writes every change to a new subfolder. A small JSON file under ``_versions`` then lists the
 subfolders that make up each table, and readers follow the newest such file. A stopped job leaves
 the previous version in force. Nothing is ever deleted, so earlier versions stay readable.
+An append lists only its own subfolder and points to the version that has the rest, so a stream's
+commits stay the same size however long it runs.
 """
 
 from __future__ import annotations
@@ -18,6 +20,9 @@ from pyspark.sql.types import StructType
 
 from strayfinder.sources.files import Folder, Journal
 
+# The parts over which the keys of a table that takes upserts are spread.
+UPSERT_BUCKETS = 16
+
 
 class Store:
     """The tables under ``root``. One job writes at a time; any number may read."""
@@ -25,7 +30,7 @@ class Store:
     def __init__(self, spark: SparkSession, root: str) -> None:
         self._spark = spark
         self._root = root.rstrip("/")
-        self._versions = Journal(spark, f"{self._root}/_versions")
+        self._versions = _versions(spark, self._root)
 
     def latest(self) -> Version:
         """The version in force; number 0, without tables, if nothing was committed yet."""
@@ -64,13 +69,15 @@ class Version:
 
     def labels(self, table: str) -> list[str]:
         """The labels of the table's parts, sorted; none if there is no such table."""
-        return sorted(self.tables[table]["parts"]) if table in self.tables else []
+        return sorted(self._parts(table)) if table in self.tables else []
 
     def paths(self, table: str, labels: Sequence[str] | None = None) -> list[str]:
         """The folders that hold the table, or the given parts of it."""
         if table not in self.tables:
             raise LookupError(f"{self._root} has no table {table!r}")
         parts = self.tables[table]["parts"]
+        if labels is None or not parts.keys() >= set(labels):
+            parts = self._parts(table)
         return [f"{self._root}/{parts[label]}" for label in (parts if labels is None else labels)]
 
     def read(self, table: str, labels: Sequence[str] | None = None) -> DataFrame:
@@ -81,10 +88,23 @@ class Version:
         # Recursive lookup keeps Spark from turning folder names into columns.
         return reader.option("recursiveFileLookup", True).load(paths)
 
+    def _parts(self, table: str) -> dict[str, str]:
+        """The folder of each label, those that earlier versions list included."""
+        entries, journal = [self.tables[table]], _versions(self._spark, self._root)
+        while "earlier" in entries[-1]:
+            entries.append(journal.read(entries[-1]["earlier"])["tables"][table])
+        return {label: at for entry in reversed(entries) for label, at in entry["parts"].items()}
+
 
 class Draft(Version):
     """A version being prepared. Reading it shows the changes made so far."""
 
+    def __init__(
+        self, spark: SparkSession, root: str, version_no: int, tables: dict, notes: dict
+    ) -> None:
+        super().__init__(spark, root, version_no, dict(tables), notes)
+        self._committed = tables
+
     def append(
         self, table: str, rows: DataFrame, label: str | None = None, file_format: str = "parquet"
     ) -> DataFrame:
@@ -105,16 +125,43 @@ class Draft(Version):
         for table in tables:
             self.tables.pop(table, None)
 
-    def upsert(self, table: str, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    def merge_parts(
+        self,
+        table: str,
+        rows: DataFrame,
+        label: Column,
+        combine: Callable[[DataFrame, DataFrame], DataFrame],
+    ) -> None:
+        """``combine`` the stored rows of the parts that the new rows fall in with those rows.
+
+        Other parts are neither read nor written. ``label`` must have few distinct values.
+        """
+        touched = {value for (value,) in rows.select(label).distinct().collect()}
+        labels = sorted(touched.intersection(self.labels(table)))
+        stored = self.read(table, labels) if labels else rows.limit(0)
+        self.replace_parts(table, combine(stored, rows), label, touched.__contains__)
+
+    def upsert(self, table: str, rows: DataFrame, keys: Sequence[str], *merged: Column) -> None:
         """Insert the rows in place of stored ones with the same keys; null is a key like others.
 
-        Rewrites the table, so it suits summaries rather than tables of points.
+        With ``merged`` aggregates, the two are combined instead. Keys are hashed into buckets, and
+        only the buckets that the rows touch are written again.
         """
-        if table in self.tables:
-            stored = self.read(table)
-            same_key = [stored[key].eqNullSafe(rows[key]) for key in keys]
-            rows = stored.join(rows, same_key, "left_anti").unionByName(rows)
-        return self.replace(table, rows)
+
+        def combine(stored: DataFrame, new: DataFrame) -> DataFrame:
+            if merged:
+                return stored.unionByName(new).groupBy(*keys).agg(*merged)
+            same_key = [F.col(f"stored.{key}").eqNullSafe(F.col(f"new.{key}")) for key in keys]
+            kept = stored.alias("stored").join(new.alias("new"), same_key, "left_anti")
+            return kept.unionByName(new)
+
+        bucket = F.pmod(F.xxhash64(*keys), F.lit(UPSERT_BUCKETS)).cast("string")
+        self.merge_parts(table, rows, bucket, combine)
+
+    def append_each(self, prefix: str, rows: DataFrame, suffix: Column) -> None:
+        """Append each row to the table named by ``prefix``, a slash and its ``suffix``."""
+        for name, folder in self._write_parts(prefix, rows.withColumn("part", suffix)).items():
+            self._register(f"{prefix}/{name}", rows.schema, {self._own_label: folder})
 
     def route(
         self, rows: DataFrame, destination: Column, tables: Mapping[str, Sequence[str]]
@@ -147,8 +194,10 @@ class Draft(Version):
 
     def drop_parts(self, table: str, covers: Callable[[str], bool]) -> None:
         """Leave the parts whose label ``covers`` accepts out of this version."""
-        for label in filter(covers, self.labels(table)):
-            del self.tables[table]["parts"][label]
+        if table in self.tables:
+            kept = {label: at for label, at in self._parts(table).items() if not covers(label)}
+            self.tables[table] = self.tables[table] | {"parts": kept}
+            self.tables[table].pop("earlier", None)
 
     @property
     def _own_label(self) -> str:
@@ -166,5 +215,12 @@ class Draft(Version):
     def _register(
         self, table: str, schema: StructType, parts: dict[str, str], file_format: str = "parquet"
     ) -> None:
-        parts = self.tables.get(table, {}).get("parts", {}) | parts
-        self.tables[table] = {"format": file_format, "schema": schema.jsonValue(), "parts": parts}
+        entry = self.tables.get(table, {"parts": {}})
+        if entry is self._committed.get(table) and self._own_label in parts:
+            entry = {"parts": {}, "earlier": self.version_no - 1}
+        described = {"format": file_format, "schema": schema.jsonValue()}
+        self.tables[table] = entry | described | {"parts": entry["parts"] | parts}
+
+
+def _versions(spark: SparkSession, root: str) -> Journal:
+    return Journal(spark, f"{root}/_versions")

@@ -29,17 +29,17 @@ _CLUSTER_DAY = ["cluster_no", "day"]
 
 
 def start_alerts(spark: SparkSession, feed: Feed, output: str, model: Model) -> StreamingQuery:
-    """Append each message that a calibrated model calls an outlier to ``alerts``, once.
+    """Append each message that a calibrated model calls an outlier to ``alerts``, once."""
 
-    This is a single table that only grows, so Spark's own file sink keeps it.
-    """
-    writer = _alerts(spark, feed, model).writeStream.format("parquet")
-    return feed.run(spark, writer.option("path", f"{output}/alerts"), output)
+    def apply(alerts: DataFrame, draft: Draft) -> None:
+        draft.append("alerts", alerts)
+
+    return feed.start_once_each(_alerts(spark, feed, model), output, apply)
 
 
 def read_alerts(spark: SparkSession, output: str) -> DataFrame:
     """The alerts that :func:`start_alerts` has raised so far."""
-    return spark.read.parquet(f"{output}/alerts")
+    return Store(spark, output).read("alerts")
 
 
 def start_bursts(
@@ -65,7 +65,7 @@ def start_bursts(
         draft.notes["max_gap"] = max_gap
 
     placed = _alerts(spark, feed, model).dropna(subset=["source_id", "observed_at"])
-    return feed.start(placed, output, apply)
+    return feed.start_once_each(placed, output, apply)
 
 
 def read_bursts(spark: SparkSession, output: str) -> DataFrame:
@@ -86,6 +86,7 @@ def start_adaptive_alerts(
     min_history = math.floor(n_sigma**2 + 1) + 1
 
     def apply(batch: DataFrame, draft: Draft) -> None:
+        batch = batch.withColumn("day", utc_date("arrived_at")).drop("arrived_at")
         past = draft.read("history") if "history" in draft.tables else _daily(batch.limit(0))
         today = F.lit(past.agg(F.max("day")).collect()[0][0]).cast("date")
         past = past.withColumn("day", F.greatest("day", F.date_sub(today, 1)))
@@ -95,15 +96,15 @@ def start_adaptive_alerts(
         usable = Summary(limits.where(F.col("n_history") >= min_history), _CLUSTER_DAY)
         draft.append("alerts", usable.attach(batch).where(is_outlier()).drop("day", "n"))
 
-    scored = kmeans_assign(feed.distinct_points(spark), model)
-    dated = scored.select("message_id", "cluster_no", "score", utc_date("arrived_at").alias("day"))
-    return feed.start(dated, output, apply)
+    scored = kmeans_assign(feed.points(spark), model)
+    kept = ["message_id", "arrived_at", "cluster_no", "score"]
+    return feed.start_once_each(scored.select(*kept), output, apply)
 
 
 def _alerts(spark: SparkSession, feed: Feed, model: Model) -> DataFrame:
-    """The stream of distinct alerts. Other messages are neither shuffled nor remembered."""
+    """The alerts, copies included. Other messages are neither shuffled nor remembered."""
     flagged = score_points(feed.points(spark), model).where(is_alert())
-    return feed.once_each(flagged.drop(*SCALED_AXES, *CENTER_AXES))
+    return flagged.drop(*SCALED_AXES, *CENTER_AXES)
 
 
 def _join_bursts(spans: DataFrame, max_gap: int) -> DataFrame:

@@ -2,35 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager, nullcontext
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from strayfinder.functions.times import WEEK, period_start, utc_date
-from strayfinder.model import AXES
 from strayfinder.operators.scaling import finite_points
-from strayfinder.sources.scratch import cached, is_local
+from strayfinder.sources.scratch import cached
 from strayfinder.sources.store import Draft, Store
 from strayfinder.sources.tables import SCHEMAS
-
-# Applied to a query unless the session says otherwise: state off the heap, and no empty batches.
-_QUERY_DEFAULTS = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-}
+from strayfinder.streaming.days import DayTables, arrival_days
 
 _POLL_SECONDS = 5
 
+# Set in the session of a query's batches, so that a small batch is cached and written in few parts.
+_COALESCE_CACHED = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+
 BatchWriter = Callable[[DataFrame, Draft], object]
 
 
@@ -40,16 +30,11 @@ class Feed:
 
     With an ``interval`` such as ``"1 minute"`` a job keeps running; without one it works off what
     has arrived and ends. ``max_files`` limits a micro-batch.
-
-    By default every message id is remembered, so that nothing is too late to count. If files come
-    in ``arrived_at`` order, give or take a ``horizon`` such as ``"1 day"``, older ids are
-    forgotten and messages older than that are taken for copies.
     """
 
     inbox: str
     interval: str | None = None
     max_files: int | None = None
-    horizon: str | None = None
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         """The arriving rows, by the named table's declared schema."""
@@ -60,34 +45,31 @@ class Feed:
         """The arriving messages with finite coordinates, copies included."""
         return finite_points(self.read(spark, "point_stream"))
 
-    def distinct_points(self, spark: SparkSession, *columns: str) -> DataFrame:
-        """Each finite message once, with its id, arrival, coordinates and the given columns."""
-        kept = ["message_id", "arrived_at", *AXES, *columns]
-        return self.once_each(self.points(spark).select(*kept))
-
-    def once_each(self, messages: DataFrame) -> DataFrame:
-        """Drop the copies of a ``message_id``. Filter first if possible, to keep state small."""
-        # Streaming deduplication shuffles every row, so a flood of copies is thinned out first.
-        thinned = messages.mapInArrow(_without_adjacent_copies, messages.schema)
-        if self.horizon is None:
-            return thinned.dropDuplicates(["message_id"])
-        # A watermark starts at 1970 and would drop anything that old, even in order.
-        clock = F.greatest("arrived_at", F.timestamp_seconds(F.lit(1)))
-        marked = thinned.withColumn("_clock", clock).withWatermark("_clock", self.horizon)
-        return marked.dropDuplicates(["message_id", "_clock"]).drop("_clock")
-
-    def start(
-        self,
-        stream: DataFrame,
-        output: str,
-        apply: BatchWriter,
-        mode: str = "append",
-        reads_once: bool = False,
+    def start_once_each(
+        self, messages: DataFrame, output: str, apply: BatchWriter
     ) -> StreamingQuery:
+        """Like :meth:`start`, but ``apply`` gets only the first delivery of each ``message_id``.
+
+        Copies share their ``arrived_at``. So the ids seen are kept by day of arrival, committed
+        with the batch, and a batch reads only the days that it touches. That is exact however late
+        a message comes, and holds no state in Spark. Filter first if possible, to keep fewer ids.
+        """
+
+        def apply_to_new(batch: DataFrame, draft: Draft) -> None:
+            seen, new = DayTables(draft, "seen"), batch.dropDuplicates(["message_id"])
+            if seen.days and (days := seen.days & arrival_days(batch)):
+                new = new.join(seen.read(days).select("message_id"), "message_id", "left_anti")
+            batch.sparkSession.conf.set(_COALESCE_CACHED, "true")
+            with cached(new):
+                apply(new, draft)
+                seen.append(new.select("message_id", "arrived_at"))
+
+        return self.start(messages, output, apply_to_new)
+
+    def start(self, stream: DataFrame, output: str, apply: BatchWriter) -> StreamingQuery:
         """Let ``apply`` write each micro-batch into the next version of the store at ``output``.
 
         The batch's number is committed with its tables, so one replayed after a stop is skipped.
-        The batch is cached meanwhile, unless ``apply`` only ``reads_once``.
         """
         store = Store(stream.sparkSession, output)
 
@@ -95,22 +77,14 @@ class Feed:
             last_id = store.latest().notes.get("batch_id", -1)
             if batch_id < last_id:
                 raise RuntimeError(f"the checkpoint in {output} is older than its tables")
-            if batch_id == last_id:
-                # Spark saves a batch's state only once the batch has been read.
-                batch.write.format("noop").mode("append").save()
-                return
-            with nullcontext() if reads_once else cached(batch), store.commit() as draft:
-                apply(batch, draft)
-                draft.notes["batch_id"] = batch_id
-
-        writer = stream.writeStream.outputMode(mode).foreachBatch(commit)
-        return self.run(stream.sparkSession, writer, output)
-
-    def run(self, spark: SparkSession, writer: DataStreamWriter, output: str) -> StreamingQuery:
-        """Start a query at this feed's pace, with its checkpoint in ``output``."""
+            if batch_id > last_id:
+                with store.commit() as draft:
+                    apply(batch, draft)
+                    draft.notes["batch_id"] = batch_id
+
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        with _query_defaults(spark):
-            return writer.trigger(**trigger).start(checkpointLocation=f"{output}/_checkpoint")
+        writer = stream.writeStream.foreachBatch(commit).trigger(**trigger)
+        return writer.start(checkpointLocation=f"{output}/_checkpoint")
 
 
 def await_all(queries: Sequence[StreamingQuery]) -> None:
@@ -138,29 +112,4 @@ def merge_by_week(
     Other weeks are neither read nor written, so a batch costs the same however long the history.
     """
     week = utc_date(F.timestamp_micros(period_start(time, WEEK))).cast("string")
-    touched = {label for (label,) in rows.select(week).distinct().collect()}
-    if stored := sorted(touched.intersection(draft.labels(table))):
-        rows = draft.read(table, stored).unionByName(rows)
-    draft.replace_parts(table, combine(rows), week, touched.__contains__)
-
-
-def _without_adjacent_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        yield batch.take(np.unique(batch["message_id"], return_index=True)[1])
-
-
-@contextmanager
-def _query_defaults(spark: SparkSession) -> Iterator[None]:
-    """Set the defaults while a query starts, which is when it copies the session's settings."""
-    defaults = dict(_QUERY_DEFAULTS)
-    if is_local(spark):
-        # Spark cannot merge state partitions, and on one machine more than one per core only costs.
-        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    unset = [key for key in defaults if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, defaults[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+    draft.merge_parts(table, rows, week, lambda stored, new: combine(stored.unionByName(new)))

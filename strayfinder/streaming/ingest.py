@@ -23,7 +23,7 @@ def start_line_ingest(spark: SparkSession, feed: Feed, output: str) -> Streaming
     """
     lines = classify_lines(feed.read(spark, "point_lines"))
     audited = lines.withColumn("defect_case", defect_case(F.col("raw_line")))
-    return feed.start(audited, output, _ingest, reads_once=True)
+    return feed.start(audited, output, _ingest)
 
 
 def _ingest(batch: DataFrame, draft: Draft) -> None:

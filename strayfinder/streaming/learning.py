@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
+import math
+from dataclasses import dataclass, replace
+from functools import reduce
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -10,20 +12,37 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from strayfinder.functions.moments import is_alert
-from strayfinder.functions.times import utc_date
+from strayfinder.functions.times import DAY, HOUR, utc_date
 from strayfinder.model import AXES, SCALED_AXES, Model
-from strayfinder.operators.assignment import assign_as_deployed, kmeans_assign
+from strayfinder.operators.assignment import kmeans_assign
 from strayfinder.operators.detection import Settings, fit_model
-from strayfinder.operators.thresholds import by_cluster, cluster_score_stats, with_model_thresholds
-from strayfinder.sources.models import load_model, load_models, save_model
+from strayfinder.operators.thresholds import by_cluster, calibrate, score_points
+from strayfinder.sources.models import load_model, save_model
+from strayfinder.sources.scratch import cached
 from strayfinder.sources.store import Draft, Store
 from strayfinder.sources.tables import local_table
+from strayfinder.streaming.days import DayTables
 from strayfinder.streaming.feed import Feed
 
 _CENTERS = "cluster_no int, cx double, cy double, weight double"
 
-# The scorer knows this many of the newest versions; the oldest of them judges anything earlier.
-_LIVE_VERSIONS = 4
+_PARTITION_POINTS = 500_000
+_REPEATS_PER_ROW = 1000
+
+
+@dataclass(frozen=True)
+class Refitting:
+    """When a model is stale, and how the next one is made.
+
+    It is stale after a day on which it flags clearly more than ``max_alert_rate`` of the messages.
+    The next version learns from the ``window_days`` up to that one. It takes effect ``lead_time``
+    microseconds after the day's end, which is the time that the trainer has to publish it.
+    """
+
+    settings: Settings = Settings()
+    max_alert_rate: float = 0.02
+    window_days: int = 28
+    lead_time: int = HOUR
 
 
 def start_streaming_kmeans(
@@ -56,8 +75,9 @@ def start_streaming_kmeans(
         dated = days.withColumn("day", F.col("day").cast("date"))
         draft.replace_parts("centers", dated, F.col("day").cast("string"), changed.__contains__)
 
-    arrival_day = utc_date("arrived_at").cast("string").alias("day")
-    return feed.start(feed.distinct_points(spark).select(*AXES, arrival_day), output, apply)
+    day = utc_date("arrived_at").cast("string").alias("day")
+    messages = feed.points(spark).select("message_id", "arrived_at", *AXES, day)
+    return feed.start_once_each(messages, output, apply)
 
 
 def current_centers(spark: SparkSession, output: str, model: Model) -> DataFrame:
@@ -74,38 +94,55 @@ def seed_catalog(
     store = Store(baseline.sparkSession, catalog)
     if not store.latest().labels("models"):
         with store.commit() as draft:
-            _publish(draft, model, baseline, settings)
+            _publish(draft, replace(model, deployed_at=None), baseline, settings)
 
 
 def start_drift_trainer(
     spark: SparkSession,
     feed: Feed,
     catalog: str,
-    settings: Settings = Settings(),
-    window_size: int = 2000,
-    max_drift: float = 1.2,
+    history: DataFrame | None = None,
+    refitting: Refitting = Refitting(),
 ) -> StreamingQuery:
-    """Add a new model version to a seeded catalog whenever the newest one has gone stale.
+    """Add a new model version to a seeded catalog after each day that shows the newest to be stale.
 
-    The job keeps a window of the latest micro-batches, enough for ``window_size`` points. If their
-    mean score is more than ``max_drift`` times that of the version's own baseline, a new version
-    is fitted to them. It takes effect right after the last of them, with an empty window.
+    A UTC day is judged once, on all its messages, when one of a later day arrives. So the versions
+    do not depend on how deliveries are cut. A message for a day already judged still joins the
+    window of later fits. The finite points of ``history`` stand in for the days before the stream,
+    for as long as the window reaches back to them.
     """
 
+    def close(day: int, window: DayTables, draft: Draft) -> None:
+        newest = load_model(spark, draft, draft.labels("models")[-1])
+        judged = score_points(window.read([day]), newest)
+        count, alerts = judged.agg(F.count("*"), F.count_if(is_alert())).collect()[0]
+        allowed = refitting.max_alert_rate * count
+        if alerts <= allowed + 2 * math.sqrt(allowed):
+            return
+        days = range(day + 1 - refitting.window_days, day + 1)
+        points = window.read(window.days.intersection(days)).select(*AXES)
+        if history is not None and days[0] < draft.notes["first_day"]:
+            points = points.union(history.select(*AXES))
+        with cached(_laid_out(points)) as points:
+            model = fit_model(points, refitting.settings)
+            deployed = replace(model, deployed_at=(day + 1) * DAY + refitting.lead_time)
+            _publish(draft, deployed, points, refitting.settings)
+
     def apply(batch: DataFrame, draft: Draft) -> None:
-        if _slide_window(draft, batch, window_size) < window_size:
+        window = DayTables(draft, "window")
+        window.append(batch)
+        if not window.days:
             return
-        window = draft.read("window")
-        scored = kmeans_assign(window, load_model(spark, catalog, draft.labels("models")[-1]))
-        figures = scored.agg(F.avg("score"), F.unix_micros(F.max("arrived_at")))
-        mean_score, end = figures.collect()[0]
-        if mean_score > max_drift * draft.notes["mean_score"]:
-            refitted = replace(fit_model(window, settings), deployed_at=end + 1)
-            _publish(draft, refitted, window, settings)
-            draft.clear("window")
-            del draft.notes["window_sizes"]
+        *past, today = days = sorted(window.days)
+        first_open = draft.notes.get("today", draft.notes.setdefault("first_day", days[0]))
+        for day in past:
+            if day >= first_open:
+                close(day, window, draft)
+        window.drop(day for day in past if day <= today - refitting.window_days)
+        draft.notes["today"] = today
 
-    return feed.start(feed.distinct_points(spark), catalog, apply, reads_once=True)
+    messages = feed.points(spark).select("message_id", "arrived_at", *AXES)
+    return feed.start_once_each(messages, catalog, apply)
 
 
 def start_versioned_scorer(
@@ -114,18 +151,27 @@ def start_versioned_scorer(
     """Append every message to ``scores``, judged by the version in effect when it arrived.
 
     This query runs beside :func:`start_drift_trainer` and never waits for it: each micro-batch
-    uses the versions that the catalog has at that moment.
+    loads those of the catalog's versions that cover its times, however old they are. To work off a
+    backlog, run the trainer first.
     """
+    arrival = F.unix_micros("arrived_at")
+    verdict = ["cluster_no", "score", "threshold", is_alert().alias("is_outlier")]
 
     def apply(batch: DataFrame, draft: Draft) -> None:
-        names = Store(spark, catalog).latest().labels("models")[-_LIVE_VERSIONS:]
-        oldest, *newer = load_models(spark, catalog, names)
-        models = [replace(oldest, deployed_at=-(2**63)), *newer]
-        judged = with_model_thresholds(assign_as_deployed(batch, models, "arrived_at"), models)
-        verdict = ["model_name", "cluster_no", "score", "threshold", is_alert().alias("is_outlier")]
-        draft.append("scores", judged.select(*batch.columns, *verdict))
-
-    return feed.start(feed.once_each(feed.points(spark)), output, apply, reads_once=True)
+        versions = Store(spark, catalog).latest()
+        first, last = (time or 0 for time in batch.agg(F.min(arrival), F.max(arrival)).collect()[0])
+        judged = []
+        for name, deployed_at in sorted(versions.notes["deployments"].items(), reverse=True):
+            start = first if deployed_at is None else max(deployed_at, first)
+            if start <= last:
+                model = load_model(spark, versions, name)
+                scored = score_points(batch.where(arrival.between(start, last)), model)
+                version = F.lit(name).alias("model_name")
+                judged.append(scored.select(*batch.columns, version, *verdict))
+                last = start - 1
+        draft.append("scores", reduce(DataFrame.union, judged))
+
+    return feed.start_once_each(feed.points(spark), output, apply)
 
 
 def _unweighted(model: Model) -> list[list[float]]:
@@ -148,22 +194,25 @@ def _absorb(weighted: list[list[float]], points: DataFrame, standing: Model) ->
     return centers.tolist()
 
 
-def _slide_window(draft: Draft, batch: DataFrame, window_size: int) -> int:
-    """Add the batch to the table ``window``, drop the oldest it can spare, and return its size."""
-    sizes = [*draft.notes.get("window_sizes", []), draft.append("window", batch).count()]
-    while len(sizes) > 1 and sum(sizes[1:]) >= window_size:
-        sizes.pop(0)
-    oldest_kept = draft.labels("window")[-len(sizes)]
-    draft.drop_parts("window", lambda label: label < oldest_kept)
-    draft.notes["window_sizes"] = sizes
-    return sum(sizes)
+def _laid_out(points: DataFrame) -> DataFrame:
+    """The points in partitions and an order that follow from their values, so that a fit repeats.
+
+    The repeats of a stuck value travel as counts, and are spread over many partitions.
+    """
+    spots = points.groupBy(*AXES).agg(F.count("*").alias("n"))
+    skipped = F.explode(F.sequence(F.lit(0), F.col("n") - 1, F.lit(_REPEATS_PER_ROW)))
+    repeats = F.sequence(F.lit(1), F.least(F.col("n") - F.col("skipped"), F.lit(_REPEATS_PER_ROW)))
+    return (
+        spots.withColumn("skipped", skipped)
+        .repartition(points.count() // _PARTITION_POINTS + 1, *AXES, "skipped")
+        .sortWithinPartitions(*AXES)
+        .select(*AXES, F.explode(repeats))
+        .select(*AXES)
+    )
 
 
 def _publish(draft: Draft, model: Model, baseline: DataFrame, settings: Settings) -> None:
-    """Save the model as the next version, with its baseline's thresholds and mean score."""
-    scored = kmeans_assign(baseline, model)
-    stats = by_cluster(cluster_score_stats(scored, n_sigma=settings.n_sigma))
-    name = f"v{len(draft.labels('models')) + 1:06d}"
-    save_model(baseline.sparkSession, draft, replace(model, name=name).with_baseline(stats))
-    size = sum(row.n for row in stats.values())
-    draft.notes["mean_score"] = sum(row.score_mean * row.n / size for row in stats.values())
+    """Save the model as the next version, with the thresholds that its baseline gives."""
+    named = replace(model, name=f"v{len(draft.labels('models')) + 1:06d}")
+    save_model(baseline.sparkSession, draft, calibrate(named, baseline, settings.n_sigma))
+    draft.notes.setdefault("deployments", {})[named.name] = named.deployed_at

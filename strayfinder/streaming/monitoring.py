@@ -21,20 +21,22 @@ def start_running_bounds(
     """Keep each source's count, extremes and points out of bounds in ``source_bounds``."""
     (x_min, y_min), (x_max, y_max) = model.bounds.lows, model.bounds.highs
     is_inside = F.col("x").between(x_min, x_max) & F.col("y").between(y_min, y_max)
-    sources = feed.distinct_points(spark, "source_id").groupBy("source_id")
-    running = sources.agg(
-        F.count("*").alias("n"),
-        F.min("x").alias("x_min"),
-        F.max("x").alias("x_max"),
-        F.min("y").alias("y_min"),
-        F.max("y").alias("y_max"),
-        F.count_if(~is_inside).alias("n_outside"),
-    )
+    figures = {
+        "n": (F.sum, F.lit(1)),
+        "x_min": (F.min, F.col("x")),
+        "x_max": (F.max, F.col("x")),
+        "y_min": (F.min, F.col("y")),
+        "y_max": (F.max, F.col("y")),
+        "n_outside": (F.sum, (~is_inside).cast("int")),
+    }
+    of_batch = [figure(value).alias(name) for name, (figure, value) in figures.items()]
+    merged = [figure(name).alias(name) for name, (figure, _) in figures.items()]
 
-    def apply(changed: DataFrame, draft: Draft) -> None:
-        draft.upsert("source_bounds", changed, ["source_id"])
+    def apply(batch: DataFrame, draft: Draft) -> None:
+        changed = batch.groupBy("source_id").agg(*of_batch)
+        draft.upsert("source_bounds", changed, ["source_id"], *merged)
 
-    return feed.start(running, output, apply, mode="update")
+    return feed.start_once_each(feed.points(spark).drop("observed_at"), output, apply)
 
 
 def start_cluster_windows(
@@ -46,7 +48,7 @@ def start_cluster_windows(
     ``set_aside``. Each is judged by its own two times rather than by a watermark, so neither order
     nor batching changes the result.
     """
-    messages = feed.once_each(feed.points(spark))
+    messages = feed.points(spark)
     delay = F.unix_micros("arrived_at") - F.unix_micros("observed_at")
     reason = F.when(delay.isNull(), "undated").when(delay > max_delay, "late")
 
@@ -64,7 +66,7 @@ def start_cluster_windows(
     scored = kmeans_assign(messages, model).select(
         *messages.columns, "cluster_no", "score", reason.alias("reason")
     )
-    return feed.start(scored, output, apply)
+    return feed.start_once_each(scored, output, apply)
 
 
 def start_cluster_stats(
@@ -92,8 +94,9 @@ def start_cluster_stats(
         merged = merge_stats(parts, ["cluster_no"], "n_streamed")
         draft.replace("cluster_stats", merged.withColumn("threshold", sigma_threshold(n_sigma)))
 
-    scored = kmeans_assign(feed.distinct_points(spark), model)
-    return feed.start(scored.select("cluster_no", "score"), output, apply)
+    scored = kmeans_assign(feed.points(spark), model)
+    kept = ["message_id", "arrived_at", "cluster_no", "score"]
+    return feed.start_once_each(scored.select(*kept), output, apply)
 
 
 def _combine_hours(parts: DataFrame) -> DataFrame:

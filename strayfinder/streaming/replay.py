@@ -14,22 +14,19 @@ from strayfinder.streaming.feed import Feed, await_all
 
 
 def replay(
-    archive: DataFrame,
-    time: str,
-    *jobs: Callable[[Feed], StreamingQuery],
-    deliveries: int = 2,
-    horizon: str | None = None,
+    archive: DataFrame, time: str, *jobs: Callable[[Feed], StreamingQuery], deliveries: int = 2
 ) -> None:
     """Deliver all rows unchanged, in equal spans of their ``time``, which must not be null.
 
-    After each delivery the jobs resume from their checkpoints side by side, as scheduled jobs
-    would, and work off what has arrived.
+    After each delivery the jobs resume from their checkpoints in the given order, as scheduled
+    jobs would, and work off what has arrived.
     """
-    feed = Feed(scratch_path(archive.sparkSession), horizon=horizon)
+    feed = Feed(scratch_path(archive.sparkSession))
     micros = F.unix_micros(time)
     first, last = (value or 0 for value in archive.agg(F.min(micros), F.max(micros)).collect()[0])
     cuts = {first + (last + 1 - first) * step // deliveries for step in range(deliveries + 1)}
     for start, end in pairwise(F.timestamp_micros(F.lit(cut)) for cut in sorted(cuts)):
         delivery = archive.where((F.col(time) >= start) & (F.col(time) < end))
         delivery.write.mode("append").parquet(feed.inbox)
-        await_all([job(feed) for job in jobs])
+        for job in jobs:
+            await_all([job(feed)])

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import replace
-from unittest.mock import Mock
+from unittest.mock import Mock, patch
 
 import numpy as np
 import pytest
@@ -13,7 +13,7 @@ from strayfinder.model import Bounds, Model
 from strayfinder.sources.files import Folder, Journal
 from strayfinder.sources.models import load_model, load_models, save_model
 from strayfinder.sources.scratch import materialize, shared_folder
-from strayfinder.sources.store import Store
+from strayfinder.sources.store import Store, Version
 from strayfinder.sources.tables import collect_at_most, local_table
 from tests.helpers import stopped_at_commit
 
@@ -71,6 +71,31 @@ def test_an_upsert_treats_null_as_a_key(spark, output):
     assert sorted(store.read("t").collect(), key=str) == [("a", 1), ("b", 2), (None, 2)]
 
 
+def test_an_upsert_writes_only_the_buckets_it_touches(spark, output):
+    store, total = Store(spark, output), F.sum("n").alias("n")
+    paths = []
+    for rows in (spark.range(200), spark.range(1)):
+        with store.commit() as draft:
+            draft.upsert("t", rows.withColumn("n", F.lit(1).cast("long")), ["id"], total)
+        paths.append(set(store.latest().paths("t")))
+    assert len(paths[0]) == len(paths[1]) > 1 and len(paths[1] - paths[0]) == 1
+    assert sorted(store.read("t").collect()) == [(0, 2), *((no, 1) for no in range(1, 200))]
+
+
+def test_the_two_hundredth_append_writes_no_more_than_the_second(spark, tmp_path):
+    store, rows = Store(spark, str(tmp_path)), Mock(schema=spark.range(0).schema)
+    with patch.object(Version, "read"):
+        for _ in range(200):
+            with store.commit() as draft:
+                draft.append("t", rows)
+    sizes = [file.stat().st_size for file in sorted((tmp_path / "_versions").glob("*.json"))]
+    assert sizes[199] < 1.05 * sizes[1]
+    assert len(set(store.latest().paths("t"))) == 200
+    with store.commit() as draft:
+        draft.drop_parts("t", lambda label: int(label) > 3)
+    assert list(map(int, store.latest().labels("t"))) == [1, 2, 3]
+
+
 def test_the_newest_journal_entry_is_found(spark, output):
     journal = Journal(spark, output)
     for entry_no in range(1, 12):
@@ -111,6 +136,8 @@ def test_working_tables_lie_in_the_shared_folder(spark):
 def test_an_existing_folder_is_never_taken_as_temporary(spark, tmp_path):
     with pytest.raises(FileExistsError):
         Folder(spark, str(tmp_path)).create_temporary()
+    with pytest.raises(PermissionError):
+        Folder(spark, str(tmp_path)).remove_temporary()
 
 
 def test_a_cluster_must_name_its_shared_folder():

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-from dataclasses import replace
 from datetime import timedelta
 from functools import partial
 
@@ -13,18 +12,28 @@ import pytest
 from pyspark.sql import functions as F
 
 from strayfinder.cli import main
+from strayfinder.functions.times import HOUR
 from strayfinder.operators.detection import Settings, fit_model
 from strayfinder.operators.thresholds import calibrate
-from strayfinder.plans import lines_sql, streams_sql
+from strayfinder.plans import lines_sql, streams, streams_sql
 from strayfinder.plans.inputs import stored_points
-from strayfinder.plans.streams import stream_refit_on_drift
 from strayfinder.sources.models import load_model, load_models
 from strayfinder.sources.store import Store
 from strayfinder.sources.tables import table_path
-from strayfinder.streaming import alerts, learning, monitoring
+from strayfinder.streaming import alerts, days, learning, monitoring
 from strayfinder.streaming.feed import Feed, await_all
 from strayfinder.streaming.ingest import start_line_ingest
-from tests.helpers import assert_same_rows, point_frame, run_sql, stopped_at_commit
+from tests.helpers import (
+    assert_same_rows,
+    in_order,
+    point_frame,
+    run_sql,
+    scale_by,
+    squares,
+    stopped_at_commit,
+    thresholds_of,
+    usable_points,
+)
 from tests.odd_tables import APRIL, arrow_table
 
 
@@ -63,7 +72,7 @@ def ordered(inbox, odd):
     messages = pq.read_table(table_path(odd, "point_stream")).sort_by("arrived_at")
     for part in (messages[:200], messages[150:260], messages[260:500], messages):
         inbox.deliver(part)
-    return replace(inbox.feed, horizon="1 hour")
+    return inbox.feed
 
 
 @pytest.fixture(scope="module")
@@ -152,50 +161,118 @@ def test_streaming_kmeans_applies_and_saves_each_day_once(spark, odd, ordered, o
     run_with_stops(partial(learning.start_streaming_kmeans, spark, ordered, output, model))
     assert_matches(learning.current_centers(spark, output, model), streams_sql.STREAM_KMEANS, odd)
     saved = Store(spark, output).read("centers")
-    days = dict(saved.groupBy("day").count().collect())
-    assert set(days.values()) == {model.k} and len(days) == 8
-    assert_matches(saved.where(F.col("day") == max(days)), streams_sql.STREAM_KMEANS, odd)
+    sizes = dict(saved.groupBy("day").count().collect())
+    assert set(sizes.values()) == {model.k} and len(sizes) == 8
+    assert_matches(saved.where(F.col("day") == max(sizes)), streams_sql.STREAM_KMEANS, odd)
+
+
+def test_a_message_counts_once_however_late_it_and_its_copies_come(
+    spark, monkeypatch, inbox, output, model
+):
+    monkeypatch.setattr(days, "MAX_DAY_PARTS", 1)
+    read_days, read = [], days.DayTables.read
+    monkeypatch.setattr(days.DayTables, "read", lambda *a: read_days.append(len(a[1])) or read(*a))
+    times = [APRIL.replace(year=year) for year in (2024, 1950, 1969, 1950)]
+    messages = [(no, 1, time, time, 384.0, -3072.0) for no, time in enumerate(times)]
+    for part in (messages[:1], messages[1:3], messages[3:], messages[1::2]):
+        inbox.deliver(arrow_table("point_stream", part * 2))
+    await_all([learning.start_streaming_kmeans(spark, inbox.feed, output, model)])
+    weights = learning.current_centers(spark, output, model).agg(F.sum("weight"))
+    assert weights.first()[0] == len(messages)
+    assert read_days == [1, 1]
+
 
+def drifting_days(middles: list[float]) -> list[list[tuple]]:
+    """Each day's messages, around its own middle, arriving at noon."""
+    rng, messages = np.random.default_rng(1), []
+    for day, middle in enumerate(middles):
+        time, points = APRIL + timedelta(day + 0.5), rng.normal(middle, 1, (250, 2)).tolist()
+        messages.append([(250 * day + no, 1, time, time, *at) for no, at in enumerate(points)])
+    return messages
 
-def test_a_horizon_drops_nothing_that_comes_in_order_however_old(spark, inbox, output, model):
-    times = [APRIL.replace(year=year) for year in (1950, 1969, 2024)]
-    for no, time in enumerate(times):
-        inbox.deliver(arrow_table("point_stream", [(no, 1, time, time, 384.0, -3072.0)]))
-    await_all([alerts.start_alerts(spark, replace(inbox.feed, horizon="1 hour"), output, model)])
-    assert alerts.read_alerts(spark, output).count() == len(times)
+
+def seeded_catalog(spark, folder) -> tuple[str, learning.Refitting]:
+    baseline = point_frame(spark, np.random.default_rng(0).normal(0, 1, (2000, 2)))
+    refitting = learning.Refitting(Settings(k=3), window_days=1)
+    learning.seed_catalog(str(folder), fit_model(baseline, refitting.settings), baseline)
+    return str(folder), refitting
+
+
+def daily_verdicts(spark, output) -> list[tuple[int, float]]:
+    """For each day, the number of the version that judged it and its share of alerts."""
+    by_day = Store(spark, output).read("scores").groupBy("arrived_at", "model_name")
+    found = sorted(by_day.agg(F.round(F.count_if("is_outlier") / 250, 1)).collect())
+    return [(int(name[1:]), share) for _, name, share in found]
 
 
 def test_only_drift_brings_a_new_version_and_the_scorer_switches_to_it(
     spark, inbox, tmp_path, output
 ):
-    rng, catalog, settings = np.random.default_rng(0), str(tmp_path / "catalog"), Settings(k=3)
-    baseline = point_frame(spark, rng.normal(0, 1, (2000, 2)))
-    learning.seed_catalog(catalog, fit_model(baseline, settings), baseline)
+    catalog, refitting = seeded_catalog(spark, tmp_path / "catalog")
     feed = Feed(inbox.feed.inbox, interval="100 milliseconds")
     scorer = learning.start_versioned_scorer(spark, feed, output, catalog)
-    trainer = learning.start_drift_trainer(spark, feed, catalog, settings, window_size=500)
+    trainer = learning.start_drift_trainer(spark, feed, catalog, refitting=refitting)
+    # Each day is closed by a message that arrives at midnight, well before the next day's.
+    midnights = [(-day, 1, None, APRIL + timedelta(day), 0.0, 0.0) for day in range(1, 4)]
     try:
-        for day, middle in enumerate([0, 0, 50, 50, 50]):
-            time, points = APRIL + timedelta(day), rng.normal(middle, 1, (250, 2)).tolist()
-            messages = [(250 * day + no, 1, time, time, *point) for no, point in enumerate(points)]
-            inbox.deliver(arrow_table("point_stream", messages))
+        for messages, closing in zip(drifting_days([0, 50, 50]), midnights):
+            inbox.deliver(arrow_table("point_stream", [*messages, closing]))
             scorer.processAllAvailable()
             trainer.processAllAvailable()
     finally:
         scorer.stop()
         trainer.stop()
-    days = Store(spark, output).read("scores").groupBy("arrived_at", "model_name")
-    found = sorted(days.agg(F.round(F.count_if("is_outlier") / 250, 1)).collect())
     assert [model.name for model in load_models(spark, catalog)] == ["v000001", "v000002"]
-    assert [row.model_name for row in found] == ["v000001"] * 3 + ["v000002"] * 2
-    assert [row[2] for row in found] == [0, 0, 1, 0, 0]
+    assert daily_verdicts(spark, output)[::2] == [(1, 0), (1, 1), (2, 0)]
 
 
-@pytest.mark.parametrize("tables", ["typical", "empty"])
-def test_refitting_scores_every_message_once(spark, request, tables):
-    data_dir = request.getfixturevalue(tables)
+def test_versions_do_not_depend_on_deliveries_and_a_backlog_meets_the_right_ones(
+    spark, inbox, tmp_path, output
+):
+    messages = sum(drifting_days([50, 100, 150, 200, 250, 250]), [])
+    for start in range(0, len(messages), 150):
+        inbox.deliver(arrow_table("point_stream", messages[start : start + 150]))
+    fitted = []
+    for files_at_once in (10, 1):
+        catalog, refitting = seeded_catalog(spark, tmp_path / f"catalog{files_at_once}")
+        feed = Feed(inbox.feed.inbox, max_files=files_at_once)
+        await_all([learning.start_drift_trainer(spark, feed, catalog, refitting=refitting)])
+        fitted.append([vars(model) for model in load_models(spark, catalog)])
+    np.testing.assert_equal(fitted[0][1:], fitted[1][1:])
+    await_all([learning.start_versioned_scorer(spark, Feed(inbox.feed.inbox), output, catalog)])
+    assert daily_verdicts(spark, output) == [(1, 1), (2, 1), (3, 1), (4, 1), (5, 1), (6, 0)]
+
+
+def test_refitting_judges_every_message_once_by_a_version_learned_before_it(
+    spark, monkeypatch, tmp_path, typical
+):
+    monkeypatch.setattr(streams, "fresh_folder", lambda _, purpose: str(tmp_path / purpose))
+    scores = streams.stream_refit_on_drift(spark, typical)
     usable = "SELECT DISTINCT message_id FROM point_stream WHERE isfinite(x) AND isfinite(y)"
-    assert_matches(stream_refit_on_drift(spark, data_dir), usable, data_dir)
+    assert_matches(scores, usable, typical)
+
+    found = in_order(scores.withColumn("arrival", F.unix_micros("arrived_at")), "arrival")
+    models = load_models(spark, str(tmp_path / "catalog"))
+    starts = [-np.inf, *(model.deployed_at for model in models[1:])]
+    assert found.model_name.nunique() == len(models) > 1
+    for model, start, end in zip(models, starts, [*starts[1:], np.inf]):
+        known = [usable_points(typical), found[found.arrival < start - HOUR]]
+        learned = np.vstack([rows[["x", "y"]] for rows in known])
+        distances = np.sqrt(squares(scale_by(model, learned), model.centers))
+        labels = distances.argmin(axis=1)
+        thresholds = np.full(model.k, np.nan)
+        thresholds[labels] = thresholds_of(distances.min(axis=1), labels)
+
+        own = found[found.arrival.between(start, end, "left")]
+        distances = np.sqrt(squares(scale_by(model, own[["x", "y"]].to_numpy()), model.centers))
+        assert set(own.model_name) == {model.name}
+        np.testing.assert_allclose(own.score, distances.min(axis=1))
+        np.testing.assert_allclose(own.threshold, thresholds[distances.argmin(axis=1)])
+        np.testing.assert_array_equal(own.is_outlier, ~(own.score <= own.threshold))
+
+
+def test_refitting_without_messages_scores_nothing(spark, empty):
+    assert streams.stream_refit_on_drift(spark, empty).collect() == []
 
 
 @pytest.mark.parametrize(

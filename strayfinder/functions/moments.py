@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,8 +10,9 @@ from strayfinder.model import DEFAULT_N_SIGMA
 
 MOMENTS = ("n", "score_mean", "score_stddev", "score_min", "score_max")
 
-# Relative differences below this are rounding noise.
-_ROUNDING = 1e-13
+# Rounding can move a threshold by this share of the scores' range, and by their last few bits.
+_OF_RANGE = 1e-13
+_OF_SIZE = 2.0**-49
 
 
 def mean(column: str) -> Column:
@@ -38,10 +40,19 @@ def sigma_threshold(n_sigma: float | str = DEFAULT_N_SIGMA) -> Column:
     """
     multiplier = f"`{n_sigma}`" if isinstance(n_sigma, str) else f"{float(n_sigma)}d"
     threshold = f"(score_mean + {multiplier} * score_stddev)"
-    noise = f"{_ROUNDING}d * greatest(abs(score_min), abs(score_max))"
+    size = "greatest(abs(score_min), abs(score_max))"
+    noise = f"{_OF_RANGE}d * (score_max - score_min) + {_OF_SIZE}d * {size}"
     return F.expr(f"if(abs({threshold} - score_max) <= {noise}, score_max, {threshold})")
 
 
+def threshold_of(scores: np.ndarray, n_sigma: float = DEFAULT_N_SIGMA) -> float:
+    """:func:`sigma_threshold` for a group whose scores are all at hand in one task."""
+    low, high = scores.min(), scores.max()
+    threshold = low + (scores - low).mean() + n_sigma * (scores - low).std()
+    noise = _OF_RANGE * (high - low) + _OF_SIZE * max(abs(low), abs(high))
+    return high if abs(threshold - high) <= noise else threshold
+
+
 def is_outlier() -> Column:
     """Whether ``score`` is strictly above ``threshold``."""
     return F.col("score") > F.col("threshold")

@@ -26,6 +26,9 @@ from strayfinder.sources.models import MAX_MODELS
 from strayfinder.sources.scratch import materialize
 from strayfinder.sources.tables import collect_at_most, local_table
 
+# Values whose range is under this share of their size lose it to rounding when they are summed.
+_CRAMPED = 1e-6
+
 
 def cluster_score_stats(
     scored: DataFrame,
@@ -79,13 +82,27 @@ def sigma_filter(
     """Keep the rows whose finite ``value`` is strictly above their group's ``threshold``.
 
     There may be any number of groups, and null is a group of its own. Only the groups that hold
-    an outlier take part in the join.
+    an outlier take part in the join. If some group's values are huge against their range, a second
+    pass measures all values from their group's least.
     """
-    stats = cluster_score_stats(rows, keys, value, n_sigma)
-    with_outliers = stats.where(F.col("score_max") > F.col("threshold"))
-    limits = materialize(with_outliers.select(*keys, F.col("n").alias("_size"), "threshold"))
-    judged = Summary(limits, keys, "_size").attach(rows)
-    return judged.where(F.col(value) > F.col("threshold")).drop("_size")
+    stats = materialize(cluster_score_stats(rows, keys, value, n_sigma))
+    low, high = F.col("score_min"), F.col("score_max")
+    above_origin = F.col(value) - F.col("_origin")
+    if stats.where((low < high) & (high - low < _CRAMPED * F.abs(high))).isEmpty():
+        stats = stats.withColumn("_origin", F.lit(0.0))
+    else:
+        origins = stats.select(*keys, F.col("n").alias("_size"), low.alias("_origin"))
+        shifted = Summary(origins, keys, "_size").attach(rows).withColumn(value, above_origin)
+        stats = materialize(cluster_score_stats(shifted, [*keys, "_origin"], value, n_sigma))
+    with_outliers = stats.where(high > F.col("threshold"))
+    limits = with_outliers.select(*keys, F.col("n").alias("_size"), "_origin", "threshold")
+    return (
+        Summary(limits, keys, "_size")
+        .attach(rows)
+        .where(above_origin > F.col("threshold"))
+        .withColumn("threshold", F.col("_origin") + F.col("threshold"))
+        .drop("_size", "_origin")
+    )
 
 
 def calibrate(model: Model, baseline: DataFrame, n_sigma: float = DEFAULT_N_SIGMA) -> Model:

@@ -44,13 +44,12 @@ def utc_date(column: str) -> str:
 def threshold(over: str = "", score: str = "score", n_sigma: str = "4") -> str:
     """The outlier threshold of a group, or of the window ``over``.
 
-    Where the highest score lies on the threshold, rounding must not decide that it is above it.
+    A highest score whose z-score is the multiplier lies on the threshold, and not above it.
     """
-    plain = f"(avg({score}) {over} + {n_sigma} * stddev_pop({score}) {over})"
-    highest = f"max({score}) {over}"
+    mean, spread, highest = (f"{name}({score}) {over}" for name in ("favg", "stddev_pop", "max"))
     return f"""CASE WHEN min({score}) {over} = {highest}
-            OR abs({plain} - {highest}) <= 1e-13 * max(abs({score})) {over}
-        THEN {highest} ELSE {plain} END"""
+            OR round(({highest} - {mean}) / {spread} - {n_sigma}, 10) = 0
+        THEN {highest} ELSE {mean} + {n_sigma} * {spread} END"""
 
 
 def rescaled(source: str) -> str:

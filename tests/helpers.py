@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from fractions import Fraction
 from unittest.mock import patch
 
 import duckdb
@@ -125,9 +126,16 @@ def assert_good_fit(points: np.ndarray, centers: np.ndarray, k: int) -> None:
 def thresholds_of(scores: np.ndarray, *keys: np.ndarray) -> np.ndarray:
     """Each score's threshold within the group that the keys give it."""
     groups = pd.Series(scores).groupby(list(keys), dropna=False)
-    limits = groups.transform("mean") + 4 * groups.transform("std", ddof=0)
-    highest = groups.transform("max")
-    return np.where(np.isclose(limits, highest, rtol=1e-12, atol=0), highest, limits)
+    return groups.transform(_exact_threshold).to_numpy()
+
+
+def _exact_threshold(scores: pd.Series) -> float:
+    """A threshold that just those scores exceed which do so in exact rational arithmetic."""
+    values = [Fraction(score) for score in scores]
+    mean = sum(values) / len(values)
+    reach = 16 * sum((value - mean) ** 2 for value in values) / len(values)
+    highest_within = max(value for value in values if value <= mean or (value - mean) ** 2 <= reach)
+    return max(float(mean) + math.sqrt(reach), float(highest_within))
 
 
 def _sorted_rows(table: pa.Table) -> list[tuple]:

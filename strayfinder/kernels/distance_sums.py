@@ -16,9 +16,9 @@ from numpy.polynomial.chebyshev import chebpts1, chebvander
 from strayfinder.kernels.arrays import distance_blocks, row_blocks
 from strayfinder.kernels.tiles import Box, TileTree
 
-
-# Grid nodes per axis. Relative errors are then about 1e-10 at worst, and typically 1e-13.
+# Grid nodes per axis, and the relative error of a sum that they keep to. Typically it is 1e-13.
 _ORDER = 12
+MAX_ERROR = 1e-10
 
 # A box with up to this many points is not halved.
 _LEAF_SIZE = 450

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Container, Mapping
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -13,6 +13,9 @@ import numpy as np
 # bounds what its neighbours have to send to it.
 _MARGIN = 1 / 8
 
+# A box's group, and its path: a 1 bit, then a bit for each halving that is set for the upper half.
+Name = tuple[int, int]
+
 
 class Box(NamedTuple):
     """An upright rectangle, by two opposite corners."""
@@ -72,28 +75,30 @@ class TileTree:
 
     @classmethod
     def build(
-        cls, extents: Mapping[int, Box], samples: Mapping[int, np.ndarray], capacity: int
-    ) -> TileTree:
-        """Halve each group's extent until no tile has more than ``capacity`` sampled points."""
+        cls, extents: Mapping[int, Box], crowded: Container[Name], capacity: int
+    ) -> tuple[TileTree, list[Name]]:
+        """Halve each box ``crowded`` by over ``capacity`` points. Also names each node."""
         boxes: list[Box] = []
         parents: list[int] = []
-        roots = []
+        roots, names = [], []
         for group in sorted(extents):
             roots.append(len(boxes))
-            pending = [(extents[group], samples.get(group, np.empty((2, 0))), len(boxes))]
+            pending = [(extents[group], 1, len(boxes))]
             while pending:
-                box, sample, parent = pending.pop()
-                sample = sample[:, box.distances(sample) <= _MARGIN * box.size]
-                if sample.shape[1] > capacity and box.middle_cut():
-                    pending += [(half, sample, len(boxes)) for half in reversed(box.halves())]
+                box, path, parent = pending.pop()
+                if (group, path) in crowded and box.middle_cut():
+                    lower, upper = box.halves()
+                    pending += [(upper, 2 * path + 1, len(boxes)), (lower, 2 * path, len(boxes))]
                 boxes.append(box)
                 parents.append(parent)
+                names.append((group, path))
         last = np.arange(len(boxes))
         for node in reversed(range(len(boxes))):
             last[parents[node]] = max(last[parents[node]], last[node])
         low, high = np.array(boxes, dtype=float).reshape(-1, 2, 2).swapaxes(0, 1)
         leaves = np.flatnonzero(last == np.arange(len(boxes)))
-        return cls(np.array(sorted(extents)), np.array(roots), low, high, last, leaves, capacity)
+        groups = np.array(sorted(extents))
+        return cls(groups, np.array(roots), low, high, last, leaves, capacity), names
 
     @property
     def is_split(self) -> bool:
@@ -129,6 +134,43 @@ class TileTree:
             nodes[rows] = np.where((points.T[rows] >= self.low[upper]).all(axis=1), upper, lower)
         return np.searchsorted(self.leaves, nodes)
 
+    def count_below(
+        self, leaves: np.ndarray, groups: np.ndarray, points: np.ndarray, depth: int, least: float
+    ) -> np.ndarray:
+        """Count the points in or close to some leaves, and to their halves ``depth`` deep.
+
+        Returns the rows node, path from that node, and count. A box with no more than ``least``
+        points is not looked into.
+        """
+        rows, nodes = self._close_leaves(groups, points)
+        is_asked = np.isin(nodes, leaves)
+        rows, (nodes, box) = rows[is_asked], np.unique(nodes[is_asked], return_inverse=True)
+        low, high, paths, found = self.low[nodes], self.high[nodes], np.ones_like(nodes), []
+        while True:
+            counts = np.bincount(box, minlength=len(nodes))
+            found.append(np.stack([nodes, paths, counts])[:, counts > 0])
+            is_cut = counts > least
+            if len(found) > depth or not is_cut.any():
+                return np.hstack(found)
+            nodes, paths, low, high = (of[is_cut].repeat(2, 0) for of in (nodes, paths, low, high))
+            lower, axis = np.arange(0, len(nodes), 2), (high - low)[::2].argmax(axis=1)
+            high[lower, axis] = low[lower + 1, axis] = low[lower, axis] / 2 + high[lower, axis] / 2
+            paths = 2 * paths + np.arange(len(nodes)) % 2
+            rows, box = rows[is_cut[box]], (2 * np.cumsum(is_cut) - 2)[box[is_cut[box]]]
+            rows, box = _close(points, np.tile(rows, 2), np.concatenate([box, box + 1]), low, high)
+
+    def _close_leaves(self, groups: np.ndarray, points: np.ndarray) -> np.ndarray:
+        """Two rows that pair each point with the leaves of its group that it is in or close to."""
+        rows, nodes = np.arange(len(groups)), self.roots[np.searchsorted(self.groups, groups)]
+        found = []
+        while len(rows):
+            is_leaf = self.last[nodes] == nodes
+            found.append(np.stack([rows[is_leaf], nodes[is_leaf]]))
+            rows, lower = np.tile(rows[~is_leaf], 2), nodes[~is_leaf] + 1
+            halves = np.concatenate([lower, self.last[lower] + 1])
+            rows, nodes = _close(points, rows, halves, self.low, self.high)
+        return np.hstack(found)
+
     def sure_radius(self, tile: int, count: int) -> float:
         """A distance within which everything in the tile has at least ``count`` points.
 
@@ -156,6 +198,16 @@ class TileTree:
         return pairs[:, np.argsort(pairs[0])]
 
 
+def _close(
+    points: np.ndarray, rows: np.ndarray, boxes: np.ndarray, low: np.ndarray, high: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """Those pairs of a point's row and a box in which the point is within the box's margin."""
+    margins = _MARGIN * (high - low).max(axis=1)
+    gaps = _gaps(points.take(rows, axis=1).T, low.take(boxes, axis=0), high.take(boxes, axis=0))
+    kept = np.flatnonzero(gaps <= margins[boxes])
+    return rows[kept], boxes[kept]
+
+
 def _gaps(points: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
     """The distance from each point, given as a row, to its box."""
     dx, dy = (values - values.clip(a, b) for values, a, b in zip(points.T, low.T, high.T))

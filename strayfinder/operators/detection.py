@@ -17,11 +17,11 @@ from strayfinder.model import AXES, DEFAULT_K, DEFAULT_MAX_ITER, DEFAULT_N_SIGMA
 from strayfinder.operators.assignment import kmeans_assign, kmeans_centers
 from strayfinder.operators.evaluation import outlier_votes
 from strayfinder.operators.kmeans import Clustering, kmeans_best_of, kmeans_fit_each, training_set
-from strayfinder.operators.pairwise import summed_spots
+from strayfinder.operators.pairwise import judged_spots
 from strayfinder.operators.refitting import first_points, lloyd_iterations
 from strayfinder.operators.scaling import measure_bounds, minmax_normalize, scaled_names
 from strayfinder.operators.thresholds import calibrate, score_points, with_threshold
-from strayfinder.operators.tiling import outliers_at, spot_stats
+from strayfinder.operators.tiling import outliers_at
 from strayfinder.sources.tables import local_table
 
 DETECTORS = ("center", "pairwise")
@@ -137,12 +137,21 @@ def judge(points: DataFrame, model: Model | None, settings: Settings = Settings(
         outliers = score_points(points, model).where(is_outlier())
     else:
         assigned = kmeans_assign(points, model)
-        spots = summed_spots(assigned)
-        stats = spot_stats(spots, settings.n_sigma)
+        spots, stats = judged_spots(assigned, settings.n_sigma)
         model, outliers = model.with_baseline(stats), outliers_at(spots, assigned, stats)
     return Detection(model, outliers.select(*points.columns, "cluster_no", "score", "threshold"))
 
 
+def verdicts(points: DataFrame, model: Model | None) -> DataFrame:
+    """Every point's centre, ``score``, ``threshold`` and ``is_outlier`` by the model."""
+    added = ["cluster_no", "cx", "cy", "score", "threshold", "is_outlier"]
+    if model is None:
+        judged = _no_rows(points, f"{_VERDICT}, cx double, cy double, is_outlier boolean")
+    else:
+        judged = score_points(points, model).withColumn("is_outlier", is_outlier())
+    return judged.select(*points.columns, *added)
+
+
 def score_vectors(points: DataFrame, columns: Sequence[str], settings: Settings) -> DataFrame:
     """Run the centre detector on any number of finite coordinate ``columns``.
 

@@ -8,16 +8,18 @@ work grows almost linearly with a cluster's size.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from strayfinder.functions.constants import per_cluster
 from strayfinder.functions.moments import is_outlier
-from strayfinder.kernels.arrays import as_points
-from strayfinder.kernels.distance_sums import distance_sums, tile_exports
+from strayfinder.kernels.arrays import as_points, group_rows
+from strayfinder.kernels.distance_sums import MAX_ERROR, direct_sums, distance_sums, tile_exports
 from strayfinder.kernels.tiles import TileTree
 from strayfinder.model import DEFAULT_N_SIGMA, SCALED_AXES, Model
 from strayfinder.operators.assignment import center_distance, kmeans_assign
@@ -35,6 +37,9 @@ from strayfinder.sources.scratch import cached, materialize
 
 _SCORED_SPOT = "cluster_no int, x_norm double, y_norm double, weight long, score double"
 
+# So many spots at a time are sent to every task, to be summed term by term.
+_RECOUNTED_AT_ONCE = 4096
+
 Shortlist = Callable[[np.ndarray, np.ndarray], np.ndarray]
 
 
@@ -46,8 +51,7 @@ def pairwise_distance_sum(
     Each repeat adds its own term, and points with equal coordinates get equal scores.
     """
     assigned = kmeans_assign(points, model)
-    spots = summed_spots(assigned)
-    stats = spot_stats(spots, n_sigma)
+    spots, stats = judged_spots(assigned, n_sigma)
     scored = with_cluster_values(points_at(spots, assigned), stats, "n", "threshold")
     return scored.withColumn("n", F.col("n").cast("long"))
 
@@ -57,8 +61,8 @@ def pairwise_distance_outliers(
 ) -> DataFrame:
     """The points unusually far from the rest of their cluster, with ``score`` and ``threshold``."""
     assigned = kmeans_assign(points, model)
-    spots = summed_spots(assigned)
-    return outliers_at(spots, assigned, spot_stats(spots, n_sigma))
+    spots, stats = judged_spots(assigned, n_sigma)
+    return outliers_at(spots, assigned, stats)
 
 
 def detector_agreement(
@@ -66,8 +70,8 @@ def detector_agreement(
 ) -> DataFrame:
     """The points that either detector flags, with both scores and both verdicts."""
     assigned = kmeans_assign(points, model)
-    spots = summed_spots(assigned)
-    summed = with_cluster_values(spots, spot_stats(spots, n_sigma), "threshold").select(
+    spots, stats = judged_spots(assigned, n_sigma)
+    summed = with_cluster_values(spots, stats, "threshold").select(
         *SPOT, "weight", F.col("score").alias("pairwise_score"), is_outlier().alias("by_pairwise")
     )
     centered = center_distance(summed, model)
@@ -77,6 +81,50 @@ def detector_agreement(
     return points_at(judged.where(F.col("by_center") | F.col("by_pairwise")), assigned)
 
 
+def judged_spots(assigned: DataFrame, n_sigma: float) -> tuple[DataFrame, dict[int, Row]]:
+    """The :func:`summed_spots` and their clusters' statistics, safe to draw verdicts from.
+
+    Sums are trusted to ``MAX_ERROR`` and no further, however they were found. A cluster whose sums
+    all lie that close together counts as one of equal scores. A spot that lies that close to its
+    threshold is summed again, term by term.
+    """
+    spots = summed_spots(assigned)
+    stats = spot_stats(spots, n_sigma, 2 * MAX_ERROR)
+    margins = {no: 2 * MAX_ERROR * row.score_max for no, row in stats.items()}
+    at_risk = {
+        no: margin
+        for no, margin in margins.items()
+        if stats[no].score_max > max(stats[no].score_min + margin, stats[no].threshold - margin)
+    }
+    thresholds = per_cluster({no: stats[no].threshold for no in at_risk})
+    is_close = F.coalesce(F.abs(F.col("score") - thresholds) <= per_cluster(at_risk), F.lit(False))
+    n_passes = -(-spots.where(is_close).count() // _RECOUNTED_AT_ONCE)
+    if not n_passes:
+        return spots, stats
+    turn = F.pmod(F.xxhash64(*SPOT), F.lit(n_passes))
+    recounted = (_recount(spots.where(is_close & (turn == no)), spots) for no in range(n_passes))
+    spots = reduce(DataFrame.unionByName, recounted, spots.where(~is_close))
+    return spots, spot_stats(spots, n_sigma, 2 * MAX_ERROR)
+
+
+def _recount(few: DataFrame, spots: DataFrame) -> DataFrame:
+    """The ``few`` spots with their sums over their clusters, whose spots are not shuffled."""
+    targets = few.drop("score").toArrow()
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        points, sums = as_points(targets, SCALED_AXES), np.zeros(len(targets))
+        asking = dict(group_rows(targets["cluster_no"]))
+        for batch in batches:
+            weighted = as_points(batch, WEIGHTED)
+            for no, members in group_rows(batch["cluster_no"]):
+                sums[asking[no]] += direct_sums(points[:, asking[no]], weighted[:, members])
+        yield from targets.append_column("score", pa.array(sums)).to_batches()
+
+    members = spots.where(F.col("cluster_no").isin(targets["cluster_no"].unique().to_pylist()))
+    partial = members.mapInArrow(add_up, _SCORED_SPOT)
+    return materialize(partial.groupBy(*SPOT, "weight").agg(F.sum("score").alias("score")))
+
+
 def summed_spots(assigned: DataFrame, shortlist: Shortlist | None = None) -> DataFrame:
     """The distinct spots of assigned points with their summed ``score``, as a written table.
 

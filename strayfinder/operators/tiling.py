@@ -1,13 +1,14 @@
 """Spread points over tasks by position, so that nearby points meet and no task gets too many.
 
 Equal points first collapse into one *spot* with a ``weight``, which takes care of stuck values.
-Spots are then cut into rectangular tiles. Like Spark's range partitioning, the cuts come from a
-bounded sample; the sample decides only how even the tiles are, never a result.
+Spots are then cut into rectangular tiles. The tasks count the spots in boxes, and only the boxes
+that turn out crowded are halved, so no tile exceeds its bound whatever the size of the input.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,7 +18,6 @@ from pyspark.sql import functions as F
 
 from strayfinder.functions.constants import per_cluster
 from strayfinder.functions.moments import is_outlier, score_moments, sigma_threshold
-from strayfinder.functions.numeric import unit_hash
 from strayfinder.kernels.arrays import as_points
 from strayfinder.kernels.tiles import Box, TileTree
 from strayfinder.model import MAX_CENTERS, SCALED_AXES
@@ -32,9 +32,13 @@ WEIGHTED = (*SCALED_AXES, "weight")
 MIN_TILE_SPOTS = 25_000
 MAX_TILE_SPOTS = 500_000
 
-# Beyond the input size that these two allow, tiles grow instead of the sample.
-_SAMPLES_PER_TILE = 64
-_MAX_SAMPLE = 8_000_000
+# The share of a tile's spots that may go uncounted, because a task had too few there to report.
+_UNREPORTED = 1 / 8
+_SPOTS_AT_ONCE = 200_000
+# Up to so many tiles, a task has enough spots in every crowded box to follow it all the way down in
+# one pass. Beyond, it would follow single spots, so each pass goes only a few halvings further.
+ONE_PASS_TILES = 1000
+_ALL_HALVINGS, _FEW_HALVINGS = 60, 8
 
 
 @dataclass(frozen=True)
@@ -76,26 +80,62 @@ def plan_tiles(spots: DataFrame, group: Column) -> Tiling:
     total = sum(row[1] for row in groups)
     cores = spots.sparkSession.sparkContext.defaultParallelism
     tile_spots = min(max(total / (2 * cores), MIN_TILE_SPOTS), MAX_TILE_SPOTS)
-    tile_spots = max(tile_spots, total * _SAMPLES_PER_TILE / _MAX_SAMPLE)
-
-    samples = {}
-    if crowded := [row[0] for row in groups if row[1] > tile_spots]:
-        chance = _SAMPLES_PER_TILE / tile_spots
-        is_drawn = group.isin(crowded) & (unit_hash(SCALED_AXES, 0) < chance)
-        drawn = spots.where(is_drawn).select(group.alias("group"), *SCALED_AXES).toArrow()
-        owners, points = np.asarray(drawn["group"]), as_points(drawn, SCALED_AXES)
-        samples = {owner: points[:, owners == owner] for owner in crowded}
+
     extents = {row[0]: Box(row[2:4], row[4:6]) for row in groups}
-    tree = TileTree.build(extents, samples, _SAMPLES_PER_TILE)
+    capacity = math.floor(tile_spots * (1 - _UNREPORTED))
+    halvings = _ALL_HALVINGS if total <= ONE_PASS_TILES * tile_spots else _FEW_HALVINGS
+    crowded, unexplored = set(), {(row[0], 1) for row in groups if row[1] > tile_spots}
+    tree, names = TileTree.build(extents, crowded, capacity)
+    while unexplored:
+        nodes = np.flatnonzero([name in unexplored for name in names])
+        min_share = _UNREPORTED * tile_spots / total
+        in_question = spots.where(group.isin(list({owner for owner, _ in unexplored})))
+        counts = _count_boxes(in_question, group, tree, nodes, halvings, min_share)
+        unexplored = set()
+        for node, path, _ in counts.where(F.col("n") > capacity).collect():
+            (owner, above), depth = names[node], path.bit_length() - 1
+            name = owner, ((above - 1) << depth) + path
+            (unexplored if depth == halvings else crowded).add(name)
+        tree, names = TileTree.build(extents, crowded, capacity)
     n_tasks = min(2 * len(tree.leaves), max(cores, math.ceil(3 * total / tile_spots)))
     return Tiling(tree, group, max(n_tasks, 1))
 
 
-def spot_stats(spots: DataFrame, n_sigma: float) -> dict[int, Row]:
-    """Each cluster's score statistics and ``threshold``, counting every spot by its weight."""
+def _count_boxes(
+    spots: DataFrame, group: Column, tree: TileTree, nodes: np.ndarray, depth: int, min_share: float
+) -> DataFrame:
+    """:meth:`TileTree.count_below`, added up over all spots, as ``node``, ``path`` and ``n``."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while held := _take_rows(batches, _SPOTS_AT_ONCE):
+            rows = pa.concat_batches(held)
+            groups, points = np.asarray(rows["group"]), as_points(rows, SCALED_AXES)
+            counts = tree.count_below(nodes, groups, points, depth, min_share * len(rows))
+            yield pa.record_batch(list(counts), ["node", "path", "n"])
+
+    rows = spots.select(group.alias("group"), *SCALED_AXES)
+    partial = rows.mapInArrow(count, "node long, path long, n long")
+    return partial.groupBy("node", "path").agg(F.sum("n").alias("n"))
+
+
+def _take_rows(batches: Iterator[pa.RecordBatch], count: int) -> list[pa.RecordBatch]:
+    held = []
+    while count > 0 and (batch := next(batches, None)) is not None:
+        held.append(batch)
+        count -= len(batch)
+    return held
+
+
+def spot_stats(spots: DataFrame, n_sigma: float, precision: float = 0.0) -> dict[int, Row]:
+    """Each cluster's score statistics and ``threshold``, counting every spot by its weight.
+
+    Scores that all lie within the share ``precision`` of the highest count as equal.
+    """
     by_weight = spots.groupBy("cluster_no", "weight").agg(*score_moments())
     merged = merge_stats(by_weight.withColumn("n", F.col("n") * F.col("weight")), ["cluster_no"])
-    return by_cluster(merged.withColumn("threshold", sigma_threshold(n_sigma)))
+    are_equal = F.col("score_min") >= F.col("score_max") * (1 - precision)
+    threshold = F.when(are_equal, F.col("score_max")).otherwise(sigma_threshold(n_sigma))
+    return by_cluster(merged.withColumn("threshold", threshold))
 
 
 def points_at(spots: DataFrame, assigned: DataFrame) -> DataFrame:

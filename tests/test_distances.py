@@ -14,8 +14,14 @@ from strayfinder.operators import condensing, joins, tiling
 from strayfinder.operators.assignment import kmeans_assign
 from strayfinder.operators.medoids import TIE, cluster_medoids
 from strayfinder.operators.neighbors import neighbor_spots
-from strayfinder.operators.pairwise import detector_agreement, pairwise_distance_sum
+from strayfinder.operators.pairwise import (
+    detector_agreement,
+    pairwise_distance_outliers,
+    pairwise_distance_sum,
+)
 from strayfinder.plans import distances, distances_sql
+from strayfinder.sources.scratch import cached
+from tests import odd_tables
 from tests.helpers import UNIT, in_order, point_frame, run_sql, squares, thresholds_of
 
 TWO_CLUSTERS = Model("m", UNIT, [[0.3, 0.5], [1.3, 0.5]])
@@ -104,11 +110,48 @@ def test_too_few_neighbours_are_all_summed(spark, points, scores):
 
 
 @pytest.mark.usefixtures("small_tiles")
-@pytest.mark.parametrize("shape", ["tight spot and strays", "stuck value"])
-def test_no_tile_gets_a_hot_cluster_whole(spark, shape):
+@pytest.mark.parametrize("shape", ["tight spot and strays", "stuck value", "line"])
+@pytest.mark.parametrize("one_pass_tiles", [1000, 1], ids=["in one pass", "in several"])
+def test_no_tile_exceeds_its_bound(spark, monkeypatch, shape, one_pass_tiles):
+    monkeypatch.setattr(tiling, "ONE_PASS_TILES", one_pass_tiles)
     spots = tiling.distinct_spots(kmeans_assign(point_frame(spark, SHAPES[shape]), TWO_CLUSTERS))
-    tiles = tiling.plan_tiles(spots, F.col("cluster_no")).place(spots)
-    assert tiles.groupBy("tile").count().agg(F.max("count")).first()[0] <= 2 * tiling.MAX_TILE_SPOTS
+    with cached(spots) as spots:
+        tiles = tiling.plan_tiles(spots, F.col("cluster_no")).place(spots)
+        sizes = in_order(tiles, "tile").tile.value_counts()
+    assert tiling.MAX_TILE_SPOTS / 8 < sizes.mean() and sizes.max() <= tiling.MAX_TILE_SPOTS
+
+
+def even_ring(size: int) -> np.ndarray:
+    angles = np.arange(size) * 2 * np.pi / size
+    return 0.1 * np.column_stack([np.cos(angles), np.sin(angles)])
+
+
+@pytest.mark.parametrize("tile_spots", [25_000, 1500], ids=["in one tile", "in many"])
+def test_rings_of_equal_scores_flag_nothing_at_any_size(spark, monkeypatch, tmp_path, tile_spots):
+    monkeypatch.setattr(tiling, "MAX_TILE_SPOTS", tile_spots)
+    middles = {4000: (0.25, 0.25), 4001: (0.75, 0.25), 6000: (0.25, 0.75), 20_000: (0.75, 0.75)}
+    rings = np.vstack([even_ring(size) + middle for size, middle in middles.items()]) * (128, 1024)
+    points = [(no, 1, None, x, y) for no, (x, y) in enumerate(rings.tolist())]
+    data_dir = odd_tables.write(tmp_path, odd_tables.catalog() | {"points": points})
+    assert distances.pairwise_distance_outliers(spark, data_dir).collect() == []
+    assert distances.detector_agreement(spark, data_dir).collect() == []
+
+
+@pytest.mark.parametrize("side", [-1, 1], ids=["just below", "just above"])
+def test_a_point_at_the_threshold_is_judged_as_by_brute_force(spark, monkeypatch, side):
+    monkeypatch.setattr(tiling, "MAX_TILE_SPOTS", 1500)
+    others = np.random.default_rng(0).random((4100, 2))
+    among_others = np.sqrt(squares(others, others)).sum(axis=1)
+    x, step = 1.5, 0.5
+    for _ in range(55):
+        to_others = np.hypot(*(others - (x, 0.5)).T)
+        sums = np.append(among_others + to_others, to_others.sum())
+        excess = sums[-1] / (sums.mean() + 4 * sums.std()) - 1
+        x, step = x - np.sign(excess - side * 3e-12) * step, step / 2
+    points = point_frame(spark, np.vstack([others, (x, 0.5)]))
+    flagged = pairwise_distance_outliers(points, Model("m", UNIT, [[0.5, 0.5]])).collect()
+    assert [row.point_id for row in flagged] == [len(others)] * (side > 0)
+    assert all(row.score == pytest.approx(sums[-1], rel=1e-14) for row in flagged)
 
 
 def test_both_detectors_weigh_a_repeated_point(spark):

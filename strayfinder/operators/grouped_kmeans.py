@@ -1,27 +1,31 @@
 """A separate scaling, model and threshold for every group, for any number of groups of any size.
 
-The models live in a table, never in one process. A small group is fitted whole in one task. A
-large one gets only its starting centres from a bounded sample, and is then fitted by aggregations
-over all its points.
+Small groups are shuffled once, and a task fits and scores many of them whole. The rows of large
+groups stay where they are, in a cache. Those start from a bounded sample and are then fitted by
+aggregations over all their points, with their models in a table and never in one process.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from functools import reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from strayfinder.functions.moments import is_outlier, score_moments, sigma_threshold
+from strayfinder.functions.moments import is_outlier, score_moments, sigma_threshold, threshold_of
 from strayfinder.functions.numeric import squared_distance, unit_hash
 from strayfinder.kernels.arrays import as_points
-from strayfinder.kernels.kmeans import starting_centers
+from strayfinder.kernels.kmeans import center_scores, starting_centers
 from strayfinder.model import AXES, CENTER_AXES, DEFAULT_MAX_ITER, DEFAULT_N_SIGMA, SCALED_AXES
 from strayfinder.operators.joins import Summary
-from strayfinder.operators.kmeans import TOLERANCE
-from strayfinder.sources.scratch import materialize
+from strayfinder.operators.kmeans import TOLERANCE, sample_rounds
+from strayfinder.sources.scratch import cached, materialize
 
 # Groups up to this size are fitted whole; larger ones start from a sample of up to twice as many.
 TASK_ROWS = 20_000
@@ -30,6 +34,10 @@ TASK_ROWS = 20_000
 MAX_GROUP_CENTERS = 16
 
 _BOUNDS = ["_x_min", "_x_max", "_y_min", "_y_max"]
+_VERDICT = (
+    "x_norm double, y_norm double, cluster_no int, cx double, cy double, "
+    "score double, threshold double"
+)
 
 
 def per_group_outliers(
@@ -48,23 +56,86 @@ def per_group_outliers(
     """
     if not 1 <= k <= MAX_GROUP_CENTERS:
         raise ValueError(f"k must be from 1 to {MAX_GROUP_CENTERS}, not {k}")
-    moving = Summary(materialize(_starts(points, key, id_column, k, max_iter, seed)), [key], "_n")
+    figures = {"min": F.min, "max": F.max, "mean": F.avg, "stddev": F.stddev_pop}
+    profile = [
+        figure(axis).alias(f"_{axis}_{name}") for axis in AXES for name, figure in figures.items()
+    ]
+    groups = points.groupBy(key).agg(F.count("*").alias("_n"), *profile)
+    large = Summary(materialize(groups.where(F.col("_n") > TASK_ROWS)), [key], "_n")
+    if large.is_empty:
+        judged = _judge_whole(points, key, k, max_iter, n_sigma, seed)
+        return judged.withColumn("is_outlier", is_outlier())
+
+    with cached(large.attach(points).select(key, id_column, *AXES)) as rows:
+        starts = _starts(large.attach(rows), key, id_column, k, sample_rounds(max_iter), seed)
+        models = _iterate(rows, starts, key, k, max_iter - sample_rounds(max_iter), n_sigma)
+    return (
+        _assign(Summary(models, [key], "_n").attach(points), k)
+        .withColumn("threshold", F.col("_thresholds")[F.col("cluster_no")])
+        .drop("_n", *_BOUNDS, "_centers", "_thresholds")
+        .unionByName(_judge_whole(large.without(points), key, k, max_iter, n_sigma, seed))
+        .withColumn("is_outlier", is_outlier())
+    )
+
+
+def _judge_whole(
+    points: DataFrame, key: str, k: int, max_iter: int, n_sigma: float, seed: int
+) -> DataFrame:
+    """Add the ``_VERDICT`` to the rows of groups that each fit in a task."""
+    schema = StructType([*points.schema, *StructType.fromDDL(_VERDICT)])
+
+    def judge(rows: pa.RecordBatch, ends: list[int]) -> pa.RecordBatch:
+        values = as_points(rows, AXES)
+        each = [values[:, start:end] for start, end in pairwise([0, *ends])]
+        x, y, no, *rest = np.hstack([_verdict(own, k, max_iter, n_sigma, seed) for own in each])
+        columns = [*rows[: ends[-1]].columns, x, y, no.astype(np.int32), *rest]
+        return pa.record_batch(columns, schema.names)
+
+    def judge_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unfinished = []
+        for batch in batches:
+            rows = pa.concat_batches([*unfinished, batch])
+            ends = pc.run_end_encode(rows[key]).run_ends.to_pylist()[:-1]
+            if ends:
+                yield judge(rows, ends)
+            unfinished = [rows[max(ends, default=0) :]]
+        yield from (judge(rows, [len(rows)]) for rows in unfinished)
+
+    return points.repartition(key).sortWithinPartitions(key, *AXES).mapInArrow(judge_all, schema)
+
+
+def _verdict(values: np.ndarray, k: int, max_iter: int, n_sigma: float, seed: int) -> np.ndarray:
+    """The whole detection on one group, with a row for each column of ``_VERDICT``."""
+    above = values / 2 - values.min(axis=1, keepdims=True) / 2
+    span = above.max(axis=1, keepdims=True)
+    scaled = above / np.where(span > 0, span, 1.0)
+    weights, rng = np.ones(values.shape[1]), np.random.default_rng(seed)
+    centers, _ = starting_centers(scaled, weights, k, max_iter, rng)
+    labels, scores = center_scores(scaled, centers)
+    while not (sizes := np.bincount(labels, minlength=len(centers))).all() and scores.any():
+        centers[sizes.argmin()] = scaled[:, scores.argmax()]
+        labels, scores = center_scores(scaled, centers)
+    thresholds = np.empty(len(scores))
+    for no in np.flatnonzero(sizes):
+        thresholds[labels == no] = threshold_of(scores[labels == no], n_sigma)
+    return np.vstack([scaled, labels, centers[labels].T, scores, thresholds])
+
+
+def _iterate(
+    rows: DataFrame, starts: DataFrame, key: str, k: int, rounds: int, n_sigma: float
+) -> DataFrame:
+    """Move each group's centres until they settle. Returns them with their ``_thresholds``."""
+    moving = Summary(materialize(starts), [key], "_n")
     group, settled = [key, "_n", *_BOUNDS], []
-    for iteration in range(max_iter + 1):
-        measured = materialize(_measure(_assign(moving.attach(points), k), key, k, n_sigma))
-        is_done = F.col("_has_converged") | F.lit(iteration == max_iter)
+    for iteration in range(rounds + 1):
+        measured = materialize(_measure(_assign(moving.attach(rows), k), key, k, n_sigma))
+        is_done = F.col("_has_converged") | F.lit(iteration == rounds)
         settled.append(measured.where(is_done).select(*group, "_centers", "_thresholds"))
         following = measured.where(~is_done).select(*group, F.col("_next").alias("_centers"))
         moving = Summary(following, [key], "_n")
         if moving.is_empty:
             break
-    models = Summary(reduce(DataFrame.unionByName, settled), [key], "_n")
-    return (
-        _assign(models.attach(points), k)
-        .withColumn("threshold", F.col("_thresholds")[F.col("cluster_no")])
-        .withColumn("is_outlier", is_outlier())
-        .drop("_n", *_BOUNDS, "_centers", "_thresholds")
-    )
+    return reduce(DataFrame.unionByName, settled)
 
 
 def _scale(value: Column, axis: str) -> Column:
@@ -78,23 +149,15 @@ def _normalize(rows: DataFrame) -> DataFrame:
     return rows.withColumns(dict(zip(SCALED_AXES, scaled)))
 
 
-def _starts(
-    points: DataFrame, key: str, id_column: str, k: int, max_iter: int, seed: int
-) -> DataFrame:
-    """Each group's size, bounds and first centres."""
-    figures = {"min": F.min, "max": F.max, "mean": F.avg, "stddev": F.stddev_pop}
-    profile = [
-        figure(axis).alias(f"_{axis}_{name}") for axis in AXES for name, figure in figures.items()
-    ]
-    groups = materialize(points.groupBy(key).agg(F.count("*").alias("_n"), *profile))
-
+def _starts(rows: DataFrame, key: str, id_column: str, k: int, rounds: int, seed: int) -> DataFrame:
+    """Each group's size, bounds and first centres, from rows that carry their group's profile."""
     # Points far from their group's mean are likelier to be drawn, so rare strays are not missed.
     mean = [_scale(F.col(f"_{axis}_mean"), axis) for axis in AXES]
     spread = [_scale(F.col(f"_{axis}_min") + F.col(f"_{axis}_stddev"), axis) ** 2 for axis in AXES]
     remoteness = F.try_divide(squared_distance(SCALED_AXES, mean), spread[0] + spread[1])
     importance = 1 + F.coalesce(F.nanvl(remoteness, F.lit(0.0)), F.lit(0.0))
     sample = (
-        _normalize(Summary(groups, [key], "_n").attach(points))
+        _normalize(rows)
         .withColumn("chance", F.least(TASK_ROWS * importance / F.col("_n"), F.lit(1.0)))
         .where(unit_hash([id_column], seed) < F.col("chance"))
         .select(key, "_n", *_BOUNDS, *SCALED_AXES, "chance")
@@ -105,7 +168,7 @@ def _starts(
         rows = as_points(drawn, [*SCALED_AXES, "chance"])
         rows = rows.take(np.lexsort(rows), axis=1)
         rng = np.random.default_rng(seed)
-        centers, _ = starting_centers(rows[:2], 1 / rows[2], k, max_iter, rng)
+        centers, _ = starting_centers(rows[:2], 1 / rows[2], k, rounds, rng)
         listed = [dict(zip(CENTER_AXES, center)) for center in centers.tolist()]
         return drawn.select(carried).slice(0, 1).append_column("_centers", pa.array([listed]))
 

@@ -45,6 +45,14 @@ class Summary:
         ordinary = self._join(self._join(rows, hot, "left_anti"), self.table)
         return ordinary.unionByName(self._join(rows, hot))
 
+    def without(self, rows: DataFrame) -> DataFrame:
+        """The rows of the groups that the summary does not have."""
+        if self._is_small:
+            return self._join(rows, F.broadcast(self.table), "left_anti")
+        if self._hot is not None:
+            rows = self._join(rows, F.broadcast(self._hot), "left_anti")
+        return self._join(rows, self.table, "left_anti")
+
     def _join(self, rows: DataFrame, groups: DataFrame, how: str = "inner") -> DataFrame:
         aliases = {key: f"_group_{key}" for key in self._keys}
         same = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]

@@ -1,8 +1,9 @@
 """Distributed k-means on scaled points of any dimension.
 
 Every iteration is one pass over all points that returns a few sums per centre. What keeps the
-passes few is the start: centres come from a bounded, importance-weighted sample, and are accepted
-only once a full pass confirms the cost that the sample promised. Several fits can share passes.
+passes few is the start: centres are picked and take their first rounds on a bounded, weighted
+sample, and are accepted only once a full pass confirms the cost that the sample promised. Rounds on
+the sample and on all points share one budget. Several fits can share passes.
 """
 
 from __future__ import annotations
@@ -18,7 +19,8 @@ from pyspark import TaskContext
 from pyspark.ml.clustering import KMeans
 from pyspark.sql import DataFrame
 
-from strayfinder.kernels.arrays import as_points
+from strayfinder.functions.moments import MOMENTS
+from strayfinder.kernels.arrays import as_points, group_rows
 from strayfinder.kernels.kmeans import (
     center_scores,
     cluster_sums,
@@ -127,14 +129,23 @@ class TrainingSet:
 
         return self._blocks.mapInArrow(unpack, schema)
 
-    def scores(self, centers: np.ndarray) -> DataFrame:
-        """Every point's nearest centre, by position, as ``cluster_no`` with its ``score``."""
+    def score_moments(self, centers: np.ndarray) -> DataFrame:
+        """For each partition and ``cluster_no``, by position, the ``MOMENTS`` of its distances."""
 
-        def score(blocks: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
-            for points in blocks:
-                yield pa.record_batch(list(center_scores(points, centers)), ["cluster_no", "score"])
+        def describe(blocks: Iterator[np.ndarray]) -> Iterator[pa.RecordBatch]:
+            scored = [center_scores(points, centers) for points in blocks]
+            if not scored:
+                return
+            labels, scores = map(np.concatenate, zip(*scored))
+            rows = []
+            for no, members in group_rows(labels):
+                low, high = scores[members].min(), scores[members].max()
+                above = scores[members] - low
+                rows.append((no, len(members), low + above.mean(), above.std(), low, high))
+            yield pa.record_batch(list(map(np.array, zip(*rows))), ["cluster_no", *MOMENTS])
 
-        return self.map_points(score, "cluster_no int, score double")
+        figures = (f"{name} double" for name in MOMENTS[1:])
+        return self.map_points(describe, ", ".join(["cluster_no long, n long", *figures]))
 
     def measure(self, centers: np.ndarray, limits: np.ndarray | None = None) -> Clustering:
         """Assign every point to its nearest centre, the first of equals, and sum up.
@@ -229,8 +240,8 @@ def kmeans_fit_each(
     if solver == "mllib":
         found = {fit: _mllib_centers(training, k, max_iter, seed + fit) for fit, k in enumerate(ks)}
         return list(training.measure_each(found).values())
-    fits = _confirmed_starts(training, ks, seed)
-    for _ in range(max_iter):
+    fits = _confirmed_starts(training, ks, sample_rounds(max_iter), seed)
+    for _ in range(max_iter - sample_rounds(max_iter)):
         moving = {no: fit.means for no, fit in fits.items() if fit.saving > TOLERANCE * fit.cost}
         if not moving:
             break
@@ -238,6 +249,11 @@ def kmeans_fit_each(
     return list(fits.values())
 
 
+def sample_rounds(max_iter: int) -> int:
+    """How many of a fit's rounds may be spent on its sample. The rest are kept for all points."""
+    return max_iter * 3 // 5
+
+
 def _mllib_centers(training: TrainingSet, k: int, max_iter: int, seed: int) -> np.ndarray:
     if k == 1:
         return training.whole.centers
@@ -247,12 +263,14 @@ def _mllib_centers(training: TrainingSet, k: int, max_iter: int, seed: int) -> n
     return np.array(estimator.fit(features).clusterCenters())
 
 
-def _confirmed_starts(training: TrainingSet, ks: Sequence[int], seed: int) -> dict[int, Clustering]:
+def _confirmed_starts(
+    training: TrainingSet, ks: Sequence[int], rounds: int, seed: int
+) -> dict[int, Clustering]:
     """Draw starts until all points bear them out. Each draw favours what the last one missed."""
     fits = dict.fromkeys(range(len(ks)), training.whole)
     doubtful = dict(fits)
     for draw in range(1, _MAX_DRAWS + max(ks)):
-        starts = _draw_starts(training, doubtful, ks, [seed, draw])
+        starts = _draw_starts(training, doubtful, ks, rounds, [seed, draw])
         measured = training.measure_each({no: centers for no, (centers, _) in starts.items()})
         doubtful = {}
         for no, fit in measured.items():
@@ -267,7 +285,11 @@ def _confirmed_starts(training: TrainingSet, ks: Sequence[int], seed: int) -> di
 
 
 def _draw_starts(
-    training: TrainingSet, guides: Mapping[int, Clustering], ks: Sequence[int], seeds: list[int]
+    training: TrainingSet,
+    guides: Mapping[int, Clustering],
+    ks: Sequence[int],
+    rounds: int,
+    seeds: list[int],
 ) -> dict[int, tuple[np.ndarray, float]]:
     """For each fit, starting centres from a sample and the cost that the sample promises.
 
@@ -292,7 +314,7 @@ def _draw_starts(
         # Rows leave a shuffle in any order; sorting them keeps a seed's result the same.
         weighted = weighted.take(np.lexsort(weighted), axis=1)
         rng = np.random.default_rng([*seeds, 1, no])
-        centers, cost = starting_centers(weighted[:-1], weighted[-1], ks[no], DEFAULT_MAX_ITER, rng)
+        centers, cost = starting_centers(weighted[:-1], weighted[-1], ks[no], rounds, rng)
         return pa.table({"fit": [no], "centers": [centers.tolist()], "cost": [cost]})
 
     schema = ", ".join(["fit long, weight double", *(f"{column} double" for column in columns)])

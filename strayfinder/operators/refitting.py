@@ -6,13 +6,15 @@ import hashlib
 from collections.abc import Iterator, Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from strayfinder.functions.moments import sigma_threshold
 from strayfinder.model import DEFAULT_MAX_ITER, DEFAULT_N_SIGMA, SCALED_AXES, Model
 from strayfinder.operators.kmeans import Clustering, TrainingSet, training_set
 from strayfinder.operators.scaling import minmax_normalize
-from strayfinder.operators.thresholds import by_cluster, cluster_score_stats
+from strayfinder.operators.thresholds import by_cluster, merge_stats
 from strayfinder.sources.files import Journal
 from strayfinder.sources.tables import local_table
 
@@ -67,7 +69,8 @@ def kmeans_without_outliers(
     with training_set(minmax_normalize(points, model.bounds)) as training:
         for _ in range(iterations):
             sizes[:], limits = 0, np.zeros(model.k)
-            stats = cluster_score_stats(training.scores(centers), n_sigma=n_sigma)
+            moments = merge_stats(training.score_moments(centers), ["cluster_no"])
+            stats = moments.withColumn("threshold", sigma_threshold(n_sigma))
             for position, row in by_cluster(stats).items():
                 sizes[position], limits[position] = row.n, row.threshold
             step = training.measure(centers, limits)
@@ -79,7 +82,12 @@ def kmeans_without_outliers(
 
 def _journal(training: TrainingSet, start: np.ndarray, progress: str) -> Journal:
     """The record of the fit of exactly these points from this start, whatever their order."""
-    digest = F.xxhash64(*training.rows.columns)
-    content = training.rows.agg(F.count("*"), F.bit_xor(digest), F.sum(F.shiftright(digest, 48)))
+    axes = training.rows.columns
+    rows = training.map_points(
+        lambda blocks: (pa.record_batch(list(points), axes) for points in blocks),
+        ", ".join(f"{axis} double" for axis in axes),
+    )
+    digest = F.xxhash64(*axes)
+    content = rows.agg(F.count("*"), F.bit_xor(digest), F.sum(F.shiftright(digest, 48)))
     fingerprint = hashlib.sha256(repr((tuple(content.collect()[0]), start.tolist())).encode())
     return Journal(training.rows.sparkSession, f"{progress}/{fingerprint.hexdigest()[:24]}")

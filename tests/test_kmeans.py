@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from strayfinder.operators import grouped_kmeans, kmeans
+from strayfinder.operators import grouped_kmeans, joins, kmeans
 from strayfinder.operators.farthest_first import farthest_first_centers
 from strayfinder.operators.kmeans import TrainingSet, kmeans_fit, training_set
 from strayfinder.operators.refitting import lloyd_iterations
@@ -123,8 +123,32 @@ def test_a_stopped_fit_resumes_only_on_the_same_points(spark, tmp_path, monkeypa
     assert run(BLOBS[1:], 4, None, str(tmp_path))[1] == 6
 
 
-def test_groups_too_large_for_a_task_are_fitted_on_all_their_points(spark, monkeypatch):
+def test_rounds_on_the_sample_count_towards_the_limit(spark):
+    with training(spark, np.random.default_rng(1).random((3000, 2))) as rows:
+        unmoved, once, settled = (kmeans_fit(rows, 20, max_iter) for max_iter in (0, 1, 50))
+    np.testing.assert_allclose(once.centers, unmoved.means)
+    assert unmoved.cost > once.cost > settled.cost
+
+
+@pytest.mark.parametrize("task_rows", [200, 20_000], ids=["a large group", "a small group"])
+def test_a_group_gets_no_more_rounds_than_the_limit(spark, monkeypatch, task_rows):
+    monkeypatch.setattr(grouped_kmeans, "TASK_ROWS", task_rows)
+    points = np.random.default_rng(1).random((2000, 2))
+    keyed = point_frame(spark, points).withColumn("key", F.lit("only"))
+
+    def centers(max_iter):
+        judged = grouped_kmeans.per_group_outliers(keyed, "key", "point_id", max_iter=max_iter)
+        return in_order(judged, "point_id").groupby("cluster_no")[["cx", "cy"]].first().to_numpy()
+
+    np.testing.assert_allclose(centers(1), lloyd_step(rescale(points), centers(0)))
+
+
+@pytest.mark.parametrize("broadcast_bytes", [joins.BROADCAST_BYTES, 1])
+def test_groups_too_large_for_a_task_are_fitted_on_all_their_points(
+    spark, monkeypatch, broadcast_bytes
+):
     monkeypatch.setattr(grouped_kmeans, "TASK_ROWS", 200)
+    monkeypatch.setattr(joins, "BROADCAST_BYTES", broadcast_bytes)
     hidden = np.vstack([np.zeros((2994, 2)), RNG.random((5, 2)) * 1e-6, [(1, 1)]])
     groups = [BLOBS[:3000] * (7, 1000), hidden, np.full((3000, 2), 4.0), RNG.random((3, 2))]
     points = point_frame(spark, np.vstack(groups))

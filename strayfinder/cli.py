@@ -9,14 +9,14 @@ from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from strayfinder.jobs import audit, detect, ingest, publishing, scoring, sweep, training
+from strayfinder.jobs import audit, detect, ingest, publishing, report, scoring, sweep, training
 from strayfinder.model import SWEEP_KS
 from strayfinder.operators.detection import DETECTORS, Settings
 from strayfinder.operators.kmeans import SOLVERS
 from strayfinder.operators.scaling import finite_points
 from strayfinder.sources.models import load_model, load_models
 from strayfinder.sources.store import Store
-from strayfinder.sources.text import read_lines
+from strayfinder.sources.text import read_lines, write_outliers
 from strayfinder.streaming import alerts, learning, monitoring
 from strayfinder.streaming.feed import Feed, await_all
 from strayfinder.streaming.ingest import start_line_ingest
@@ -40,14 +40,25 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = builder.config("spark.ui.enabled", "false").getOrCreate()
     args.run(spark, args)
     version = Store(spark, args.output).latest()
-    for table in sorted(version.tables):
+    for table in sorted(name for name in version.tables if "/" not in name):
         print(f"{table}: {' '.join(version.paths(table)) or 'no rows'}")
 
 
 def _detect(spark: SparkSession, args: Namespace) -> None:
     """Find the outliers among the x,y lines of text files."""
     start = load_model(spark, args.start_from, args.model) if args.start_from else None
-    detect.detect_in_text(spark, args.input, args.output, _settings(args), args.fail, start)
+    found = detect.detect_in_text(spark, args.input, args.output, _settings(args), args.fail, start)
+    if args.lines_to:
+        write_outliers(found.outliers, args.lines_to)
+    if args.preview:
+        report.Report(Store(spark, args.output).read("points"), found).show()
+
+
+def _report(spark: SparkSession, args: Namespace) -> None:
+    """Write the outliers among the x,y lines of text files as plain text, into a new folder."""
+    written = report.report_outliers(spark, args.input, args.output, _settings(args), args.fail)
+    if args.preview:
+        written.show()
 
 
 def _audit(spark: SparkSession, args: Namespace) -> None:
@@ -108,7 +119,7 @@ def _merge(spark: SparkSession, args: Namespace) -> None:
 
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Run a streaming job on the Parquet files that arrive in a folder."""
-    feed, output = Feed(args.input, args.interval, args.max_files, args.horizon), args.output
+    feed, output = Feed(args.input, args.interval, args.max_files), args.output
     baseline = _baseline(spark, args)
     if args.job == "ingest":
         queries = [start_line_ingest(spark, feed, output)]
@@ -169,7 +180,8 @@ _OPTIONS = {
     },
     "--interval": {"help": "keep running, with a micro-batch this often, such as '1 minute'"},
     "--max-files": {"type": int, "help": "most files in a micro-batch"},
-    "--horizon": {"help": "forget message ids after this long, such as '1 day'"},
+    "--lines-to": {"metavar": "FOLDER", "help": "also write the (x,y) lines into this new folder"},
+    "--preview": {"action": "store_true", "help": "show some points and clusters of the fit"},
 }
 
 
@@ -189,8 +201,10 @@ def _parser() -> ArgumentParser:
 
     solving = ["--max-iter", "--seed", "--solver"]
     fitting = ["--k", "--runs", "--n-sigma", "--model", *solving]
-    feeding = ["--interval", "--max-files", "--horizon"]
-    add("detect", _detect, *fitting, "--detector", "--fail", "--start-from")
+    feeding = ["--interval", "--max-files"]
+    showing = ["--lines-to", "--preview"]
+    add("detect", _detect, *fitting, "--detector", "--fail", "--start-from", *showing)
+    add("report", _report, "--k", "--runs", "--n-sigma", *solving, "--fail", "--preview")
     add("audit", _audit)
     add("sweep", _sweep, "--ks", "--bins", *solving)
     add("ingest", _ingest)

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from strayfinder.operators.parsing import classify_malformed_lines, count_lines
+from strayfinder.operators.parsing import classify_malformed_lines
 from strayfinder.sources.store import Store
+from strayfinder.sources.tables import local_table
 from strayfinder.sources.text import read_lines
 
 
@@ -14,10 +15,13 @@ def audit_text(spark: SparkSession, input_path: str, output: str) -> DataFrame:
     """Write and return the table ``audit``.
 
     It has each malformed ``raw_line`` with its ``defect_case``, and one row with case 0 whose
-    ``total_lines`` counts every line.
+    ``total_lines`` counts every line. The text is read once for both.
     """
-    lines = read_lines(spark, input_path)
-    malformed = classify_malformed_lines(lines).select("defect_case", "raw_line")
-    total = count_lines(lines).toDF("total_lines").withColumn("defect_case", F.lit(0))
+    counted = Observation()
+    lines = read_lines(spark, input_path).observe(counted, F.count("*").alias("n"))
+    no_total = F.lit(None).cast("long").alias("total_lines")
+    malformed = classify_malformed_lines(lines).select("defect_case", "raw_line", no_total)
     with Store(spark, output).commit() as draft:
-        return draft.replace("audit", malformed.unionByName(total, allowMissingColumns=True))
+        schema = draft.replace("audit", malformed).schema
+        draft.append("audit", local_table(spark, [(0, None, counted.get["n"])], schema), "total")
+        return draft.read("audit")

@@ -18,7 +18,7 @@ from strayfinder.operators.scaling import (
     minmax_normalize,
     scaled_names,
 )
-from strayfinder.operators.summaries import outliers_by_cluster
+from strayfinder.operators.summaries import outlier_chunks_by_cluster, outliers_by_cluster
 from strayfinder.operators.thresholds import calibrate, score_points
 from strayfinder.operators.vectors import unpack_vectors, vector_defect
 from strayfinder.sources.store import Store
@@ -67,6 +67,13 @@ def publish_outlier_lists(rows: DataFrame, model: Model, output: str) -> DataFra
     return outliers_by_cluster(outliers)
 
 
+def publish_outlier_chunks(rows: DataFrame, model: Model, output: str) -> DataFrame:
+    """Write the ``outliers``, and write and return them as ``chunks`` of bounded length."""
+    with Store(rows.sparkSession, output).commit() as draft:
+        outliers = draft.replace("outliers", judge(finite_points(rows), model).outliers)
+        return draft.replace("chunks", outlier_chunks_by_cluster(outliers))
+
+
 def merge_outliers(rows: DataFrame, keys: Sequence[str], model: Model, output: str) -> DataFrame:
     """Bring the table ``outliers`` up to date with the rows, which ``keys`` identify.
 

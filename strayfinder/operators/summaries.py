@@ -16,9 +16,6 @@ from strayfinder.operators.assignment import attach_centers, kmeans_assign, kmea
 from strayfinder.operators.ranking import count_before
 from strayfinder.operators.thresholds import by_cluster
 
-# The longest list that one row may hold.
-MAX_LIST_LENGTH = 10_000_000
-
 
 def cluster_sizes(assigned: DataFrame) -> dict[int, int]:
     """The number of points in each non-empty cluster."""
@@ -33,23 +30,34 @@ def cluster_members(
     Returns ``cluster_no``, ``chunk_no`` from 0, the centre, the length ``n`` and the ``members``.
     Ids must be unique integers.
     """
-    points = assigned.select("cluster_no", id_column, *AXES)
+    chunks = attach_centers(_in_chunks(assigned, id_column, chunk_size, "members"), model)
+    return chunks.select("cluster_no", F.col("chunk_no").cast("int"), "cx", "cy", "n", "members")
+
+
+def outlier_chunks_by_cluster(
+    outliers: DataFrame, id_column: str = "point_id", chunk_size: int = 25
+) -> DataFrame:
+    """List each cluster's outliers by ascending id, ``chunk_size`` to a row, however many it has.
+
+    Returns ``cluster_no``, ``chunk_no`` from 0, the length ``n`` and the ``outliers``. Ids must be
+    unique integers.
+    """
+    return _in_chunks(outliers, id_column, chunk_size, "outliers")
+
+
+def _in_chunks(rows: DataFrame, id_column: str, chunk_size: int, name: str) -> DataFrame:
+    points = rows.select("cluster_no", id_column, *AXES)
     numbered = count_before(points, ["cluster_no"], id_column, F.lit(1))
-    chunk_no = F.expr(f"int(n_before div {chunk_size:d})").alias("chunk_no")
-    members = F.sort_array(F.collect_list(F.struct(id_column, *AXES))).alias("members")
-    chunks = attach_centers(numbered.groupBy("cluster_no", chunk_no).agg(members), model)
-    n = F.size("members").alias("n")
-    return chunks.select("cluster_no", "chunk_no", "cx", "cy", n, "members")
+    chunk_no = F.expr(f"n_before div {chunk_size:d}").alias("chunk_no")
+    listed = F.sort_array(F.collect_list(F.struct(id_column, *AXES))).alias(name)
+    return numbered.groupBy("cluster_no", chunk_no).agg(F.count("*").cast("int").alias("n"), listed)
 
 
 def outliers_by_cluster(outliers: DataFrame, id_column: str = "point_id") -> DataFrame:
     """One row per cluster that has outliers, with ``n_outliers`` and the list by ascending id.
 
-    Raises if a list would be too long for one row; :func:`cluster_members` has no such limit.
+    A row grows with its cluster. :func:`outlier_chunks_by_cluster` is the form for large data.
     """
-    longest = max(cluster_sizes(outliers).values(), default=0)
-    if longest > MAX_LIST_LENGTH:
-        raise ValueError(f"{longest} outliers in one cluster; use cluster_members, in chunks")
     listed = F.sort_array(F.collect_list(F.struct(id_column, *AXES))).alias("outliers")
     return outliers.groupBy("cluster_no").agg(F.count("*").alias("n_outliers"), listed)
 

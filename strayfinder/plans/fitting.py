@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from strayfinder.functions.properties import json_number
 from strayfinder.jobs.detect import detect_in_text
+from strayfinder.jobs.report import report_outliers
 from strayfinder.jobs.sweep import sweep_text
 from strayfinder.jobs.training import refit_model, train_model
 from strayfinder.model import AXES, CENTER_AXES, DEFAULT_K, SCALED_AXES
@@ -40,6 +41,12 @@ def detect_outliers_warm_start(spark: SparkSession, data_dir: str) -> DataFrame:
     return detect_in_text(spark, files, output, start=load_model(spark, data_dir)).outliers
 
 
+def detect_and_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main job as its user sees it: every point's verdict, and the outliers as plain text."""
+    files, output = text_files(spark, data_dir), fresh_folder(spark, "report")
+    return report_outliers(spark, files, output).verdicts()
+
+
 def event_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events whose value and JSON property ``k`` are unusual for their cluster."""
     coordinates = [F.col("value").alias("x"), json_number(F.col("props"), "k").alias("y")]

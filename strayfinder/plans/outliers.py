@@ -9,10 +9,16 @@ from pyspark.sql import functions as F
 
 from strayfinder.functions.moments import is_outlier
 from strayfinder.functions.times import utc_date
-from strayfinder.jobs.publishing import merge_outliers, publish_clean_points, publish_outlier_lists
+from strayfinder.jobs.publishing import (
+    merge_outliers,
+    publish_clean_points,
+    publish_outlier_chunks,
+    publish_outlier_lists,
+)
 from strayfinder.jobs.scoring import score_lines
 from strayfinder.model import AXES, SCALED_AXES
 from strayfinder.operators import evaluation, ranking, robust, sampling, summaries, thresholds
+from strayfinder.operators.density import emerging_groups
 from strayfinder.operators.scaling import finite_points
 from strayfinder.plans.inputs import new_points, scored_points, stored_points
 from strayfinder.sources import text
@@ -47,11 +53,21 @@ def outliers_by_cluster(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_outlier_lists(points, model, fresh_folder(spark, "outlier-lists"))
 
 
+def outlier_chunks_by_cluster(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each cluster's outliers in lists of 25, so that no row grows with its cluster."""
+    points, model = stored_points(spark, data_dir), load_model(spark, data_dir)
+    return publish_outlier_chunks(points, model, fresh_folder(spark, "outlier-chunks"))
+
+
 def flatten_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bare coordinates of the outliers, unnested from their per-cluster lists."""
-    model = load_model(spark, data_dir)
-    outliers = thresholds.center_distance_outliers(stored_points(spark, data_dir), model)
-    return summaries.flatten_outliers(summaries.cluster_members(outliers, model), "members")
+    """The bare coordinates of the outliers, unnested from their stored per-cluster chunks."""
+    return summaries.flatten_outliers(outlier_chunks_by_cluster(spark, data_dir))
+
+
+def emerging_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each newly arrived outlier, with its group and centre if many more lie densely around it."""
+    model = thresholds.calibrate(load_model(spark, data_dir), stored_points(spark, data_dir))
+    return emerging_groups(new_points(spark, data_dir), model, "message_id")
 
 
 def top_scores_per_cluster(spark: SparkSession, data_dir: str) -> DataFrame:

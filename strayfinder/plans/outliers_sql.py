@@ -50,6 +50,15 @@ SELECT cluster_no, count(*) AS n_outliers,
 FROM ({CENTER_DISTANCE_OUTLIERS}) GROUP BY cluster_no
 """
 
+OUTLIER_CHUNKS_BY_CLUSTER = f"""
+SELECT cluster_no, chunk_no, count(*)::INT AS n,
+    list(struct_pack(point_id, x, y) ORDER BY point_id) AS outliers
+FROM (
+    SELECT *, (row_number() OVER (PARTITION BY cluster_no ORDER BY point_id) - 1) // 25 AS chunk_no
+    FROM ({CENTER_DISTANCE_OUTLIERS}))
+GROUP BY cluster_no, chunk_no
+"""
+
 FLATTEN_OUTLIERS = f"SELECT x, y FROM ({CENTER_DISTANCE_OUTLIERS})"
 
 TOP_SCORES_PER_CLUSTER = f"""

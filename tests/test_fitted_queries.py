@@ -12,6 +12,7 @@ from tests.helpers import (
     assert_good_fit,
     cost_of,
     in_order,
+    lloyd_step,
     rescale,
     run_sql,
     scale_by,
@@ -72,6 +73,17 @@ def test_the_main_job_reports_every_centre_and_exactly_its_outliers(spark, data_
     )
 
 
+def test_the_report_judges_every_point_by_one_fit(spark, data_dir):
+    found = in_order(fitting.detect_and_report(spark, data_dir), "x", "y")
+    points = found[["x", "y"]].to_numpy()
+    assert points.tolist() == sorted(parsed(lines_sql.PARSE_POINTS, data_dir).tolist())
+    assert_good_fit(rescale(points), centers_of(found), 100)
+    labels, scores = assign(rescale(points), centers_of(found))
+    np.testing.assert_array_equal(found[["cluster_no", "score"]].T, [labels, scores])
+    np.testing.assert_allclose(found.threshold, thresholds_of(scores, labels))
+    np.testing.assert_array_equal(found.is_outlier, scores > thresholds_of(scores, labels))
+
+
 def test_the_sweep_fits_each_size_to_the_strict_points(spark, data_dir):
     found = in_order(fitting.kmeans_sweep(spark, data_dir), "k", "cluster_no")
     scaled = rescale(parsed(lines_sql.PARSE_POINTS_STRICT, data_dir))
@@ -94,12 +106,15 @@ def test_a_fit_to_the_stored_points_is_measured_on_all_of_them(spark, data_dir,
 
 def test_the_spark_ml_fit_is_measured_on_all_points(spark, data_dir):
     found = in_order(fitting.kmeans_fit_mllib(spark, data_dir), "cluster_no")
-    assert_sizes_and_costs(found, rescale(stored(data_dir)))
+    scaled = rescale(stored(data_dir))
+    assert len(found) == 100 and found.cost.sum() <= 1.5 * textbook_cost(scaled, 100)
+    assert_sizes_and_costs(found, scaled)
 
 
 def test_centres_come_in_both_units(spark, data_dir):
     found = in_order(fitting.kmeans_centers(spark, data_dir), "cluster_no")
     points = stored(data_dir)
+    assert_good_fit(rescale(points), centers_of(found), 100)
     expected = centers_of(found) * np.ptp(points, axis=0) + points.min(axis=0)
     np.testing.assert_allclose(found[["center_x", "center_y"]], expected)
 
@@ -130,7 +145,7 @@ def test_every_source_is_judged_by_its_own_model(spark, data_dir):
     found = in_order(fitting.per_source_outliers(spark, data_dir), "point_id")
     points = usable_points(data_dir)
     assert found.point_id.tolist() == points.point_id.tolist()
-    textbook = 0.0
+    textbook = after_another_round = 0.0
     for _, rows in found.groupby("source_id", dropna=False):
         scaled = rescale(points.loc[rows.index, ["x", "y"]].to_numpy())
         labels, scores = assign(scaled, centers_of(rows))
@@ -138,7 +153,8 @@ def test_every_source_is_judged_by_its_own_model(spark, data_dir):
         np.testing.assert_array_equal(rows[["cluster_no", "score"]].T, [labels, scores])
         np.testing.assert_array_equal(rows.is_outlier, scores > thresholds_of(scores, labels))
         textbook += textbook_cost(scaled, 5)
-    assert (found.score**2).sum() <= 1.25 * textbook
+        after_another_round += cost_of(scaled, lloyd_step(scaled, centers_of(rows)))
+    assert (found.score**2).sum() <= min(1.25 * textbook, after_another_round / 0.99)
 
 
 def test_vectors_are_judged_in_all_their_dimensions(spark, data_dir):

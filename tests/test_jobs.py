@@ -69,6 +69,22 @@ def test_the_command_line_says_where_the_outliers_are(text_file, output, capsys)
     assert sorted(line for file in files for line in file.read_text().splitlines()) == STRAYS
 
 
+def test_the_report_holds_just_the_lines_of_one_run(spark, text_file, output, capsys):
+    main(["report", text_file, output, "--k", "2", "--preview"])
+    shown = capsys.readouterr().out
+    assert shown.count("|\n") == 21 and shown.count("distances") == 2
+    with pytest.raises(FileExistsError):
+        main(["report", text_file, output])
+    assert sorted(line for (line,) in spark.read.text(output).collect()) == STRAYS
+    assert column(Store(spark, f"{output}/_tables"), "quarantine", "raw_line") == UNPARSABLE
+
+
+def test_the_detection_can_write_its_lines_to_a_named_folder(spark, text_file, output, tmp_path):
+    lines = str(tmp_path / "lines")
+    main(["detect", text_file, output, "--k", "2", "--lines-to", lines, "--preview"])
+    assert sorted(line for (line,) in spark.read.text(lines).collect()) == STRAYS
+
+
 def test_a_job_that_fails_on_a_line_publishes_nothing(spark, text_file, output):
     with pytest.raises(Exception, match="unparsable line: ,1,2"):
         main(["detect", text_file, output, "--fail"])

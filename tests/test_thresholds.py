@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from strayfinder.functions.moments import is_outlier
+from strayfinder.functions.moments import is_outlier, threshold_of
 from strayfinder.operators import joins, ranking, robust, summaries
 from strayfinder.operators.thresholds import (
     cluster_score_stats,
@@ -16,7 +16,7 @@ from strayfinder.operators.thresholds import (
     with_threshold,
 )
 from strayfinder.sources.tables import local_table
-from tests.helpers import assert_same_rows, in_order, point_frame
+from tests.helpers import assert_same_rows, in_order, point_frame, thresholds_of
 
 # Scores, their threshold and the flagged ones.
 CASES = {
@@ -43,6 +43,17 @@ def test_the_rule(spark, case):
     judged = with_threshold(score_frame(spark, [scores]))
     assert judged.first().threshold == pytest.approx(threshold, abs=1e-6)
     assert [row.score for row in judged.where(is_outlier()).collect()] == flagged
+    assert [score for score in scores if score > threshold_of(np.array(scores, float))] == flagged
+
+
+def test_a_huge_offset_hides_no_outlier_and_makes_none(spark):
+    jitter = np.random.default_rng(0).integers(0, 8, 5000) / 4
+    groups = [[0] * 1000 + [100], [*jitter, 3, 4], [0] * 16 + [17], [0.25] * 999]
+    rows = score_frame(spark, [np.add(group, 1.7e15) for group in groups])
+    found = in_order(sigma_filter(rows, ["cluster_no"], "score"), "cluster_no")
+    every = in_order(rows, "cluster_no")
+    expected = every.score[every.score > thresholds_of(every.score, every.cluster_no)]
+    assert (found.score - 1.7e15).tolist() == (expected - 1.7e15).tolist() == [100, 4]
 
 
 def test_equal_scores_have_exactly_no_spread_however_they_are_partitioned(spark):
@@ -103,8 +114,13 @@ def test_counting_earlier_rows_works_across_any_number_of_blocks(spark, monkeypa
     assert in_order(counted, "id").n_before.tolist() == expected.tolist()
 
 
-def test_a_list_too_long_for_one_row_is_refused(spark, monkeypatch):
-    monkeypatch.setattr(summaries, "MAX_LIST_LENGTH", 2)
-    outliers = point_frame(spark, np.ones((3, 2))).withColumn("cluster_no", F.lit(0))
-    with pytest.raises(ValueError, match="in chunks"):
-        summaries.outliers_by_cluster(outliers)
+def test_the_outliers_of_a_hot_cluster_come_in_consecutive_chunks(spark, monkeypatch):
+    monkeypatch.setattr(ranking, "BLOCK_BITS", 6)
+    cluster_no = (F.col("point_id") % 1000 == 0).cast("int")
+    outliers = point_frame(spark, np.ones((5000, 2))).withColumn("cluster_no", cluster_no)
+    chunks = summaries.outlier_chunks_by_cluster(outliers)
+    hot = in_order(chunks.where("cluster_no = 0"), "chunk_no")
+    assert hot.chunk_no.tolist() == list(range(200)) and hot.n.tolist() == [25] * 199 + [20]
+    listed = [point["point_id"] for chunk in hot.outliers for point in chunk]
+    assert listed == [no for no in range(5000) if no % 1000]
+    assert summaries.flatten_outliers(chunks).count() == 5000

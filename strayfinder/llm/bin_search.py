@@ -84,16 +84,10 @@ def _sweep(bins: list[list[int]], lengths: Sequence[int], capacity: int) -> bool
         items = bins[waiting.take(fill)]
         for item in items:
             on_offer.take(lengths[item], item)
-        while fill < capacity:
-            gain, weight, given = 0, 0, ()
-            for total, offer in _offers(items, lengths):
-                better = on_offer.largest_up_to(total + capacity - fill) - total
-                if better > gain:
-                    gain, weight, given = better, total, offer
-            if not gain:
-                break
-            taken = on_offer.take(weight + gain)
-            giver = home[taken]
+        while fill < capacity and (trade := _best_trade(items, lengths, capacity - fill, on_offer)):
+            given, length = trade
+            taken = on_offer.take(length)
+            giver, gain = home[taken], length - sum(lengths[item] for item in given)
             bins[giver].remove(taken)
             items.append(taken)
             for item in given:
@@ -107,6 +101,21 @@ def _sweep(bins: list[list[int]], lengths: Sequence[int], capacity: int) -> bool
     return traded
 
 
+def _best_trade(
+    items: list[int], lengths: Sequence[int], room: int, on_offer: _BySize
+) -> tuple[tuple[int, ...], int] | None:
+    """The items to give and the length to take that fill most of a bin's room, if any do.
+
+    Of equal gains the longest length is taken, which leaves short items to fill other bins.
+    """
+    best, trade = (1, 0), None
+    for total, given in _offers(items, lengths):
+        length = on_offer.largest_up_to(total + room)
+        if (length - total, length) > best:
+            best, trade = (length - total, length), (given, length)
+    return trade
+
+
 def _offers(items: list[int], lengths: Sequence[int]) -> Iterator[tuple[int, tuple[int, ...]]]:
     """What a bin can give for one item, with its length: nothing, one item or two."""
     alike = defaultdict(list)

@@ -49,7 +49,7 @@ class Tokens(NamedTuple):
 
 
 def tokenize(texts: pa.Array) -> Tokens:
-    """Each text's words between ASCII white space, with A to Z lower-cased, and then an end mark."""
+    """Each text's words between ASCII white space, with A to Z lower-cased, and an end mark."""
     hashes, counts = [], []
     for part in chunk_slices(texts):
         words = split_words(texts[part], NON_SPACE)

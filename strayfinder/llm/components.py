@@ -11,8 +11,8 @@ from strayfinder.llm.staging import stage
 def connected_components(links: DataFrame) -> DataFrame:
     """Each ``node`` of a two-column table of links with its ``root``, the least node it reaches.
 
-    Roots themselves get no row. In each round a node hooks its other lower neighbours onto its least
-    one, and every link jumps to its parent's parent, until only stars are left.
+    Roots themselves get no row. In each round a node hooks its other lower neighbours onto its
+    least one, and every link jumps to its parent's parent, until only stars are left.
     """
     ends = F.greatest(*links.columns).alias("node"), F.least(*links.columns).alias("root")
     edges = links.select(*ends).where("node <> root")

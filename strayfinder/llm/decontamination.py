@@ -64,7 +64,10 @@ def mark_contamination(
         raise ValueError("a window needs at least one word")
     items = benchmark.select(F.col("item_id").cast("string"), "text").distinct()
     n_blocks = -(-total_bytes(items) // block_bytes)
-    marked = _scan(docs, items, window) if n_blocks <= 1 else _scan_blocks(docs, items, window, n_blocks)
+    if n_blocks > 1:
+        marked = _scan_blocks(docs, items, window, n_blocks)
+    else:
+        marked = _scan(docs, items, window)
     n_hit = F.size("hit_words").cast("long")
     return marked.withColumns(
         {

@@ -174,7 +174,8 @@ def _vectorize(texts: pa.Array) -> _Vectors:
     """The square roots of each text's n-gram shares."""
     lowered = pc.utf8_lower(texts.cast(pa.string()).fill_null(""))
     data, bounds = flat_bytes(pc.binary_join_element_wise(" ", lowered, " ", ""))
-    ahead = eight_bytes(np.frombuffer(data.tobytes().translate(_LETTERS_ONLY), np.uint8))[:-1].copy()
+    letters = np.frombuffer(data.tobytes().translate(_LETTERS_ONLY), np.uint8)
+    ahead = eight_bytes(letters)[:-1].copy()
     key_type = np.min_scalar_type(len(texts) << _FEATURE_BITS)
     text = (owners(bounds) << _FEATURE_BITS).astype(key_type)
     keys = []
@@ -190,7 +191,9 @@ def _vectorize(texts: pa.Array) -> _Vectors:
     return _Vectors(distinct.astype(np.uint16), np.sqrt(shares), bounds)
 
 
-def _tournament(vectors: _Vectors, weights: np.ndarray, sides: int) -> tuple[np.ndarray, np.ndarray]:
+def _tournament(
+    vectors: _Vectors, weights: np.ndarray, sides: int
+) -> tuple[np.ndarray, np.ndarray]:
     """Each row's winner by votes, and the confidence of the winner's worst duel."""
     count = len(vectors.bounds) - 1
     margins = np.full((count, sides, sides), np.inf)
@@ -211,7 +214,9 @@ def _predict(texts: pa.Array, model: LanguageModel) -> tuple[np.ndarray, np.ndar
     family, family_confidence = _tournament(vectors, model.between_families, len(model.families))
     for number in np.unique(family):
         rows, members = np.flatnonzero(family == number), model.families[number]
-        winner, confidence = _tournament(vectors.take(rows), model.within_family[number], len(members))
+        winner, confidence = _tournament(
+            vectors.take(rows), model.within_family[number], len(members)
+        )
         langs[lettered[rows]] = np.array(members, object)[winner]
         scores[lettered[rows]] = family_confidence[rows] * confidence
     return langs, scores

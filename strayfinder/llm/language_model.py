@@ -44,7 +44,8 @@ class Prior:
 
     def __post_init__(self) -> None:
         discounts = self.discount, self.parent_discount
-        if max(discounts) >= 1 or min(*discounts, self.concentration, self.parent_concentration) <= 0:
+        concentrations = self.concentration, self.parent_concentration
+        if max(discounts) >= 1 or min(discounts + concentrations) <= 0:
             raise ValueError("discounts lie between 0 and 1, and concentrations above 0")
 
 
@@ -92,6 +93,7 @@ def fit_pitman_yor(
     customers, tables = single_tables + _by_context(_cells(seating, "counts", "tables"))
     n_words, parent_customers, parent_tables = _parent_totals(seating)
 
+    totals = prior.concentration + customers
     random, back_off, unknown_mass = np.random.default_rng(seed), [], []
     for sweep in range(burn_in + samples):
         is_kept = sweep >= burn_in
@@ -100,7 +102,7 @@ def fit_pitman_yor(
         (tables,) = single_tables + _by_context(_cells(seating, "tables"))
         _, parent_customers, parent_tables = _parent_totals(seating)
         if is_kept:
-            share = (prior.concentration + prior.discount * tables) / (prior.concentration + customers)
+            share = (prior.concentration + prior.discount * tables) / totals
             back_off.append(np.float32(share / (prior.parent_concentration + parent_customers)))
             unknown_mass.append(_base_mass(n_words, parent_tables, prior))
 
@@ -110,7 +112,7 @@ def fit_pitman_yor(
         dishes=seating.select("word", "n", "parent_masses", "contexts", masses.alias("masses")),
         singles=bigrams.select("word", F.col("once").alias("contexts")),
         single_mass=1 - prior.discount,
-        totals=prior.concentration + customers,
+        totals=totals,
         back_off=np.stack(back_off, axis=1),
         unknown_mass=np.array(unknown_mass),
         n_tokens=int(customers.sum()),
@@ -149,7 +151,7 @@ def _cells(seating: DataFrame, *lists: str) -> DataFrame:
 
 
 def _by_context(rows: DataFrame) -> np.ndarray:
-    """The sums of each further column by the context in the first. There are ``CONTEXTS`` at most."""
+    """The sums of each further column for each of the ``CONTEXTS``, named in the first."""
     context, *others = rows.columns
     found = rows.groupBy(context).agg(*(F.sum(rows[name]) for name in others)).toArrow()
     totals = np.zeros((len(others), CONTEXTS), np.int64)
@@ -195,12 +197,13 @@ def _reseat(
         in_context, in_parent = TableSampler(prior.discount), TableSampler(prior.parent_discount)
         for batch in gather(batches, _SWEEP_BYTES):
             keys = mix(batch["word"].to_numpy().view(np.uint64) ^ salts[:, None])
-            seated, parents = batch["parent_customers"].to_numpy(), batch["parent_tables"].to_numpy()
+            seated = batch["parent_customers"].to_numpy()
+            parents = batch["parent_tables"].to_numpy()
             chances = gamma(seated - prior.parent_discount * parents, keys[0]) + base_mass
             chances /= prior.parent_concentration + parent_customers
 
-            (contexts, bounds), (counts, _) = flat_lists(batch["contexts"]), flat_lists(batch["counts"])
-            word = owners(bounds)
+            contexts, bounds = flat_lists(batch["contexts"])
+            counts, word = flat_lists(batch["counts"])[0], owners(bounds)
             cell_keys = keys[1][word] + contexts.astype(np.uint64) * GOLDEN
             drawn = in_context.draw(counts, shared.value[contexts] * chances[word], cell_keys)
             seated = batch["singles"].to_numpy() + sums(drawn, bounds)

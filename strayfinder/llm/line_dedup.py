@@ -83,7 +83,9 @@ def _copied_lines(outlines: DataFrame) -> DataFrame:
     """Each non-blank line that an earlier document has, with the ``first`` such document."""
     document = F.struct(*_KEY)
     holders = (
-        outlines.select(document.alias("document"), F.explode(F.array_distinct("hashes")).alias("hash"))
+        outlines.select(
+            document.alias("document"), F.explode(F.array_distinct("hashes")).alias("hash")
+        )
         .groupBy("hash")
         .agg(F.count("*").alias("n_documents"), F.min("document").alias("first"))
         .where("n_documents > 1")

@@ -46,19 +46,19 @@ class Matching:
     crowd_samples: int = 8
 
     def __post_init__(self) -> None:
-        sizes = self.shingle_words, self.sketches, self.samples, self.crowd_samples - self.samples + 1
-        if not 0 < self.similarity <= 1 or min(sizes) < 1:
+        sizes = self.shingle_words, self.sketches, self.samples
+        if not 0 < self.similarity <= 1 or min(sizes) < 1 or self.crowd_samples < self.samples:
             raise ValueError("the similarity lies in (0, 1], and sizes are positive and in order")
 
 
 def near_duplicate_classes(docs: DataFrame, matching: Matching = Matching()) -> DataFrame:
     """Add ``class_id``, the least id in the document's class, and ``is_first`` for that document.
 
-    Two texts are linked if one minus their edit distance in words, over the longer's length, reaches
-    the similarity. Case (A to Z), punctuation and spacing do not count. A class is all that links
-    connect. Texts without words are linked only if equal, null being equal to empty. A class of null
-    ids has a null ``class_id``. Equal ids are ordered by a hash of the text; rows equal in both get
-    the same answer.
+    Two texts are linked if one minus their edit distance in words, over the longer's length,
+    reaches the similarity. Case (A to Z), punctuation and spacing do not count. A class is all that
+    links connect. Texts without words are linked only if equal, null being equal to empty. A class
+    of null ids has a null ``class_id``. Equal ids are ordered by a hash of the text; rows equal in
+    both get the same answer.
     """
     classes = _classify_texts(docs, matching).select("digest", F.col("first").alias("class_id"))
     first = F.col("class_id")
@@ -125,7 +125,11 @@ def _sketch_texts(docs: DataFrame, matching: Matching) -> DataFrame:
     distinct = (
         docs.select(text_digest().alias("digest"), rank().alias("rank"), "doc_id", "text")
         .groupBy("digest")
-        .agg(F.min("rank").alias("rank"), F.min("doc_id").alias("doc_id"), F.first("text").alias("text"))
+        .agg(
+            F.min("rank").alias("rank"),
+            F.min("doc_id").alias("doc_id"),
+            F.first("text").alias("text"),
+        )
         .withColumn("node", F.monotonically_increasing_id())
     )
     schema = (
@@ -138,12 +142,17 @@ def _sketch_texts(docs: DataFrame, matching: Matching) -> DataFrame:
 def _bucket_members(texts: DataFrame) -> DataFrame:
     """The members of each bucket of several texts, with its ``size`` and its ``pivot``."""
     entries = texts.select(
-        "node", "n_words", F.hash("digest").alias("draw"), F.inline(F.arrays_zip("bucket", "detail"))
+        "node",
+        "n_words",
+        F.hash("digest").alias("draw"),
+        F.inline(F.arrays_zip("bucket", "detail")),
     )
     sizes = entries.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     members = stage(entries.join(sizes.hint("merge"), "bucket"))
     # Every bucket prefers the same texts, so the buckets of one group ask for the same alignments.
-    pivot = F.min(F.struct("draw", F.col("node").alias("pivot"), F.col("n_words").alias("pivot_words")))
+    pivot = F.min(
+        F.struct("draw", F.col("node").alias("pivot"), F.col("n_words").alias("pivot_words"))
+    )
     pivots = members.groupBy("bucket").agg(pivot.alias("least"))
     pivots = pivots.select("bucket", "least.pivot", "least.pivot_words")
     return members.drop("draw").join(pivots.hint("merge"), "bucket")
@@ -164,7 +173,9 @@ def _open_pairs(members: DataFrame, roots: DataFrame, matching: Matching) -> Dat
         placed.groupBy("part", "root")
         .count()
         .groupBy("part")
-        .agg(F.count("*").alias("n_classes"), F.max(F.struct("count", "root"))["root"].alias("main"))
+        .agg(
+            F.count("*").alias("n_classes"), F.max(F.struct("count", "root"))["root"].alias("main")
+        )
         .where("n_classes > 1")
     )
     unsettled = stage(placed.join(mixed.hint("merge"), "part"))
@@ -174,7 +185,8 @@ def _open_pairs(members: DataFrame, roots: DataFrame, matching: Matching) -> Dat
     )
     return (
         unsettled.join(outsiders.hint("merge"), "part")
-        .where(F.expr("root = main OR root < other_root") & _may_match("n_words", "other_words", matching))
+        .where("root = main OR root < other_root")
+        .where(_may_match("n_words", "other_words", matching))
         .select(F.greatest("node", "other"), F.least("node", "other"))
     )
 
@@ -193,7 +205,8 @@ def _verify(pairs: DataFrame, words: DataFrame, matching: Matching) -> DataFrame
             linked = []
             for both in zip(batch["words"], batch["other_words"]):
                 first, second = (np.frombuffer(side.as_py(), np.uint32).tolist() for side in both)
-                linked.append(within_distance(first, second, int(slack * max(len(first), len(second)))))
+                limit = int(slack * max(len(first), len(second)))
+                linked.append(within_distance(first, second, limit))
             yield batch.select(["node", "other"]).filter(linked).columns
 
     loaded = (

@@ -24,7 +24,9 @@ def label_occurrences(kmers: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return mix(kmers + occurrence * GOLDEN)
 
 
-def least_places(labelled: np.ndarray, bounds: np.ndarray, n_sketches: int, depth: int) -> np.ndarray:
+def least_places(
+    labelled: np.ndarray, bounds: np.ndarray, n_sketches: int, depth: int
+) -> np.ndarray:
     """For each text with k-mers and each hash function, the places of its ``depth`` least k-mers.
 
     They are given from the least up. A text with fewer repeats its last.

@@ -26,10 +26,10 @@ def pack_pieces(
     place. A length that is null, below 1 or above ``capacity`` is an error.
     """
     rows = pieces.drop("sequence_id", "offset")
-    numbered = stage(
-        rows.select(F.monotonically_increasing_id().alias("row"), "length", F.struct("*").alias("all"))
-    )
-    count, fitting = numbered.agg(F.count("*"), F.count_if(F.col("length").between(1, capacity))).first()
+    number = F.monotonically_increasing_id().alias("row")
+    numbered = stage(rows.select(number, "length", F.struct("*").alias("all")))
+    fits = F.col("length").between(1, capacity)
+    count, fitting = numbered.agg(F.count("*"), F.count_if(fits)).first()
     if fitting < count:
         raise ValueError(f"{count - fitting} pieces do not have a length from 1 to {capacity}")
 
@@ -54,14 +54,15 @@ def pack_pieces(
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per sequence: its ``ids`` in a row, and the ``doc_ids`` and ``lengths`` of its pieces."""
+    """One row per sequence: its ``ids``, and its pieces' ``doc_ids`` and ``lengths``."""
     parts = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
+    joined = F.aggregate("parts.ids", F.lit(b""), lambda done, ids: F.concat(done, ids))
     return (
         packed.groupBy("sequence_id")
         .agg(parts.alias("parts"))
         .select(
             "sequence_id",
-            F.aggregate("parts.ids", F.lit(b""), lambda done, ids: F.concat(done, ids)).alias("ids"),
+            joined.alias("ids"),
             F.col("parts.doc_id").alias("doc_ids"),
             F.col("parts.length").alias("lengths"),
         )

@@ -60,8 +60,8 @@ def score_documents(
     """Add ``n_tokens``, ``n_known``, ``base_score``, ``score`` and ``perplexity``.
 
     Tokens are the words between ASCII white space, with A to Z lower-cased, and one end mark, which
-    is all that a null or empty text has. ``n_known`` counts those seen in training. ``score`` is the
-    sum of their log10 predictive probabilities, each averaged over the model's samples.
+    is all that a null or empty text has. ``n_known`` counts those seen in training. ``score`` is
+    the sum of their log10 predictive probabilities, each averaged over the model's samples.
     ``base_score`` is the same sum for an add-one unigram model, to compare it with.
     """
     context = docs.sparkSession.sparkContext
@@ -81,7 +81,8 @@ def score_documents(
                     yield menu.score(parcels, base_total)
 
     keyed = docs.select(*named(document_key()), "text")
-    parcels = _send_model(model, lanes).unionByName(_send_tokens(keyed, lanes), allowMissingColumns=True)
+    tokens = _send_tokens(keyed, lanes)
+    parcels = _send_model(model, lanes).unionByName(tokens, allowMissingColumns=True)
     partial = map_batches(parcels.repartition("lane").sortWithinPartitions("turn"), _SUMS, score)
     rows = keyed.select("rank", "variant", F.lit(1).alias("copies"))
     # Rows that are equal in id and text have added to the same sums, and take equal shares.
@@ -169,7 +170,11 @@ class _Menu:
     """One shard of the model. Its last row, which a failed search points to, is "unknown"."""
 
     def __init__(
-        self, held: list[pa.RecordBatch], totals: np.ndarray, back_off: np.ndarray, unknown: np.ndarray
+        self,
+        held: list[pa.RecordBatch],
+        totals: np.ndarray,
+        back_off: np.ndarray,
+        unknown: np.ndarray,
     ) -> None:
         self._totals, self._back_off = totals, back_off
         parcels = pa.concat_batches(held)
@@ -194,12 +199,14 @@ class _Menu:
         tokens = packed.view(np.uint32).astype(np.int64)
         contexts, word = tokens & (CONTEXTS - 1), np.repeat(number, runs)
 
-        own = self._masses[find(self._cells, word << CONTEXT_BITS | contexts)] / self._totals[contexts]
+        cells = find(self._cells, word << CONTEXT_BITS | contexts)
+        own = self._masses[cells] / self._totals[contexts]
         back_off, in_parent = self._back_off.take(contexts, 0), self._in_parent.take(word, 0)
         chances = own + np.einsum("ts,ts->t", back_off, in_parent) / back_off.shape[1]
 
         ranks, rank_bounds = flat_bytes(parcels["ranks"])
-        doc = (tokens >> CONTEXT_BITS) + np.repeat(rank_bounds[:-1] // 8, np.diff(token_bounds) // 4)
+        first_doc = np.repeat(rank_bounds[:-1] // 8, np.diff(token_bounds) // 4)
+        doc = first_doc + (tokens >> CONTEXT_BITS)
         counts = self._counts[number]
         return (
             ranks.view(np.int64),

@@ -64,7 +64,7 @@ def pseudonymized_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def repeated_substrings(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """How much of each text lies in 50-byte strings of earlier documents, and a digest of the rest."""
+    """How much of each text is in 50-byte strings of earlier ones, and a digest of the rest."""
     return remove_repeated_substrings(_documents(spark, sf_dir)).select(
         "doc_id",
         (F.length("kept") + F.col("n_removed")).alias("n_bytes"),
@@ -93,7 +93,8 @@ def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's class of near duplicates, named by the least id in it."""
-    return near_duplicate_classes(_documents(spark, sf_dir)).select("doc_id", "class_id", "is_first")
+    classes = near_duplicate_classes(_documents(spark, sf_dir))
+    return classes.select("doc_id", "class_id", "is_first")
 
 
 def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:

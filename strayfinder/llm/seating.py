@@ -52,7 +52,9 @@ class TableSampler:
         cumulative = np.exp(logs - logs.max(axis=0)).cumsum(axis=0)
         return 1 + (cumulative < uniform(keys) * cumulative[-1]).sum(axis=0)
 
-    def _draw_many(self, customers: np.ndarray, weights: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    def _draw_many(
+        self, customers: np.ndarray, weights: np.ndarray, keys: np.ndarray
+    ) -> np.ndarray:
         """Draw from the normal law at the saddle point of the table sizes' generating function."""
         discount = self._discount
         log_odds, step = np.zeros(len(customers)), 32.0

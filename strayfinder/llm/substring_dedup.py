@@ -57,7 +57,7 @@ _RESULT = "removed_spans array<struct<start: int, end: int>>, n_removed long, ke
 
 
 class _Pieces(NamedTuple):
-    """Piece ``i`` is ``starts[i]:ends[i]`` among the bytes of all texts, and lies in ``texts[i]``."""
+    """Piece ``i`` is ``starts[i]:ends[i]`` of all texts' bytes, and lies in ``texts[i]``."""
 
     anchors: np.ndarray
     texts: np.ndarray
@@ -123,7 +123,8 @@ def _pieces(texts: pa.Array, size: int) -> _Pieces:
         least = _least_hashes(data[base : own[-1]], size)
         is_cut = np.ones(len(least) + 1, bool)
         is_cut[1:-1] = least[1:] != least[:-1]
-        is_cut[::_MAX_PIECE_STRINGS] = is_cut[own[:-1] - base] = is_cut[own[1:] - base - size + 1] = True
+        is_cut[::_MAX_PIECE_STRINGS] = True
+        is_cut[own[:-1] - base] = is_cut[own[1:] - base - size + 1] = True
         cuts = np.flatnonzero(is_cut) + base
         text = owners(np.searchsorted(cuts[:-1], own)) + part.start
         inside = np.flatnonzero(cuts[:-1] + size <= bounds[text + 1])
@@ -189,7 +190,9 @@ def _shared_anchors(texts: DataFrame, size: int, hot_texts: int) -> DataFrame:
         return pa.table([reports["block"], *columns], schema=schema).filter(np.diff(rows) > 0)
 
     reports = map_batches(
-        texts.select("block", "text"), "counter long, block long, tags binary, counts binary", report
+        texts.select("block", "text"),
+        "counter long, block long, tags binary, counts binary",
+        report,
     )
     return reports.groupBy("counter").applyInArrow(answer, _SHARED)
 
@@ -202,7 +205,9 @@ def _repeated_spans(texts: DataFrame, shared: DataFrame, size: int, shard_bytes:
 
     def deal(block: pa.Table, answers: pa.Table) -> pa.Table:
         dealt = _deal_block(block, answers, size, shard_bytes, n_buckets) if len(answers) else []
-        return pa.Table.from_batches([pa.record_batch(list(c), schema=schema) for c in dealt], schema)
+        return pa.Table.from_batches(
+            [pa.record_batch(list(c), schema=schema) for c in dealt], schema
+        )
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
         for bucket in grouped(batches, "bucket"):

@@ -50,9 +50,9 @@ def suffix_array(data: np.ndarray, depth: int) -> np.ndarray:
 def common_prefixes(data: np.ndarray, order: np.ndarray, depth: int) -> np.ndarray:
     """How many bytes, up to ``depth``, each suffix in ``order`` shares with the one before it.
 
-    This is the algorithm of Kasai et al. (2001): going through the text, a suffix shares at most one
-    byte less than the suffix before it did, so comparing resumes there. The text is cut into short
-    lanes that all take their steps together.
+    This is the algorithm of Kasai et al. (2001): going through the text, a suffix shares at most
+    one byte less than the suffix before it did, so comparing resumes there. The text is cut into
+    short lanes that all take their steps together.
     """
     size, eights = len(data), eight_bytes(data).copy()
     neighbour = np.full(size, size)
@@ -106,7 +106,7 @@ class MergedShards:
         return repeated
 
     def _merge(self, strings: np.ndarray, ranks: np.ndarray) -> np.ndarray:
-        """Find sorted strings by binary search, insert the new ones, and give each its lowest rank."""
+        """Look sorted strings up by binary search, add the new, and return the lowest ranks."""
         if not len(self._strings):
             self._strings, self._ranks = strings, ranks
             return ranks

@@ -22,7 +22,7 @@ _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
 class Words(NamedTuple):
-    """Word ``i`` is ``data[starts[i]:ends[i]]``. Text ``j`` has words ``bounds[j]:bounds[j + 1]``."""
+    """Word ``i`` is ``data[starts[i]:ends[i]]``. Text ``j`` begins at word ``bounds[j]``."""
 
     data: np.ndarray
     starts: np.ndarray

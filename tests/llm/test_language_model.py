@@ -74,7 +74,8 @@ def test_a_gibbs_step_keeps_the_law_of_the_chinese_restaurant(customers, discoun
 @pytest.mark.parametrize("shape", [0.3, 4.0, 1e9])
 def test_gamma_draws_have_the_right_moments(shape):
     draws = seating.gamma(np.full(len(KEYS), shape), KEYS)
-    assert draws.mean() == pytest.approx(shape, rel=0.04) and draws.var() == pytest.approx(shape, rel=0.1)
+    assert draws.mean() == pytest.approx(shape, rel=0.04)
+    assert draws.var() == pytest.approx(shape, rel=0.1)
 
 
 @pytest.fixture(scope="module")
@@ -129,6 +130,8 @@ def test_the_query_learns_from_all_but_the_held_out_fold(spark, typical):
     trained = {key: text for key, text in texts.items() if zlib.crc32(b"%d" % key) % 7 != 2}
     rows = queries.language_model_scores(spark, typical).collect()
     assert {row.doc_id: row.held_out for row in rows} == {key: key not in trained for key in texts}
-    assert {row.train_tokens for row in rows} == {sum(len(tokens(text)) for text in trained.values())}
+    assert {row.train_tokens for row in rows} == {
+        sum(len(tokens(text)) for text in trained.values())
+    }
     assert_counts_and_base(rows, [texts[row.doc_id] for row in rows], list(trained.values()))
     assert sum(row.score - row.base_score for row in rows if row.held_out) > 0

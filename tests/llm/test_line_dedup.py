@@ -66,8 +66,12 @@ def test_large_groups_and_frequent_lines_are_cleaned_whole(spark):
     copies = [(doc_id, f"{A}\nok\n\n{B}") for doc_id in range(100)]
     footed = [(doc_id, f"{prose(doc_id, 9)}\n{FOOTER}") for doc_id in range(100, 200)]
     long = [(doc_id, "\n".join(map(str, range(20_000)))) for doc_id in (200, 201)]
-    docs = corpus(spark, [*copies, *footed, *long, (202, None)]).selectExpr("*", "7 AS removed_lines")
-    expected = [copies[0], footed[0], *((i, prose(i, 9)) for i in range(101, 200)), long[0], (202, None)]
+    docs = (
+        corpus(spark, [*copies, *footed, *long, (202, None)]).selectExpr("*", "7 AS removed_lines")
+    )
+    expected = [
+        copies[0], footed[0], *((i, prose(i, 9)) for i in range(101, 200)), long[0], (202, None)
+    ]
     assert sorted(dedup_lines(docs).collect()) == [(*row, 7) for row in expected]
 
 
@@ -81,7 +85,9 @@ def test_the_query_removes_every_long_copied_line_and_no_original(spark, typical
     for doc in sorted(table_rows(typical, "documents"), key=lambda doc: doc["doc_id"]):
         lines, row = doc["text"].split("\n"), found.pop(doc["doc_id"])
         copied = {number for number, line in enumerate(lines) if line.strip() in seen}
-        long = {number for number in copied if len(lines[number].strip().encode()) >= MIN_BLOCK_BYTES}
+        long = {
+            number for number in copied if len(lines[number].strip().encode()) >= MIN_BLOCK_BYTES
+        }
         assert long <= set(row.removed_lines) <= copied
         assert row.text == "\n".join(x for n, x in enumerate(lines) if n not in row.removed_lines)
         seen.update(line.strip() for line in lines)

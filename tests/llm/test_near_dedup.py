@@ -83,7 +83,9 @@ def test_classes_equal_those_of_all_pairs(spark):
     texts = [edited(base, seed, 2) for seed in range(25)]
     texts += [stream[start : start + 60] for start in range(0, 40, 5)]
     for seed in range(10, 40):
-        texts += [quoted + words(seed, 25), edited(quoted + words(seed, 25), seed, 1)][: 1 + seed % 2]
+        texts += [
+            quoted + words(seed, 25), edited(quoted + words(seed, 25), seed, 1)
+        ][: 1 + seed % 2]
     for seed, shared in ((50, 48), (51, 47)):
         texts += [words(seed, 60), words(seed, shared) + [f"other{n}" for n in range(60 - shared)]]
     texts += [base[30:] + base[:30], *[words(4, 60)] * 20]
@@ -98,12 +100,16 @@ def test_classes_equal_those_of_all_pairs(spark):
     assert 30 < len(set(expected)) < 40
 
     found = near_duplicate_classes(corpus(spark, enumerate(map(" ".join, texts)))).collect()
-    assert [row[2:] for row in sorted(found)] == [(root, root == i) for i, root in enumerate(expected)]
+    assert [row[2:] for row in sorted(found)] == [
+        (root, root == i) for i, root in enumerate(expected)
+    ]
 
 
 def test_one_document_of_each_class_stays(spark):
     long = words(5, 20_000)
-    firsts = [(1, " ".join(long)), (2, "Two words"), (3, " ".join(long[:10_000] + words(6, 10_000)))]
+    firsts = [
+        (1, " ".join(long)), (2, "Two words"), (3, " ".join(long[:10_000] + words(6, 10_000)))
+    ]
     later = [(4, " ".join(edited(long, 0, 700))), (5, "two, WORDS!"), (None, "Two words")]
     docs = with_awkward_columns(corpus(spark, [*later, *firsts, *ODD_ROWS]))
     rows = drop_near_duplicates(docs).collect()

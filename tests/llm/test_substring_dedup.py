@@ -26,7 +26,9 @@ from tests.llm.samples import (
     with_awkward_columns,
 )
 
-REPETITIVE = st.lists(st.sampled_from([b"\0", b"a", b"\xff", b"a\0" * 9]), max_size=60).map(b"".join)
+REPETITIVE = (
+    st.lists(st.sampled_from([b"\0", b"a", b"\xff", b"a\0" * 9]), max_size=60).map(b"".join)
+)
 PASSAGE = prose(1, 40)
 ROWS = [
     (5, f"{prose(2, 30)} {PASSAGE}"),
@@ -40,7 +42,10 @@ ROWS = [
     (9, prose(5, 30) + " other text"),
     (None, prose(5, 30)),
     *((doc_id, prose(6, 25)) for doc_id in range(10, 30)),
-    *((doc_id, f"{prose(doc_id % 40, 4)} {PASSAGE[:70]} {prose(doc_id, 9)}") for doc_id in range(30, 90)),
+    *(
+        (doc_id, f"{prose(doc_id % 40, 4)} {PASSAGE[:70]} {prose(doc_id, 9)}")
+        for doc_id in range(30, 90)
+    ),
     *ODD_ROWS,
 ]
 
@@ -76,15 +81,21 @@ def test_later_shards_find_the_strings_of_earlier_ones(texts):
     for rank, text in enumerate(texts):
         starts = np.arange(len(text) - 6)
         found = merged.add(np.frombuffer(text, np.uint8), starts, np.full(len(starts), rank))
-        assert found.tolist() == [any(text[i : i + 7] in old for old in texts[:rank]) for i in starts]
+        assert found.tolist() == [
+            any(text[i : i + 7] in old for old in texts[:rank]) for i in starts
+        ]
 
 
 @pytest.mark.parametrize(
     "options", [{"min_bytes": 50}, {"min_bytes": 20, "shard_bytes": 4000, "hot_texts": 5}]
 )
 def test_removal_equals_brute_force(spark, options):
-    rows = remove_repeated_substrings(with_awkward_columns(corpus(spark, ROWS)), **options).collect()
-    found = [(r.doc_id, tuple(map(tuple, r.removed_spans)), r.n_removed, bytes(r.kept)) for r in rows]
+    rows = (
+        remove_repeated_substrings(with_awkward_columns(corpus(spark, ROWS)), **options).collect()
+    )
+    found = [
+        (r.doc_id, tuple(map(tuple, r.removed_spans)), r.n_removed, bytes(r.kept)) for r in rows
+    ]
     assert Counter(found) == brute_force(ROWS, options["min_bytes"])
     assert_awkward_columns_kept(rows)
 

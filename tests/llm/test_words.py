@@ -36,7 +36,9 @@ def test_shingles_stay_within_their_text():
 def test_chunks_are_bounded_and_keep_every_row():
     texts = ["x" * 10] * 50 + ["y" * 500, None] + ["z"] * 5
     batch = pa.record_batch({"text": texts})
-    chunks = [chunk["text"].to_pylist() for chunk in rechunk([batch[:7], batch[:0], batch[7:]], 100)]
+    chunks = [
+        chunk["text"].to_pylist() for chunk in rechunk([batch[:7], batch[:0], batch[7:]], 100)
+    ]
     assert sum(chunks, []) == texts
     assert all(sum(len(text or "") for text in chunk[:-1]) <= 125 for chunk in chunks)
 

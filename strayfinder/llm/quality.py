@@ -1,12 +1,13 @@
 """Select the documents that resemble a target corpus, by importance resampling (Xie et al., 2023).
 
-Target and raw text each get a bag-of-n-grams model over hashed unigrams and bigrams. The ratio of
-a document's probabilities under the two is its importance weight. Adding Gumbel noise to the log
+Target and raw text each get a bag-of-n-grams model over hashed words, pairs and shapes. The ratio
+of a document's probabilities under the two is its importance weight. Adding Gumbel noise to the log
 weights and taking the top k draws k documents by weight, without replacement.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,11 +18,11 @@ from pyspark.sql import functions as F
 from strayfinder.llm.batches import chunk_slices, sums
 from strayfinder.llm.corpus import annotate, keeping_columns, map_batches, whole_text
 from strayfinder.llm.staging import stage
-from strayfinder.llm.words import GOLDEN, WORDS_AND_MARKS, split_words
+from strayfinder.llm.words import GOLDEN, WORDS_AND_MARKS, mix, split_words
 
 TARGET_ROWS = 100_000
 # By default, as many documents are drawn as have at least this log ratio per n-gram.
-MIN_LOG_RATIO = -0.25
+MIN_LOG_RATIO = -0.4
 # Weights are taken per n-gram, so that length earns nothing, and raised to 1 / temperature.
 TEMPERATURE = 0.01
 
@@ -29,6 +30,14 @@ _BUCKET_BITS = 18
 # Both models get this count added to every bucket, so that rare n-grams say little either way.
 _PRIOR_COUNT = 8.0
 _DITTO = np.uint64(1 << 63 | 1)
+# A byte's kind. Punctuation is a kind of its own, and all beyond ASCII counts as lower case.
+_KINDS = np.array(
+    [
+        ord("a" if char.islower() or char > "\x7f" else "A" if char.isupper() else char)
+        for char in re.sub("[0-9]", "0", "".join(map(chr, range(256))))
+    ],
+    np.uint64,
+)
 _KEY_UNIT = 2.0**30
 _DIGIT_BITS = 16
 
@@ -90,23 +99,25 @@ def keep_resampled(docs: DataFrame, target: DataFrame, **options: float) -> Data
     return keeping_columns(docs, lambda rows: resample(rows, target, **options).where("selected"))
 
 
-def _grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The buckets of each token and of its pair with the one before, and each text's bounds.
+def _grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The buckets of each token, of its pair with the one before and of its shape, and the bounds.
 
     Tokens are words and runs of punctuation, in their own case. One that repeats the token before
-    it is a ditto mark, so that stuttering looks alike whichever word is repeated.
+    it is a ditto mark, and a shape is the kinds of its first and last byte. So stuttering and
+    shouting each look alike, whichever words they use.
     """
     words = split_words(texts, WORDS_AND_MARKS, lower=False)
     tokens = words.hashes()
+    shapes = _KINDS[words.data[words.starts]] << 8 | _KINDS[words.data[words.ends - 1]]
+    shapes[words.ends - words.starts == 1] >>= 8
     firsts = words.bounds[:-1][np.diff(words.bounds) > 0]
     repeats = tokens == np.roll(tokens, 1)
     repeats[firsts] = False
-    tokens[repeats] = _DITTO
+    tokens[repeats] = shapes[repeats] = _DITTO
     before = np.roll(tokens, 1)
     before[firsts] = 0
-    pairs = (before * GOLDEN + tokens) * GOLDEN
-    shift = 64 - _BUCKET_BITS
-    return (tokens >> shift).view(np.int64), (pairs >> shift).view(np.int64), words.bounds
+    grams = np.stack([tokens, (before * GOLDEN + tokens) * GOLDEN, mix(shapes)])
+    return (grams >> (64 - _BUCKET_BITS)).view(np.int64), words.bounds
 
 
 def _count_grams(docs: DataFrame) -> np.ndarray:
@@ -114,8 +125,7 @@ def _count_grams(docs: DataFrame) -> np.ndarray:
         counts = np.zeros(1 << _BUCKET_BITS, np.int64)
         for batch in batches:
             for part in chunk_slices(batch["text"]):
-                for buckets in _grams(batch["text"][part])[:2]:
-                    np.add.at(counts, buckets, 1)
+                np.add.at(counts, _grams(batch["text"][part])[0].ravel(), 1)
         yield np.flatnonzero(counts), counts[counts > 0]
 
     partial = map_batches(docs.select("text"), "bucket int, n long", count)
@@ -124,9 +134,8 @@ def _count_grams(docs: DataFrame) -> np.ndarray:
 
 
 def _weigh(texts: pa.Array, log_ratios: np.ndarray) -> tuple[np.ndarray, pa.Array]:
-    tokens, pairs, bounds = _grams(texts)
-    counts = 2 * np.diff(bounds)
-    totals = sums(log_ratios[tokens] + log_ratios[pairs], bounds)
+    buckets, bounds = _grams(texts)
+    counts, totals = len(buckets) * np.diff(bounds), sums(log_ratios[buckets].sum(axis=0), bounds)
     return counts, pa.array(totals / np.maximum(counts, 1), mask=counts == 0)
 
 

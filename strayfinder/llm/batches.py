@@ -92,9 +92,11 @@ def chunk_slices(texts: pa.Array, size: int = CHUNK_BYTES) -> list[slice]:
     return [slice(*pair) for pair in pairwise(run_bounds(bounds_of(lengths)[:-1] // size))]
 
 
-def rechunk(batches: Iterable[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches with about ``size`` bytes in their column ``text``."""
-    parts = (batch[part] for batch in batches for part in chunk_slices(batch["text"], size // 4))
+def rechunk(
+    batches: Iterable[pa.RecordBatch], size: int, column: str = "text"
+) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``size`` bytes, most of which are in ``column``."""
+    parts = (batch[part] for batch in batches for part in chunk_slices(batch[column], size // 4))
     return gather(parts, size)
 
 

@@ -102,6 +102,7 @@ def count_bigrams(docs: DataFrame, lane_bounds: np.ndarray) -> DataFrame:
     """How often each ``word`` follows each context, in one row for each word and lane.
 
     ``once`` lists the contexts that it follows once, and ``contexts`` and ``counts`` the others.
+    ``is_whole`` says that the word's shard has one lane, so that the word has no other row.
     """
     shared = docs.sparkSession.sparkContext.broadcast(lane_bounds)
 
@@ -119,16 +120,20 @@ def count_bigrams(docs: DataFrame, lane_bounds: np.ndarray) -> DataFrame:
             packed = (to_binary(of[order].astype(np.int32), parcels) for of in (contexts, counts))
             yield lanes[parcels[:-1]], *pack_words(lanes, words[order]), *packed
 
+    def receive(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        only_lanes = set(shared.value[:-1][np.diff(shared.value) == 1].tolist())
+        return (_add_up(lane, only_lanes) for lane in grouped(batches, "lane"))
+
     schema = "lane long, words binary, runs binary, contexts binary, counts binary"
     parcels = map_batches(docs.select("text"), schema, send)
     return map_batches(
         parcels.repartition("lane").sortWithinPartitions("lane"),
-        "word long, once array<int>, contexts array<int>, counts array<long>",
-        lambda batches: map(_add_up, grouped(batches, "lane")),
+        "word long, once array<int>, contexts array<int>, counts array<long>, is_whole boolean",
+        receive,
     )
 
 
-def _add_up(lane: Iterator[pa.RecordBatch]) -> tuple:
+def _add_up(lane: Iterator[pa.RecordBatch], only_lanes: set[int]) -> tuple:
     """Merge one lane's parcels, some at a time, so that only distinct bigrams are held."""
     vocabulary = cells = counts = np.empty(0, np.int64)
     for parcels in gather(lane, _PARCEL_BYTES):
@@ -151,4 +156,5 @@ def _add_up(lane: Iterator[pa.RecordBatch]) -> tuple:
         to_lists((single % CONTEXTS).astype(np.int32), np.searchsorted(single, firsts)),
         to_lists((repeated % CONTEXTS).astype(np.int32), bounds),
         to_lists(counts[counts > 1], bounds),
+        np.full(len(vocabulary), parcels["lane"][0].as_py() in only_lanes),
     )

@@ -6,7 +6,8 @@ contexts share, and the parent's tables draw from a uniform base over the words
 
 The seating is sampled by blocked Gibbs. Given one gamma variable for each restaurant, the dishes
 are independent. So a sweep maps over a table with a row for each word, reseats that word in every
-restaurant, and shuffles nothing but the restaurants' totals.
+restaurant, and shuffles nothing but the restaurants' totals. A lone customer has a table of their
+own in every sample, so sweeps leave out the bigrams and the words that occur once.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from strayfinder.llm.batches import flat_lists, gather, owners, sums, to_lists
 from strayfinder.llm.bigrams import CONTEXTS, LANE_TOKENS, count_bigrams, count_shards, plan_lanes
 from strayfinder.llm.corpus import map_batches
 from strayfinder.llm.seating import TableSampler, gamma
-from strayfinder.llm.staging import stage
+from strayfinder.llm.staging import RollingTable, stage
 from strayfinder.llm.words import GOLDEN, mix
 
 _SWEEP_BYTES = 4 << 20
@@ -55,14 +56,15 @@ class PitmanYorModel:
 
         mass / totals[context] + back_off[context, s] * (parent_mass[s] + unknown_mass[s])
 
-    ``dishes`` holds each word's count ``n``, its ``parent_masses``, and its mean ``masses`` in the
-    ``contexts`` that it follows more than once. In those listed in ``singles`` its mass is
-    ``single_mass``. Both tables grow with the corpus and stay on the cluster.
+    ``singles`` lists the ``contexts`` that each word follows once, where its mass is one less the
+    discount. ``dishes`` has the words that occur more than once: their ``parent_masses``, and their
+    other ``contexts`` with the mean ``masses`` and total count ``n`` there. Both tables grow with
+    the corpus and stay on the cluster.
     """
 
     dishes: DataFrame
     singles: DataFrame
-    single_mass: float
+    prior: Prior
     totals: np.ndarray
     back_off: np.ndarray
     unknown_mass: np.ndarray
@@ -88,19 +90,22 @@ def fit_pitman_yor(
         raise ValueError("at least one sample is needed, after any number of other sweeps")
     n_shards = count_shards(docs, lane_tokens)
     bigrams = stage(count_bigrams(docs, plan_lanes(docs, n_shards, lane_tokens)))
-    seating = stage(_first_seating(bigrams, prior))
+    chain = RollingTable()
+    seating = chain.write(_first_seating(bigrams, prior))
     single_tables = _by_context(bigrams.select(F.explode("once"), F.lit(1)))
     customers, tables = single_tables + _by_context(_cells(seating, "counts", "tables"))
-    n_words, parent_customers, parent_tables = _parent_totals(seating)
+    n_tokens = int(customers.sum())
+    lone_words = n_tokens - (seating.agg(F.sum(F.col("n") + F.col("singles"))).first()[0] or 0)
+    n_words, parent_customers, parent_tables = _parent_totals(seating, lone_words)
 
     totals = prior.concentration + customers
     random, back_off, unknown_mass = np.random.default_rng(seed), [], []
     for sweep in range(burn_in + samples):
         is_kept = sweep >= burn_in
         parent = n_words, parent_customers, parent_tables
-        seating = stage(_reseat(seating, tables, *parent, prior, random, is_kept))
+        seating = chain.write(_reseat(seating, tables, *parent, prior, random, is_kept))
         (tables,) = single_tables + _by_context(_cells(seating, "tables"))
-        _, parent_customers, parent_tables = _parent_totals(seating)
+        _, parent_customers, parent_tables = _parent_totals(seating, lone_words)
         if is_kept:
             share = (prior.concentration + prior.discount * tables) / totals
             back_off.append(np.float32(share / (prior.parent_concentration + parent_customers)))
@@ -111,11 +116,11 @@ def fit_pitman_yor(
     return PitmanYorModel(
         dishes=seating.select("word", "n", "parent_masses", "contexts", masses.alias("masses")),
         singles=bigrams.select("word", F.col("once").alias("contexts")),
-        single_mass=1 - prior.discount,
+        prior=prior,
         totals=totals,
         back_off=np.stack(back_off, axis=1),
         unknown_mass=np.array(unknown_mass),
-        n_tokens=int(customers.sum()),
+        n_tokens=n_tokens,
         n_words=n_words,
         n_shards=n_shards,
     )
@@ -126,15 +131,23 @@ def _total(numbers: Column | str) -> Column:
 
 
 def _first_seating(bigrams: DataFrame, prior: Prior) -> DataFrame:
-    """One row for each word, with as many tables as its counts would fill on their own."""
-    words = bigrams.groupBy("word").agg(
-        F.sum(F.size("once")).alias("singles"),
-        F.flatten(F.collect_list(F.arrays_zip("contexts", "counts"))).alias("cells"),
+    """One row for each repeated word, with as many tables as its counts would fill on their own."""
+    parts = bigrams.select(
+        "word",
+        F.size("once").cast("long").alias("singles"),
+        F.arrays_zip("contexts", "counts").alias("cells"),
+        "is_whole",
+    )
+    joined = (
+        parts.where("NOT is_whole")
+        .groupBy("word")
+        .agg(F.sum("singles").alias("singles"), F.flatten(F.collect_list("cells")).alias("cells"))
     )
+    words = parts.where("is_whole").drop("is_whole").union(joined)
     tables = F.transform("cells.counts", lambda count: F.ceil(count**prior.discount))
-    return words.select(
+    return words.where("singles > 1 OR size(cells) > 0").select(
         "word",
-        (F.col("singles") + _total("cells.counts")).alias("n"),
+        _total("cells.counts").alias("n"),
         "singles",
         "cells.contexts",
         "cells.counts",
@@ -159,10 +172,10 @@ def _by_context(rows: DataFrame) -> np.ndarray:
     return totals
 
 
-def _parent_totals(seating: DataFrame) -> list[int]:
-    """The parent's dishes, customers and tables."""
+def _parent_totals(seating: DataFrame, lone_words: int) -> list[int]:
+    """The parent's dishes, customers and tables. A lone word adds one to each."""
     totals = seating.agg(F.count("*"), F.sum("parent_customers"), F.sum("parent_tables")).first()
-    return [total or 0 for total in totals]
+    return [lone_words + (total or 0) for total in totals]
 
 
 def _base_mass(n_words: int, parent_tables: int, prior: Prior) -> float:

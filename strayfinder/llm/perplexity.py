@@ -30,7 +30,6 @@ from strayfinder.llm.batches import (
 from strayfinder.llm.bigrams import (
     CHUNK_BYTES,
     CONTEXT_BITS,
-    CONTEXTS,
     LANE_TOKENS,
     lanes_of,
     pack_words,
@@ -43,8 +42,9 @@ from strayfinder.llm.language_model import PitmanYorModel
 from strayfinder.llm.staging import stage
 
 # A token's context and its document's place in the parcel share 32 bits.
-_PARCEL_DOCUMENTS = 1 << (32 - CONTEXT_BITS)
-_SCORED_BYTES = 1 << 20
+_PLACE_BITS = 32 - CONTEXT_BITS
+_PARCEL_DOCUMENTS = 1 << _PLACE_BITS
+_SCORED_BYTES = 1 << 18
 _MODEL_BYTES = 4 << 20
 
 # A lane gets its part of the model in turn ``2 * lane``, and its tokens in the turn after.
@@ -67,17 +67,19 @@ def score_documents(
     context = docs.sparkSession.sparkContext
     lanes = context.broadcast(plan_lanes(docs, model.n_shards, lane_tokens))
     restaurants = context.broadcast((model.totals, model.back_off, model.unknown_mass))
-    base_total = model.n_tokens + model.n_words + 1
+    base_total, lone_mass = model.n_tokens + model.n_words + 1, 1 - model.prior.parent_discount
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for lane in grouped(batches, "lane"):
             held, menu = [], None
             for turn in grouped(lane, "turn"):
-                for parcels in gather(turn, _SCORED_BYTES):
+                for parcels in rechunk(turn, _SCORED_BYTES, "tokens"):
                     if parcels["tokens"].null_count:
                         held.append(parcels)
                         continue
-                    menu, held = menu or _Menu(held or [parcels[:0]], *restaurants.value), []
+                    if menu is None:
+                        menu = _Menu(held or [parcels[:0]], *restaurants.value, lone_mass)
+                        held.clear()
                     yield menu.score(parcels, base_total)
 
     keyed = docs.select(*named(document_key()), "text")
@@ -100,7 +102,7 @@ def score_documents(
 
 def _send_model(model: PitmanYorModel, lane_bounds: Broadcast) -> DataFrame:
     """Parcels that give every lane of a shard all of that shard's words."""
-    single_mass, samples = model.single_mass, len(model.unknown_mass)
+    single_mass, samples = 1 - model.prior.discount, len(model.unknown_mass)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in gather(batches, _MODEL_BYTES):
@@ -118,7 +120,7 @@ def _send_model(model: PitmanYorModel, lane_bounds: Broadcast) -> DataFrame:
             counts, masses = rows["n"].to_numpy(), flat_lists(rows["masses"])[0]
             parent_masses = flat_lists(rows["parent_masses"])[0]
         else:
-            counts, masses = np.zeros(len(rows), np.int64), np.full(len(contexts), single_mass)
+            counts, masses = np.diff(bounds), np.full(len(contexts), single_mass)
             parent_masses = np.zeros(len(rows) * samples)
         return (
             lanes[parcels[:-1]],
@@ -147,13 +149,15 @@ def _send_tokens(keyed: DataFrame, lane_bounds: Broadcast) -> DataFrame:
         ranks, variants, doc = docs["rank"].to_numpy(), docs["variant"].to_numpy(), owners(bounds)
         lanes = lanes_of(words, (ranks ^ variants)[doc], lane_bounds.value)
         order = np.argsort(lanes, kind="stable")
-        lanes, words, doc = lanes[order].astype(np.int64), words[order], doc[order]
+        lanes = lanes[order].astype(np.int64)
+        words, contexts, doc = words[order], contexts[order], doc[order]
 
         visits, parcels = run_bounds(lanes, doc), run_bounds(lanes)
         visitors, visitor_bounds = doc[visits[:-1]], run_bounds(lanes[visits[:-1]])
         places = np.repeat(ranges(0, np.diff(visitor_bounds)), np.diff(visits))
-        tokens = (places << CONTEXT_BITS | contexts[order]).astype(np.uint32)
-        by_word = np.argsort(lanes << 32 | (words >> 32) % 2**32)
+        tokens = (contexts << _PLACE_BITS | places).astype(np.uint32)
+        # In the order of the model's own cells, tokens compress well and are found in one stride.
+        by_word = np.argsort((owners(parcels) << 42) + (words >> 42 << CONTEXT_BITS) + contexts)
         return (
             lanes[parcels[:-1]],
             lanes[parcels[:-1]] * 2 + 1,
@@ -175,6 +179,7 @@ class _Menu:
         totals: np.ndarray,
         back_off: np.ndarray,
         unknown: np.ndarray,
+        lone_mass: float,
     ) -> None:
         self._totals, self._back_off = totals, back_off
         parcels = pa.concat_batches(held)
@@ -183,7 +188,9 @@ class _Menu:
         np.add.at(self._counts, number, unpack(parcels, "counts", np.int64))
         self._in_parent = np.tile(unknown, (len(self._counts), 1))
         parent_masses = unpack(parcels, "parent_masses", np.float32).reshape(-1, len(unknown))
-        np.add.at(self._in_parent, number, parent_masses)
+        is_dish = parent_masses[:, 0] > 0
+        self._in_parent[number[is_dish]] += parent_masses[is_dish]
+        self._in_parent[self._counts == 1] += lone_mass
 
         cells = np.repeat(number << CONTEXT_BITS, unpack(parcels, "runs", np.int32))
         cells |= unpack(parcels, "contexts", np.int32)
@@ -197,7 +204,7 @@ class _Menu:
         runs = unpack(parcels, "runs", np.int32)
         packed, token_bounds = flat_bytes(parcels["tokens"])
         tokens = packed.view(np.uint32).astype(np.int64)
-        contexts, word = tokens & (CONTEXTS - 1), np.repeat(number, runs)
+        contexts, word = tokens >> _PLACE_BITS, np.repeat(number, runs)
 
         cells = find(self._cells, word << CONTEXT_BITS | contexts)
         own = self._masses[cells] / self._totals[contexts]
@@ -206,7 +213,7 @@ class _Menu:
 
         ranks, rank_bounds = flat_bytes(parcels["ranks"])
         first_doc = np.repeat(rank_bounds[:-1] // 8, np.diff(token_bounds) // 4)
-        doc = first_doc + (tokens >> CONTEXT_BITS)
+        doc = first_doc + (tokens & (_PARCEL_DOCUMENTS - 1))
         counts = self._counts[number]
         return (
             ranks.view(np.int64),

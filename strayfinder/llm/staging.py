@@ -4,24 +4,45 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from strayfinder.sources.scratch import scratch_path
+from strayfinder.sources.files import Folder
+from strayfinder.sources.scratch import scratch_folder
 
-_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _ROW_GROUP_BYTES = 16 << 20
 
+# In force while a table is written. The shuffle files that led to it are freed at once, so an
+# operator needs the disk of its largest step and not that of all steps together. And batches are
+# cut by size on their way to Python, since one row may be a long text or a parcel of tokens.
+_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(4 << 20),
+}
+
 
 def stage(rows: DataFrame) -> DataFrame:
-    """Write the rows to the shared folder and read them back, so that they outlive any executor.
-
-    The shuffle files that led to them are freed at once. An operator of several steps then needs
-    the disk of its largest step, not that of all steps together.
-    """
-    spark = rows.sparkSession
-    path = scratch_path(spark)
-    before = spark.conf.get(_FREE_SHUFFLES)
-    spark.conf.set(_FREE_SHUFFLES, "true")
-    try:
-        rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(path, compression="zstd")
-    finally:
-        spark.conf.set(_FREE_SHUFFLES, before)
-    return spark.read.schema(rows.schema).parquet(path)
+    """Write the rows to the shared folder and read them back, so that they outlive any executor."""
+    return RollingTable().write(rows)
+
+
+class RollingTable:
+    """A staged table that is written again and again, of which only the newest version is kept."""
+
+    def __init__(self) -> None:
+        self._folder: Folder | None = None
+
+    def write(self, rows: DataFrame) -> DataFrame:
+        """:func:`stage` the rows. The version before may be read to make them, but not later."""
+        spark = rows.sparkSession
+        folder = scratch_folder(spark)
+        before = {key: spark.conf.get(key) for key in _SETTINGS}
+        try:
+            for key, value in _SETTINGS.items():
+                spark.conf.set(key, value)
+            writer = rows.write.option("parquet.block.size", _ROW_GROUP_BYTES)
+            writer.parquet(f"{folder.path}/data", compression="zstd")
+        finally:
+            for key, value in before.items():
+                spark.conf.set(key, value)
+        if self._folder:
+            self._folder.remove_temporary()
+        self._folder = folder
+        return spark.read.schema(rows.schema).parquet(f"{folder.path}/data")

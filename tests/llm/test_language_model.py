@@ -100,9 +100,10 @@ def test_the_probabilities_after_every_context_add_up_to_one(model):
     for dish in dishes:
         masses[dish.contexts] += dish.masses
     for row in model.singles.collect():
-        masses[row.contexts] += model.single_mass
+        masses[row.contexts] += 1 - model.prior.discount
     in_parent = np.sum([dish.parent_masses for dish in dishes], axis=0)
-    in_parent += (len(dishes) + 1) * model.unknown_mass
+    in_parent += (model.n_words - len(dishes)) * (1 - model.prior.parent_discount)
+    in_parent += (model.n_words + 1) * model.unknown_mass
     assert np.allclose(masses / model.totals + (model.back_off * in_parent).mean(axis=1), 1)
     assert any(len(set(dish.parent_masses)) > 1 for dish in dishes)
 

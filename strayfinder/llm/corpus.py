@@ -8,9 +8,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
-from strayfinder.llm.batches import chunk_slices
+from strayfinder.llm.batches import CHUNK_BYTES, chunk_slices
 from strayfinder.sources.tables import table_path
 
 _LAST_RANK = 2**63 - 1
@@ -63,12 +63,38 @@ def map_batches(
     target = arrow_schema(schema)
 
     def as_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for columns in work(batches):
-            yield pa.record_batch(list(columns), schema=target)
+        return _then_release(pa.record_batch(list(each), schema=target) for each in work(batches))
 
     return rows.mapInArrow(as_batches, schema)
 
 
+def chunked_udf(
+    work: Callable[..., pa.Array], result: DataType | str, chunk_bytes: int = CHUNK_BYTES
+) -> Callable[..., Column]:
+    """A column function that gives ``work`` its inputs in chunks. The first input is text."""
+
+    def in_chunks(*columns: pa.Array) -> pa.Array:
+        parts = chunk_slices(columns[0], chunk_bytes)
+        return pa.concat_arrays([work(*(column[part] for column in columns)) for part in parts])
+
+    def each_batch(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return _then_release(in_chunks(*batch.flatten()) for batch in batches)
+
+    function = F.arrow_udf(each_batch, result)
+
+    def call(*inputs: Column | str) -> Column:
+        fields = (part for no, value in enumerate(inputs) for part in (F.lit(f"_{no}"), value))
+        return function(F.named_struct(*fields))
+
+    return call
+
+
+def _then_release(results: Iterator) -> Iterator:
+    """A worker that waits for its next task would keep all the memory that Arrow ever took."""
+    yield from results
+    pa.default_memory_pool().release_unused()
+
+
 def annotate(
     docs: DataFrame, schema: str, describe: Callable[..., Sequence], *inputs: Column | str
 ) -> DataFrame:
@@ -78,14 +104,10 @@ def annotate(
     """
     target = arrow_schema(schema)
 
-    def in_chunks(*columns: pa.Array) -> pa.Array:
-        results = [
-            pa.record_batch(list(describe(*(column[part] for column in columns))), schema=target)
-            for part in chunk_slices(columns[0])
-        ]
-        return pa.concat_batches(results).to_struct_array()
+    def as_struct(*chunks: pa.Array) -> pa.Array:
+        return pa.record_batch(list(describe(*chunks)), schema=target).to_struct_array()
 
-    described = F.arrow_udf(in_chunks, StructType.fromDDL(schema))(*inputs)
+    described = chunked_udf(as_struct, StructType.fromDDL(schema))(*inputs)
     # A filter cannot be pushed below a generator, where it would call the function a second time.
     return docs.select(*_others(docs, target.names).values(), F.inline(F.array(described)))
 

@@ -13,7 +13,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strayfinder.llm.batches import chunk_slices, flat_bytes, owners, to_binary
+from strayfinder.llm.batches import flat_bytes, owners, to_binary
+from strayfinder.llm.corpus import chunked_udf
 from strayfinder.llm.words import GOLDEN, mix, shingles, split_words
 
 _CHUNK_BYTES = 1 << 20
@@ -50,12 +51,7 @@ def fingerprint(text: Column | str, layout: Layout = Layout()) -> Column:
     """
     draws = mix(np.arange(1, layout.bins**2 + 1, dtype=np.uint64) * GOLDEN)
     probes = draws.reshape(layout.bins, -1).argsort(axis=0).astype(np.min_scalar_type(layout.bins))
-
-    def sketch(texts: pa.Array) -> pa.Array:
-        parts = chunk_slices(texts, _CHUNK_BYTES)
-        return pa.concat_arrays([_sketch(texts[part], layout, probes) for part in parts])
-
-    return F.arrow_udf(sketch, "binary")(text)
+    return chunked_udf(lambda texts: _sketch(texts, layout, probes), "binary", _CHUNK_BYTES)(text)
 
 
 def likeness(first: Column | str, second: Column | str, layout: Layout = Layout()) -> Column:

@@ -229,7 +229,8 @@ def kmeans_fit_each(
     """One independent fit for each entry of ``ks``.
 
     The ``lloyd`` solver advances them all in the same passes. The ``mllib`` solver runs Spark
-    ML's k-means once for each. A seed repeats a fit for as long as the input's layout is the same.
+    ML's k-means once for each, which may return a few centres less than asked. A seed repeats a
+    fit for as long as the input's layout is the same.
     """
     if solver not in SOLVERS:
         raise ValueError(f"solver must be one of {', '.join(SOLVERS)}, not {solver!r}")

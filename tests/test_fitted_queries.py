@@ -107,7 +107,7 @@ def test_a_fit_to_the_stored_points_is_measured_on_all_of_them(spark, data_dir,
 def test_the_spark_ml_fit_is_measured_on_all_points(spark, data_dir):
     found = in_order(fitting.kmeans_fit_mllib(spark, data_dir), "cluster_no")
     scaled = rescale(stored(data_dir))
-    assert len(found) == 100 and found.cost.sum() <= 1.5 * textbook_cost(scaled, 100)
+    assert 95 <= len(found) <= 100 and found.cost.sum() <= 1.5 * textbook_cost(scaled, 100)
     assert_sizes_and_costs(found, scaled)
 
 

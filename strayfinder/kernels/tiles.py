@@ -149,12 +149,14 @@ class TileTree:
         while True:
             counts = np.bincount(box, minlength=len(nodes))
             found.append(np.stack([nodes, paths, counts])[:, counts > 0])
-            is_cut = counts > least
+            longer = np.arange(len(nodes)), (high - low).argmax(axis=1)
+            middles = low[longer] / 2 + high[longer] / 2
+            is_cut = (counts > least) & (low[longer] < middles) & (middles < high[longer])
             if len(found) > depth or not is_cut.any():
                 return np.hstack(found)
             nodes, paths, low, high = (of[is_cut].repeat(2, 0) for of in (nodes, paths, low, high))
-            lower, axis = np.arange(0, len(nodes), 2), (high - low)[::2].argmax(axis=1)
-            high[lower, axis] = low[lower + 1, axis] = low[lower, axis] / 2 + high[lower, axis] / 2
+            lower, axis = np.arange(0, len(nodes), 2), longer[1][is_cut]
+            high[lower, axis] = low[lower + 1, axis] = middles[is_cut]
             paths = 2 * paths + np.arange(len(nodes)) % 2
             rows, box = rows[is_cut[box]], (2 * np.cumsum(is_cut) - 2)[box[is_cut[box]]]
             rows, box = _close(points, np.tile(rows, 2), np.concatenate([box, box + 1]), low, high)

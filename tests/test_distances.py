@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from strayfinder.kernels.distance_sums import distance_sums
+from strayfinder.kernels.tiles import Box, TileTree
 from strayfinder.model import Model
 from strayfinder.operators import condensing, joins, tiling
 from strayfinder.operators.assignment import kmeans_assign
@@ -121,6 +122,13 @@ def test_no_tile_exceeds_its_bound(spark, monkeypatch, shape, one_pass_tiles):
     assert tiling.MAX_TILE_SPOTS / 8 < sizes.mean() and sizes.max() <= tiling.MAX_TILE_SPOTS
 
 
+def test_boxes_are_not_halved_below_the_precision_of_their_corners():
+    points = 0.5 + np.spacing(0.5) * np.array([[0, 1, 4], [0, 0, 4]])
+    tree, _ = TileTree.build({0: Box.around(points)}, set(), capacity=1)
+    counts = tree.count_below(tree.leaves, np.zeros(3, dtype=int), points, depth=20, least=0)
+    assert counts.shape[1] < 32
+
+
 def even_ring(size: int) -> np.ndarray:
     angles = np.arange(size) * 2 * np.pi / size
     return 0.1 * np.column_stack([np.cos(angles), np.sin(angles)])

@@ -3,13 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strayfinder.model import AXES, SWEEP_KS
-from strayfinder.operators.assignment import assign_to_each
+from strayfinder.operators.assignment import kmeans_assign
 from strayfinder.operators.detection import Settings, fit_models
 from strayfinder.operators.grids import cluster_density_grid
 from strayfinder.operators.parsing import parse_points_strict
@@ -31,20 +30,25 @@ def sweep_text(
 ) -> DataFrame:
     """Fit each of ``ks`` to the strictly parsed lines, and return the table ``centers``.
 
-    Also writes ``points``, every point's cluster for each k as ``assignments``, and counts per
-    cell of a ``bins`` by ``bins`` grid as ``point_grid`` and, by k and cluster, ``cluster_grid``.
+    Also writes ``points``, and as ``assignments`` each point with its cluster for each k, in
+    columns like ``cluster_k5``. Counts per cell of a ``bins`` by ``bins`` grid are in
+    ``point_grid`` and, by k and cluster, in ``cluster_grid``.
     """
     ks = sorted(set(ks))
     with Store(spark, output).commit() as draft:
         points = draft.replace("points", parse_points_strict(read_lines(spark, input_path)))
         fits = dict(zip(ks, fit_models(points, ks, settings)))
 
-        models = [replace(model, name=str(k)) for k, (model, _) in fits.items()]
-        size = F.col("model_name").cast("int").alias("k")
-        labelled = assign_to_each(points, models).select(size, *AXES, "cluster_no")
+        labelled, bounds = points.withColumns({f"cluster_k{k}": F.lit(0) for k in ks}), None
+        for k, (model, _) in fits.items():
+            assigned = kmeans_assign(labelled, model).withColumn(
+                f"cluster_k{k}", F.col("cluster_no")
+            )
+            labelled, bounds = assigned.select(*labelled.columns), model.bounds
         assignments = draft.replace("assignments", labelled)
 
-        scaled = minmax_normalize(assignments, models[0].bounds if models else None)
+        each = F.array(*(F.expr(f"struct({k} AS k, cluster_k{k} AS cluster_no)") for k in ks))
+        scaled = minmax_normalize(assignments, bounds).select("*", F.inline(each))
         by_cluster = draft.replace("cluster_grid", cluster_density_grid(scaled, bins, ["k"]))
         cells = by_cluster.where(F.col("k") == ks[0]).groupBy("x_bin", "y_bin")
         draft.replace("point_grid", cells.agg(F.sum("n").alias("n")))

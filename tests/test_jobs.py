@@ -101,7 +101,9 @@ def test_the_audit_writes_the_defects_and_the_total(spark, text_file, output):
 def test_the_sweep_writes_every_point_for_every_size(spark, text_file, output):
     main(["sweep", text_file, output, "--ks", "2", "3", "--bins", "2"])
     store = Store(spark, output)
-    assigned = store.read("assignments").groupBy("k", "cluster_no").agg(F.count("*").alias("n"))
+    labels = "stack(2, 2, cluster_k2, 3, cluster_k3) AS (k, cluster_no)"
+    by_cluster = store.read("assignments").selectExpr(labels).groupBy("k", "cluster_no")
+    assigned = by_cluster.agg(F.count("*").alias("n"))
     plotted = store.read("cluster_grid").groupBy("k", "cluster_no").agg(F.sum("n").alias("n"))
     assert_same_rows(assigned, store.read("centers").select("k", "cluster_no", "n"))
     assert_same_rows(plotted, assigned)

@@ -40,6 +40,8 @@ def output(tmp_path: Path) -> str:
 @pytest.fixture(scope="session")
 def typical() -> str:
     """Tables with about ten thousand points."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
 
 

@@ -1,7 +1,7 @@
 """Score documents with a Pitman-Yor model that is too large for any one machine.
 
-Tokens travel to the lanes that keep their words' part of the model, and each lane returns one
-partial sum for each document. The texts themselves are not sent.
+Tokens travel to the lanes that keep their words' part of the model, and the lanes send each
+document's partial sums on to one task. Both go in parcels, and the texts themselves are not sent.
 """
 
 from __future__ import annotations
@@ -25,6 +25,7 @@ from strayfinder.llm.batches import (
     ranges,
     rechunk,
     run_bounds,
+    sums,
     to_binary,
 )
 from strayfinder.llm.bigrams import (
@@ -40,6 +41,7 @@ from strayfinder.llm.bigrams import (
 from strayfinder.llm.corpus import attach, document_key, map_batches, named
 from strayfinder.llm.language_model import PitmanYorModel
 from strayfinder.llm.staging import stage
+from strayfinder.llm.words import mix
 
 # A token's context and its document's place in the parcel share 32 bits.
 _PLACE_BITS = 32 - CONTEXT_BITS
@@ -52,6 +54,8 @@ _WORDS = "lane long, turn long, words binary, runs binary"
 _MODEL = f"{_WORDS}, contexts binary, masses binary, counts binary, parent_masses binary"
 _TOKENS = f"{_WORDS}, tokens binary, ranks binary, variants binary"
 _SUMS = "rank long, variant long, n_tokens long, n_known long, base_score double, score double"
+_SUM = np.dtype([tuple(field.split()) for field in _SUMS.replace("long", "int64").split(", ")])
+_SUM_BYTES = 16 << 20
 
 
 def score_documents(
@@ -69,7 +73,7 @@ def score_documents(
     restaurants = context.broadcast((model.totals, model.back_off, model.unknown_mass))
     base_total, lone_mass = model.n_tokens + model.n_words + 1, 1 - model.prior.parent_discount
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lane in grouped(batches, "lane"):
             held, menu = [], None
             for turn in grouped(lane, "turn"):
@@ -80,12 +84,27 @@ def score_documents(
                     if menu is None:
                         menu = _Menu(held or [parcels[:0]], *restaurants.value, lone_mass)
                         held.clear()
-                    yield menu.score(parcels, base_total)
+                    yield pa.record_batch(list(menu.score(parcels, base_total)), [*_SUM.names])
+
+    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for found in gather(score(batches), _SUM_BYTES):
+            entries = _add_up(np.rec.fromarrays(found.columns, _SUM))
+            homes = (_key_hashes(entries) >> 32) * int(lanes.value[-1]) >> 32
+            parcels = run_bounds(homes)
+            packed = to_binary(entries.view(np.uint8), parcels * _SUM.itemsize)
+            yield homes[parcels[:-1]], packed
+
+    def receive(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
+        for parcels in rechunk(batches, _SUM_BYTES, "sums"):
+            entries = _add_up(unpack(parcels, "sums", _SUM))
+            yield [entries[name] for name in _SUM.names]
 
     keyed = docs.select(*named(document_key()), "text")
     tokens = _send_tokens(keyed, lanes)
     parcels = _send_model(model, lanes).unionByName(tokens, allowMissingColumns=True)
-    partial = map_batches(parcels.repartition("lane").sortWithinPartitions("turn"), _SUMS, score)
+    in_turn = parcels.repartition("lane").sortWithinPartitions("turn")
+    answers = map_batches(in_turn, "home long, sums binary", answer)
+    partial = map_batches(answers.repartition("home").sortWithinPartitions("home"), _SUMS, receive)
     rows = keyed.select("rank", "variant", F.lit(1).alias("copies"))
     # Rows that are equal in id and text have added to the same sums, and take equal shares.
     totals = (
@@ -100,6 +119,21 @@ def score_documents(
     return attach(docs, stage(totals), document_key())
 
 
+def _key_hashes(entries: np.ndarray) -> np.ndarray:
+    """A hash of each entry's document key."""
+    return mix((entries["rank"] + entries["variant"]).view(np.uint64))
+
+
+def _add_up(entries: np.ndarray) -> np.ndarray:
+    """One entry for each document, with the sums of its entries, in the order of their hashes."""
+    entries = np.asarray(entries).take(np.argsort(_key_hashes(entries)))
+    runs = run_bounds(entries["rank"], entries["variant"])
+    totals = entries.take(runs[:-1])
+    for name in _SUM.names[2:]:
+        totals[name] = sums(entries[name], runs)
+    return totals
+
+
 def _send_model(model: PitmanYorModel, lane_bounds: Broadcast) -> DataFrame:
     """Parcels that give every lane of a shard all of that shard's words."""
     single_mass, samples = 1 - model.prior.discount, len(model.unknown_mass)

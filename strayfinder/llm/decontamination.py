@@ -117,7 +117,7 @@ def _scan_blocks(docs: DataFrame, items: DataFrame, window: int, n_blocks: int)
             F.flatten(F.collect_list("item_ids")).alias("item_ids"),
         )
     )
-    return attach(docs, merged, {"digest": text_digest()})
+    return attach(docs, stage(merged), {"digest": text_digest()})
 
 
 def _index(items: pa.Table, window: int) -> _Windows:

@@ -22,7 +22,7 @@ from strayfinder.llm.corpus import (
     whole_text,
 )
 from strayfinder.llm.patience import common_blocks
-from strayfinder.llm.staging import stage
+from strayfinder.llm.staging import join_summary, stage
 
 RARE_DOCUMENTS = 32
 MIN_BLOCK_BYTES = 16
@@ -63,7 +63,7 @@ def remove_shared_blocks(
         .groupBy(*_KEY)
         .agg(F.sort_array(F.collect_set("line")).alias("removed_lines"))
     )
-    marked = attach(docs, removed, document_key())
+    marked = attach(docs, stage(removed), document_key())
     gone = F.col("removed_lines")
     return marked.withColumns(
         {
@@ -90,14 +90,12 @@ def _copied_lines(outlines: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("n_documents"), F.min("document").alias("first"))
         .where("n_documents > 1")
     )
-    return (
+    lines = (
         outlines.select(*_KEY, F.posexplode(F.arrays_zip("hashes", "sizes")).alias("line", "of"))
         .select(*_KEY, "line", F.col("of.hashes").alias("hash"), F.col("of.sizes").alias("size"))
         .where("size > 0")
-        .join(holders.hint("merge"), "hash")
-        .where(F.col("first") != document)
-        .drop("hash")
     )
+    return join_summary(lines, holders, "hash").where(F.col("first") != document).drop("hash")
 
 
 def _pairs(copied: DataFrame, is_rare: Column, is_long: Column) -> DataFrame:

@@ -23,6 +23,15 @@ def stage(rows: DataFrame) -> DataFrame:
     return RollingTable().write(rows)
 
 
+def join_summary(rows: DataFrame, summary: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join rows to an aggregate by the same key, so that a hot key is spread over many tasks.
+
+    Adaptive execution splits a skewed join only if both sides come straight from a shuffle, which
+    an aggregate does not until it has been staged.
+    """
+    return rows.join(stage(summary).hint("merge"), key, how)
+
+
 class RollingTable:
     """A staged table that is written again and again, of which only the newest version is kept."""
 

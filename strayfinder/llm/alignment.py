@@ -5,11 +5,17 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Sequence
 
+import numpy as np
+
 _FIRST_BAND = 512
 
 
-def within_distance(first: Sequence[int], second: Sequence[int], limit: int) -> bool:
+def within_distance(first: np.ndarray, second: np.ndarray, limit: int) -> bool:
     """Whether at most ``limit`` insertions, deletions and replacements turn one into the other."""
+    if abs(len(first) - len(second)) > limit:
+        return False
+    first, second = _past_common_start(first, second)
+    first, second = (rest.tolist() for rest in _past_common_start(first[::-1], second[::-1]))
     if max(len(first), len(second)) - (Counter(first) & Counter(second)).total() > limit:
         return False
     band = _FIRST_BAND
@@ -20,6 +26,12 @@ def within_distance(first: Sequence[int], second: Sequence[int], limit: int) ->
     return banded_distance(first, second, limit) <= limit
 
 
+def _past_common_start(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    shorter = min(len(first), len(second))
+    common = np.append(first[:shorter] != second[:shorter], True).argmax()
+    return first[common:], second[common:]
+
+
 def banded_distance(first: Sequence[int], second: Sequence[int], limit: int) -> int:
     """The edit distance if it is at most ``limit``, and else ``limit + 1``.
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     ends = F.greatest(*links.columns).alias("node"), F.least(*links.columns).alias("root")
     edges = links.select(*ends).where("node <> root")
     while True:
-        least = edges.groupBy("node").agg(F.min("root").alias("least"))
+        least = stage(edges.groupBy("node").agg(F.min("root").alias("least")))
         hooked = edges.join(least, "node").selectExpr(
             "if(root = least, node, root) AS node", "least AS parent", "root <> least AS moved"
         )
@@ -28,3 +30,20 @@ def connected_components(links: DataFrame) -> DataFrame:
         )
         if edges.where("moved").isEmpty():
             return edges.drop("moved")
+
+
+def as_stars(links: Iterable[tuple[int, int]]) -> tuple[list[int], list[int]]:
+    """One task's links as fewer that connect the same nodes: each node, and its least relative."""
+    parents: dict[int, int] = {}
+
+    def root_of(node: int) -> int:
+        while node in parents:
+            parents[node] = parents.get(parents[node], parents[node])
+            node = parents[node]
+        return node
+
+    for link in links:
+        least, other = sorted(map(root_of, link))
+        if least != other:
+            parents[other] = least
+    return list(parents), list(map(root_of, parents))

@@ -5,27 +5,30 @@ settles a group of near copies of any size in as many alignments as it has membe
 are then still in different classes are aligned with each other, so no link is lost to the pivot.
 
 A short sketch can fall wholly inside a passage that many unrelated texts quote. For that second
-step, a crowded bucket is therefore split by a longer sketch from the same hash function.
+step, a crowded bucket is therefore split by a longer sketch from the same hash function. What is
+left is compared in blocks of bounded size, so a text travels once for each block and not each pair.
 """
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strayfinder.llm.alignment import within_distance
-from strayfinder.llm.batches import CHUNK_BYTES, bounds_of, rechunk, to_binary, to_lists
-from strayfinder.llm.components import connected_components
+from strayfinder.llm.batches import CHUNK_BYTES, bounds_of, grouped, rechunk, to_binary, to_lists
+from strayfinder.llm.components import as_stars, connected_components
 from strayfinder.llm.corpus import attach, keeping_columns, map_batches, rank, text_digest
 from strayfinder.llm.order_minhash import label_occurrences, least_places, sketch_hashes
-from strayfinder.llm.staging import stage
+from strayfinder.llm.staging import join_summary, stage
 from strayfinder.llm.words import shingles, split_words
 
+BLOCK_TEXTS = 64
 _ROUNDING = 1e-9
 
 
@@ -88,9 +91,8 @@ def _classify_texts(docs: DataFrame, matching: Matching) -> DataFrame:
     involved = members.select("node").distinct().hint("merge")
     words = stage(texts.select("node", "words").join(involved, "node", "left_semi"))
 
-    to_pivots = members.where("node <> pivot").where(_may_match("n_words", "pivot_words", matching))
-    roots = connected_components(stage(_verify(to_pivots.select("node", "pivot"), words, matching)))
-    further = stage(_verify(_open_pairs(members, roots, matching), words, matching))
+    roots = connected_components(stage(_link_to_pivots(members, words, matching)))
+    further = stage(_link_in_blocks(_unsettled(members, roots, matching), words, matching))
     if not further.isEmpty():
         roots = connected_components(roots.union(further))
 
@@ -98,7 +100,7 @@ def _classify_texts(docs: DataFrame, matching: Matching) -> DataFrame:
     firsts = placed.groupBy("root").agg(F.min(F.struct("rank", "digest", "doc_id")).alias("least"))
     is_own = (F.col("least.digest") == F.col("digest")).alias("is_own")
     first = F.struct("least.rank", "least.doc_id", is_own).alias("first")
-    return placed.join(firsts.hint("merge"), "root").select("digest", first)
+    return join_summary(placed, firsts, "root").select("digest", first)
 
 
 def _sketch_texts(docs: DataFrame, matching: Matching) -> DataFrame:
@@ -148,14 +150,14 @@ def _bucket_members(texts: DataFrame) -> DataFrame:
         F.inline(F.arrays_zip("bucket", "detail")),
     )
     sizes = entries.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    members = stage(entries.join(sizes.hint("merge"), "bucket"))
+    members = stage(join_summary(entries, sizes, "bucket"))
     # Every bucket prefers the same texts, so the buckets of one group ask for the same alignments.
     pivot = F.min(
         F.struct("draw", F.col("node").alias("pivot"), F.col("n_words").alias("pivot_words"))
     )
     pivots = members.groupBy("bucket").agg(pivot.alias("least"))
     pivots = pivots.select("bucket", "least.pivot", "least.pivot_words")
-    return members.drop("draw").join(pivots.hint("merge"), "bucket")
+    return join_summary(members.drop("draw"), pivots, "bucket")
 
 
 def _with_roots(rows: DataFrame, roots: DataFrame) -> DataFrame:
@@ -163,56 +165,105 @@ def _with_roots(rows: DataFrame, roots: DataFrame) -> DataFrame:
     return placed.withColumn("root", F.coalesce("root", "node"))
 
 
-def _open_pairs(members: DataFrame, roots: DataFrame, matching: Matching) -> DataFrame:
-    """The pairs that share a bucket and are not yet in one class. Pivots have met all already."""
-    part = F.when(F.col("size") > matching.crowd, F.col("detail")).otherwise(0)
-    others = members.where("node <> pivot AND size > 2")
-    others = others.select(F.xxhash64("bucket", part).alias("part"), "node", "n_words")
-    placed = _with_roots(others, roots)
-    mixed = (
-        placed.groupBy("part", "root")
-        .count()
-        .groupBy("part")
-        .agg(
-            F.count("*").alias("n_classes"), F.max(F.struct("count", "root"))["root"].alias("main")
+def _are_similar(first: pa.Scalar, second: pa.Scalar, similarity: float) -> bool:
+    """Whether two texts, as packed words, align closely enough."""
+    own, other = (np.frombuffer(words.as_buffer(), np.uint32) for words in (first, second))
+    limit = int((1 - similarity + _ROUNDING) * max(len(own), len(other)))
+    return within_distance(own, other, limit)
+
+
+def _link_to_pivots(members: DataFrame, words: DataFrame, matching: Matching) -> DataFrame:
+    """The links between texts and the pivots of their buckets."""
+
+    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        yield as_stars(
+            (node.as_py(), pivot.as_py())
+            for batch in batches
+            for node, pivot, *texts in zip(*batch.columns)
+            if _are_similar(*texts, matching.similarity)
         )
-        .where("n_classes > 1")
-    )
-    unsettled = stage(placed.join(mixed.hint("merge"), "part"))
-    # Leaving the largest class out of one side keeps its members from meeting each other.
-    outsiders = unsettled.where("root <> main").selectExpr(
-        "part", "node AS other", "root AS other_root", "n_words AS other_words"
+
+    lengths = "n_words", "pivot_words"
+    may_match = F.least(*lengths) >= F.greatest(*lengths) * (matching.similarity - _ROUNDING)
+    loaded = (
+        members.where(may_match & (F.col("node") != F.col("pivot")))
+        .select("node", "pivot")
+        .distinct()
+        .join(words.toDF("pivot", "of_pivot").hint("merge"), "pivot")
+        .join(words.hint("merge"), "node")
+        .select("node", "pivot", "words", "of_pivot")
     )
+    return map_batches(loaded, "node long, other long", align)
+
+
+def _unsettled(members: DataFrame, roots: DataFrame, matching: Matching) -> DataFrame:
+    """The texts of the ``parts`` of buckets that hold several classes, under their ``main`` class.
+
+    That is the largest class of a part. Pivots are left out, since they have met all already.
+    """
+    part = F.when(F.col("size") > matching.crowd, F.col("detail")).otherwise(0)
+    others = members.where("node <> pivot AND size > 2")
+    placed = _with_roots(others.select(F.xxhash64("bucket", part).alias("part"), "node"), roots)
+    main = F.max(F.struct("count", "root"))["root"].alias("main")
+    parts = placed.groupBy("part", "root").count().groupBy("part")
+    mixed = parts.agg(F.count("*").alias("n_classes"), main).where("n_classes > 1")
     return (
-        unsettled.join(outsiders.hint("merge"), "part")
-        .where("root = main OR root < other_root")
-        .where(_may_match("n_words", "other_words", matching))
-        .select(F.greatest("node", "other"), F.least("node", "other"))
+        join_summary(placed, mixed, "part")
+        .groupBy("main", "node", "root")
+        .agg(F.collect_list("part").alias("parts"))
     )
 
 
-def _may_match(length: str, other: str, matching: Matching) -> Column:
-    """Whether two lengths are close enough for the similarity to be reached at all."""
-    return F.least(length, other) >= F.greatest(length, other) * (matching.similarity - _ROUNDING)
+def _link_in_blocks(unsettled: DataFrame, words: DataFrame, matching: Matching) -> DataFrame:
+    """The links between classes of which two texts share a part.
 
+    Each block of the texts outside a main class meets each block of all texts under that class. So
+    the members of the main class, however many, never meet each other.
+    """
 
-def _verify(pairs: DataFrame, words: DataFrame, matching: Matching) -> DataFrame:
-    """The distinct pairs of nodes whose words align closely enough."""
-    slack = 1 - matching.similarity + _ROUNDING
-
-    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[list]:
-        for batch in batches:
-            linked = []
-            for both in zip(batch["words"], batch["other_words"]):
-                first, second = (np.frombuffer(side.as_py(), np.uint32).tolist() for side in both)
-                limit = int(slack * max(len(first), len(second)))
-                linked.append(within_distance(first, second, limit))
-            yield batch.select(["node", "other"]).filter(linked).columns
+    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        yield as_stars(
+            link
+            for meeting in grouped(batches, "meeting")
+            for link in _link_block(pa.concat_batches(list(meeting)), matching.similarity)
+        )
 
-    loaded = (
-        pairs.toDF("node", "other")
-        .distinct()
-        .join(words.toDF("other", "other_words").hint("merge"), "other")
-        .join(words.hint("merge"), "node")
+    texts = stage(unsettled.join(words.hint("merge"), "node"))
+    blocks = texts.groupBy("main").agg(
+        F.ceil(F.count_if(F.col("root") != F.col("main")) / BLOCK_TEXTS).alias("guest_blocks"),
+        F.ceil(F.count("*") / BLOCK_TEXTS).alias("host_blocks"),
     )
-    return map_batches(loaded, "node long, other long", align)
+    sized = join_summary(texts, blocks, "main")
+    guests = sized.where("root <> main").selectExpr(
+        "*",
+        "true AS is_guest",
+        "pmod(xxhash64(node), guest_blocks) AS guest_block",
+        "explode(sequence(0, host_blocks - 1)) AS host_block",
+    )
+    hosts = sized.selectExpr(
+        "*",
+        "false AS is_guest",
+        "explode(sequence(0, guest_blocks - 1)) AS guest_block",
+        "pmod(xxhash64(node), host_blocks) AS host_block",
+    )
+    meeting = F.xxhash64("main", "guest_block", "host_block").alias("meeting")
+    met = guests.union(hosts).select(meeting, "is_guest", "main", "root", "parts", "words")
+    dealt = met.repartition("meeting").sortWithinPartitions("meeting", "is_guest")
+    return map_batches(dealt, "node long, other long", align)
+
+
+def _link_block(texts: pa.RecordBatch, similarity: float) -> set[tuple[int, int]]:
+    """The pairs of roots that a guest and a host link. The hosts come first in ``texts``."""
+    rows = texts.drop_columns("words").to_pylist()
+    words, hosts_in, links = texts["words"], defaultdict(list), set()
+    for place, row in enumerate(rows):
+        if not row["is_guest"]:
+            for part in row["parts"]:
+                hosts_in[part].append(place)
+            continue
+        for host in {host for part in row["parts"] for host in hosts_in[part]}:
+            own, other = link = row["root"], rows[host]["root"]
+            is_due = link not in links and (other == row["main"] or other < own)
+            if is_due and _are_similar(words[place], words[host], similarity):
+                links.add(link)
+    return links

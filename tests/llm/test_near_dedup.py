@@ -12,8 +12,9 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from strayfinder.llm import near_dedup
 from strayfinder.llm.alignment import banded_distance, within_distance
-from strayfinder.llm.components import connected_components
+from strayfinder.llm.components import as_stars, connected_components
 from strayfinder.llm.near_dedup import Matching, drop_near_duplicates, near_duplicate_classes
 from strayfinder.llm.order_minhash import label_occurrences, least_places, sketch_hashes
 from strayfinder.llm.words import mix
@@ -58,7 +59,7 @@ def agreement(first: list[int], second: list[int]) -> float:
 def test_the_band_gives_the_exact_distance_up_to_its_limit(first, second, limit):
     distance = edit_distance(first, second)
     assert banded_distance(first, second, limit) == min(distance, limit + 1)
-    assert within_distance(first, second, limit) == (distance <= limit)
+    assert within_distance(np.array(first), np.array(second), limit) == (distance <= limit)
 
 
 def test_sketches_see_overlap_order_and_repeats():
@@ -76,6 +77,7 @@ def test_components_follow_long_chains_and_hubs(spark):
     table = spark.createDataFrame(pa.table(list(zip(*links)), names=["a", "b"]))
     expected = dict.fromkeys(range(1, 30), 0) | dict.fromkeys([*range(101, 200), 500], 100)
     assert dict(connected_components(table).collect()) == expected
+    assert dict(zip(*as_stars(links))) == expected
 
 
 def test_classes_equal_those_of_all_pairs(spark):
@@ -105,6 +107,17 @@ def test_classes_equal_those_of_all_pairs(spark):
     ]
 
 
+def test_copies_find_each_other_in_a_crowd_that_quotes_one_passage(spark, monkeypatch):
+    monkeypatch.setattr(near_dedup, "BLOCK_TEXTS", 10)
+    quoted = words(1, 140)
+    originals = [quoted + words(seed, 60) for seed in range(10, 70)]
+    copies = [[*text[:-1], "changed"] for text in originals[:20]]
+    docs = corpus(spark, enumerate(map(" ".join, originals + copies)))
+    # With one sketch of one sample, most of the texts share a single bucket that nothing splits.
+    found = near_duplicate_classes(docs, Matching(sketches=1, samples=1, crowd_samples=1)).collect()
+    assert [row.class_id for row in sorted(found)] == [*range(60), *range(20)]
+
+
 def test_one_document_of_each_class_stays(spark):
     long = words(5, 20_000)
     firsts = [

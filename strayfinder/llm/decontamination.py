@@ -59,6 +59,9 @@ def mark_contamination(
     and at least one in ``one_in``, is hit.
 
     A benchmark of more than ``block_bytes`` is dealt into blocks, and the corpus scanned for each.
+
+    A null text has no words, and an empty benchmark hits nothing. Repeated rows get the same
+    answer, an empty table gives no rows, and input columns named like the new ones are replaced.
     """
     if window < 1:
         raise ValueError("a window needs at least one word")

@@ -39,7 +39,11 @@ class Layout:
 
 
 def add_fingerprints(docs: DataFrame, layout: Layout = Layout()) -> DataFrame:
-    """Add the :func:`fingerprint` of each document."""
+    """Add the :func:`fingerprint` of each document.
+
+    Repeated rows get the same one, an empty table gives no rows, and an input column of that name
+    is replaced.
+    """
     return docs.withColumn("fingerprint", fingerprint("text", layout))
 
 

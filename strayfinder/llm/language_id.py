@@ -109,6 +109,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     A text that is null or has no letter is ``und`` with score 0, and so is every text if the model
     learned no language. A tied tournament goes to the side whose worst duel went best.
+
+    Repeated rows get the same answer, an empty table gives no rows, and input columns named like
+    the new ones are replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(tuple(model))
     return annotate(

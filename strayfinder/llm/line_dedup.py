@@ -43,6 +43,9 @@ def remove_shared_blocks(
 
     Everything is judged on the input, and repeats within a document stay. Equal ids are ordered by
     a hash of the text; rows equal in both are one document. A null text stays null.
+
+    A null id comes last. An empty table gives no rows, and an input column named ``removed_lines``
+    is replaced.
     """
     lines = F.transform(F.split(whole_text(), "\n"), lambda line: F.btrim(line, F.lit(_PADDING)))
     outlines = stage(

@@ -24,6 +24,9 @@ def pack_pieces(
     groups of about ``group_pieces``, so each group has the corpus's mix of lengths and no key can
     overload one. A group is packed by best fit and then by local search. Repeated rows each get a
     place. A length that is null, below 1 or above ``capacity`` is an error.
+
+    Equal lengths are taken in the order of the input. An empty table gives no rows, and input
+    columns named like the new ones are replaced.
     """
     rows = pieces.drop("sequence_id", "offset")
     number = F.monotonically_increasing_id().alias("row")

@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strayfinder.llm.batches import (
-    bounds_of,
     find,
     flat_bytes,
     flat_lists,
@@ -67,6 +66,9 @@ def score_documents(
     is all that a null or empty text has. ``n_known`` counts those seen in training. ``score`` is
     the sum of their log10 predictive probabilities, each averaged over the model's samples.
     ``base_score`` is the same sum for an add-one unigram model, to compare it with.
+
+    Ids may be null or repeated. Repeated rows get the same answer, an empty table gives no rows,
+    and input columns named like the new ones are replaced.
     """
     context = docs.sparkSession.sparkContext
     lanes = context.broadcast(plan_lanes(docs, model.n_shards, lane_tokens))

@@ -60,6 +60,9 @@ def pseudonymize(docs: DataFrame, key: bytes) -> DataFrame:
     top-level domain stays) and ``secret`` (assigned passwords and tokens, access key ids). Numbers
     and dates stay linked however they are grouped or written. ``start`` and ``end`` count
     characters of the new text from 0. A null text stays null and lists nothing.
+
+    Repeated rows get the same answer, an empty table gives no rows, and an input column named
+    ``replaced`` makes way for the new one.
     """
     return _rewrite(docs, Cipher(key))
 

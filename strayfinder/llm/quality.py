@@ -77,6 +77,9 @@ def resample(
     hash of seed, id and text: a rerun draws the same, and repeated rows tie. Rows that tie with the
     last one drawn are selected too. A null or blank text has a null ratio and key and is never
     selected. With an empty target, all other texts weigh the same.
+
+    Ids may be null or repeated. An empty table gives no rows, and input columns named like the new
+    ones are replaced.
     """
     if temperature <= 0:
         raise ValueError("the temperature must be positive")

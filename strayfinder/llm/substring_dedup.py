@@ -77,6 +77,9 @@ def remove_repeated_substrings(
     document with a smaller id. Strings are judged on the input and never cross documents. Documents
     with equal ids take nothing from each other. A cut may split a character, so ``kept`` is binary.
     ``shard_bytes`` and ``hot_texts`` shape the work and never the result.
+
+    A null text is empty, and a null id comes last. Repeated rows get the same answer, an empty
+    table gives no rows, and input columns named like the new ones are replaced.
     """
     if min_bytes < 1 or not 4 <= shard_bytes <= MAX_SHARD_BYTES // 2 - min_bytes:
         raise ValueError("strings need a byte, and a shard with a string must stay under 1 MiB")

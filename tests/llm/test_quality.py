@@ -39,7 +39,7 @@ def test_junk_goes_and_clean_text_stays_though_few_are_in_the_target(spark):
 def test_exactly_k_are_drawn_in_proportion_to_their_weights(spark):
     docs = corpus(spark, [(doc_id, "ab"[doc_id % 2]) for doc_id in range(20_000)])
     target = corpus(spark, [(doc_id, "aaab"[doc_id % 4]) for doc_id in range(4000)])
-    rows = resample(docs, target, k=1000, temperature=1).collect()
+    rows = resample(docs, target, k=1000, temperature=2 / 3).collect()
     # Word and pair tell the two texts apart; their shape is the same.
     assert rows[0].log_ratio == pytest.approx(2 / 3 * math.log(1.5), abs=0.01)
     assert rows[1].log_ratio == pytest.approx(2 / 3 * math.log(0.5), abs=0.01)

@@ -62,6 +62,8 @@ def near_duplicate_classes(docs: DataFrame, matching: Matching = Matching()) ->
     links connect. Texts without words are linked only if equal, null being equal to empty. A class
     of null ids has a null ``class_id``. Equal ids are ordered by a hash of the text; rows equal in
     both get the same answer.
+
+    An empty table gives no rows, and input columns named like the new ones are replaced.
     """
     classes = _classify_texts(docs, matching).select("digest", F.col("first").alias("class_id"))
     first = F.col("class_id")

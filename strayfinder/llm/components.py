@@ -7,7 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from strayfinder.llm.staging import stage
+from strayfinder.llm.staging import stage_summary
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -19,11 +19,11 @@ def connected_components(links: DataFrame) -> DataFrame:
     ends = F.greatest(*links.columns).alias("node"), F.least(*links.columns).alias("root")
     edges = links.select(*ends).where("node <> root")
     while True:
-        least = stage(edges.groupBy("node").agg(F.min("root").alias("least")))
+        least = stage_summary(edges.groupBy("node").agg(F.min("root").alias("least")))
         hooked = edges.join(least, "node").selectExpr(
             "if(root = least, node, root) AS node", "least AS parent", "root <> least AS moved"
         )
-        edges = stage(
+        edges = stage_summary(
             hooked.join(least.toDF("parent", "above"), "parent", "left")
             .groupBy("node", F.coalesce("above", "parent").alias("root"))
             .agg(F.max(F.col("moved") | F.col("above").isNotNull()).alias("moved"))

@@ -22,7 +22,7 @@ from strayfinder.llm.corpus import (
     whole_text,
 )
 from strayfinder.llm.patience import common_blocks
-from strayfinder.llm.staging import join_summary, stage
+from strayfinder.llm.staging import join_summary, stage, stage_summary
 
 RARE_DOCUMENTS = 32
 MIN_BLOCK_BYTES = 16
@@ -48,7 +48,7 @@ def remove_shared_blocks(
     is replaced.
     """
     lines = F.transform(F.split(whole_text(), "\n"), lambda line: F.btrim(line, F.lit(_PADDING)))
-    outlines = stage(
+    outlines = stage_summary(
         docs.select(*named(document_key()), lines.alias("lines"))
         .select(
             *_KEY,
@@ -66,7 +66,7 @@ def remove_shared_blocks(
         .groupBy(*_KEY)
         .agg(F.sort_array(F.collect_set("line")).alias("removed_lines"))
     )
-    marked = attach(docs, stage(removed), document_key())
+    marked = attach(docs, stage_summary(removed), document_key())
     gone = F.col("removed_lines")
     return marked.withColumns(
         {

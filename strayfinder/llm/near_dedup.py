@@ -145,21 +145,15 @@ def _sketch_texts(docs: DataFrame, matching: Matching) -> DataFrame:
 
 def _bucket_members(texts: DataFrame) -> DataFrame:
     """The members of each bucket of several texts, with its ``size`` and its ``pivot``."""
-    entries = texts.select(
-        "node",
-        "n_words",
-        F.hash("digest").alias("draw"),
-        F.inline(F.arrays_zip("bucket", "detail")),
-    )
-    sizes = entries.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    members = stage(join_summary(entries, sizes, "bucket"))
+    sketches = F.inline(F.arrays_zip("bucket", "detail"))
+    entries = texts.select("node", "n_words", F.xxhash64("digest").alias("draw"), sketches)
     # Every bucket prefers the same texts, so the buckets of one group ask for the same alignments.
-    pivot = F.min(
-        F.struct("draw", F.col("node").alias("pivot"), F.col("n_words").alias("pivot_words"))
+    buckets = entries.groupBy("bucket").agg(
+        F.count("*").alias("size"),
+        F.min_by("node", "draw").alias("pivot"),
+        F.min_by("n_words", "draw").alias("pivot_words"),
     )
-    pivots = members.groupBy("bucket").agg(pivot.alias("least"))
-    pivots = pivots.select("bucket", "least.pivot", "least.pivot_words")
-    return join_summary(members.drop("draw"), pivots, "bucket")
+    return join_summary(entries.drop("draw"), buckets.where("size > 1"), "bucket")
 
 
 def _with_roots(rows: DataFrame, roots: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from strayfinder.sources.files import Folder
 from strayfinder.sources.scratch import scratch_folder
 
 _ROW_GROUP_BYTES = 16 << 20
+_INPUT_FILES_PER_SUMMARY_FILE = 16
 
 # In force while a table is written. The shuffle files that led to it are freed at once, so an
 # operator needs the disk of its largest step and not that of all steps together. And batches are
@@ -23,13 +24,20 @@ def stage(rows: DataFrame) -> DataFrame:
     return RollingTable().write(rows)
 
 
+def stage_summary(summary: DataFrame) -> DataFrame:
+    """:func:`stage` an aggregate that is far smaller than its input, in fewer files to match."""
+    cores = summary.sparkSession.sparkContext.defaultParallelism
+    n_files = len(summary.inputFiles()) // _INPUT_FILES_PER_SUMMARY_FILE
+    return stage(summary.coalesce(max(n_files, cores)))
+
+
 def join_summary(rows: DataFrame, summary: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join rows to an aggregate by the same key, so that a hot key is spread over many tasks.
 
     Adaptive execution splits a skewed join only if both sides come straight from a shuffle, which
     an aggregate does not until it has been staged.
     """
-    return rows.join(stage(summary).hint("merge"), key, how)
+    return rows.join(stage_summary(summary).hint("merge"), key, how)
 
 
 class RollingTable:

@@ -4,26 +4,30 @@ from __future__ import annotations
 
 import json
 import os
+import re
 from collections.abc import Iterator
+from functools import partial
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from strayfinder.llm.batches import bounds_of, flat_bytes, ranges, rechunk, to_binary
 from strayfinder.llm.corpus import map_batches
+from strayfinder.llm.words import hash_spans
 
 SEQUENCE_TOKENS = 2048
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
 _ID = np.dtype("<u4")
 _CHUNK_BYTES = 4 << 20
-_REMEMBERED_WORDS = 500_000
-_REMEMBERED_LENGTH = 32
-_WORDS_PER_CALL = 2000
+_REMEMBERED_BYTES = 56 << 20
+_SLOT_BITS = 23
+_WORDS_PER_RUN = 200
 
 
 def tokenize_pieces(
@@ -39,8 +43,8 @@ def tokenize_pieces(
     first that may be shorter. ``ids`` holds little-endian unsigned 32-bit numbers. Each input row
     gets its own pieces, whether its id is null or repeated; other columns are left out.
 
-    The tokenizer file is read once, where the job is submitted. It defaults to ``TOKENIZER_FILE`` in
-    the folder that the environment variable ``TOKENIZER_DIR`` names.
+    The tokenizer file is read once, where the job is submitted. It defaults to ``TOKENIZER_FILE``
+    in the folder that the environment variable ``TOKENIZER_DIR`` names.
     """
     path = Path(tokenizer_path or Path(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
     definition = path.read_text(encoding="utf-8")
@@ -48,12 +52,17 @@ def tokenize_pieces(
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    # A worker keeps a broadcast value between tasks, and with it the words it has encoded.
-    shared = docs.sparkSession.sparkContext.broadcast((tokenizer, {}))
+    shared = docs.sparkSession.sparkContext.broadcast({"tokenizer": tokenizer})
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        # A worker keeps a broadcast value between tasks, and with it the words it has encoded.
+        kept = shared.value
+        if "encode" not in kept:
+            own = kept["tokenizer"]
+            kept["encode"] = WordEncoder(own) if by_word else partial(_encode_whole, own)
         for batch in rechunk(batches, _CHUNK_BYTES):
-            ids, bounds = encode_texts(batch["text"], *shared.value, by_word)
+            ids, bounds = kept["encode"](batch["text"])
             ids, totals = np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1
             counts = -(-totals // max_tokens)
             doc, piece = np.repeat(np.arange(len(batch)), counts), ranges(0, counts)
@@ -66,48 +75,76 @@ def tokenize_pieces(
     return map_batches(texts, "doc_id long, piece int, start long, length long, ids binary", cut)
 
 
-def encode_texts(
-    texts: pa.Array, tokenizer: Tokenizer, known: dict[str, bytes], by_word: bool = True
-) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of all texts in a row, and the bounds of each. Each distinct word is encoded once."""
-    data, text_bounds = flat_bytes(texts)
+class WordEncoder:
+    """Gives the ids of a byte-level tokenizer, asking it only about words not seen lately."""
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        self._tokenizer = tokenizer
+        vocabulary = tokenizer.get_vocab()
+        self._token_bytes = np.zeros(max(vocabulary.values()) + 1, np.int64)
+        self._token_bytes[list(vocabulary.values())] = list(map(len, vocabulary))
+        self._forget()
+
+    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts in a row, and the bounds of each."""
+        data, text_bounds = flat_bytes(texts)
+        is_cut = _safe_cuts(data)
+        is_cut[text_bounds] = True
+        cuts = np.flatnonzero(is_cut)
+        words = to_binary(data, cuts).dictionary_encode()
+        ids, bounds = flat_bytes(self._recall(words.dictionary).take(words.indices))
+        return ids.view(_ID), bounds[np.searchsorted(cuts, text_bounds)] // _ID.itemsize
+
+    def _forget(self) -> None:
+        self._entry_in_slot = np.zeros(1 << _SLOT_BITS, np.int32)
+        self._words = self._ids = pa.array([b""])
+
+    def _recall(self, words: pa.Array) -> pa.Array:
+        """The packed ids of distinct words. A word's hash names the one entry that may hold it."""
+        if self._words.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:
+            self._forget()
+        data, bounds = flat_bytes(words)
+        slots = (hash_spans(data, bounds[:-1], bounds[1:]) >> (64 - _SLOT_BITS)).view(np.int64)
+        entries = self._entry_in_slot[slots]
+        new = np.flatnonzero(pc.not_equal(self._words.take(entries), words))
+        entries[new] = self._entry_in_slot[slots[new]] = len(self._words) + np.arange(len(new))
+        self._words = pa.concat_arrays([self._words, words.take(new)])
+        self._ids = pa.concat_arrays([self._ids, self._encode(words.take(new))])
+        return self._ids.take(entries)
+
+    def _encode(self, words: pa.Array) -> pa.Array:
+        """The packed ids of each word. Words are encoded in runs, where no token can join them."""
+        data, bounds = flat_bytes(words)
+        starts_run = ~_safe_cuts(data)[bounds]
+        starts_run[::_WORDS_PER_RUN] = True
+        runs = to_binary(data, bounds[starts_run]).view(pa.string())
+        ids, _ = _encode_whole(self._tokenizer, runs)
+        return to_binary(ids, np.searchsorted(bounds_of(self._token_bytes[ids]), bounds))
+
+
+def _safe_cuts(data: np.ndarray) -> np.ndarray:
+    """For each position, whether a visible character ends there and a space or line end follows.
+
+    Visible for certain are printable ASCII and the two-byte characters from U+00C0 on.
+    """
+    lead, last, here = data[:-2], data[1:-1], data[2:]
+    visible = ((last > 0x20) & (last < 0x7F)) | ((lead >= 0xC3) & (lead <= 0xDF))
     is_cut = np.zeros(len(data) + 1, bool)
-    if by_word:
-        # No token reaches from a visible character into the space or line end after it. Visible
-        # for certain are printable ASCII and the two-byte characters from U+00C0 on.
-        lead, last, here = data[:-2], data[1:-1], data[2:]
-        visible = ((last > 0x20) & (last < 0x7F)) | ((lead >= 0xC3) & (lead <= 0xDF))
-        is_cut[2:-1] = visible & ((here == 0x20) | (here == 0x0A))
-    is_cut[text_bounds] = True
-    cuts = np.flatnonzero(is_cut)
-    words = to_binary(data, cuts).view(pa.string()).dictionary_encode()
-    distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-    encoded = pa.array(_encode_words(distinct, tokenizer, known), pa.large_binary())
-    ids, bounds = flat_bytes(encoded.take(words.indices))
-    return ids.view(_ID), bounds[np.searchsorted(cuts, text_bounds)] // _ID.itemsize
-
-
-def _encode_words(words: list[str], tokenizer: Tokenizer, known: dict[str, bytes]) -> list[bytes]:
-    encoded = list(map(known.get, words))
-    new = [at for at, ids in enumerate(encoded) if ids is None]
-    if len(known) > _REMEMBERED_WORDS:
-        known.clear()
-    for start in range(0, len(new), _WORDS_PER_CALL):
-        places = new[start : start + _WORDS_PER_CALL]
-        found = tokenizer.encode(
-            [words[at] for at in places], is_pretokenized=True, add_special_tokens=False
-        )
-        bounds = np.searchsorted(found.word_ids, np.arange(len(places) + 1))
-        packed = to_binary(np.array(found.ids, _ID), bounds).to_numpy(zero_copy_only=False)
-        for at, ids in zip(places, packed):
-            encoded[at] = ids
-            if len(words[at]) <= _REMEMBERED_LENGTH:
-                known[words[at]] = ids
-    return encoded
+    is_cut[2:-1] = visible & ((here == 0x20) | (here == 0x0A))
+    return is_cut
+
+
+def _encode_whole(tokenizer: Tokenizer, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of all texts in a row, and the bounds of each, straight from the tokenizer."""
+    encoded = [
+        np.array(tokenizer.encode_batch_fast([text or ""], add_special_tokens=False)[0].ids, _ID)
+        for text in texts.to_pylist()
+    ]
+    return np.concatenate([np.empty(0, _ID), *encoded]), bounds_of(list(map(len, encoded)))
 
 
 def _stops_at_spaces(definition: dict) -> bool:
-    """Whether the tokenizer is a plain byte-level one, whose ids for a text are those of its words."""
+    """Whether this is a plain byte-level tokenizer, which encodes a text word by word."""
     splitter = definition.get("pre_tokenizer") or {}
     return (
         definition.get("normalizer") is None
@@ -115,7 +152,7 @@ def _stops_at_spaces(definition: dict) -> bool:
         and splitter.get("use_regex", True)
         and not splitter.get("add_prefix_space")
         and not any(
-            token["rstrip"] or token["content"].split() != [token["content"]]
+            token["lstrip"] or token["rstrip"] or not re.fullmatch("[!-~]+", token["content"])
             for token in definition.get("added_tokens", [])
         )
     )

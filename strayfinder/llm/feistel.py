@@ -5,11 +5,18 @@ from __future__ import annotations
 import hashlib
 import math
 import string
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 _ROUNDS = 10
-_ALPHABETS = (string.digits, string.ascii_lowercase, string.ascii_uppercase)
+# The lower-case letters of ASCII, Latin-1, Greek and Russian.
+_LOWER_CASE = (
+    string.ascii_lowercase,
+    "àáâãäåæçèéêëìíîïðñòóôõöøùúûüýþ",
+    "αβγδεζηθικλμνξοπρστυφχψω",
+    "абвгдеёжзийклмнопрстуфхцчшщъыьэюя",
+)
+_ALPHABETS = (string.digits, *_LOWER_CASE, *map(str.upper, _LOWER_CASE))
 _ALPHABET_OF = {char: alphabet for alphabet in _ALPHABETS for char in alphabet}
 
 
@@ -51,20 +58,31 @@ class Cipher:
             if value < size and allowed(value):
                 return value
 
-    def permute_text(
-        self, text: str, tweak: str, allowed: Callable[[str], bool] = lambda _: True
-    ) -> str:
-        """Map digits to digits and ASCII letters to letters of their case; keep all other signs."""
-        slots = [(at, _ALPHABET_OF[char]) for at, char in enumerate(text) if char in _ALPHABET_OF]
+    def permute_fields(
+        self,
+        fields: Sequence,
+        choices: Sequence[Sequence],
+        tweak: str,
+        allowed: Callable[[list], bool] = lambda _: True,
+    ) -> list:
+        """Map fields, each one of its ``choices``, to others. Together they count as one number."""
         value, size = 0, 1
-        for at, alphabet in slots:
-            value, size = value * len(alphabet) + alphabet.index(text[at]), size * len(alphabet)
+        for field, options in zip(fields, choices):
+            value, size = value * len(options) + options.index(field), size * len(options)
 
-        def spell(number: int) -> str:
-            chars = list(text)
-            for at, alphabet in reversed(slots):
-                number, digit = divmod(number, len(alphabet))
-                chars[at] = alphabet[digit]
-            return "".join(chars)
+        def spell(number: int) -> list:
+            spelled = []
+            for options in reversed(choices):
+                number, place = divmod(number, len(options))
+                spelled.append(options[place])
+            return spelled[::-1]
 
         return spell(self.permute(value, size, tweak, lambda number: allowed(spell(number))))
+
+    def permute_text(
+        self, text: str, tweak: str, allowed: Callable[[str], bool] = lambda _: True
+    ) -> str:
+        """Map digits to digits and letters to letters of their alphabet and case; keep the rest."""
+        choices = [_ALPHABET_OF.get(char, char) for char in text]
+        chars = self.permute_fields(text, choices, tweak, lambda other: allowed("".join(other)))
+        return "".join(chars)

@@ -8,8 +8,9 @@ holds the key can undo the change.
 from __future__ import annotations
 
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator
 from datetime import date
+from ipaddress import IPv6Address
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -27,17 +28,24 @@ _FIRST_DAY, _LAST_DAY = date(1900, 1, 1).toordinal(), date(2099, 12, 31).toordin
 # The values of an IPv4 octet that is written with one, two or three digits.
 _OCTETS = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
 _SECRET_NAMES = "password|passwd|secret|token|api_key|apikey"
+# The letters of the Latin, Greek and Cyrillic scripts.
+_LETTERS = r"A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f\u0386-\u04ff"
+_SHORTEST_IBAN = 15
 
 # What each kind of value looks like. The group named after the kind is the part to replace.
 _CANDIDATES = re.compile(
     rf"""(?<![A-Za-z0-9])(?:
-        (?P<email>[A-Za-z0-9][\w.%+-]{{0,63}}+@(?:[A-Za-z0-9-]{{1,63}}\.){{1,8}}[A-Za-z]{{2,24}})
-      | (?:AKIA(?=[A-Z0-9]{{16}}\b) | (?i:{_SECRET_NAMES})["']?[ ]?(?:=[ ]?["']?|:[ ]?["']))
+        (?<![{_LETTERS}])(?P<email>[{_LETTERS}0-9][{_LETTERS}\w.%+-]{{0,63}}+
+            @(?:[{_LETTERS}0-9-]{{1,63}}\.){{1,8}}[{_LETTERS}]{{2,24}})
+      | (?:AKIA(?=[A-Z0-9]{{16}}\b)
+          | (?i:{_SECRET_NAMES})["']?[ ]?(?:=[ ]?["']?|:[ ]?(?:["']|(?=[\w+/-]{{0,511}}\d))))
         (?P<secret>[\w+/-]{{8,512}})
-      | (?P<iban>[A-Z]{{2}}\d\d(?:[A-Z0-9]{{11,30}}|(?:[ ][A-Z0-9]{{4}}){{2,7}}(?:[ ]\d{{1,3}})?))
+      | (?P<iban>[A-Z]{{2}}\d\d
+            (?:[A-Z0-9]{{11,30}}|(?:[ ][A-Z0-9]{{4}}){{2,7}}(?:[ ][A-Z0-9]{{1,3}})?))
+      | (?P<ipv6>[0-9A-Fa-f]{{1,4}}(?:::?[0-9A-Fa-f]{{1,4}}){{2,7}})(?!\.\d)
       | (?<!\d\.)(?:
             (?P<phone>(?:\+1[ .-]?)?(?:\(\d{{3}}\)[ ]?|\d{{3}}[.-])\d{{3}}[ .-]\d{{4}}
-                | \+\d(?:[ .-]?\d){{7,14}})
+                | [2-9]\d\d[ ][2-9]\d\d[ -]\d{{4}} | \+\d(?:[ .-]?\d){{7,14}})
           | (?P<card>\d{{13,19}}|\d{{4}}(?:[ -]\d{{4}}){{3}}|\d{{4}}[ -]\d{{6}}[ -]\d{{4,5}})
           | (?P<ssn>\d{{3}}-\d\d-\d{{4}})
           | (?P<ipv4>\d{{1,3}}(?:\.\d{{1,3}}){{3}})
@@ -48,34 +56,57 @@ _CANDIDATES = re.compile(
     re.ASCII | re.VERBOSE,
 )
 # Every candidate holds one of these, so texts without any are not searched.
-_HINT = rf"[0-9@]|AKIA|(?i:{_SECRET_NAMES})"
+_HINT = rf"[0-9@]|:[A-Fa-f]{{0,4}}:|AKIA|(?i:{_SECRET_NAMES})"
 _RESULT = "text string, replaced array<struct<kind: string, start: int, end: int>>"
 
+# A value's kind, start and end. A change adds what is to stand there.
+Span = tuple[str, int, int]
+Change = tuple[str, int, int, str]
+
 
 def pseudonymize(docs: DataFrame, key: bytes) -> DataFrame:
     """Replace the personal data in ``text``, and list in ``replaced`` where the pseudonyms stand.
 
     The kinds are ``card`` (Luhn check; the first digit stays), ``iban`` (mod 97; the country
-    stays), ``ssn``, ``phone``, ``ipv4``, ``date`` (real days from 1900 to 2099), ``email`` (the
-    top-level domain stays) and ``secret`` (assigned passwords and tokens, access key ids). Numbers
-    and dates stay linked however they are grouped or written. ``start`` and ``end`` count
-    characters of the new text from 0. A null text stays null and lists nothing.
+    stays), ``ssn``, ``phone``, ``ipv4``, ``ipv6``, ``date`` (real days from 1900 to 2099),
+    ``email`` (the top-level domain stays) and ``secret`` (assigned passwords and tokens, access key
+    ids). Numbers and dates stay linked however they are grouped or written, and are also found
+    beside other numbers. ``start`` and ``end`` count characters of the new text from 0. A null text
+    stays null and lists nothing.
 
     Repeated rows get the same answer, an empty table gives no rows, and an input column named
     ``replaced`` makes way for the new one.
     """
-    return _rewrite(docs, Cipher(key))
+    return _rewrite(docs, _cipher(key))
 
 
 def restore(docs: DataFrame, key: bytes) -> DataFrame:
-    """Undo :func:`pseudonymize`, given the same key."""
-    return _rewrite(docs, Cipher(key, direction=-1))
+    """Undo :func:`pseudonymize`, given the same key.
 
+    With the column ``replaced`` as that left it, every text comes back exactly. Without it the
+    pseudonyms are searched for, which can misread one that stands in a longer run of numbers.
+    """
+    cipher = _cipher(key, direction=-1)
+    if "replaced" not in docs.columns:
+        return _rewrite(docs, cipher)
 
-def _rewrite(docs: DataFrame, cipher: Cipher) -> DataFrame:
-    if not cipher.key:
+    def undo(texts: pa.Array, replaced: pa.Array) -> list[list]:
+        rows = [
+            rewrite_spans(text, map(dict.values, spans), cipher) if text and spans else (text, [])
+            for text, spans in zip(texts.to_pylist(), replaced.to_pylist())
+        ]
+        return [list(column) for column in zip(*rows)]
+
+    return annotate(docs, _RESULT, undo, "text", "replaced")
+
+
+def _cipher(key: bytes, direction: int = 1) -> Cipher:
+    if not key:
         raise ValueError("the key must not be empty")
+    return Cipher(key, direction)
 
+
+def _rewrite(docs: DataFrame, cipher: Cipher) -> DataFrame:
     def rewrite(texts: pa.Array) -> list[list]:
         hinted = pc.match_substring_regex(texts, _HINT).to_pylist()
         rows = [
@@ -87,17 +118,47 @@ def _rewrite(docs: DataFrame, cipher: Cipher) -> DataFrame:
     return annotate(docs, _RESULT, rewrite, F.make_valid_utf8("text"))
 
 
-def rewrite_text(text: str, cipher: Cipher) -> tuple[str, list[tuple[str, int, int]]]:
+def rewrite_text(text: str, cipher: Cipher) -> tuple[str, list[Span]]:
     """One text with its valid values permuted, and the kind and new place of each."""
+    return _apply(text, _find_changes(text, cipher))
+
+
+def rewrite_spans(text: str, spans: Iterable[Span], cipher: Cipher) -> tuple[str, list[Span]]:
+    """Like :func:`rewrite_text`, for the valid values at known places."""
+    changes = [(kind, at, end, _PERMUTERS[kind](text[at:end], cipher)) for kind, at, end in spans]
+    if any(new is None for *_, new in changes):
+        raise ValueError("a text was edited after its pseudonyms were listed")
+    return _apply(text, changes)
+
+
+def _find_changes(text: str, cipher: Cipher) -> Iterator[Change]:
+    """A candidate that fails its check may overlap a valid value, so the search goes on in it."""
+    at = 0
+    while match := _CANDIDATES.search(text, at):
+        kind, at = match.lastgroup, match.start() + 1
+        for value in _readings(kind, match[kind]):
+            if (pseudonym := _PERMUTERS[kind](value, cipher)) is not None:
+                at = match.start(kind) + len(value)
+                yield kind, match.start(kind), at, pseudonym
+                break
+
+
+def _readings(kind: str, value: str) -> Iterator[str]:
+    """The candidate, then an IBAN without its last groups, which may be the words after it."""
+    yield value
+    while kind == "iban":
+        value = value.rpartition(" ")[0]
+        if len(value.replace(" ", "")) < _SHORTEST_IBAN:
+            return
+        yield value
+
+
+def _apply(text: str, changes: Iterable[Change]) -> tuple[str, list[Span]]:
     parts, spans, done, growth = [], [], 0, 0
-    for match in _CANDIDATES.finditer(text):
-        kind = match.lastgroup
-        pseudonym = _PERMUTERS[kind](match[kind], cipher)
-        if pseudonym is not None:
-            start, end = match.span(kind)
-            parts += [text[done:start], pseudonym]
-            spans.append((kind, start + growth, start + growth + len(pseudonym)))
-            done, growth = end, growth + len(pseudonym) - (end - start)
+    for kind, start, end, new in changes:
+        parts += [text[done:start], new]
+        spans.append((kind, start + growth, start + growth + len(new)))
+        done, growth = end, growth + len(new) - (end - start)
     return "".join(parts) + text[done:], spans
 
 
@@ -135,23 +196,44 @@ def _ssn(value: str, cipher: Cipher) -> str | None:
     return cipher.permute_text(value, "ssn", _is_ssn) if _is_ssn(value) else None
 
 
+def _is_north_american(number: str) -> bool:
+    return re.fullmatch(r"[2-9]\d\d[2-9]\d{6}", re.sub(r"\D", "", number)) is not None
+
+
 def _phone(value: str, cipher: Cipher) -> str | None:
     zone = value[:2] if value.startswith("+") else ""
-    return None if zone == "+0" else zone + cipher.permute_text(value[len(zone) :], "phone")
+    if zone == "+0":
+        return None
+    number = value[len(zone) :]
+    plan = _is_north_american(number)
+    return zone + cipher.permute_text(number, "phone", lambda new: _is_north_american(new) == plan)
 
 
 def _ipv4(value: str, cipher: Cipher) -> str | None:
-    octets = [(int(part), _OCTETS[len(part)]) for part in value.split(".")]
-    if any(octet not in choices for octet, choices in octets):
+    parts = value.split(".")
+    octets = [int(part) for part in parts]
+    if max(octets) > 255:
+        return None
+    octets = cipher.permute_fields(octets, [_OCTETS[len(str(octet))] for octet in octets], "ipv4")
+    return ".".join(str(octet).zfill(len(part)) for octet, part in zip(octets, parts))
+
+
+def _ipv6(value: str, cipher: Cipher) -> str | None:
+    """Colons and leading zeros stay, so the short and the long form of an address stay linked."""
+    try:
+        IPv6Address(value)
+    except ValueError:
         return None
-    number, size = 0, 1
-    for octet, choices in octets:
-        number, size = number * len(choices) + choices.index(octet), size * len(choices)
-    number, parts = cipher.permute(number, size, "ipv4"), []
-    for _, choices in reversed(octets):
-        number, place = divmod(number, len(choices))
-        parts.append(str(choices[place]))
-    return ".".join(reversed(parts))
+    choices, is_leading = [], True
+    for char in value:
+        if char == ":" or (is_leading and char == "0"):
+            choices.append(char)
+        elif char.isdigit():
+            choices.append("123456789" if is_leading else "0123456789")
+        else:
+            choices.append("abcdef" if char.islower() else "ABCDEF")
+        is_leading = choices[-1] == char
+    return "".join(cipher.permute_fields(value, choices, "ipv6"))
 
 
 def _date_shape(day: date) -> tuple[bool, ...]:
@@ -202,6 +284,7 @@ _PERMUTERS: dict[str, Callable[[str, Cipher], str | None]] = {
     "email": _email,
     "iban": _iban,
     "ipv4": _ipv4,
+    "ipv6": _ipv6,
     "phone": _phone,
     "secret": _secret,
     "ssn": _ssn,

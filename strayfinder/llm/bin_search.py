@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from itertools import combinations
 
+Lots = dict[int, tuple[int, ...]]
+
 
 class _BySize:
     """Things filed by size. One bit for each size in stock finds the nearest in a single step."""
@@ -21,7 +23,7 @@ class _BySize:
     def take(self, size: int, thing: int | None = None) -> int:
         """Remove the given thing, or else the newest of its size."""
         shelf = self._shelves[size]
-        if thing is None:
+        if thing is None or thing == self.newest(size):
             thing, _ = shelf.popitem()
         else:
             del shelf[thing]
@@ -29,6 +31,9 @@ class _BySize:
             self._stocked ^= 1 << size
         return thing
 
+    def newest(self, size: int) -> int:
+        return next(reversed(self._shelves[size]))
+
     def largest_up_to(self, size: int) -> int:
         """The largest size in stock that is at most ``size``, or -1."""
         return (self._stocked & ((2 << size) - 1)).bit_length() - 1
@@ -59,6 +64,7 @@ def improve(bins: list[list[int]], lengths: Sequence[int], capacity: int) -> lis
     """Exchange items between underfull bins for as long as that raises the sum of squared fills.
 
     That sum rewards full bins and empty ones, so the slack gathers in a few bins until they empty.
+    Either bin of an exchange hands over up to two items.
     """
     bins = [list(items) for items in bins]
     fewest = -(-sum(lengths) // capacity)
@@ -70,60 +76,57 @@ def improve(bins: list[list[int]], lengths: Sequence[int], capacity: int) -> lis
 def _sweep(bins: list[list[int]], lengths: Sequence[int], capacity: int) -> bool:
     """Let each underfull bin, fullest first, trade up with those after it. True if any did."""
     fills = [sum(lengths[item] for item in items) for items in bins]
-    underfull = [number for number, fill in enumerate(fills) if fill < capacity]
-    home = {item: number for number in underfull for item in bins[number]}
-    on_offer, waiting = _BySize(), _BySize()
-    # The newest item of a length is taken first, so those of the emptiest bins are filed last.
-    for number in sorted(underfull, key=fills.__getitem__, reverse=True):
+    on_offer, waiting, lots = _BySize(), _BySize(), {}
+
+    def enter(number: int) -> None:
         waiting.add(fills[number], number)
-        for item in bins[number]:
-            on_offer.add(lengths[item], item)
+        lots[number] = _lots(bins[number], lengths)
+        for size in lots[number]:
+            on_offer.add(size, number)
+
+    def withdraw(number: int) -> Lots:
+        waiting.take(fills[number], number)
+        for size in lots[number]:
+            on_offer.take(size, number)
+        return lots.pop(number)
+
+    # The newest offer of a size is taken first, so those of the emptiest bins are filed last.
+    for number in sorted(range(len(bins)), key=fills.__getitem__, reverse=True):
+        if fills[number] < capacity:
+            enter(number)
 
     traded = False
     while (fill := waiting.largest_up_to(capacity)) > 0:
-        items = bins[waiting.take(fill)]
-        for item in items:
-            on_offer.take(lengths[item], item)
-        while fill < capacity and (trade := _best_trade(items, lengths, capacity - fill, on_offer)):
-            given, length = trade
-            taken = on_offer.take(length)
-            giver, gain = home[taken], length - sum(lengths[item] for item in given)
-            bins[giver].remove(taken)
-            items.append(taken)
-            for item in given:
-                items.remove(item)
-                bins[giver].append(item)
-                on_offer.add(lengths[item], item)
-                home[item] = giver
-            waiting.take(fills[giver], giver)
-            fill, fills[giver], traded = fill + gain, fills[giver] - gain, True
-            waiting.add(fills[giver], giver)
+        taker = waiting.newest(fill)
+        own = withdraw(taker)
+        while trade := _best_trade(own, capacity - fills[taker], on_offer):
+            given, taken = trade
+            giver = on_offer.newest(taken)
+            incoming, outgoing = withdraw(giver)[taken], own[given]
+            bins[taker] = [*(item for item in bins[taker] if item not in outgoing), *incoming]
+            bins[giver] = [*(item for item in bins[giver] if item not in incoming), *outgoing]
+            fills[taker] += taken - given
+            fills[giver] -= taken - given
+            enter(giver)
+            own, traded = _lots(bins[taker], lengths), True
     return traded
 
 
-def _best_trade(
-    items: list[int], lengths: Sequence[int], room: int, on_offer: _BySize
-) -> tuple[tuple[int, ...], int] | None:
-    """The items to give and the length to take that fill most of a bin's room, if any do.
+def _best_trade(own: Lots, room: int, on_offer: _BySize) -> tuple[int, int] | None:
+    """The sizes to give and to take that fill most of a bin's room, if any do.
 
-    Of equal gains the longest length is taken, which leaves short items to fill other bins.
+    Of equal gains the largest lot is taken, which leaves short items to fill other bins.
     """
-    best, trade = (1, 0), None
-    for total, given in _offers(items, lengths):
-        length = on_offer.largest_up_to(total + room)
-        if (length - total, length) > best:
-            best, trade = (length - total, length), (given, length)
-    return trade
+    options = ((on_offer.largest_up_to(given + room), given) for given in own)
+    gain, given = max((taken - given, given) for taken, given in options)
+    return (given, given + gain) if gain > 0 else None
 
 
-def _offers(items: list[int], lengths: Sequence[int]) -> Iterator[tuple[int, tuple[int, ...]]]:
-    """What a bin can give for one item, with its length: nothing, one item or two."""
+def _lots(items: list[int], lengths: Sequence[int]) -> Lots:
+    """What a bin can hand over at once, by size: nothing, one item or two."""
     alike = defaultdict(list)
     for item in items:
         alike[lengths[item]].append(item)
     distinct = [item for same in alike.values() for item in same[:2]]
-    yield 0, ()
-    for item in distinct:
-        yield lengths[item], (item,)
-    for first, second in combinations(distinct, 2):
-        yield lengths[first] + lengths[second], (first, second)
+    pairs = {lengths[a] + lengths[b]: (a, b) for a, b in combinations(distinct, 2)}
+    return {0: ()} | pairs | {lengths[item]: (item,) for item in distinct}

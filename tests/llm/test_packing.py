@@ -87,6 +87,13 @@ def test_the_search_empties_bins_that_best_fit_needs():
     assert len(improve(start, lengths, 2048)) - fewest < 0.55 * (len(start) - fewest)
 
 
+def test_trading_pairs_both_ways_comes_close_to_the_fewest_bins():
+    lengths = random.Random(0).choices(range(200, 600), k=20_000)
+    start, fewest = best_fit(lengths, 2048), sum(lengths) / 2048
+    assert len(start) > 1.015 * fewest
+    assert len(improve(start, lengths, 2048)) < 1.002 * fewest
+
+
 @pytest.mark.parametrize("file", [TOKENIZER_FILE, "word_bpe_49k.json"])
 def test_sequences_hold_every_token_once(spark, file):
     path = str(Path(os.environ["TOKENIZER_DIR"], file))

@@ -3,16 +3,21 @@
 A rare line pairs each document that has it with the first that does, so pairs grow with the lines
 and not with the square of a group. Each pair is aligned by patience diff. A frequent line says
 nothing about which documents overlap, and is a block of its own wherever it comes again.
+
+A line that is too short to be a block is looked up with its neighbours, in the shortest blocks that
+begin and end with it. These too name a partner if they are rare, and go if they are frequent.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from strayfinder.llm.batches import bounds_of, flat_lists, owners
 from strayfinder.llm.corpus import (
     attach,
     document_key,
@@ -23,6 +28,7 @@ from strayfinder.llm.corpus import (
 )
 from strayfinder.llm.patience import common_blocks
 from strayfinder.llm.staging import join_summary, stage, stage_summary
+from strayfinder.llm.words import GOLDEN
 
 RARE_DOCUMENTS = 32
 MIN_BLOCK_BYTES = 16
@@ -38,8 +44,8 @@ def remove_shared_blocks(
 
     Lines end at LF and are compared without the spaces, tabs and CRs around them. A block goes if
     its lines have ``min_block_bytes`` together. So a line of that size goes whenever an earlier
-    document has it, however many do, while shorter and blank lines go only within an aligned block.
-    A line is rare in up to ``rare_documents`` documents.
+    document has it, however many do, while shorter and blank lines go only within a copied block.
+    A line or block is rare in up to ``rare_documents`` documents; others go without an alignment.
 
     Everything is judged on the input, and repeats within a document stay. Equal ids are ordered by
     a hash of the text; rows equal in both are one document. A null text stays null.
@@ -58,11 +64,15 @@ def remove_shared_blocks(
         .distinct()
     )
     copied = stage(_copied_lines(outlines))
+    blocks = stage_summary(_copied_blocks(_shortest_blocks(outlines, min_block_bytes)))
     is_long = F.col("size") >= min_block_bytes
     is_rare = F.col("n_documents") <= rare_documents
-    aligned = _align(_pairs(copied, is_rare, is_long), outlines, min_block_bytes)
+    pairs = _pairs(copied.where(is_rare), blocks.where(is_rare))
+    in_block = F.explode(F.sequence("start", F.col("end") - 1))
     removed = (
-        aligned.union(copied.where(is_long & ~is_rare).select(*_KEY, "line"))
+        _align(pairs, outlines, min_block_bytes)
+        .union(copied.where(is_long & ~is_rare).select(*_KEY, "line"))
+        .union(blocks.where(~is_rare).select(*_KEY, in_block))
         .groupBy(*_KEY)
         .agg(F.sort_array(F.collect_set("line")).alias("removed_lines"))
     )
@@ -101,24 +111,68 @@ def _copied_lines(outlines: DataFrame) -> DataFrame:
     return join_summary(lines, holders, "hash").where(F.col("first") != document).drop("hash")
 
 
-def _pairs(copied: DataFrame, is_rare: Column, is_long: Column) -> DataFrame:
-    """Each document's partners, with the stretch of its lines that no other partner interrupts.
+def _shortest_blocks(outlines: DataFrame, min_block_bytes: int) -> DataFrame:
+    """The fewest lines from each short line on, and up to it, that are large enough for a block.
+
+    That makes at most two rows a line, and those within any block cover all its short lines.
+    """
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for batch in batches:
+            (hashes, bounds), (sizes, _) = flat_lists(batch["hashes"]), flat_lists(batch["sizes"])
+            offsets, short = bounds_of(sizes), np.flatnonzero(sizes < min_block_bytes)
+            after = np.searchsorted(offsets, offsets[short] + min_block_bytes)
+            before = np.searchsorted(offsets, offsets[short + 1] - min_block_bytes, "right") - 1
+            starts, ends = np.append(short, before), np.append(after, short + 1)
+            rows = np.tile(owners(bounds)[short], 2)
+            fits = (starts >= bounds[rows]) & (ends <= bounds[rows + 1])
+            rows, starts, ends = rows[fits], starts[fits], ends[fits]
+            yield (
+                *batch.select(_KEY).take(rows).columns,
+                _hash_runs(hashes, starts, ends),
+                starts - bounds[rows],
+                ends - bounds[rows],
+            )
+
+    with_short = outlines.where(F.array_min("sizes") < min_block_bytes)
+    return map_batches(with_short, "rank long, variant long, hash long, start int, end int", cut)
+
+
+def _hash_runs(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A polynomial hash of each run of line hashes, whatever its place."""
+    powers = np.full(len(hashes), GOLDEN).cumprod()
+    inverses = np.full(len(hashes), pow(int(GOLDEN), -1, 2**64), np.uint64).cumprod()
+    totals = np.append(np.uint64(0), np.cumsum(hashes.view(np.uint64) * powers))
+    return ((totals[ends] - totals[starts]) * inverses[starts]).view(np.int64)
+
+
+def _copied_blocks(blocks: DataFrame) -> DataFrame:
+    """Each of the blocks that an earlier document has, with the ``first`` such document."""
+    document = F.struct(*_KEY)
+    holders = (
+        blocks.select(*_KEY, "hash")
+        .distinct()
+        .groupBy("hash")
+        .agg(F.count("*").alias("n_documents"), F.min(document).alias("first"))
+        .where("n_documents > 1")
+    )
+    return join_summary(blocks, holders, "hash").where(F.col("first") != document).drop("hash")
+
+
+def _pairs(lines: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Each document's partners, with the stretch of its lines that is to be aligned with each.
 
-    A copy in a large group has no rare line. If it has short ones, which only an alignment can
-    delete, its rarest line names a partner all the same.
+    It spans the blocks that name the partner, and its lines as far as no other's interrupt them.
     """
-    document = Window.partitionBy(*_KEY)
-    is_rarest = F.row_number().over(document.orderBy("n_documents", "line")) == 1
-    naming = copied.withColumn("names", is_rare | (is_rarest & ~F.min(is_long).over(document)))
-    in_order = document.orderBy("line")
+    in_order = Window.partitionBy(*_KEY).orderBy("line")
     return (
-        naming.where("names")
-        .select(
+        lines.select(
             *_KEY,
             "first",
             (F.lag("line", default=-1).over(in_order) + 1).alias("start"),
             F.lead("line", default=2**31 - 1).over(in_order).alias("end"),
         )
+        .union(blocks.select(*_KEY, "first", "start", "end"))
         .groupBy(*_KEY, "first")
         .agg(F.min("start").alias("start"), F.max("end").alias("end"))
     )

@@ -75,6 +75,24 @@ def test_large_groups_and_frequent_lines_are_cleaned_whole(spark):
     assert sorted(dedup_lines(docs).collect()) == [(*row, 7) for row in expected]
 
 
+def test_frequent_blocks_of_short_lines_go_whoever_had_them_first(spark):
+    menu, verse = ("\n".join(f"{name} {n}" for n in range(30)) for name in ("item", "verse"))
+    firsts = [(1, menu), (2, FOOTER), (3, f"{verse}\n\nend")]
+    own = [(i, f"{prose(i, 9)}\nitem 7\n{prose(i + 100, 9)}") for i in range(10, 110)]
+    later = [
+        (i, f"{menu}\n{text}\n{verse}\n\nend" + f"\n{FOOTER}" * (i < 50)) for i, text in own
+    ]
+    assert sorted(dedup_lines(corpus(spark, firsts + later)).collect()) == firsts + own
+
+
+def test_a_block_goes_although_each_of_its_lines_first_stood_alone(spark):
+    lines = [f"item {n}" for n in range(8)]
+    frequent, rare = "\n".join(lines), "\n".join(lines[::-1])
+    firsts = [*lines, frequent, rare]
+    docs = corpus(spark, enumerate([*firsts, *[frequent] * 40, rare]))
+    assert sorted(dedup_lines(docs).collect()) == list(enumerate(firsts))
+
+
 def test_an_empty_table_stays_empty(spark):
     assert dedup_lines(corpus(spark, [])).collect() == []
 

@@ -4,14 +4,13 @@ Texts that agree in a sketch share a bucket. Each is first aligned with the buck
 settles a group of near copies of any size in as many alignments as it has members. Only texts that
 are then still in different classes are aligned with each other, so no link is lost to the pivot.
 
-A short sketch can fall wholly inside a passage that many unrelated texts quote. For that second
-step, a crowded bucket is therefore split by a longer sketch from the same hash function. What is
-left is compared in blocks of bounded size, so a text travels once for each block and not each pair.
+A sketch can fall wholly inside a passage that many unrelated texts quote. That second step therefore
+works in blocks of bounded size, so a text travels once for each block and not each pair, and it
+aligns only the pairs whose lengths and shared words allow a link.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -21,7 +20,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strayfinder.llm.alignment import within_distance
-from strayfinder.llm.batches import CHUNK_BYTES, bounds_of, grouped, rechunk, to_binary, to_lists
+from strayfinder.llm.batches import (
+    CHUNK_BYTES,
+    bounds_of,
+    flat_bytes,
+    flat_lists,
+    grouped,
+    owners,
+    rechunk,
+    to_binary,
+    to_lists,
+)
 from strayfinder.llm.components import as_stars, connected_components
 from strayfinder.llm.corpus import attach, keeping_columns, map_batches, rank, text_digest
 from strayfinder.llm.order_minhash import label_occurrences, least_places, sketch_hashes
@@ -30,6 +39,7 @@ from strayfinder.llm.words import shingles, split_words
 
 BLOCK_TEXTS = 64
 _ROUNDING = 1e-9
+_WORD_BINS = 1 << 15
 
 
 @dataclass(frozen=True)
@@ -38,20 +48,18 @@ class Matching:
 
     Two texts with shingle Jaccard similarity ``J``, shared in the same order, agree in a sketch of
     ``n`` samples with a chance of about ``J ** n``. With the defaults, a pair at 0.5 is missed once
-    in 1e8. Even if all its buckets are crowded, a pair at 0.8 is missed only once in 1e5.
+    in 1e8, however many other texts share its buckets.
     """
 
     similarity: float = 0.8
     shingle_words: int = 5
     sketches: int = 64
     samples: int = 2
-    crowd: int = 16
-    crowd_samples: int = 8
 
     def __post_init__(self) -> None:
         sizes = self.shingle_words, self.sketches, self.samples
-        if not 0 < self.similarity <= 1 or min(sizes) < 1 or self.crowd_samples < self.samples:
-            raise ValueError("the similarity lies in (0, 1], and sizes are positive and in order")
+        if not 0 < self.similarity <= 1 or min(sizes) < 1:
+            raise ValueError("the similarity lies in (0, 1], and sizes are positive")
 
 
 def near_duplicate_classes(docs: DataFrame, matching: Matching = Matching()) -> DataFrame:
@@ -94,7 +102,7 @@ def _classify_texts(docs: DataFrame, matching: Matching) -> DataFrame:
     words = stage(texts.select("node", "words").join(involved, "node", "left_semi"))
 
     roots = connected_components(stage(_link_to_pivots(members, words, matching)))
-    further = stage(_link_in_blocks(_unsettled(members, roots, matching), words, matching))
+    further = stage(_link_in_blocks(_unsettled(members, roots), words, matching))
     if not further.isEmpty():
         roots = connected_components(roots.union(further))
 
@@ -114,16 +122,14 @@ def _sketch_texts(docs: DataFrame, matching: Matching) -> DataFrame:
             hashes, n_words = words.hashes(), np.diff(words.bounds)
             kmers, bounds = shingles(hashes, words.bounds, matching.shingle_words)
             labelled = label_occurrences(kmers, bounds)
-            places = least_places(labelled, bounds, matching.sketches, matching.crowd_samples)
-            short = sketch_hashes(labelled, places[:, :, : matching.samples]).view(np.int64)
-            long = sketch_hashes(labelled, places).astype(np.int32)
+            places = least_places(labelled, bounds, matching.sketches, matching.samples)
+            buckets = sketch_hashes(labelled, places).view(np.int64)
             lists = bounds_of((n_words > 0) * matching.sketches)
             yield (
                 *batch.select(["node", "digest", "rank", "doc_id"]).columns,
                 n_words,
                 to_binary(hashes.astype(np.uint32), words.bounds),
-                to_lists(short.ravel(), lists),
-                to_lists(long.ravel(), lists),
+                to_lists(buckets.ravel(), lists),
             )
 
     distinct = (
@@ -138,14 +144,14 @@ def _sketch_texts(docs: DataFrame, matching: Matching) -> DataFrame:
     )
     schema = (
         "node long, digest binary, rank long, doc_id long, n_words int, words binary, "
-        "bucket array<long>, detail array<int>"
+        "bucket array<long>"
     )
     return map_batches(distinct, schema, sketch)
 
 
 def _bucket_members(texts: DataFrame) -> DataFrame:
     """The members of each bucket of several texts, with its ``size`` and its ``pivot``."""
-    sketches = F.inline(F.arrays_zip("bucket", "detail"))
+    sketches = F.explode("bucket").alias("bucket")
     entries = texts.select("node", "n_words", F.xxhash64("digest").alias("draw"), sketches)
     # Every bucket prefers the same texts, so the buckets of one group ask for the same alignments.
     buckets = entries.groupBy("bucket").agg(
@@ -164,8 +170,11 @@ def _with_roots(rows: DataFrame, roots: DataFrame) -> DataFrame:
 def _are_similar(first: pa.Scalar, second: pa.Scalar, similarity: float) -> bool:
     """Whether two texts, as packed words, align closely enough."""
     own, other = (np.frombuffer(words.as_buffer(), np.uint32) for words in (first, second))
-    limit = int((1 - similarity + _ROUNDING) * max(len(own), len(other)))
-    return within_distance(own, other, limit)
+    return within_distance(own, other, int(_edits_allowed(max(len(own), len(other)), similarity)))
+
+
+def _edits_allowed(longer: np.ndarray | int, similarity: float) -> np.ndarray | float:
+    return (1 - similarity + _ROUNDING) * longer
 
 
 def _link_to_pivots(members: DataFrame, words: DataFrame, matching: Matching) -> DataFrame:
@@ -192,29 +201,28 @@ def _link_to_pivots(members: DataFrame, words: DataFrame, matching: Matching) ->
     return map_batches(loaded, "node long, other long", align)
 
 
-def _unsettled(members: DataFrame, roots: DataFrame, matching: Matching) -> DataFrame:
-    """The texts of the ``parts`` of buckets that hold several classes, under their ``main`` class.
+def _unsettled(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """The texts of the ``buckets`` that hold several classes, under their ``main`` class.
 
-    That is the largest class of a part. Pivots are left out, since they have met all already.
+    That is the largest class of a bucket. Pivots are left out, since they have met all already.
     """
-    part = F.when(F.col("size") > matching.crowd, F.col("detail")).otherwise(0)
     others = members.where("node <> pivot AND size > 2")
-    placed = _with_roots(others.select(F.xxhash64("bucket", part).alias("part"), "node"), roots)
+    placed = _with_roots(others.select("bucket", "node"), roots)
     main = F.max(F.struct("count", "root"))["root"].alias("main")
-    parts = placed.groupBy("part", "root").count().groupBy("part")
-    mixed = parts.agg(F.count("*").alias("n_classes"), main).where("n_classes > 1")
+    buckets = placed.groupBy("bucket", "root").count().groupBy("bucket")
+    mixed = buckets.agg(F.count("*").alias("n_classes"), main).where("n_classes > 1")
     return (
-        join_summary(placed, mixed, "part")
+        join_summary(placed, mixed, "bucket")
         .groupBy("main", "node", "root")
-        .agg(F.collect_list("part").alias("parts"))
+        .agg(F.collect_list("bucket").alias("buckets"))
     )
 
 
 def _link_in_blocks(unsettled: DataFrame, words: DataFrame, matching: Matching) -> DataFrame:
-    """The links between classes of which two texts share a part.
+    """The links between classes of which two texts share a bucket.
 
-    Each block of the texts outside a main class meets each block of all texts under that class. So
-    the members of the main class, however many, never meet each other.
+    Each block of the texts outside a main class meets itself, the later such blocks and the blocks
+    of that class. So the members of the main class, however many, never meet each other.
     """
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
@@ -227,39 +235,85 @@ def _link_in_blocks(unsettled: DataFrame, words: DataFrame, matching: Matching)
     texts = stage(unsettled.join(words.hint("merge"), "node"))
     blocks = texts.groupBy("main").agg(
         F.ceil(F.count_if(F.col("root") != F.col("main")) / BLOCK_TEXTS).alias("guest_blocks"),
-        F.ceil(F.count("*") / BLOCK_TEXTS).alias("host_blocks"),
+        F.ceil(F.count_if(F.col("root") == F.col("main")) / BLOCK_TEXTS).alias("main_blocks"),
+    )
+    block = F.expr(
+        "if(root = main, guest_blocks + pmod(xxhash64(node), main_blocks), "
+        "pmod(xxhash64(node), guest_blocks))"
     )
-    sized = join_summary(texts, blocks, "main")
+    sized = join_summary(texts, blocks, "main").withColumn("block", block)
     guests = sized.where("root <> main").selectExpr(
         "*",
         "true AS is_guest",
-        "pmod(xxhash64(node), guest_blocks) AS guest_block",
-        "explode(sequence(0, host_blocks - 1)) AS host_block",
+        "block AS guest_block",
+        "explode(sequence(block, guest_blocks + main_blocks - 1)) AS host_block",
     )
     hosts = sized.selectExpr(
         "*",
         "false AS is_guest",
-        "explode(sequence(0, guest_blocks - 1)) AS guest_block",
-        "pmod(xxhash64(node), host_blocks) AS host_block",
-    )
+        "explode(sequence(0, least(block, guest_blocks - 1))) AS guest_block",
+        "block AS host_block",
+    ).where("guest_block <> host_block")
     meeting = F.xxhash64("main", "guest_block", "host_block").alias("meeting")
-    met = guests.union(hosts).select(meeting, "is_guest", "main", "root", "parts", "words")
-    dealt = met.repartition("meeting").sortWithinPartitions("meeting", "is_guest")
+    met = guests.union(hosts).select(
+        meeting,
+        "is_guest",
+        F.expr("NOT is_guest OR guest_block = host_block AS is_host"),
+        "root",
+        "buckets",
+        "words",
+    )
+    dealt = met.repartition("meeting").sortWithinPartitions("meeting")
     return map_batches(dealt, "node long, other long", align)
 
 
 def _link_block(texts: pa.RecordBatch, similarity: float) -> set[tuple[int, int]]:
-    """The pairs of roots that a guest and a host link. The hosts come first in ``texts``."""
-    rows = texts.drop_columns("words").to_pylist()
-    words, hosts_in, links = texts["words"], defaultdict(list), set()
-    for place, row in enumerate(rows):
-        if not row["is_guest"]:
-            for part in row["parts"]:
-                hosts_in[part].append(place)
-            continue
-        for host in {host for part in row["parts"] for host in hosts_in[part]}:
-            own, other = link = row["root"], rows[host]["root"]
-            is_due = link not in links and (other == row["main"] or other < own)
-            if is_due and _are_similar(words[place], words[host], similarity):
-                links.add(link)
+    """The pairs of roots that a guest and a host link. A block that meets itself is both."""
+    guests, hosts = texts.filter(texts["is_guest"]), texts.filter(texts["is_host"])
+    own, other = guests["root"].to_numpy(), hosts["root"].to_numpy()
+    apart = np.greater if len(guests) + len(hosts) > len(texts) else np.not_equal
+    is_due = apart.outer(own, other) & _share_a_bucket(guests["buckets"], hosts["buckets"])
+    of_guests, of_hosts, links = guests["words"], hosts["words"], set()
+    for guest, host in _within_reach(of_guests, of_hosts, is_due, similarity):
+        link = int(own[guest]), int(other[host])
+        if link not in links and _are_similar(of_guests[guest], of_hosts[host], similarity):
+            links.add(link)
     return links
+
+
+def _share_a_bucket(guests: pa.Array, hosts: pa.Array) -> np.ndarray:
+    """For each guest and each host, whether their lists of buckets have one in common."""
+    buckets, bounds = flat_lists(pa.concat_arrays([guests, hosts]))
+    distinct, numbers = np.unique(buckets, return_inverse=True)
+    is_in = np.zeros((len(bounds) - 1, len(distinct)), np.float32)
+    is_in[owners(bounds), numbers] = 1
+    return is_in[: len(guests)] @ is_in[len(guests) :].T > 0
+
+
+def _within_reach(
+    guests: pa.Array, hosts: pa.Array, is_due: np.ndarray, similarity: float
+) -> Iterator[tuple[int, int]]:
+    """The due pairs of packed texts whose lengths and shared words do not rule out a link.
+
+    Each word of the longer text that the other lacks costs an edit. Words are counted in bins,
+    which can only overstate what two texts share, so no link is lost.
+    """
+    (own, own_bounds), (other, other_bounds) = _binned_words(guests), _binned_words(hosts)
+    lengths = np.diff(own_bounds), np.diff(other_bounds)
+    longer = np.maximum.outer(*lengths)
+    needed = longer - _edits_allowed(longer, similarity).astype(np.int64)
+    is_due = is_due & (np.minimum.outer(*lengths) >= needed)
+    if not is_due.any():
+        return
+    held = np.zeros((_WORD_BINS, len(hosts)), np.int32)
+    np.add.at(held.ravel(), other * len(hosts) + owners(other_bounds), np.int32(1))
+    for guest in np.flatnonzero(is_due.any(axis=1)).tolist():
+        bins, counts = np.unique(own[own_bounds[guest] : own_bounds[guest + 1]], return_counts=True)
+        shared = np.minimum(held[bins], counts.astype(np.int32)[:, None]).sum(0, np.int32)
+        for host in np.flatnonzero(is_due[guest] & (shared >= needed[guest])).tolist():
+            yield guest, host
+
+
+def _binned_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    packed, bounds = flat_bytes(texts)
+    return packed.view(np.uint32) % _WORD_BINS, bounds // 4

@@ -17,7 +17,7 @@ from strayfinder.llm.alignment import banded_distance, within_distance
 from strayfinder.llm.components import as_stars, connected_components
 from strayfinder.llm.near_dedup import Matching, drop_near_duplicates, near_duplicate_classes
 from strayfinder.llm.order_minhash import label_occurrences, least_places, sketch_hashes
-from strayfinder.llm.words import mix
+from strayfinder.llm.words import mix, shingles, split_words
 from tests.llm.samples import (
     ODD_ROWS,
     assert_awkward_columns_kept,
@@ -114,10 +114,36 @@ def test_copies_find_each_other_in_a_crowd_that_quotes_one_passage(spark, monkey
     copies = [[*text[:-1], "changed"] for text in originals[:20]]
     docs = corpus(spark, enumerate(map(" ".join, originals + copies)))
     # With one sketch of one sample, most of the texts share a single bucket that nothing splits.
-    found = near_duplicate_classes(docs, Matching(sketches=1, samples=1, crowd_samples=1)).collect()
+    found = near_duplicate_classes(docs, Matching(sketches=1, samples=1)).collect()
     assert [row.class_id for row in sorted(found)] == [*range(60), *range(20)]
 
 
+def test_no_link_is_lost_in_a_crowded_bucket(spark):
+    # The one shingle that all share sorts first in the only sketch, so there is a single bucket.
+    pool = [f"word{n}" for n in range(12_000)]
+    hashes = split_words(pa.array([" ".join(pool)])).hashes()
+    kmers, bounds = shingles(hashes, np.array([0, len(pool)]), 1)
+    shared = pool.pop(least_places(label_occurrences(kmers, bounds), bounds, 1, 1).item())
+    texts = []
+    for start in range(0, 10_000, 100):
+        own = pool[start : start + 100]
+        texts += [[shared, *own[:49]], [shared, *own[:39], *own[50:60]]]
+    docs = corpus(spark, enumerate(map(" ".join, texts)))
+    found = near_duplicate_classes(docs, Matching(shingle_words=1, sketches=1, samples=1)).collect()
+    assert [row.class_id for row in sorted(found)] == [i - i % 2 for i in range(len(texts))]
+
+
+@settings(deadline=None)
+@given(st.lists(SEQUENCES, min_size=1, max_size=5), st.sampled_from([0.3, 0.5, 0.8, 1]))
+def test_the_bounds_rule_out_no_similar_pair(texts, similarity):
+    packed = pa.array([np.array(text, np.uint32).tobytes() for text in texts])
+    is_due = np.ones((len(texts), len(texts)), bool)
+    left = set(near_dedup._within_reach(packed, packed, is_due, similarity))
+    for i, j in set(np.ndindex(is_due.shape)) - left:
+        longer = max(len(texts[i]), len(texts[j]))
+        assert edit_distance(texts[i], texts[j]) > round((1 - similarity) * longer, 6)
+
+
 def test_one_document_of_each_class_stays(spark):
     long = words(5, 20_000)
     firsts = [

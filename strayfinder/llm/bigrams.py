@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from strayfinder.llm.batches import (
     bounds_of,
     chunk_slices,
+    find,
     flat_bytes,
     gather,
     grouped,
@@ -29,19 +30,19 @@ from strayfinder.llm.batches import (
 from strayfinder.llm.corpus import map_batches, total_bytes
 from strayfinder.llm.words import NON_SPACE, split_words
 
-# The token before chooses among so many contexts by its hash, which bounds what is kept for each.
-CONTEXT_BITS = 20
-CONTEXTS = 1 << CONTEXT_BITS
+# Within a task, a bigram is a cell: the number of its word there, above that of its context.
+CELL_SHIFT = 32
 LANE_TOKENS = 3_000_000
 CHUNK_BYTES = 4 << 20
 
+_CELL_CONTEXT = (1 << CELL_SHIFT) - 1
 _END = np.uint64(1)
 _BYTES_PER_TOKEN = 6
 _PARCEL_BYTES = 8 << 20
 
 
 class Tokens(NamedTuple):
-    """The hashes and contexts of some texts' tokens, and each text's bounds among them."""
+    """The hashes of some texts' tokens and of those before them, and each text's bounds."""
 
     words: np.ndarray
     contexts: np.ndarray
@@ -55,9 +56,14 @@ def tokenize(texts: pa.Array) -> Tokens:
         words = split_words(texts[part], NON_SPACE)
         hashes.append(np.insert(words.hashes(), words.bounds[1:], _END))
         counts.append(np.diff(words.bounds) + 1)
-    tokens = np.concatenate(hashes)
-    contexts = np.roll(tokens, 1) >> (64 - CONTEXT_BITS)
-    return Tokens(tokens.view(np.int64), contexts.view(np.int64), bounds_of(np.concatenate(counts)))
+    tokens = np.concatenate(hashes).view(np.int64)
+    return Tokens(tokens, np.roll(tokens, 1), bounds_of(np.concatenate(counts)))
+
+
+def find_hashes(ordered: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """The place of each hash in a sorted array, or -1, with one search for each distinct hash."""
+    encoded = pa.array(hashes).dictionary_encode()
+    return find(ordered, encoded.dictionary.to_numpy())[encoded.indices.to_numpy()]
 
 
 def count_shards(docs: DataFrame, lane_tokens: int) -> int:
@@ -111,13 +117,15 @@ def count_bigrams(docs: DataFrame, lane_bounds: np.ndarray) -> DataFrame:
             tokens = tokenize(batch["text"])
             encoded = pa.array(tokens.words).dictionary_encode()
             numbers = encoded.indices.to_numpy().astype(np.int64)
-            cells, counts = np.unique(numbers << CONTEXT_BITS | tokens.contexts, return_counts=True)
-            words, contexts = encoded.dictionary.to_numpy()[cells >> CONTEXT_BITS], cells % CONTEXTS
+            cells = numbers << CELL_SHIFT | np.roll(numbers, 1)
+            cells, counts = np.unique(cells, return_counts=True)
+            hashes = encoded.dictionary.to_numpy()
+            words, contexts = hashes[cells >> CELL_SHIFT], hashes[cells & _CELL_CONTEXT]
             lanes = lanes_of(words, contexts, shared.value)
             order = np.argsort(lanes, kind="stable")
             lanes = lanes[order]
             parcels = run_bounds(lanes)
-            packed = (to_binary(of[order].astype(np.int32), parcels) for of in (contexts, counts))
+            packed = (to_binary(of[order], parcels) for of in (contexts, counts.astype(np.int32)))
             yield lanes[parcels[:-1]], *pack_words(lanes, words[order]), *packed
 
     def receive(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
@@ -128,33 +136,37 @@ def count_bigrams(docs: DataFrame, lane_bounds: np.ndarray) -> DataFrame:
     parcels = map_batches(docs.select("text"), schema, send)
     return map_batches(
         parcels.repartition("lane").sortWithinPartitions("lane"),
-        "word long, once array<int>, contexts array<int>, counts array<long>, is_whole boolean",
+        "word long, once array<long>, contexts array<long>, counts array<long>, is_whole boolean",
         receive,
     )
 
 
+def _number(known: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The known hashes followed by the new ones, and the place of each of ``hashes`` among them."""
+    encoded = pa.array(np.concatenate([known, hashes])).dictionary_encode()
+    return encoded.dictionary.to_numpy(), encoded.indices.to_numpy()[len(known) :].astype(np.int64)
+
+
 def _add_up(lane: Iterator[pa.RecordBatch], only_lanes: set[int]) -> tuple:
     """Merge one lane's parcels, some at a time, so that only distinct bigrams are held."""
-    vocabulary = cells = counts = np.empty(0, np.int64)
+    vocabulary = contexts = cells = counts = np.empty(0, np.int64)
     for parcels in gather(lane, _PARCEL_BYTES):
-        words = np.concatenate([vocabulary, unpack(parcels, "words", np.int64)])
-        encoded = pa.array(words).dictionary_encode()
-        numbers = encoded.indices.to_numpy()[len(vocabulary) :].astype(np.int64) << CONTEXT_BITS
-        vocabulary = encoded.dictionary.to_numpy()
-        numbers = np.repeat(numbers, unpack(parcels, "runs", np.int32))
-        cells = np.concatenate([cells, numbers | unpack(parcels, "contexts", np.int32)])
+        vocabulary, numbers = _number(vocabulary, unpack(parcels, "words", np.int64))
+        contexts, before = _number(contexts, unpack(parcels, "contexts", np.int64))
+        numbers = np.repeat(numbers << CELL_SHIFT, unpack(parcels, "runs", np.int32))
+        cells = np.concatenate([cells, numbers | before])
         order = np.argsort(cells)
         cells, counts = cells[order], np.append(counts, unpack(parcels, "counts", np.int32))[order]
         runs = run_bounds(cells)
         cells, counts = cells[runs[:-1]], sums(counts, runs)
 
-    firsts = np.arange(len(vocabulary) + 1) << CONTEXT_BITS
+    firsts = np.arange(len(vocabulary) + 1) << CELL_SHIFT
     single, repeated = cells[counts == 1], cells[counts > 1]
     bounds = np.searchsorted(repeated, firsts)
     return (
         vocabulary,
-        to_lists((single % CONTEXTS).astype(np.int32), np.searchsorted(single, firsts)),
-        to_lists((repeated % CONTEXTS).astype(np.int32), bounds),
+        to_lists(contexts[single & _CELL_CONTEXT], np.searchsorted(single, firsts)),
+        to_lists(contexts[repeated & _CELL_CONTEXT], bounds),
         to_lists(counts[counts > 1], bounds),
         np.full(len(vocabulary), parcels["lane"][0].as_py() in only_lanes),
     )

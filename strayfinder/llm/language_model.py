@@ -6,8 +6,11 @@ contexts share, and the parent's tables draw from a uniform base over the words
 
 The seating is sampled by blocked Gibbs. Given one gamma variable for each restaurant, the dishes
 are independent. So a sweep maps over a table with a row for each word, reseats that word in every
-restaurant, and shuffles nothing but the restaurants' totals. A lone customer has a table of their
-own in every sample, so sweeps leave out the bigrams and the words that occur once.
+restaurant, and adds up the restaurants' totals. A lone customer has a table of their own in every
+sample, so sweeps leave out the bigrams and the words that occur once.
+
+Every context has its own restaurant, under its 64-bit hash, and their totals are a table on the
+cluster. Those of the most frequent contexts are broadcast, and the others joined by context.
 """
 
 from __future__ import annotations
@@ -21,16 +24,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from strayfinder.llm.batches import flat_lists, gather, owners, sums, to_lists
-from strayfinder.llm.bigrams import CONTEXTS, LANE_TOKENS, count_bigrams, count_shards, plan_lanes
+from strayfinder.llm.bigrams import (
+    LANE_TOKENS,
+    count_bigrams,
+    count_shards,
+    find_hashes,
+    plan_lanes,
+)
 from strayfinder.llm.corpus import map_batches
 from strayfinder.llm.seating import TableSampler, gamma
 from strayfinder.llm.staging import RollingTable, stage
 from strayfinder.llm.words import GOLDEN, mix
 
+# The most restaurants that are broadcast. This decides how totals travel, and changes no result.
+BROADCAST_CONTEXTS = (1 << 20) - 1
+
 _SWEEP_BYTES = 4 << 20
 _SEATING = (
-    "word long, n long, singles long, contexts array<int>, counts array<long>, tables array<long>, "
-    "parent_customers long, parent_tables long, table_sums array<long>, parent_masses array<double>"
+    "word long, n long, singles long, contexts array<long>, counts array<long>, "
+    "tables array<long>, parent_customers long, parent_tables long, table_sums array<long>, "
+    "parent_masses array<double>"
 )
 
 
@@ -60,11 +73,17 @@ class PitmanYorModel:
     discount. ``dishes`` has the words that occur more than once: their ``parent_masses``, and their
     other ``contexts`` with the mean ``masses`` and total count ``n`` there. Both tables grow with
     the corpus and stay on the cluster.
+
+    ``totals`` and ``back_off`` have a row for each of the frequent ``contexts``, which are sorted,
+    and a last one for contexts that were never seen. ``rare_contexts`` has each further ``context``
+    with its ``total`` and ``back_off``. It stays on the cluster too, and is None if there are none.
     """
 
     dishes: DataFrame
     singles: DataFrame
+    rare_contexts: DataFrame | None
     prior: Prior
+    contexts: np.ndarray
     totals: np.ndarray
     back_off: np.ndarray
     unknown_mass: np.ndarray
@@ -80,6 +99,7 @@ def fit_pitman_yor(
     samples: int = 3,
     seed: int = 0,
     lane_tokens: int = LANE_TOKENS,
+    broadcast_contexts: int = BROADCAST_CONTEXTS,
 ) -> PitmanYorModel:
     """Seat every token of every ``text``, and keep the ``samples`` sweeps after ``burn_in``.
 
@@ -88,37 +108,48 @@ def fit_pitman_yor(
     """
     if samples < 1 or burn_in < 0:
         raise ValueError("at least one sample is needed, after any number of other sweeps")
+    if not 0 <= broadcast_contexts <= BROADCAST_CONTEXTS:
+        raise ValueError(f"between 0 and {BROADCAST_CONTEXTS} contexts can be broadcast")
     n_shards = count_shards(docs, lane_tokens)
     bigrams = stage(count_bigrams(docs, plan_lanes(docs, n_shards, lane_tokens)))
-    chain = RollingTable()
+    chain, ledger = RollingTable(), RollingTable()
     seating = chain.write(_first_seating(bigrams, prior))
-    single_tables = _by_context(bigrams.select(F.explode("once"), F.lit(1)))
-    customers, tables = single_tables + _by_context(_cells(seating, "counts", "tables"))
-    n_tokens = int(customers.sum())
+    restaurants = ledger.write(_first_restaurants(bigrams, seating))
+    n_tokens, rare_customers = _count_customers(restaurants, broadcast_contexts)
+    is_rare = F.col("customers") <= rare_customers
+    rare_cells = stage(_cells_in(seating, restaurants.where(is_rare))) if rare_customers else None
     lone_words = n_tokens - (seating.agg(F.sum(F.col("n") + F.col("singles"))).first()[0] or 0)
     n_words, parent_customers, parent_tables = _parent_totals(seating, lone_words)
 
-    totals = prior.concentration + customers
-    random, back_off, unknown_mass = np.random.default_rng(seed), [], []
+    random, parent_totals, unknown_mass = np.random.default_rng(seed), [], []
     for sweep in range(burn_in + samples):
         is_kept = sweep >= burn_in
         parent = n_words, parent_customers, parent_tables
-        seating = chain.write(_reseat(seating, tables, *parent, prior, random, is_kept))
-        (tables,) = single_tables + _by_context(_cells(seating, "tables"))
+        frequent = _collect(restaurants.where(~is_rare).select("context", "tables"))
+        rows = _with_rare_tables(seating, rare_cells, restaurants.where(is_rare))
+        seating = chain.write(_reseat(rows, frequent, *parent, prior, random, is_kept))
+        restaurants = ledger.write(_recount(restaurants, seating, is_kept))
         _, parent_customers, parent_tables = _parent_totals(seating, lone_words)
         if is_kept:
-            share = (prior.concentration + prior.discount * tables) / totals
-            back_off.append(np.float32(share / (prior.parent_concentration + parent_customers)))
+            parent_totals.append(float(prior.parent_concentration + parent_customers))
             unknown_mass.append(_base_mass(n_words, parent_tables, prior))
 
+    total = prior.concentration + F.col("customers").cast("double")
+    shares = F.transform("kept", lambda kept: (prior.concentration + prior.discount * kept) / total)
+    back_off = F.zip_with(shares, F.lit(parent_totals), lambda share, whole: share / whole)
+    columns = "context", total.alias("total"), back_off.cast("array<float>").alias("back_off")
+    frequent = _collect(restaurants.where(~is_rare).select(*columns))
+    back_offs = np.append(flat_lists(frequent["back_off"])[0], 1 / np.float32(parent_totals))
     mean_discount = prior.discount / samples
     masses = F.zip_with("counts", "table_sums", lambda count, total: count - mean_discount * total)
     return PitmanYorModel(
         dishes=seating.select("word", "n", "parent_masses", "contexts", masses.alias("masses")),
         singles=bigrams.select("word", F.col("once").alias("contexts")),
+        rare_contexts=restaurants.where(is_rare).select(*columns) if rare_customers else None,
         prior=prior,
-        totals=totals,
-        back_off=np.stack(back_off, axis=1),
+        contexts=frequent["context"].to_numpy(),
+        totals=np.append(frequent["total"].to_numpy(), prior.concentration),
+        back_off=back_offs.reshape(-1, samples),
         unknown_mass=np.array(unknown_mass),
         n_tokens=n_tokens,
         n_words=n_words,
@@ -163,13 +194,60 @@ def _cells(seating: DataFrame, *lists: str) -> DataFrame:
     return seating.select(F.inline(F.arrays_zip("contexts", *lists)))
 
 
-def _by_context(rows: DataFrame) -> np.ndarray:
-    """The sums of each further column for each of the ``CONTEXTS``, named in the first."""
-    context, *others = rows.columns
-    found = rows.groupBy(context).agg(*(F.sum(rows[name]) for name in others)).toArrow()
-    totals = np.zeros((len(others), CONTEXTS), np.int64)
-    totals[:, found[0].to_numpy()] = [column.to_numpy() for column in found.columns[1:]]
-    return totals
+def _first_restaurants(bigrams: DataFrame, seating: DataFrame) -> DataFrame:
+    """Each ``context`` with its ``customers`` and ``tables``, of which ``singles`` never change.
+
+    ``kept`` is to list its number of tables in each sample.
+    """
+    once = bigrams.selectExpr("explode(once) AS context", "1L AS n", "1L AS tables", "1L AS lone")
+    cells = once.union(_cells(seating, "counts", "tables").withColumn("lone", F.lit(0)))
+    return cells.groupBy("context").agg(
+        F.sum("n").alias("customers"),
+        F.sum("lone").alias("singles"),
+        F.sum("tables").alias("tables"),
+        F.array().cast("array<long>").alias("kept"),
+    )
+
+
+def _recount(restaurants: DataFrame, seating: DataFrame, is_kept: bool) -> DataFrame:
+    """The restaurants with the tables of a new seating."""
+    cells = _cells(seating, "tables").toDF("context", "drawn")
+    drawn = cells.groupBy("context").agg(F.sum("drawn").alias("drawn"))
+    tables = F.col("singles") + F.coalesce("drawn", F.lit(0))
+    kept = F.array_append("kept", tables) if is_kept else F.col("kept")
+    joined = restaurants.join(drawn.hint("merge"), "context", "left")
+    return joined.withColumns({"tables": tables, "kept": kept}).drop("drawn")
+
+
+def _count_customers(restaurants: DataFrame, n_broadcast: int) -> tuple[int, int]:
+    """The customers of all restaurants, and the most that one beyond the broadcast has, or 0."""
+    found = restaurants.groupBy("customers").count().toArrow().sort_by("customers")
+    customers, counts = (column.to_numpy()[::-1] for column in found.columns)
+    return int(customers @ counts), int(customers[counts.cumsum() > n_broadcast].max(initial=0))
+
+
+def _collect(restaurants: DataFrame) -> pa.Table:
+    return restaurants.toArrow().sort_by("context")
+
+
+def _cells_in(seating: DataFrame, restaurants: DataFrame) -> DataFrame:
+    """The ``word`` and ``context`` of each repeated bigram in the given restaurants."""
+    cells = seating.select("word", F.explode("contexts").alias("context"))
+    return cells.join(restaurants.hint("merge"), "context", "left_semi")
+
+
+def _with_rare_tables(seating: DataFrame, cells: DataFrame | None, rare: DataFrame) -> DataFrame:
+    """Add to each word those of its contexts that are not broadcast, and all tables of each."""
+    if cells is None:
+        nothing = F.array().cast("array<long>")
+        return seating.withColumns({"rare_contexts": nothing, "rare_tables": nothing})
+    found = (
+        cells.join(rare.hint("merge"), "context")
+        .groupBy("word")
+        .agg(F.collect_list(F.struct("context", "tables")).alias("rare"))
+        .selectExpr("word", "rare.context AS rare_contexts", "rare.tables AS rare_tables")
+    )
+    return seating.join(found.hint("merge"), "word", "left")
 
 
 def _parent_totals(seating: DataFrame, lone_words: int) -> list[int]:
@@ -183,9 +261,18 @@ def _base_mass(n_words: int, parent_tables: int, prior: Prior) -> float:
     return (prior.parent_concentration + prior.parent_discount * parent_tables) / (n_words + 1)
 
 
+def _table_weights(
+    contexts: np.ndarray, tables: np.ndarray, prior: Prior, salt: np.uint64
+) -> np.ndarray:
+    """Each restaurant's draw. It is keyed by the context, and so the same wherever it is made."""
+    keys = mix(contexts.view(np.uint64) ^ salt)
+    draws = gamma(prior.concentration / prior.discount + tables, keys)
+    return (prior.discount * draws).astype(np.float32)
+
+
 def _reseat(
     seating: DataFrame,
-    tables: np.ndarray,
+    frequent: pa.Table,
     n_words: int,
     parent_customers: int,
     parent_tables: int,
@@ -199,13 +286,24 @@ def _reseat(
     ``Gamma(concentration / discount + T)``. The parent's probabilities are a Dirichlet draw, whose
     sum of gammas over all words is taken at its mean.
     """
-    weights = prior.discount * random.gamma(prior.concentration / prior.discount + tables)
-    shared = seating.sparkSession.sparkContext.broadcast(weights.astype(np.float32))
+    context_salt = random.integers(2**64, dtype=np.uint64)
+    known, tables = (column.to_numpy() for column in frequent.columns)
+    weighted = known, _table_weights(known, tables, prior, context_salt)
+    shared = seating.sparkSession.sparkContext.broadcast(weighted)
     parent_shape = prior.parent_concentration / prior.parent_discount + parent_tables
     parent_weight = prior.parent_discount * random.gamma(parent_shape) / (n_words + 1)
     base_mass = _base_mass(n_words, parent_tables, prior)
     salts = random.integers(2**64, size=3, dtype=np.uint64)
 
+    def weigh(contexts: np.ndarray, batch: pa.RecordBatch) -> np.ndarray:
+        rare, firsts = np.unique(flat_lists(batch["rare_contexts"])[0], return_index=True)
+        rare_tables = flat_lists(batch["rare_tables"])[0][firsts]
+        places, weights = find_hashes(shared.value[0], contexts), np.empty(len(contexts))
+        weights[places >= 0] = shared.value[1][places[places >= 0]]
+        of_rare = _table_weights(rare, rare_tables, prior, context_salt)
+        weights[places < 0] = of_rare[np.searchsorted(rare, contexts[places < 0])]
+        return weights
+
     def sweep(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         in_context, in_parent = TableSampler(prior.discount), TableSampler(prior.parent_discount)
         for batch in gather(batches, _SWEEP_BYTES):
@@ -218,7 +316,7 @@ def _reseat(
             contexts, bounds = flat_lists(batch["contexts"])
             counts, word = flat_lists(batch["counts"])[0], owners(bounds)
             cell_keys = keys[1][word] + contexts.astype(np.uint64) * GOLDEN
-            drawn = in_context.draw(counts, shared.value[contexts] * chances[word], cell_keys)
+            drawn = in_context.draw(counts, weigh(contexts, batch) * chances[word], cell_keys)
             seated = batch["singles"].to_numpy() + sums(drawn, bounds)
             parents = in_parent.draw(seated, np.full(len(batch), parent_weight), keys[2])
 

@@ -2,6 +2,7 @@
 
 Tokens travel to the lanes that keep their words' part of the model, and the lanes send each
 document's partial sums on to one task. Both go in parcels, and the texts themselves are not sent.
+A lane also gets the totals of those of its tokens' contexts that are too rare to be broadcast.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from strayfinder.llm.batches import (
+    bounds_of,
     find,
     flat_bytes,
     flat_lists,
@@ -28,9 +30,10 @@ from strayfinder.llm.batches import (
     to_binary,
 )
 from strayfinder.llm.bigrams import (
+    CELL_SHIFT,
     CHUNK_BYTES,
-    CONTEXT_BITS,
     LANE_TOKENS,
+    find_hashes,
     lanes_of,
     pack_words,
     plan_lanes,
@@ -38,12 +41,13 @@ from strayfinder.llm.bigrams import (
     unpack,
 )
 from strayfinder.llm.corpus import attach, document_key, map_batches, named
-from strayfinder.llm.language_model import PitmanYorModel
+from strayfinder.llm.language_model import BROADCAST_CONTEXTS, PitmanYorModel
 from strayfinder.llm.staging import stage
 from strayfinder.llm.words import mix
 
-# A token's context and its document's place in the parcel share 32 bits.
-_PLACE_BITS = 32 - CONTEXT_BITS
+# The broadcast row of a token's context and its document's place in the parcel share 32 bits.
+# Any other context is given the last row, and its whole hash travels beside the tokens.
+_PLACE_BITS = 32 - BROADCAST_CONTEXTS.bit_length()
 _PARCEL_DOCUMENTS = 1 << _PLACE_BITS
 _SCORED_BYTES = 1 << 18
 _MODEL_BYTES = 4 << 20
@@ -51,7 +55,8 @@ _MODEL_BYTES = 4 << 20
 # A lane gets its part of the model in turn ``2 * lane``, and its tokens in the turn after.
 _WORDS = "lane long, turn long, words binary, runs binary"
 _MODEL = f"{_WORDS}, contexts binary, masses binary, counts binary, parent_masses binary"
-_TOKENS = f"{_WORDS}, tokens binary, ranks binary, variants binary"
+_TOKENS = f"{_WORDS}, tokens binary, rare binary, ranks binary, variants binary"
+_RARE = "lane long, turn long, rare binary, totals binary, back_off binary"
 _SUMS = "rank long, variant long, n_tokens long, n_known long, base_score double, score double"
 _SUM = np.dtype([tuple(field.split()) for field in _SUMS.replace("long", "int64").split(", ")])
 _SUM_BYTES = 16 << 20
@@ -72,6 +77,7 @@ def score_documents(
     """
     context = docs.sparkSession.sparkContext
     lanes = context.broadcast(plan_lanes(docs, model.n_shards, lane_tokens))
+    frequent = context.broadcast(model.contexts)
     restaurants = context.broadcast((model.totals, model.back_off, model.unknown_mass))
     base_total, lone_mass = model.n_tokens + model.n_words + 1, 1 - model.prior.parent_discount
 
@@ -84,7 +90,8 @@ def score_documents(
                         held.append(parcels)
                         continue
                     if menu is None:
-                        menu = _Menu(held or [parcels[:0]], *restaurants.value, lone_mass)
+                        shared = frequent.value, *restaurants.value
+                        menu = _Menu(held or [parcels[:0]], *shared, lone_mass)
                         held.clear()
                     yield pa.record_batch(list(menu.score(parcels, base_total)), [*_SUM.names])
 
@@ -102,8 +109,14 @@ def score_documents(
             yield [entries[name] for name in _SUM.names]
 
     keyed = docs.select(*named(document_key()), "text")
-    tokens = _send_tokens(keyed, lanes)
+    tokens = _send_tokens(keyed, lanes, frequent)
     parcels = _send_model(model, lanes).unionByName(tokens, allowMissingColumns=True)
+    if model.rare_contexts is None:
+        nothing = F.lit(None).cast("binary")
+        parcels = parcels.withColumns({"totals": nothing, "back_off": nothing})
+    else:
+        rare = _send_rare_contexts(model, keyed, lanes, frequent)
+        parcels = parcels.unionByName(rare, allowMissingColumns=True)
     in_turn = parcels.repartition("lane").sortWithinPartitions("turn")
     answers = map_batches(in_turn, "home long, sums binary", answer)
     partial = map_batches(answers.repartition("home").sortWithinPartitions("home"), _SUMS, receive)
@@ -172,7 +185,43 @@ def _send_model(model: PitmanYorModel, lane_bounds: Broadcast) -> DataFrame:
     return map_batches(model.dishes, _MODEL, send).union(map_batches(model.singles, _MODEL, send))
 
 
-def _send_tokens(keyed: DataFrame, lane_bounds: Broadcast) -> DataFrame:
+def _deal(docs: pa.RecordBatch, lane_bounds: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Each token's word, context, document and lane."""
+    words, contexts, bounds = tokenize(docs["text"])
+    salts, doc = docs["rank"].to_numpy() ^ docs["variant"].to_numpy(), owners(bounds)
+    return words, contexts, doc, lanes_of(words, salts[doc], lane_bounds)
+
+
+def _send_rare_contexts(
+    model: PitmanYorModel, keyed: DataFrame, lane_bounds: Broadcast, frequent: Broadcast
+) -> DataFrame:
+    """Parcels that give each lane the restaurants that its tokens need and the broadcast lacks."""
+    samples = len(model.unknown_mass)
+
+    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for batch in rechunk(batches, CHUNK_BYTES):
+            _, contexts, _, lanes = _deal(batch, lane_bounds.value)
+            is_rare = find_hashes(frequent.value, contexts) < 0
+            yield lanes[is_rare], contexts[is_rare]
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for batch in gather(batches, _MODEL_BYTES):
+            rows = batch.sort_by("lane")
+            lanes = rows["lane"].to_numpy()
+            parcels = run_bounds(lanes)
+            yield (
+                lanes[parcels[:-1]],
+                lanes[parcels[:-1]] * 2,
+                to_binary(rows["context"].to_numpy(), parcels),
+                to_binary(rows["total"].to_numpy(), parcels),
+                to_binary(flat_lists(rows["back_off"])[0], parcels * samples),
+            )
+
+    needed = map_batches(keyed, "lane long, context long", ask).distinct()
+    return map_batches(needed.join(model.rare_contexts.hint("merge"), "context"), _RARE, send)
+
+
+def _send_tokens(keyed: DataFrame, lane_bounds: Broadcast, frequent: Broadcast) -> DataFrame:
     """Parcels of tokens, ordered by word, with the keys of the documents that they are from."""
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
@@ -181,9 +230,8 @@ def _send_tokens(keyed: DataFrame, lane_bounds: Broadcast) -> DataFrame:
                 yield pack(batch[start : start + _PARCEL_DOCUMENTS])
 
     def pack(docs: pa.RecordBatch) -> tuple:
-        words, contexts, bounds = tokenize(docs["text"])
-        ranks, variants, doc = docs["rank"].to_numpy(), docs["variant"].to_numpy(), owners(bounds)
-        lanes = lanes_of(words, (ranks ^ variants)[doc], lane_bounds.value)
+        words, contexts, doc, lanes = _deal(docs, lane_bounds.value)
+        ranks, variants = docs["rank"].to_numpy(), docs["variant"].to_numpy()
         order = np.argsort(lanes, kind="stable")
         lanes = lanes[order].astype(np.int64)
         words, contexts, doc = words[order], contexts[order], doc[order]
@@ -191,14 +239,18 @@ def _send_tokens(keyed: DataFrame, lane_bounds: Broadcast) -> DataFrame:
         visits, parcels = run_bounds(lanes, doc), run_bounds(lanes)
         visitors, visitor_bounds = doc[visits[:-1]], run_bounds(lanes[visits[:-1]])
         places = np.repeat(ranges(0, np.diff(visitor_bounds)), np.diff(visits))
-        tokens = (contexts << _PLACE_BITS | places).astype(np.uint32)
+        rows = find_hashes(frequent.value, contexts)
+        rows[rows < 0] = len(frequent.value)
+        tokens = (rows << _PLACE_BITS | places).astype(np.uint32)
         # In the order of the model's own cells, tokens compress well and are found in one stride.
-        by_word = np.argsort((owners(parcels) << 42) + (words >> 42 << CONTEXT_BITS) + contexts)
+        by_word = np.argsort((owners(parcels) << 42) + (words >> 42 << 32 - _PLACE_BITS) + rows)
+        is_rare = rows[by_word] == len(frequent.value)
         return (
             lanes[parcels[:-1]],
             lanes[parcels[:-1]] * 2 + 1,
             *pack_words(lanes, words[by_word]),
             to_binary(tokens[by_word], parcels),
+            to_binary(contexts[by_word[is_rare]], bounds_of(is_rare)[parcels]),
             to_binary(ranks[visitors], visitor_bounds),
             to_binary(variants[visitors], visitor_bounds),
         )
@@ -212,13 +264,20 @@ class _Menu:
     def __init__(
         self,
         held: list[pa.RecordBatch],
+        frequent: np.ndarray,
         totals: np.ndarray,
         back_off: np.ndarray,
         unknown: np.ndarray,
         lone_mass: float,
     ) -> None:
-        self._totals, self._back_off = totals, back_off
         parcels = pa.concat_batches(held)
+        # The rows of this lane's rare contexts follow the one for contexts that were never seen.
+        self._unseen = len(frequent)
+        self._rare, firsts = np.unique(unpack(parcels, "rare", np.int64), return_index=True)
+        self._totals = np.append(totals, unpack(parcels, "totals", np.float64)[firsts])
+        rare_back_off = unpack(parcels, "back_off", np.float32).reshape(-1, len(unknown))
+        self._back_off = np.vstack([back_off, rare_back_off[firsts]])
+
         self._words, number = np.unique(unpack(parcels, "words", np.int64), return_inverse=True)
         self._counts = np.zeros(len(self._words) + 1, np.int64)
         np.add.at(self._counts, number, unpack(parcels, "counts", np.int64))
@@ -228,12 +287,20 @@ class _Menu:
         self._in_parent[number[is_dish]] += parent_masses[is_dish]
         self._in_parent[self._counts == 1] += lone_mass
 
-        cells = np.repeat(number << CONTEXT_BITS, unpack(parcels, "runs", np.int32))
-        cells |= unpack(parcels, "contexts", np.int32)
+        contexts = unpack(parcels, "contexts", np.int64)
+        rows = find_hashes(frequent, contexts)
+        rows[rows < 0] = self._rare_rows(contexts[rows < 0])
+        cells = np.repeat(number << CELL_SHIFT, unpack(parcels, "runs", np.int32))
+        cells |= rows
         order = np.argsort(cells)
+        # A context without a row of its own comes before none of this lane's tokens.
+        order = order[(rows != self._unseen)[order]]
         self._cells = cells[order]
         self._masses = np.append(unpack(parcels, "masses", np.float32)[order], np.float32(0))
 
+    def _rare_rows(self, contexts: np.ndarray) -> np.ndarray:
+        return self._unseen + 1 + find(self._rare, contexts)
+
     def score(self, parcels: pa.RecordBatch, base_total: int) -> tuple:
         """The sums of each document in each parcel."""
         number = find(self._words, unpack(parcels, "words", np.int64))
@@ -241,8 +308,9 @@ class _Menu:
         packed, token_bounds = flat_bytes(parcels["tokens"])
         tokens = packed.view(np.uint32).astype(np.int64)
         contexts, word = tokens >> _PLACE_BITS, np.repeat(number, runs)
+        contexts[contexts == self._unseen] = self._rare_rows(unpack(parcels, "rare", np.int64))
 
-        cells = find(self._cells, word << CONTEXT_BITS | contexts)
+        cells = find(self._cells, word << CELL_SHIFT | contexts)
         own = self._masses[cells] / self._totals[contexts]
         back_off, in_parent = self._back_off.take(contexts, 0), self._in_parent.take(word, 0)
         chances = own + np.einsum("ts,ts->t", back_off, in_parent) / back_off.shape[1]

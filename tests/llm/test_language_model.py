@@ -8,9 +8,11 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from strayfinder.llm import queries, seating
+from strayfinder.llm.bigrams import tokenize
 from strayfinder.llm.language_model import Prior, fit_pitman_yor
 from strayfinder.llm.perplexity import score_documents
 from strayfinder.llm.words import mix
@@ -98,9 +100,9 @@ def test_the_probabilities_after_every_context_add_up_to_one(model):
     masses = np.zeros(len(model.totals))
     dishes = model.dishes.collect()
     for dish in dishes:
-        masses[dish.contexts] += dish.masses
+        masses[np.searchsorted(model.contexts, dish.contexts)] += dish.masses
     for row in model.singles.collect():
-        masses[row.contexts] += 1 - model.prior.discount
+        masses[np.searchsorted(model.contexts, row.contexts)] += 1 - model.prior.discount
     in_parent = np.sum([dish.parent_masses for dish in dishes], axis=0)
     in_parent += (model.n_words - len(dishes)) * (1 - model.prior.parent_discount)
     in_parent += (model.n_words + 1) * model.unknown_mass
@@ -117,6 +119,31 @@ def test_scores_do_not_depend_on_shards_and_lanes(spark, model):
     assert found == pytest.approx(expected, rel=1e-9)
 
 
+def test_contexts_whose_hashes_begin_alike_keep_their_own_followers(spark):
+    names = [f"w{number}" for number in range(5000)]
+    starts = tokenize(pa.array([" ".join(names)])).words[:-1] >> 44
+    ((start, _),) = Counter(starts.tolist()).most_common(1)
+    common, rare = (names[place] for place in np.flatnonzero(starts == start)[:2])
+    texts = [*[f"{common} follower"] * 200, f"{rare} own", "control own"]
+    fitted = fit_pitman_yor(corpus(spark, enumerate(texts)), burn_in=0, samples=1)
+    asked = [f"{first} {second}" for first in (rare, "control") for second in ("follower", "own")]
+    found = sorted(score_documents(corpus(spark, enumerate(asked)), fitted).collect())
+    assert [row.score for row in found[:2]] == pytest.approx([row.score for row in found[2:]])
+
+
+@pytest.mark.parametrize("limit", [0, 15])
+def test_scores_do_not_depend_on_which_contexts_are_broadcast(spark, model, limit):
+    docs = corpus(spark, [*TRAINING, (70, "unseen W1 W3 never W0 id W5")])
+    joined = fit_pitman_yor(
+        corpus(spark, TRAINING), burn_in=1, samples=2, lane_tokens=300, broadcast_contexts=limit
+    )
+    assert len(joined.contexts) <= limit
+    assert len(joined.contexts) + joined.rare_contexts.count() == model.n_words
+    expected = sorted(row.score for row in score_documents(docs, model).collect())
+    found = sorted(row.score for row in score_documents(docs, joined, lane_tokens=300).collect())
+    assert found == pytest.approx(expected, rel=1e-9)
+
+
 def test_either_table_may_be_empty(spark):
     blank = fit_pitman_yor(corpus(spark, []), burn_in=0, samples=1)
     assert score_documents(corpus(spark, []), blank).collect() == []

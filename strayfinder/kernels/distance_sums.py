@@ -43,13 +43,19 @@ class Grid:
 
     def condense(self, weighted: np.ndarray) -> np.ndarray:
         """Weighted nodes that stand in for the box's weighted points."""
-        along_x, along_y = self._basis(weighted[:2])
-        return np.vstack([self.nodes, ((along_x.T * weighted[2]) @ along_y).ravel()])
+        weights = np.zeros((_ORDER, _ORDER))
+        for rows in row_blocks(weighted.shape[1], _ORDER):
+            along_x, along_y = self._basis(weighted[:2, rows])
+            weights += (along_x.T * weighted[2, rows]) @ along_y
+        return np.vstack([self.nodes, weights.ravel()])
 
     def interpolate(self, values: np.ndarray, points: np.ndarray) -> np.ndarray:
         """Carry values from the nodes to points in the box."""
-        along_x, along_y = self._basis(points)
-        return ((along_x @ values.reshape(_ORDER, _ORDER)) * along_y).sum(axis=1)
+        carried = np.empty(points.shape[1])
+        for rows in row_blocks(len(carried), _ORDER):
+            along_x, along_y = self._basis(points[:, rows])
+            carried[rows] = ((along_x @ values.reshape(_ORDER, _ORDER)) * along_y).sum(axis=1)
+        return carried
 
     def _basis(self, points: np.ndarray) -> np.ndarray:
         span = np.where(self._span > 0, self._span, 1.0)
@@ -58,7 +64,11 @@ class Grid:
 
 
 class Bunch:
-    """Weighted points in a box, halved and condensed only when some target asks for it."""
+    """Weighted points in a box, halved and condensed only when some target asks for it.
+
+    Halving reorders the given array, and the halves are views of it. So each point is held once,
+    however deep the halving goes.
+    """
 
     def __init__(self, weighted: np.ndarray) -> None:
         self.box = Box.around(weighted[:2])
@@ -69,8 +79,11 @@ class Bunch:
     def halves(self) -> list[Bunch]:
         """Two smaller bunches, or none if this one is a leaf."""
         if self._halves is None:
-            sides = _sides(self._weighted, self.box)
-            self._halves = [Bunch(self._weighted.compress(side, 1)) for side in sides]
+            self._halves = []
+            if sides := _sides(self._weighted, self.box):
+                for values in self._weighted:
+                    values[:] = np.concatenate([values.compress(side) for side in sides])
+                self._halves += map(Bunch, np.hsplit(self._weighted, [np.count_nonzero(sides[0])]))
         return self._halves
 
     def seen_from(self, target: Box) -> list[np.ndarray]:
@@ -106,7 +119,7 @@ def distance_sums(targets: np.ndarray, weighted: np.ndarray) -> np.ndarray:
     if targets.shape[1] * weighted.shape[1] <= _DIRECT_PAIRS:
         return direct_sums(targets, weighted)
     sums = np.zeros(targets.shape[1])
-    pending = [(np.arange(len(sums)), [Bunch(weighted)])]
+    pending = [(np.arange(len(sums)), [Bunch(weighted.copy())])]
     while pending:
         rows, bunches = pending.pop()
         points = targets.take(rows, axis=1)
@@ -148,7 +161,7 @@ def tile_exports(
         if far:
             stand_ins = Grid(box).condense(weighted)
             yield from ((node, stand_ins) for node in far)
-    own = [Bunch(weighted)]
+    own = [Bunch(weighted.copy())]
     yield from ((node, _seen_from(own, tree.box(node))) for node in waiting if node != path[-1])
 
 

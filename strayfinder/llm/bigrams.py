@@ -63,7 +63,11 @@ def tokenize(texts: pa.Array) -> Tokens:
 def find_hashes(ordered: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """The place of each hash in a sorted array, or -1, with one search for each distinct hash."""
     encoded = pa.array(hashes).dictionary_encode()
-    return find(ordered, encoded.dictionary.to_numpy())[encoded.indices.to_numpy()]
+    distinct = encoded.dictionary.to_numpy()
+    # Searches in ascending order find most of their path in the CPU's cache.
+    order, places = np.argsort(distinct), np.empty(len(distinct), np.int64)
+    places[order] = find(ordered, distinct[order])
+    return places[encoded.indices.to_numpy()]
 
 
 def count_shards(docs: DataFrame, lane_tokens: int) -> int:

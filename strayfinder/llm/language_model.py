@@ -7,7 +7,8 @@ contexts share, and the parent's tables draw from a uniform base over the words
 The seating is sampled by blocked Gibbs. Given one gamma variable for each restaurant, the dishes
 are independent. So a sweep maps over a table with a row for each word, reseats that word in every
 restaurant, and adds up the restaurants' totals. A lone customer has a table of their own in every
-sample, so sweeps leave out the bigrams and the words that occur once.
+sample, so sweeps leave out the bigrams and the words that occur once, and the restaurants that have
+no other customers.
 
 Every context has its own restaurant, under its 64-bit hash, and their totals are a table on the
 cluster. Those of the most frequent contexts are broadcast, and the others joined by context.
@@ -114,10 +115,13 @@ def fit_pitman_yor(
     bigrams = stage(count_bigrams(docs, plan_lanes(docs, n_shards, lane_tokens)))
     chain, ledger = RollingTable(), RollingTable()
     seating = chain.write(_first_seating(bigrams, prior))
-    restaurants = ledger.write(_first_restaurants(bigrams, seating))
-    n_tokens, rare_customers = _count_customers(restaurants, broadcast_contexts)
-    is_rare = F.col("customers") <= rare_customers
-    rare_cells = stage(_cells_in(seating, restaurants.where(is_rare))) if rare_customers else None
+    opened = stage(_first_restaurants(bigrams, seating))
+    n_tokens, rare_customers = _count_customers(opened, broadcast_contexts)
+    is_fixed = F.col("customers") == F.col("singles")
+    swept = opened.where(~is_fixed)
+    _, joined_customers = _count_customers(swept, broadcast_contexts)
+    is_joined = F.col("customers") <= joined_customers
+    rare_cells = stage(_cells_in(seating, swept.where(is_joined))) if joined_customers else None
     lone_words = n_tokens - (seating.agg(F.sum(F.col("n") + F.col("singles"))).first()[0] or 0)
     n_words, parent_customers, parent_tables = _parent_totals(seating, lone_words)
 
@@ -125,15 +129,17 @@ def fit_pitman_yor(
     for sweep in range(burn_in + samples):
         is_kept = sweep >= burn_in
         parent = n_words, parent_customers, parent_tables
-        frequent = _collect(restaurants.where(~is_rare).select("context", "tables"))
-        rows = _with_rare_tables(seating, rare_cells, restaurants.where(is_rare))
+        frequent = _collect(swept.where(~is_joined).select("context", "tables"))
+        rows = _with_rare_tables(seating, rare_cells, swept.where(is_joined))
         seating = chain.write(_reseat(rows, frequent, *parent, prior, random, is_kept))
-        restaurants = ledger.write(_recount(restaurants, seating, is_kept))
+        swept = ledger.write(_recount(swept, seating, is_kept))
         _, parent_customers, parent_tables = _parent_totals(seating, lone_words)
         if is_kept:
             parent_totals.append(float(prior.parent_concentration + parent_customers))
             unknown_mass.append(_base_mass(n_words, parent_tables, prior))
 
+    fixed = opened.where(is_fixed).withColumn("kept", F.array_repeat("tables", samples))
+    restaurants, is_rare = swept.unionByName(fixed), F.col("customers") <= rare_customers
     total = prior.concentration + F.col("customers").cast("double")
     shares = F.transform("kept", lambda kept: (prior.concentration + prior.discount * kept) / total)
     back_off = F.zip_with(shares, F.lit(parent_totals), lambda share, whole: share / whole)

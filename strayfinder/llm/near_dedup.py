@@ -4,9 +4,10 @@ Texts that agree in a sketch share a bucket. Each is first aligned with the buck
 settles a group of near copies of any size in as many alignments as it has members. Only texts that
 are then still in different classes are aligned with each other, so no link is lost to the pivot.
 
-A sketch can fall wholly inside a passage that many unrelated texts quote. That second step therefore
-works in blocks of bounded size, so a text travels once for each block and not each pair, and it
-aligns only the pairs whose lengths and shared words allow a link.
+A sketch can fall wholly inside a passage that many unrelated texts quote. In such a crowd, texts are
+paired only if they share some of their rarest words, as all similar texts do (prefix filtering,
+Chaudhuri et al., 2006). Texts with too few rare words, and those of small groups, meet in blocks of
+bounded size, which align only the pairs whose lengths and shared words allow a link.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from strayfinder.llm.alignment import within_distance
@@ -34,10 +35,14 @@ from strayfinder.llm.batches import (
 from strayfinder.llm.components import as_stars, connected_components
 from strayfinder.llm.corpus import attach, keeping_columns, map_batches, rank, text_digest
 from strayfinder.llm.order_minhash import label_occurrences, least_places, sketch_hashes
-from strayfinder.llm.staging import join_summary, stage
-from strayfinder.llm.words import shingles, split_words
+from strayfinder.llm.staging import join_summary, stage, stage_summary
+from strayfinder.llm.words import mix, shingles, split_words
 
 BLOCK_TEXTS = 64
+# A group is a crowd if the texts outside its main class fill more blocks than this.
+_CROWD_BLOCKS = 4
+# How many of their rarest words two texts in a crowd have to share. This changes no result.
+_WITNESSES = 3
 _ROUNDING = 1e-9
 _WORD_BINS = 1 << 15
 
@@ -102,7 +107,7 @@ def _classify_texts(docs: DataFrame, matching: Matching) -> DataFrame:
     words = stage(texts.select("node", "words").join(involved, "node", "left_semi"))
 
     roots = connected_components(stage(_link_to_pivots(members, words, matching)))
-    further = stage(_link_in_blocks(_unsettled(members, roots), words, matching))
+    further = _link_classes(_unsettled(members, roots), words, matching)
     if not further.isEmpty():
         roots = connected_components(roots.union(further))
 
@@ -173,21 +178,28 @@ def _are_similar(first: pa.Scalar, second: pa.Scalar, similarity: float) -> bool
     return within_distance(own, other, int(_edits_allowed(max(len(own), len(other)), similarity)))
 
 
-def _edits_allowed(longer: np.ndarray | int, similarity: float) -> np.ndarray | float:
+def _edits_allowed(
+    longer: Column | np.ndarray | int, similarity: float
+) -> Column | np.ndarray | float:
     return (1 - similarity + _ROUNDING) * longer
 
 
-def _link_to_pivots(members: DataFrame, words: DataFrame, matching: Matching) -> DataFrame:
-    """The links between texts and the pivots of their buckets."""
+def _link_pairs(pairs: DataFrame, matching: Matching) -> DataFrame:
+    """The links among rows of two nodes and two packed texts."""
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         yield as_stars(
-            (node.as_py(), pivot.as_py())
+            (node.as_py(), other.as_py())
             for batch in batches
-            for node, pivot, *texts in zip(*batch.columns)
+            for node, other, *texts in zip(*batch.columns)
             if _are_similar(*texts, matching.similarity)
         )
 
+    return map_batches(pairs, "node long, other long", align)
+
+
+def _link_to_pivots(members: DataFrame, words: DataFrame, matching: Matching) -> DataFrame:
+    """The links between texts and the pivots of their buckets."""
     lengths = "n_words", "pivot_words"
     may_match = F.least(*lengths) >= F.greatest(*lengths) * (matching.similarity - _ROUNDING)
     loaded = (
@@ -198,7 +210,7 @@ def _link_to_pivots(members: DataFrame, words: DataFrame, matching: Matching) ->
         .join(words.hint("merge"), "node")
         .select("node", "pivot", "words", "of_pivot")
     )
-    return map_batches(loaded, "node long, other long", align)
+    return _link_pairs(loaded, matching)
 
 
 def _unsettled(members: DataFrame, roots: DataFrame) -> DataFrame:
@@ -218,9 +230,85 @@ def _unsettled(members: DataFrame, roots: DataFrame) -> DataFrame:
     )
 
 
-def _link_in_blocks(unsettled: DataFrame, words: DataFrame, matching: Matching) -> DataFrame:
+def _link_classes(unsettled: DataFrame, words: DataFrame, matching: Matching) -> DataFrame:
     """The links between classes of which two texts share a bucket.
 
+    The rarest few words that two similar texts share are in the prefixes of both. If all of those
+    are rare, they pair the texts. If not, both texts have a common word there, and go into blocks.
+    """
+    texts = stage(unsettled.join(words.hint("merge"), "node"))
+    guests = texts.where("root <> main").groupBy("main").count()
+    crowds = stage_summary(guests.where(F.col("count") > _CROWD_BLOCKS * BLOCK_TEXTS))
+    if crowds.isEmpty():
+        return stage(_link_in_blocks(texts, matching))
+
+    in_crowds = texts.join(crowds, "main", "left_semi")
+    prefixes = stage(_prefixes(in_crowds, matching.similarity))
+    is_rare = F.col("holders") <= BLOCK_TEXTS
+    paired = stage(_link_by_words(prefixes.where(is_rare), in_crowds, matching))
+    plain = prefixes.where(~is_rare).select("main", "node").distinct().hint("merge")
+    rest = texts.join(crowds, "main", "left_anti").unionByName(
+        in_crowds.join(plain, ["main", "node"], "left_semi")
+    )
+    return paired.union(stage(_link_in_blocks(stage(rest), matching)))
+
+
+def _shared_words_needed(longer: Column, similarity: float) -> Column:
+    return longer - F.floor(_edits_allowed(longer, similarity))
+
+
+def _prefixes(texts: DataFrame, similarity: float) -> DataFrame:
+    """Each text's rarest words in its group: as many as a similar text may lack, and a few more.
+
+    A ``word`` stands for one occurrence, so its second in a text is another word. It comes with its
+    number of ``holders`` and its ``place`` by rarity. Words that only one text has get no row.
+    """
+
+    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for batch in rechunk(batches, CHUNK_BYTES, "words"):
+            packed, bounds = flat_bytes(batch["words"])
+            text, n_words = owners(bounds // 4), np.diff(bounds // 4)
+            labelled = label_occurrences(packed.view(np.uint32).astype(np.uint64), bounds // 4)
+            in_group = labelled + mix(batch["main"].to_numpy().view(np.uint64))[text]
+            names = batch.select(["main", "node", "root"]).take(text).columns
+            yield *names, n_words[text], in_group.view(np.int64)
+
+    schema = "main long, node long, root long, n_words long, word long"
+    entries = map_batches(texts.drop("buckets"), schema, spell)
+    counts = entries.groupBy("word").agg(F.count("*").alias("holders")).where("holders > 1")
+    commonest_first = Window.partitionBy("main", "node").orderBy(F.desc("holders"), "word")
+    place = F.col("n_words") - F.row_number().over(commonest_first)
+    may_lack = F.col("n_words") - _shared_words_needed(F.col("n_words"), similarity)
+    placed = join_summary(entries, counts, "word").withColumn("place", place)
+    return placed.where(F.col("place") < may_lack + _WITNESSES)
+
+
+def _link_by_words(prefixes: DataFrame, texts: DataFrame, matching: Matching) -> DataFrame:
+    """The links between classes of which two texts share a bucket and enough prefix words."""
+    needed = _shared_words_needed(F.greatest("own.n_words", "other.n_words"), matching.similarity)
+    words_left = F.expr("least(own.n_words - own.place, other.n_words - other.place)")
+    pairs = (
+        prefixes.alias("own")
+        .join(prefixes.alias("other").hint("merge"), ["main", "word"])
+        .where((F.col("own.root") > F.col("other.root")) & (words_left + _WITNESSES > needed))
+        .groupBy("main", "own.node", F.col("other.node").alias("partner"), needed.alias("needed"))
+        .count()
+        .where(F.col("count") >= F.least("needed", F.lit(_WITNESSES)))
+    )
+    own = texts.select("main", "node", "root", "buckets", "words")
+    partners = own.toDF("main", "partner", "partner_root", "partner_buckets", "partner_words")
+    loaded = (
+        pairs.join(own.hint("merge"), ["main", "node"])
+        .join(partners.hint("merge"), ["main", "partner"])
+        .where(F.arrays_overlap("buckets", "partner_buckets"))
+        .select("root", "partner_root", "words", "partner_words")
+    )
+    return _link_pairs(loaded, matching)
+
+
+def _link_in_blocks(texts: DataFrame, matching: Matching) -> DataFrame:
+    """The links between classes of which two of these texts share a bucket.
+
     Each block of the texts outside a main class meets itself, the later such blocks and the blocks
     of that class. So the members of the main class, however many, never meet each other.
     """
@@ -232,7 +320,6 @@ def _link_in_blocks(unsettled: DataFrame, words: DataFrame, matching: Matching)
             for link in _link_block(pa.concat_batches(list(meeting)), matching.similarity)
         )
 
-    texts = stage(unsettled.join(words.hint("merge"), "node"))
     blocks = texts.groupBy("main").agg(
         F.ceil(F.count_if(F.col("root") != F.col("main")) / BLOCK_TEXTS).alias("guest_blocks"),
         F.ceil(F.count_if(F.col("root") == F.col("main")) / BLOCK_TEXTS).alias("main_blocks"),

@@ -3,11 +3,16 @@
 Tokens travel to the lanes that keep their words' part of the model, and the lanes send each
 document's partial sums on to one task. Both go in parcels, and the texts themselves are not sent.
 A lane also gets the totals of those of its tokens' contexts that are too rare to be broadcast.
+
+Together, tokens and model outweigh the corpus. So the lanes are served in passes, and each pass
+frees its shuffle before the next begins.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -45,6 +50,9 @@ from strayfinder.llm.language_model import BROADCAST_CONTEXTS, PitmanYorModel
 from strayfinder.llm.staging import stage
 from strayfinder.llm.words import mix
 
+# Each pass reads the texts again and shuffles its share of the tokens. This changes no result.
+PASSES = 2
+
 # The broadcast row of a token's context and its document's place in the parcel share 32 bits.
 # Any other context is given the last row, and its whole hash travels beside the tokens.
 _PLACE_BITS = 32 - BROADCAST_CONTEXTS.bit_length()
@@ -63,7 +71,7 @@ _SUM_BYTES = 16 << 20
 
 
 def score_documents(
-    docs: DataFrame, model: PitmanYorModel, lane_tokens: int = LANE_TOKENS
+    docs: DataFrame, model: PitmanYorModel, lane_tokens: int = LANE_TOKENS, passes: int = PASSES
 ) -> DataFrame:
     """Add ``n_tokens``, ``n_known``, ``base_score``, ``score`` and ``perplexity``.
 
@@ -73,8 +81,10 @@ def score_documents(
     ``base_score`` is the same sum for an add-one unigram model, to compare it with.
 
     Ids may be null or repeated. Repeated rows get the same answer, an empty table gives no rows,
-    and input columns named like the new ones are replaced.
+    and input columns named like the new ones are replaced. More ``passes`` take less disk.
     """
+    if passes < 1:
+        raise ValueError("at least one pass is needed")
     context = docs.sparkSession.sparkContext
     lanes = context.broadcast(plan_lanes(docs, model.n_shards, lane_tokens))
     frequent = context.broadcast(model.contexts)
@@ -108,18 +118,25 @@ def score_documents(
             entries = _add_up(unpack(parcels, "sums", _SUM))
             yield [entries[name] for name in _SUM.names]
 
-    keyed = docs.select(*named(document_key()), "text")
-    tokens = _send_tokens(keyed, lanes, frequent)
-    parcels = _send_model(model, lanes).unionByName(tokens, allowMissingColumns=True)
-    if model.rare_contexts is None:
-        nothing = F.lit(None).cast("binary")
-        parcels = parcels.withColumns({"totals": nothing, "back_off": nothing})
-    else:
-        rare = _send_rare_contexts(model, keyed, lanes, frequent)
-        parcels = parcels.unionByName(rare, allowMissingColumns=True)
-    in_turn = parcels.repartition("lane").sortWithinPartitions("turn")
-    answers = map_batches(in_turn, "home long, sums binary", answer)
-    partial = map_batches(answers.repartition("home").sortWithinPartitions("home"), _SUMS, receive)
+    def serve(served: range) -> DataFrame:
+        tokens = _send_tokens(keyed, lanes, frequent, served)
+        parcels = _send_model(model, lanes, served).unionByName(tokens, allowMissingColumns=True)
+        if rare is None:
+            nothing = F.lit(None).cast("binary")
+            parcels = parcels.withColumns({"totals": nothing, "back_off": nothing})
+        else:
+            needed = rare.where(F.col("lane").between(served[0], served[-1]))
+            parcels = parcels.unionByName(needed, allowMissingColumns=True)
+        in_turn = parcels.repartition("lane").sortWithinPartitions("turn")
+        answers = map_batches(in_turn, "home long, sums binary", answer)
+        at_home = answers.repartition("home").sortWithinPartitions("home")
+        return stage(map_batches(at_home, _SUMS, receive))
+
+    keyed, rare = docs.select(*named(document_key()), "text"), None
+    if model.rare_contexts is not None:
+        rare = stage(_send_rare_contexts(model, keyed, lanes, frequent))
+    cuts = sorted({int(lanes.value[-1]) * done // passes for done in range(passes + 1)})
+    partial = reduce(DataFrame.union, (serve(range(*ends)) for ends in pairwise(cuts)))
     rows = keyed.select("rank", "variant", F.lit(1).alias("copies"))
     # Rows that are equal in id and text have added to the same sums, and take equal shares.
     totals = (
@@ -149,8 +166,8 @@ def _add_up(entries: np.ndarray) -> np.ndarray:
     return totals
 
 
-def _send_model(model: PitmanYorModel, lane_bounds: Broadcast) -> DataFrame:
-    """Parcels that give every lane of a shard all of that shard's words."""
+def _send_model(model: PitmanYorModel, lane_bounds: Broadcast, served: range) -> DataFrame:
+    """Parcels that give every ``served`` lane of a shard all of that shard's words."""
     single_mass, samples = 1 - model.prior.discount, len(model.unknown_mass)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
@@ -158,6 +175,7 @@ def _send_model(model: PitmanYorModel, lane_bounds: Broadcast) -> DataFrame:
             shards = batch["word"].to_numpy() % (len(lane_bounds.value) - 1)
             order = np.argsort(shards)
             lanes, ends = lane_bounds.value[shards[order]], lane_bounds.value[shards[order] + 1]
+            lanes, ends = lanes.clip(min=served.start), ends.clip(max=served.stop)
             while len(order):
                 yield pack(batch.take(order), lanes)
                 has_more = lanes + 1 < ends
@@ -182,7 +200,10 @@ def _send_model(model: PitmanYorModel, lane_bounds: Broadcast) -> DataFrame:
             to_binary(parent_masses.astype(np.float32), parcels * samples),
         )
 
-    return map_batches(model.dishes, _MODEL, send).union(map_batches(model.singles, _MODEL, send))
+    outer_shards = np.searchsorted(lane_bounds.value, [served[0], served[-1]], side="right") - 1
+    is_served = F.pmod("word", F.lit(model.n_shards)).between(*outer_shards.tolist())
+    dishes, singles = model.dishes.where(is_served), model.singles.where(is_served)
+    return map_batches(dishes, _MODEL, send).union(map_batches(singles, _MODEL, send))
 
 
 def _deal(docs: pa.RecordBatch, lane_bounds: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -221,8 +242,10 @@ def _send_rare_contexts(
     return map_batches(needed.join(model.rare_contexts.hint("merge"), "context"), _RARE, send)
 
 
-def _send_tokens(keyed: DataFrame, lane_bounds: Broadcast, frequent: Broadcast) -> DataFrame:
-    """Parcels of tokens, ordered by word, with the keys of the documents that they are from."""
+def _send_tokens(
+    keyed: DataFrame, lane_bounds: Broadcast, frequent: Broadcast, served: range
+) -> DataFrame:
+    """Parcels of the ``served`` lanes' tokens, ordered by word, with their documents' keys."""
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         for batch in rechunk(batches, CHUNK_BYTES):
@@ -232,7 +255,8 @@ def _send_tokens(keyed: DataFrame, lane_bounds: Broadcast, frequent: Broadcast)
     def pack(docs: pa.RecordBatch) -> tuple:
         words, contexts, doc, lanes = _deal(docs, lane_bounds.value)
         ranks, variants = docs["rank"].to_numpy(), docs["variant"].to_numpy()
-        order = np.argsort(lanes, kind="stable")
+        due = np.flatnonzero((lanes >= served.start) & (lanes < served.stop))
+        order = due[np.argsort(lanes[due], kind="stable")]
         lanes = lanes[order].astype(np.int64)
         words, contexts, doc = words[order], contexts[order], doc[order]
 

@@ -10,8 +10,10 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
-from strayfinder.llm import queries, seating
+from strayfinder.llm import language_model, queries, seating
+from strayfinder.llm import perplexity as scoring
 from strayfinder.llm.bigrams import tokenize
 from strayfinder.llm.language_model import Prior, fit_pitman_yor
 from strayfinder.llm.perplexity import score_documents
@@ -144,6 +146,45 @@ def test_scores_do_not_depend_on_which_contexts_are_broadcast(spark, model, limi
     assert found == pytest.approx(expected, rel=1e-9)
 
 
+def results_of(monkeypatch, module, name: str) -> list:
+    """A list that gains whatever the module's function returns from now on."""
+    function, results = getattr(module, name), []
+
+    def record(*args):
+        results.append(function(*args))
+        return results[-1]
+
+    monkeypatch.setattr(module, name, record)
+    return results
+
+
+def test_no_shuffle_holds_all_tokens_and_each_token_is_sent_once(spark, model, monkeypatch):
+    shuffles = results_of(monkeypatch, scoring, "_send_tokens")
+    rows = score_documents(corpus(spark, TRAINING[:60]), model, lane_tokens=300).collect()
+    sent = [parcels.agg(F.sum(F.length("tokens"))).first()[0] // 4 for parcels in shuffles]
+    assert sum(sent) == sum(row.n_tokens for row in rows) == 60 * 62
+    assert max(sent) < 0.7 * sum(sent)
+
+
+def test_scores_do_not_depend_on_the_number_of_passes(spark, model):
+    docs = corpus(spark, TRAINING)
+    one, three = (
+        sorted(row.score for row in score_documents(docs, model, 300, passes).collect())
+        for passes in (1, 3)
+    )
+    assert three == pytest.approx(one, rel=1e-9)
+    with pytest.raises(ValueError, match="pass"):
+        score_documents(docs, model, passes=0)
+
+
+def test_sweeps_leave_out_the_restaurants_that_cannot_change(spark, monkeypatch):
+    ledgers = results_of(monkeypatch, language_model, "_recount")
+    texts = ["said twice", "said twice", " ".join(f"once{number}" for number in range(50))]
+    fitted = fit_pitman_yor(corpus(spark, enumerate(texts)), burn_in=0, samples=1)
+    assert [ledger.count() for ledger in ledgers] == [3]
+    assert len(fitted.contexts) == 53
+
+
 def test_either_table_may_be_empty(spark):
     blank = fit_pitman_yor(corpus(spark, []), burn_in=0, samples=1)
     assert score_documents(corpus(spark, []), blank).collect() == []

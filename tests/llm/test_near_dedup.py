@@ -133,6 +133,52 @@ def test_no_link_is_lost_in_a_crowded_bucket(spark):
     assert [row.class_id for row in sorted(found)] == [i - i % 2 for i in range(len(texts))]
 
 
+def test_the_work_on_a_crowd_that_quotes_one_passage_is_not_quadratic(spark, monkeypatch):
+    map_batches, meetings = near_dedup.map_batches, []
+
+    def record(rows, *args):
+        if "meeting" in rows.columns:
+            meetings.append(rows.count())
+        return map_batches(rows, *args)
+
+    monkeypatch.setattr(near_dedup, "map_batches", record)
+    quoted = words(1, 35)
+    originals = [quoted + [f"own{seed}x{n}" for n in range(15)] for seed in range(1500)]
+    copies = [[*text[:-1], "changed"] for text in originals[:100]]
+    docs = corpus(spark, enumerate(map(" ".join, originals + copies)))
+    found = near_duplicate_classes(docs, Matching(sketches=4, samples=1)).collect()
+    assert [row.class_id for row in sorted(found)] == [*range(1500), *range(100)]
+    assert meetings and sum(meetings) < 4 * len(found)
+
+
+@pytest.mark.parametrize("similarity", [0.5, 0.8])
+def test_a_crowd_keeps_every_link_whether_its_words_are_rare_or_not(spark, monkeypatch, similarity):
+    monkeypatch.setattr(near_dedup, "BLOCK_TEXTS", 6)
+    draw, texts = random.Random(0), []
+    for _ in range(150):
+        vocabulary = range(draw.choice([8, 200, 100_000]))
+        text = draw.choices(vocabulary, k=draw.choice([1, 2, 5, 10, 20]))
+        copy = list(text)
+        for _ in range(round((1 - similarity) * len(text)) + draw.randrange(2)):
+            at = draw.randrange(len(copy))
+            copy[at : at + draw.randrange(2)] = [draw.randrange(1 << 32)]
+        texts += [text, copy]
+    similar = [
+        (i, j)
+        for (i, first), (j, second) in combinations(enumerate(texts), 2)
+        if edit_distance(first, second) <= round((1 - similarity) * max(len(first), len(second)), 6)
+    ]
+    assert len(similar) > 50
+
+    crowd = spark.range(len(texts)).selectExpr(
+        "0L AS main", "id AS node", "id AS root", "array(7L) AS buckets"
+    )
+    packed = [np.array(text, np.uint32).tobytes() for text in texts]
+    table = spark.createDataFrame(pa.table({"node": range(len(texts)), "words": packed}))
+    links = near_dedup._link_classes(crowd, table, Matching(similarity)).collect()
+    assert dict(zip(*as_stars(links))) == dict(zip(*as_stars(similar)))
+
+
 @settings(deadline=None)
 @given(st.lists(SEQUENCES, min_size=1, max_size=5), st.sampled_from([0.3, 0.5, 0.8, 1]))
 def test_the_bounds_rule_out_no_similar_pair(texts, similarity):

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import tracemalloc
 from itertools import product
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from strayfinder.kernels.distance_sums import distance_sums
+from strayfinder.kernels.distance_sums import direct_sums, distance_sums
 from strayfinder.kernels.tiles import Box, TileTree
 from strayfinder.model import Model
 from strayfinder.operators import condensing, joins, tiling
@@ -71,6 +72,23 @@ def test_summed_distances_count_every_member(spark, shape):
     assert (found.groupby(["x", "y"]).score.nunique() == 1).all()
 
 
+def test_a_tile_is_summed_in_a_few_times_its_own_memory_however_deep_it_is_halved():
+    rng = np.random.default_rng(0)
+    strays = np.tile(0.5 ** np.arange(30), (2, 1))
+    points = np.hstack([strays, rng.normal(0, 1e-10, (2, 60_000))])
+    weighted = np.vstack([points, rng.integers(1, 4, points.shape[1])])
+    given = weighted.copy()
+    tracemalloc.start()
+    try:
+        sums = distance_sums(points, weighted)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 8 * weighted.nbytes
+    np.testing.assert_array_equal(weighted, given)
+    np.testing.assert_allclose(sums[:200], direct_sums(points[:, :200], weighted), rtol=1e-10)
+
+
 @pytest.mark.parametrize("shape", SHAPES)
 def test_sums_within_a_large_tile_keep_their_stated_accuracy(shape):
     points, weights = np.unique(shapes(20_000)[shape], axis=0, return_counts=True)

@@ -17,7 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from strayfinder.llm.alignment import within_distance
@@ -35,14 +35,13 @@ from strayfinder.llm.batches import (
 from strayfinder.llm.components import as_stars, connected_components
 from strayfinder.llm.corpus import attach, keeping_columns, map_batches, rank, text_digest
 from strayfinder.llm.order_minhash import label_occurrences, least_places, sketch_hashes
+from strayfinder.llm.prefixes import prefix_pairs
 from strayfinder.llm.staging import join_summary, stage, stage_summary
-from strayfinder.llm.words import mix, shingles, split_words
+from strayfinder.llm.words import shingles, split_words
 
 BLOCK_TEXTS = 64
 # A group is a crowd if the texts outside its main class fill more blocks than this.
 _CROWD_BLOCKS = 4
-# How many of their rarest words two texts in a crowd have to share. This changes no result.
-_WITNESSES = 3
 _ROUNDING = 1e-9
 _WORD_BINS = 1 << 15
 
@@ -178,9 +177,7 @@ def _are_similar(first: pa.Scalar, second: pa.Scalar, similarity: float) -> bool
     return within_distance(own, other, int(_edits_allowed(max(len(own), len(other)), similarity)))
 
 
-def _edits_allowed(
-    longer: Column | np.ndarray | int, similarity: float
-) -> Column | np.ndarray | float:
+def _edits_allowed(longer: np.ndarray | int, similarity: float) -> np.ndarray | float:
     return (1 - similarity + _ROUNDING) * longer
 
 
@@ -242,59 +239,21 @@ def _link_classes(unsettled: DataFrame, words: DataFrame, matching: Matching) ->
     if crowds.isEmpty():
         return stage(_link_in_blocks(texts, matching))
 
+    def words_needed(longer: np.ndarray) -> np.ndarray:
+        return longer - _edits_allowed(longer, matching.similarity).astype(np.int64)
+
     in_crowds = texts.join(crowds, "main", "left_semi")
-    prefixes = stage(_prefixes(in_crowds, matching.similarity))
-    is_rare = F.col("holders") <= BLOCK_TEXTS
-    paired = stage(_link_by_words(prefixes.where(is_rare), in_crowds, matching))
-    plain = prefixes.where(~is_rare).select("main", "node").distinct().hint("merge")
+    pairs = stage(prefix_pairs(in_crowds, words_needed, BLOCK_TEXTS))
+    paired = stage(_link_partners(pairs.where("node <> partner"), in_crowds, matching))
+    plain = pairs.where("node = partner").hint("merge")
     rest = texts.join(crowds, "main", "left_anti").unionByName(
         in_crowds.join(plain, ["main", "node"], "left_semi")
     )
     return paired.union(stage(_link_in_blocks(stage(rest), matching)))
 
 
-def _shared_words_needed(longer: Column, similarity: float) -> Column:
-    return longer - F.floor(_edits_allowed(longer, similarity))
-
-
-def _prefixes(texts: DataFrame, similarity: float) -> DataFrame:
-    """Each text's rarest words in its group: as many as a similar text may lack, and a few more.
-
-    A ``word`` stands for one occurrence, so its second in a text is another word. It comes with its
-    number of ``holders`` and its ``place`` by rarity. Words that only one text has get no row.
-    """
-
-    def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        for batch in rechunk(batches, CHUNK_BYTES, "words"):
-            packed, bounds = flat_bytes(batch["words"])
-            text, n_words = owners(bounds // 4), np.diff(bounds // 4)
-            labelled = label_occurrences(packed.view(np.uint32).astype(np.uint64), bounds // 4)
-            in_group = labelled + mix(batch["main"].to_numpy().view(np.uint64))[text]
-            names = batch.select(["main", "node", "root"]).take(text).columns
-            yield *names, n_words[text], in_group.view(np.int64)
-
-    schema = "main long, node long, root long, n_words long, word long"
-    entries = map_batches(texts.drop("buckets"), schema, spell)
-    counts = entries.groupBy("word").agg(F.count("*").alias("holders")).where("holders > 1")
-    commonest_first = Window.partitionBy("main", "node").orderBy(F.desc("holders"), "word")
-    place = F.col("n_words") - F.row_number().over(commonest_first)
-    may_lack = F.col("n_words") - _shared_words_needed(F.col("n_words"), similarity)
-    placed = join_summary(entries, counts, "word").withColumn("place", place)
-    return placed.where(F.col("place") < may_lack + _WITNESSES)
-
-
-def _link_by_words(prefixes: DataFrame, texts: DataFrame, matching: Matching) -> DataFrame:
-    """The links between classes of which two texts share a bucket and enough prefix words."""
-    needed = _shared_words_needed(F.greatest("own.n_words", "other.n_words"), matching.similarity)
-    words_left = F.expr("least(own.n_words - own.place, other.n_words - other.place)")
-    pairs = (
-        prefixes.alias("own")
-        .join(prefixes.alias("other").hint("merge"), ["main", "word"])
-        .where((F.col("own.root") > F.col("other.root")) & (words_left + _WITNESSES > needed))
-        .groupBy("main", "own.node", F.col("other.node").alias("partner"), needed.alias("needed"))
-        .count()
-        .where(F.col("count") >= F.least("needed", F.lit(_WITNESSES)))
-    )
+def _link_partners(pairs: DataFrame, texts: DataFrame, matching: Matching) -> DataFrame:
+    """The links between the classes of paired texts that share a bucket."""
     own = texts.select("main", "node", "root", "buckets", "words")
     partners = own.toDF("main", "partner", "partner_root", "partner_buckets", "partner_words")
     loaded = (

@@ -17,6 +17,7 @@ from strayfinder.llm.alignment import banded_distance, within_distance
 from strayfinder.llm.components import as_stars, connected_components
 from strayfinder.llm.near_dedup import Matching, drop_near_duplicates, near_duplicate_classes
 from strayfinder.llm.order_minhash import label_occurrences, least_places, sketch_hashes
+from strayfinder.llm.prefixes import prefix_pairs
 from strayfinder.llm.words import mix, shingles, split_words
 from tests.llm.samples import (
     ODD_ROWS,
@@ -179,6 +180,16 @@ def test_a_crowd_keeps_every_link_whether_its_words_are_rare_or_not(spark, monke
     assert dict(zip(*as_stars(links))) == dict(zip(*as_stars(similar)))
 
 
+def test_rare_words_pair_texts_and_common_ones_set_them_aside(spark):
+    quoting = [[*range(35), *range(100 * seed, 100 * seed + 15)] for seed in range(1, 301)]
+    texts = [*quoting, [*quoting[0][:-1], 99], *[list(range(40, 60))] * 9]
+    packed = [np.array(text, np.uint32).tobytes() for text in texts]
+    table = spark.createDataFrame(pa.table({"node": range(len(texts)), "words": packed}))
+    crowd = table.selectExpr("*", "0L AS main", "node AS root")
+    found = prefix_pairs(crowd, lambda longer: longer - longer // 5, 8).collect()
+    assert sorted(row[1:] for row in found) == [(0, 300), *((no, no) for no in range(301, 310))]
+
+
 @settings(deadline=None)
 @given(st.lists(SEQUENCES, min_size=1, max_size=5), st.sampled_from([0.3, 0.5, 0.8, 1]))
 def test_the_bounds_rule_out_no_similar_pair(texts, similarity):

@@ -22,10 +22,10 @@ from strayfinder.sources.tables import SCHEMAS, table_path
 UNIT = Bounds((0.0, 0.0), (1.0, 1.0))
 
 
-def run_sql(sql: str, data_dir: str) -> pa.Table:
-    """Run DuckDB SQL with every input table as a view."""
+def run_sql(sql: str, data_dir: str, more_tables: Sequence[str] = ()) -> pa.Table:
+    """Run DuckDB SQL with every numeric input table, and any ``more_tables``, as a view."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
+        for name in (*SCHEMAS, *more_tables):
             connection.read_parquet(table_path(data_dir, name)).create_view(name)
         return connection.sql(sql).to_arrow_table()
 
